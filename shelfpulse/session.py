@@ -1,0 +1,38 @@
+"""Creating a Spark session, and sharing one between concurrent jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 8
+
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(app_name: str = "shelfpulse", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the library's jobs. Master and sizing come from ``settings`` or ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent chains of Spark jobs side by side and return their results in order.
+
+    An iterative fit leaves the cluster idle between its short stages; a second fit fills the gaps.
+    """
+    inherit_properties = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inherit_properties(job)) for job in jobs]
+        return [future.result() for future in futures]

@@ -1,0 +1,67 @@
+"""File metadata through Spark's Hadoop client, so that every URI Spark can read works here too."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Iterable
+from typing import NamedTuple
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class FileInfo(NamedTuple):
+    """A file's size, and its URI as Spark spells it in ``_metadata.file_path``."""
+
+    uri: str
+    n_bytes: int
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
+def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Raise one ``FileNotFoundError`` that names every absent path."""
+    absent = [path for path in paths if not exists(spark, path)]
+    if absent:
+        raise FileNotFoundError(f"Inputs are absent: {', '.join(absent)}")
+
+
+def describe_files(spark: SparkSession, paths: Collection[str]) -> dict[str, FileInfo]:
+    """The URI and size of each file, after checking that all of them exist."""
+    require_paths(spark, paths)
+
+    def describe(path: str) -> FileInfo:
+        filesystem, hadoop_path = _locate(spark, path)
+        status = filesystem.getFileStatus(hadoop_path)
+        _, qualified = _locate(spark, status.getPath().toString())
+        return FileInfo(qualified.toUri().toString(), status.getLen())
+
+    return {path: describe(path) for path in paths}
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if the folder is absent."""
+    filesystem, hadoop_path = _locate(spark, folder)
+    if not filesystem.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(hadoop_path)]
+
+
+def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application has just created removed when the application ends."""
+    filesystem, hadoop_path = _locate(spark, own_folder)
+    filesystem.deleteOnExit(hadoop_path)

@@ -1,0 +1,76 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table outlives any executor, cuts the lineage, lets later scans skip columns and tells
+the planner its true size. A cached DataFrame does none of that.
+"""
+
+from __future__ import annotations
+
+import math
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfpulse.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which also receives MLlib's checkpoints.
+
+    Only a session that runs on one machine may leave the setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="shelfpulse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/shelfpulse/{purpose}-{uuid.uuid4().hex}"
+
+
+def _write_scratch(frame: DataFrame) -> tuple[DataFrame, str]:
+    spark = frame.sparkSession
+    folder = new_folder(spark, "scratch")
+    frame.write.mode("errorifexists").parquet(folder)
+    filesystem.discard_at_exit(spark, folder)
+    return spark.read.schema(frame.schema).parquet(folder), folder
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, for results that are read more than once. Valid until the application ends."""
+    return _write_scratch(frame)[0]
+
+
+def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also return the stored size in bytes."""
+    stored, folder = _write_scratch(frame)
+    return stored, filesystem.stored_bytes(frame.sparkSession, folder)
+
+
+@contextmanager
+def training_input(frame: DataFrame, n_rows: int, min_task_rows: int, max_task_rows: int) -> Iterator[DataFrame]:
+    """Cache ``frame`` in evenly filled partitions for the duration of an iterative fit.
+
+    A fit runs hundreds of short stages, and each pays for every task it starts. So small inputs
+    get no more tasks than they can keep busy, and large ones as many as keep each task bounded.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // min_task_rows)
+    cached = frame.repartition(max(1, busy_cores, math.ceil(n_rows / max_task_rows))).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
