@@ -38,7 +38,9 @@ TIMESTAMP_PATTERN = r"\A\s*+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0
 
 def as_text(cell: Column) -> Column:
     """The cell unchanged, or null if it is a missing marker."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    # One literal, which the optimizer folds into the array, is much quicker to plan than one per marker.
+    markers = F.split(F.lit(",".join(MISSING_MARKERS)), ",")
+    return F.when(~F.array_contains(markers, cell), cell)
 
 
 def as_number(cell: Column) -> Column:

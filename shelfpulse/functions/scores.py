@@ -54,3 +54,9 @@ def precision_recall_f1(hits: str, flagged: str, actual: str) -> tuple[Column, C
         ratio_or_zero(hits, actual),
         ratio_or_zero(2 * F.col(hits), F.col(flagged) + F.col(actual)),
     )
+
+
+def lowest_plausible_rate(rate: Column, n: Column, z: float = 1.96) -> Column:
+    """The lower end of the Wilson score interval, by default at 95%, for a rate observed in ``n`` cases."""
+    margin = z * F.sqrt(n * rate * (1 - rate) + z**2 / 4)
+    return F.greatest((n * rate + z**2 / 2 - margin) / (n + z**2), F.lit(0.0))

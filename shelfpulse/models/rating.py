@@ -18,7 +18,8 @@ from shelfpulse.operators import sampling
 from shelfpulse.operators.health import with_rating_gap
 from shelfpulse.sources.scratch import training_input
 
-MAX_TASK_PRODUCTS = 250_000
+MIN_TASK_PRODUCTS, MAX_TASK_PRODUCTS = 2_000, 250_000
+TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,6 @@ class BoostedTrees:
     """Gradient-boosted regression trees, the default learner."""
 
     model_type: ClassVar[str] = "boosted_trees"
-    min_task_products: ClassVar[int] = 3_000
 
     n_trees: int = 200
     max_depth: int = 6
@@ -44,6 +44,7 @@ class BoostedTrees:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.input_share)),
+            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 
@@ -53,7 +54,6 @@ class RandomForest:
     """Bagged regression trees that may split on every input. The depth limit bounds the model's size."""
 
     model_type: ClassVar[str] = "random_forest"
-    min_task_products: ClassVar[int] = 300
 
     n_trees: int = 250
     max_depth: int = 10
@@ -125,10 +125,12 @@ def rated_products(features: DataFrame) -> DataFrame:
 def fit_rating(features: DataFrame, learner: Learner = BoostedTrees()) -> RatingModel:
     """Fit the input preparation and the trees on all the given products, which must have ratings."""
     preparation = rating_inputs.fit_preparation(features)
+    # Without its metadata an indicator is split like a number: the same split, found twice as fast.
     examples = preparation.transform(features).select(rating_inputs.VECTOR, "rating")
+    examples = examples.withMetadata(rating_inputs.VECTOR, {})
+    examples = training_input(examples, features.count(), MIN_TASK_PRODUCTS, MAX_TASK_PRODUCTS)
     estimator = learner.estimator().setFeaturesCol(rating_inputs.VECTOR).setLabelCol("rating")
-    with training_input(examples, features.count(), learner.min_task_products, MAX_TASK_PRODUCTS) as cached:
-        return RatingModel(PipelineModel([*preparation.stages, estimator.fit(cached)]))
+    return RatingModel(PipelineModel([*preparation.stages, estimator.fit(examples)]))
 
 
 def train_rating(features: DataFrame, learner: Learner = BoostedTrees()) -> RatingFit:

@@ -54,15 +54,14 @@ def _read_nodes(spark: SparkSession, model: RatingModel) -> _Nodes:
 
     asked, code = (np.array(values)[slot] for values in zip(*rating_inputs.vector_slots(model.pipeline)))
     is_indicator = asked >= len(NUMERIC_INPUTS)
-    yes_is_left = ~is_indicator | (boundary == 1)
     return _Nodes(
         roots=roots,
         value=prediction * weights[tree],
         asked=np.where(left < 0, -1, asked),
         low=np.where(is_indicator, code - 1, -np.inf),
         high=np.where(is_indicator, code, boundary),
-        if_yes=np.where(yes_is_left, left, right) + roots[tree],
-        if_no=np.where(yes_is_left, right, left) + roots[tree],
+        if_yes=np.where(is_indicator, right, left) + roots[tree],
+        if_no=np.where(is_indicator, left, right) + roots[tree],
     )
 
 

@@ -25,7 +25,7 @@ DECISION_THRESHOLD = 0.5
 INTERCEPT_TERM = "(intercept)"
 TRAINING_COLUMNS = ("ingest_order", "review_text", "negative")
 
-MIN_TASK_REVIEWS, MAX_TASK_REVIEWS = 20_000, 1_000_000
+MIN_TASK_REVIEWS, MAX_TASK_REVIEWS = 25_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class SentimentSettings:
     min_reviews_per_term: int = terms.MIN_REVIEWS_PER_TERM
     penalty: float = 1.0
     max_iterations: int = 1_000
+    tolerance: float = 1e-4
     seed: int = sampling.SEED
 
 
@@ -93,7 +94,7 @@ def choose_vocabulary(reviews: DataFrame, settings: SentimentSettings) -> tfidf.
 
 
 def fit_for_penalties(
-    reviews: DataFrame, vocabulary: tfidf.Vocabulary, penalties: Sequence[float], max_iterations: int
+    reviews: DataFrame, vocabulary: tfidf.Vocabulary, penalties: Sequence[float], settings: SentimentSettings
 ) -> list[SentimentModel]:
     """Fit one class-balanced model per penalty, vectorizing the reviews only once."""
     classes = {row.negative: row for row in class_weights(reviews).collect()}
@@ -103,8 +104,9 @@ def fit_for_penalties(
     weight = F.when(F.col("negative") == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
     vectors = vocabulary.vectorizer.transform(terms.with_terms(reviews, word_pairs=True))
     examples = vectors.select(tfidf.VECTOR, "negative", weight.alias("weight"))
+    examples = training_input(examples, n_reviews, MIN_TASK_REVIEWS, MAX_TASK_REVIEWS)
 
-    def fit(cached: DataFrame, penalty: float) -> SentimentModel:
+    def fit(penalty: float) -> SentimentModel:
         # MLlib averages the loss over the weights, which sum to the review count, and would
         # penalize standardized coefficients rather than those of the TF-IDF weights.
         classifier = LogisticRegression(
@@ -113,18 +115,18 @@ def fit_for_penalties(
             weightCol="weight",
             regParam=penalty / n_reviews,
             standardization=False,
-            maxIter=max_iterations,
+            maxIter=settings.max_iterations,
+            tol=settings.tolerance,
         )
-        return SentimentModel(PipelineModel([*vocabulary.vectorizer.stages, classifier.fit(cached)]))
+        return SentimentModel(PipelineModel([*vocabulary.vectorizer.stages, classifier.fit(examples)]))
 
-    with training_input(examples, n_reviews, MIN_TASK_REVIEWS, MAX_TASK_REVIEWS) as cached:
-        return run_concurrently(reviews.sparkSession, [partial(fit, cached, penalty) for penalty in penalties])
+    return run_concurrently(reviews.sparkSession, [partial(fit, penalty) for penalty in penalties])
 
 
 def fit_sentiment(reviews: DataFrame, settings: SentimentSettings = SentimentSettings()) -> SentimentModel:
     """Fit a model on all the given reviews."""
     vocabulary = choose_vocabulary(reviews, settings)
-    return fit_for_penalties(reviews, vocabulary, [settings.penalty], settings.max_iterations)[0]
+    return fit_for_penalties(reviews, vocabulary, [settings.penalty], settings)[0]
 
 
 def train_sentiment(reviews: DataFrame, settings: SentimentSettings = SentimentSettings()) -> SentimentFit:
@@ -136,7 +138,7 @@ def train_sentiment(reviews: DataFrame, settings: SentimentSettings = SentimentS
 def term_weights(reviews: DataFrame, settings: SentimentSettings = SentimentSettings()) -> DataFrame:
     """The coefficient of every term, and the intercept, of a model fitted on all the given reviews."""
     vocabulary = choose_vocabulary(reviews, settings)
-    model = fit_for_penalties(reviews, vocabulary, [settings.penalty], settings.max_iterations)[0]
+    model = fit_for_penalties(reviews, vocabulary, [settings.penalty], settings)[0]
     classifier = model.pipeline.stages[-1]
     weights = {
         "term": [*vocabulary.terms, INTERCEPT_TERM],

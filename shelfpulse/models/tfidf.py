@@ -7,6 +7,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
@@ -16,6 +17,13 @@ from pyspark.sql import functions as F
 VECTOR = "tfidf"
 
 
+def _term_counter(terms: list[str]) -> CountVectorizerModel:
+    """``CountVectorizerModel.from_vocabulary``, but with one call into the JVM instead of one per term."""
+    jvm = SparkContext.getOrCreate()._jvm
+    java_terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms))
+    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """The terms of a text model in index order. Its size is a model setting and does not follow the data."""
@@ -40,7 +48,7 @@ class Vocabulary:
         if not self.terms:
             raise ValueError("The vocabulary is empty: no term occurs in enough reviews")
         stages = [
-            CountVectorizerModel.from_vocabulary(self.terms, inputCol="terms", outputCol="term_counts"),
+            _term_counter(self.terms).setInputCol("terms").setOutputCol("term_counts"),
             ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="term_counts", outputCol="term_weights"),
             Normalizer(p=2.0, inputCol="term_weights", outputCol=VECTOR),
         ]

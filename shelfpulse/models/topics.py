@@ -130,12 +130,15 @@ def _complaint_matrix(complaints: DataFrame, vocabulary: tfidf.Vocabulary) -> It
     if n_reviews == 0:
         raise ValueError("There is no negative review to find complaint topics in")
     vectors = vocabulary.vectorizer.transform(terms.with_terms(complaints, word_pairs=False))
-    with training_input(vectors.select(*tfidf.sparse_parts()), n_reviews, MIN_TASK_REVIEWS, MAX_TASK_REVIEWS) as rows:
-        # A row has unit length unless it is empty.
-        squared_sum = rows.filter(F.size("values") > 0).count()
-        yield factorization.SparseMatrix(
-            rows, rows.rdd.getNumPartitions(), n_reviews, len(vocabulary.terms), squared_sum
-        )
+    rows = training_input(vectors.select(*tfidf.sparse_parts()), n_reviews, MIN_TASK_REVIEWS, MAX_TASK_REVIEWS)
+    # A row has unit length unless it is empty.
+    squared_sum = rows.filter(F.size("values") > 0).count()
+    matrix = factorization.SparseMatrix(rows, rows.rdd.getNumPartitions(), n_reviews, len(vocabulary.terms), squared_sum)
+    rows.persist()
+    try:
+        yield matrix
+    finally:
+        rows.unpersist()
 
 
 def fit_topics(reviews: DataFrame, stop_words: DataFrame, settings: TopicSettings = TopicSettings()) -> TopicModel:

@@ -11,6 +11,7 @@ from shelfpulse import schemas
 from shelfpulse.functions.cells import typed_cell
 from shelfpulse.operators.catalogue import is_plausible_price
 from shelfpulse.operators.joins import join_lookup
+from shelfpulse.operators.ranking import first_per_group
 from shelfpulse.operators.reviews import SHORT_TEXT_LENGTH, normalized_once, review_key, type_reviews
 from shelfpulse.sources.scratch import materialize
 
@@ -28,8 +29,8 @@ def _with_earlier_copy(records: DataFrame, key: str, alias: str) -> DataFrame:
     return join_lookup(records, repeated, [key]).withColumn(alias, F.when(first < F.col("ingest_order"), first))
 
 
-def rejected_products(raw_products: DataFrame) -> DataFrame:
-    """The catalogue records that cleaning drops, unchanged, with ``reason`` and a repeat's ``first_order``."""
+def _product_rejections(raw_products: DataFrame) -> DataFrame:
+    """Every catalogue record with ``reason`` and ``first_order``; ``reason`` is null for a kept one."""
     schemas.require_columns(products=(raw_products, ["ingest_order", *schemas.PRODUCT_CELLS]))
     keyed = raw_products.withColumn("_id", F.coalesce(typed_cell("product_id"), F.lit("")))
     price = typed_cell("price_usd", "double")
@@ -39,15 +40,16 @@ def rejected_products(raw_products: DataFrame) -> DataFrame:
         .when(~is_plausible_price(price), "price_out_of_range")
     )
     judged = _with_earlier_copy(keyed, "_id", "first_order")
-    return judged.select(*raw_products.columns, reason.alias("reason"), "first_order").dropna(subset=["reason"])
+    return judged.select(*raw_products.columns, reason.alias("reason"), "first_order")
 
 
-def rejected_reviews(raw_reviews: DataFrame) -> DataFrame:
-    """The review records that cleaning drops, unchanged, with ``reason`` and a repeat's ``kept_order``.
+def rejected_products(raw_products: DataFrame) -> DataFrame:
+    """The catalogue records that cleaning drops, unchanged, with ``reason`` and a repeat's ``first_order``."""
+    return _product_rejections(raw_products).dropna(subset=["reason"])
 
-    Records are judged in a narrow table, so that the text is normalized once and the raw cells are
-    joined on the unique ``ingest_order`` rather than on a key that many copies share.
-    """
+
+def _review_rejections(raw_reviews: DataFrame) -> DataFrame:
+    """``ingest_order``, ``reason`` and ``kept_order`` of every review record; ``reason`` is null for a kept one."""
     defect = (
         F.when(F.col("product_id").isNull(), "no_product_id")
         .when(F.col("rating").isNull(), "no_rating")
@@ -61,13 +63,30 @@ def rejected_reviews(raw_reviews: DataFrame) -> DataFrame:
         .withColumn("defect", defect)
         .select("ingest_order", "defect", key.alias("review_key"))
     )
-    reason = F.coalesce("defect", F.when(F.col("kept_order").isNotNull(), "repeated_text"))
-    rejections = (
-        _with_earlier_copy(judged, "review_key", "kept_order")
-        .select("ingest_order", reason.alias("reason"), "kept_order")
-        .dropna(subset=["reason"])
-    )
-    return raw_reviews.join(rejections, "ingest_order")
+    reason = F.coalesce("defect", F.when(F.col("kept_order").isNotNull(), "repeated_text")).alias("reason")
+    return _with_earlier_copy(judged, "review_key", "kept_order").select("ingest_order", reason, "kept_order")
+
+
+def rejected_reviews(raw_reviews: DataFrame) -> DataFrame:
+    """The review records that cleaning drops, unchanged, with ``reason`` and a repeat's ``kept_order``.
+
+    Records are judged in a narrow table, so that the text is normalized once and the raw cells are
+    joined on the unique ``ingest_order`` rather than on a key that many copies share.
+    """
+    return raw_reviews.join(_review_rejections(raw_reviews).dropna(subset=["reason"]), "ingest_order")
+
+
+def cleaning_funnel(raw_products: DataFrame, raw_reviews: DataFrame) -> DataFrame:
+    """Per input, how many records cleaning keeps and how many it drops for each reason."""
+
+    def outcomes(table_name: str, records: DataFrame, judged: DataFrame) -> DataFrame:
+        outcome = F.coalesce("reason", F.lit("kept")).alias("outcome")
+        return judged.groupBy(F.lit(table_name).alias("table_name"), outcome).agg(
+            F.count("*").alias("n_records"), (F.count("*") / records.count()).alias("record_share")
+        )
+
+    products = outcomes("raw_products", raw_products, _product_rejections(raw_products))
+    return products.unionByName(outcomes("raw_reviews", raw_reviews, _review_rejections(raw_reviews)))
 
 
 def column_profile(records: DataFrame, table_name: str, cells: Sequence[str], types: Mapping[str, str]) -> DataFrame:
@@ -148,3 +167,20 @@ def catalogue_mismatch(products: DataFrame, reviews: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def brand_spellings(products: DataFrame) -> DataFrame:
+    """The brand names that differ only in case or spaces from a more common one, and so split a brand in two."""
+    spellings = materialize(
+        products.groupBy("brand_name")
+        .agg(F.count("*").alias("n_products"))
+        .withColumn("folded", F.lower(F.replace("brand_name", F.lit(" "))))
+    )
+    usual = first_per_group(spellings, ["folded"], [F.desc("n_products"), "brand_name"]).withColumnsRenamed(
+        {"brand_name": "usual_name", "n_products": "n_usual_products"}
+    )
+    return (
+        join_lookup(spellings, usual, ["folded"], "inner")
+        .filter(F.col("brand_name") != F.col("usual_name"))
+        .select("brand_name", "n_products", "usual_name", "n_usual_products")
+    )

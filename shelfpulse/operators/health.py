@@ -9,7 +9,6 @@ from shelfpulse import schemas
 from shelfpulse.functions.scores import comparable, risk_flag, risk_level
 from shelfpulse.operators.features import add_up_totals, product_features, review_totals, stats_from_totals
 from shelfpulse.operators.ranking import first_per_group, number_rows
-from shelfpulse.sources.scratch import materialize
 
 NO_COMPLAINT = "no_major_negative_topic"
 
@@ -85,15 +84,18 @@ def health_report(scored_products: DataFrame, complaints: DataFrame) -> DataFram
     )
 
 
-def baseline_report(products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The health report without fitted models, in one pass over the reviews.
-
-    Rates come from the labels, the category mean is the expected rating, and the title of a
-    negative review is its complaint.
-    """
+def totals_by_title(reviews: DataFrame) -> DataFrame:
+    """Review totals per product and ``complaint``: the title of a negative review, null for any other."""
     title = F.col("review_title")
     complaint = F.when((F.col("negative") == 1) & (title != ""), title).alias("complaint")
-    totals = materialize(review_totals(reviews, "product_id", complaint))
+    return review_totals(reviews, "product_id", complaint)
+
+
+def baseline_report(products: DataFrame, totals: DataFrame) -> DataFrame:
+    """The health report without fitted models, from stored :func:`totals_by_title`.
+
+    Rates come from the labels, the category mean is the expected rating, and titles stand in for topics.
+    """
     features = product_features(products, stats_from_totals(add_up_totals(totals, "product_id")))
     return health_report(with_category_gap(features), leading_complaints(totals.dropna(subset=["complaint"])))
 

@@ -1,10 +1,11 @@
-"""Product health summed up by brand and by category."""
+"""Product health summed up by brand and by category, and the products that need a closer look."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.scores import lowest_plausible_rate, risk_flag
 from shelfpulse.operators.features import negative_review_count
 from shelfpulse.operators.health import health_order, with_quality_score
 from shelfpulse.operators.medians import group_medians
@@ -73,3 +74,14 @@ def category_watchlist(report: DataFrame, n: int = 20) -> DataFrame:
         "rating_gap",
         "top_complaint_topic",
     )
+
+
+def uncertain_flags(flagged: DataFrame) -> DataFrame:
+    """The products that would get a milder flag at the lowest negative rate that their reviews leave plausible."""
+    lowest_rate = lowest_plausible_rate(F.col("negative_rate"), F.col("review_volume"))
+    return (
+        flagged.select("product_id", "review_volume", "negative_rate", "rating_gap", "risk_flag")
+        .withColumn("lowest_rate", lowest_rate)
+        .withColumn("supported_flag", risk_flag(F.col("lowest_rate"), F.col("rating_gap")))
+        .filter(F.col("supported_flag") != F.col("risk_flag"))
+    )

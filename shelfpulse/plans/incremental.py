@@ -72,17 +72,20 @@ class StoredReviews:
         is_repeat = F.col("displaced.ingest_order") <= F.col("ingest_order")
         self._reviews.write(arrivals.filter(~is_repeat.eqNullSafe(True)), shard)
 
-        n_records, n_usable = raw_reviews.count(), usable.count()
-        n_before = self._log.read(merged).agg(F.sum("n_added")).first()[0] if merged else 0
-        n_added = F.count_if(F.col("displaced").isNull())
-        entry = self._reviews.read([shard]).agg(
-            F.lit(n_records).cast("bigint").alias("n_records"),
-            F.lit(n_records - n_usable).cast("bigint").alias("n_unusable"),
-            n_added.alias("n_added"),
-            (n_usable - n_added).alias("n_repeats"),
-            (n_before + n_added).alias("n_stored"),
+        counts = self._reviews.read([shard]).agg(F.count_if(F.col("displaced").isNull()).alias("n_added"))
+        counts = counts.withColumns(
+            {
+                "n_records": raw_reviews.agg(F.count("*")).scalar(),
+                "n_usable": usable.agg(F.count("*")).scalar(),
+                "n_before": self._log.read(merged).agg(F.zeroifnull(F.sum("n_added"))).scalar(),
+            }
         )
-        self._log.write(entry, shard)
+        derived = {
+            "n_unusable": F.col("n_records") - F.col("n_usable"),
+            "n_repeats": F.col("n_usable") - F.col("n_added"),
+            "n_stored": F.col("n_before") + F.col("n_added"),
+        }
+        self._log.write(counts.withColumns(derived), shard)
 
     def _stored_copies(self, usable: DataFrame, merged: Sequence[int]) -> DataFrame:
         """The current stored copy, as ``displaced``, of each review that ``usable`` holds again."""

@@ -50,3 +50,14 @@ def catalogue_review_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each product's catalogue count, rating, names and price are from what its reviews say."""
     shop = Shop(spark, data_dir)
     return audits.catalogue_mismatch(shop.products(), shop.reviews())
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each input are kept, and dropped for each reason: the figures to watch between runs."""
+    shop = Shop(spark, data_dir)
+    return audits.cleaning_funnel(shop.table("raw_products"), shop.raw_reviews())
+
+
+def brand_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand names that are another brand's name in other case or spacing, and so split its figures."""
+    return audits.brand_spellings(Shop(spark, data_dir).listed_products())

@@ -46,6 +46,11 @@ def category_risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.category_watchlist(Shop(spark, data_dir).baseline_report())
 
 
+def uncertain_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged products with so few reviews that chance alone could explain their flag."""
+    return summaries.uncertain_flags(health.with_risk_flag(health.with_category_gap(Shop(spark, data_dir).features())))
+
+
 def brand_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands compared by range, review volume, negative share and the health of their products."""
     return summaries.brand_scorecard(Shop(spark, data_dir).features())

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import catalogue, features, health, reviews
+from shelfpulse.session import run_concurrently
 from shelfpulse.sources import filesystem
 from shelfpulse.sources.scratch import materialize, new_folder
 from shelfpulse.sources.tables import read_review_table
@@ -64,11 +66,15 @@ class Shop:
 
     def features(self) -> DataFrame:
         """The product features, with label-based rates."""
-        return features.product_features(self.products(), features.review_stats(self.reviews()))
+        return features.product_features(*self._products_beside(features.review_stats))
 
     def baseline_report(self) -> DataFrame:
         """The health report that needs no fitted model."""
-        return health.baseline_report(self.products(), self.reviews())
+        return health.baseline_report(*self._products_beside(health.totals_by_title))
+
+    def _products_beside(self, summarize: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        """The clean products and a stored summary of the clean reviews, computed side by side."""
+        return run_concurrently(self.spark, [self.products, lambda: materialize(summarize(self.reviews()))])
 
 
 def output_path(spark: SparkSession, output: str | None, name: str) -> str:

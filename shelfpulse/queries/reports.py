@@ -46,6 +46,11 @@ def gap_vs_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.gap_chart_points(_selected(Shop(spark, data_dir)))
 
 
+def topic_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each selection's number of products per leading complaint, rare complaints included."""
+    return selections.complaint_frequencies(_selected(Shop(spark, data_dir)))
+
+
 def top_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's ten most common leading complaints, counted by product."""
     return selections.top_complaints(_selected(Shop(spark, data_dir)))

@@ -1,6 +1,4 @@
-SELECT filter_id,
-  CAST(row_number() OVER (PARTITION BY filter_id ORDER BY count(*) DESC, top_complaint_topic) AS INTEGER) AS place,
-  top_complaint_topic AS topic, count(*) AS n_products
-FROM filter_saved_report
-GROUP BY filter_id, top_complaint_topic
+SELECT filter_id, CAST(row_number() OVER (PARTITION BY filter_id ORDER BY n_products DESC, topic) AS INTEGER) AS place,
+  topic, n_products
+FROM topic_frequency
 QUALIFY place <= 10

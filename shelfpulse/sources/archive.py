@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
+from shelfpulse.sources import filesystem
 
 REQUIRED_COLUMNS = {"products": schemas.PRODUCT_CELLS, "reviews": schemas.REVIEW_CELLS}
 
@@ -22,7 +23,8 @@ def unpack_files(archive: DataFrame, kind: str, folder: str) -> dict[int, str]:
     files = archive.filter(F.col("kind") == kind).select("file_id", "content")
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     files.repartition(n_tasks, "file_id").write.partitionBy("file_id").text(folder, compression="none")
-    written = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    with filesystem.one_listing_task_per_core(spark):
+        written = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
     return {int(re.findall(r"/file_id=(-?\d+)/", uri)[-1]): unquote(uri) for uri in written}
 
 

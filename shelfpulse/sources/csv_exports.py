@@ -52,7 +52,8 @@ def _scan(spark: SparkSession, sizes: Mapping[str, int], width: int, max_single_
 
     scans = []
     if ordinary:
-        records = spark.read.options(multiLine=True, lineSep="\n", **_DIALECT).csv(ordinary, schema)
+        with filesystem.one_listing_task_per_core(spark):
+            records = spark.read.options(multiLine=True, lineSep="\n", **_DIALECT).csv(ordinary, schema)
         scans.append(
             records.select("_metadata.file_path", F.array(*names).alias("cells"))
             .filter(~(F.col("cells")[0].eqNullSafe("\r") & (F.array_join("cells", "") == "\r")))
@@ -116,10 +117,16 @@ def read_csv_exports(
         {
             "file_id": list(paths),
             "file_place": list(range(len(paths))),
-            "file_path": [described[path].uri for path in paths.values()],
+            "qualified_path": [described[path].qualified_path for path in paths.values()],
         }
     )
-    layouts = headers.join(spark.createDataFrame(listing), "file_path")
+    unescaped = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    not_listed = F.raise_error(F.concat(F.lit("List CSV files one by one, not their folder: "), "file_path"))
+    layouts = (
+        headers.withColumn("qualified_path", unescaped)
+        .join(spark.createDataFrame(listing), "qualified_path", "left")
+        .withColumn("file_id", F.coalesce("file_id", not_listed))
+    )
     record_no = F.col("position") - F.col("header_position")
     return (
         join_lookup(records, layouts, ["file_path"], "inner")

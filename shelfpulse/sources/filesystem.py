@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from shelfpulse.session import session_defaults
+
 
 class FileInfo(NamedTuple):
-    """A file's size, and its URI as Spark spells it in ``_metadata.file_path``."""
+    """A file's full, unescaped path, scheme included, and its size."""
 
-    uri: str
+    qualified_path: str
     n_bytes: int
 
 
+def _locate_all(spark: SparkSession, paths: Iterable[str]) -> Iterator[tuple[JavaObject, JavaObject]]:
+    make_path, configuration = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+    return ((path.getFileSystem(configuration), path) for path in map(make_path, paths))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    return next(_locate_all(spark, [path]))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -27,24 +35,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
-def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
+def require_paths(spark: SparkSession, paths: Collection[str]) -> None:
     """Raise one ``FileNotFoundError`` that names every absent path."""
-    absent = [path for path in paths if not exists(spark, path)]
+    located = zip(paths, _locate_all(spark, paths))
+    absent = [path for path, (filesystem, hadoop_path) in located if not filesystem.exists(hadoop_path)]
     if absent:
-        raise FileNotFoundError(f"Inputs are absent: {', '.join(absent)}")
+        raise FileNotFoundError(f"Inputs are absent: {', '.join(absent)}") from None
 
 
 def describe_files(spark: SparkSession, paths: Collection[str]) -> dict[str, FileInfo]:
-    """The URI and size of each file, after checking that all of them exist."""
-    require_paths(spark, paths)
-
-    def describe(path: str) -> FileInfo:
-        filesystem, hadoop_path = _locate(spark, path)
-        status = filesystem.getFileStatus(hadoop_path)
-        _, qualified = _locate(spark, status.getPath().toString())
-        return FileInfo(qualified.toUri().toString(), status.getLen())
-
-    return {path: describe(path) for path in paths}
+    """Describe each file, or fail like :func:`require_paths`."""
+    statuses = (filesystem.getFileStatus(hadoop_path) for filesystem, hadoop_path in _locate_all(spark, paths))
+    try:
+        return {path: FileInfo(status.getPath().toString(), status.getLen()) for path, status in zip(paths, statuses)}
+    except Py4JJavaError:
+        require_paths(spark, paths)
+        raise
+
+
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """While this holds, a reader that is given many paths lists them in a few tasks, not in one task each."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

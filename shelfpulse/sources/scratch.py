@@ -9,8 +9,6 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,18 +57,14 @@ def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, filesystem.stored_bytes(frame.sparkSession, folder)
 
 
-@contextmanager
-def training_input(frame: DataFrame, n_rows: int, min_task_rows: int, max_task_rows: int) -> Iterator[DataFrame]:
-    """Cache ``frame`` in evenly filled partitions for the duration of an iterative fit.
+def training_input(frame: DataFrame, n_rows: int, min_task_rows: int, max_task_rows: int) -> DataFrame:
+    """Checkpoint ``frame`` in evenly filled partitions for an iterative fit.
 
-    A fit runs hundreds of short stages, and each pays for every task it starts. So small inputs
-    get no more tasks than they can keep busy, and large ones as many as keep each task bounded.
+    A fit runs hundreds of short stages, and each pays for every task it starts and for the lineage
+    it sends along. So small inputs get no more tasks than they can keep busy, and large ones as
+    many as keep each task bounded.
     """
     spark = frame.sparkSession
     shared_folder(spark)
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // min_task_rows)
-    cached = frame.repartition(max(1, busy_cores, math.ceil(n_rows / max_task_rows))).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_task_rows))
+    return frame.repartition(max(1, busy_cores, math.ceil(n_rows / max_task_rows))).checkpoint()

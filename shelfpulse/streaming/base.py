@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfpulse.session import session_defaults
 from shelfpulse.sources import filesystem
 from shelfpulse.streaming.cleaning import clean_review_stream, read_arriving_reviews
 
@@ -22,19 +21,6 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for as long as it takes a query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def has_started(spark: SparkSession, folder: str) -> bool:
     """Whether a job has a checkpoint in ``folder``. From then on, its model must stay as it is."""
     return filesystem.exists(spark, f"{folder}/checkpoint")
@@ -71,7 +57,7 @@ class ReviewStreamJob(ABC):
         records = read_arriving_reviews(self.spark, self.inbox, max_batch_bytes)
         writer = self._writer(clean_review_stream(records, self.review_columns))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _session_defaults(self.spark, STATE_SETTINGS):
+        with session_defaults(self.spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", self.checkpoint_path).start()
 
     def catch_up(self) -> None:
