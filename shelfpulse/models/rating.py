@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.models import rating_inputs
+from shelfpulse.models.training import repeatable_training_input
 from shelfpulse.operators import sampling
 from shelfpulse.operators.health import with_rating_gap
-from shelfpulse.sources.scratch import training_input
 
 MIN_TASK_PRODUCTS, MAX_TASK_PRODUCTS = 2_000, 250_000
 TREES_PER_CHECKPOINT = 5
 
+# MLlib draws each row on its own, so with fewer products a tree might get none and predict 0.
+MIN_PRODUCTS_TO_SAMPLE = 15
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -35,14 +38,14 @@ class BoostedTrees:
     input_share: float = 0.9
     seed: int = sampling.SEED
 
-    def estimator(self) -> GBTRegressor:
+    def estimator(self, sample_rows: bool = True) -> GBTRegressor:
         """The MLlib estimator with these settings."""
         return GBTRegressor(
             lossType="squared",
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
+            subsamplingRate=self.row_share if sample_rows else 1.0,
             featureSubsetStrategy=str(float(self.input_share)),
             checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
@@ -60,14 +63,14 @@ class RandomForest:
     min_leaf_products: int = 5
     seed: int = sampling.SEED
 
-    def estimator(self) -> RandomForestRegressor:
+    def estimator(self, sample_rows: bool = True) -> RandomForestRegressor:
         """The MLlib estimator with these settings."""
         return RandomForestRegressor(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_products,
             featureSubsetStrategy="all",
-            bootstrap=True,
+            bootstrap=sample_rows,
             seed=self.seed,
         )
 
@@ -124,13 +127,14 @@ def rated_products(features: DataFrame) -> DataFrame:
 
 def fit_rating(features: DataFrame, learner: Learner = BoostedTrees()) -> RatingModel:
     """Fit the input preparation and the trees on all the given products, which must have ratings."""
-    preparation = rating_inputs.fit_preparation(features)
+    preparation, n_products = rating_inputs.fit_preparation(features), features.count()
+    examples = preparation.transform(features).select("product_id", rating_inputs.VECTOR, "rating")
     # Without its metadata an indicator is split like a number: the same split, found twice as fast.
-    examples = preparation.transform(features).select(rating_inputs.VECTOR, "rating")
     examples = examples.withMetadata(rating_inputs.VECTOR, {})
-    examples = training_input(examples, features.count(), MIN_TASK_PRODUCTS, MAX_TASK_PRODUCTS)
-    estimator = learner.estimator().setFeaturesCol(rating_inputs.VECTOR).setLabelCol("rating")
-    return RatingModel(PipelineModel([*preparation.stages, estimator.fit(examples)]))
+    examples = repeatable_training_input(examples, "product_id", n_products, MIN_TASK_PRODUCTS, MAX_TASK_PRODUCTS)
+    estimator = learner.estimator(sample_rows=n_products >= MIN_PRODUCTS_TO_SAMPLE)
+    trees = estimator.setFeaturesCol(rating_inputs.VECTOR).setLabelCol("rating").fit(examples)
+    return RatingModel(PipelineModel([*preparation.stages, trees]))
 
 
 def train_rating(features: DataFrame, learner: Learner = BoostedTrees()) -> RatingFit:

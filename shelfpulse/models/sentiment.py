@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.models import tfidf
+from shelfpulse.models.training import training_input
 from shelfpulse.operators import sampling, terms
 from shelfpulse.session import run_concurrently
-from shelfpulse.sources.scratch import training_input
 
 DECISION_THRESHOLD = 0.5
 INTERCEPT_TERM = "(intercept)"
 TRAINING_COLUMNS = ("ingest_order", "review_text", "negative")
 
-MIN_TASK_REVIEWS, MAX_TASK_REVIEWS = 25_000, 1_000_000
+MIN_TASK_REVIEWS = 25_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class SentimentSettings:
     min_reviews_per_term: int = terms.MIN_REVIEWS_PER_TERM
     penalty: float = 1.0
     max_iterations: int = 1_000
-    tolerance: float = 1e-4
+    tolerance: float = 1e-6
     seed: int = sampling.SEED
 
 
@@ -104,7 +104,7 @@ def fit_for_penalties(
     weight = F.when(F.col("negative") == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
     vectors = vocabulary.vectorizer.transform(terms.with_terms(reviews, word_pairs=True))
     examples = vectors.select(tfidf.VECTOR, "negative", weight.alias("weight"))
-    examples = training_input(examples, n_reviews, MIN_TASK_REVIEWS, MAX_TASK_REVIEWS)
+    examples = training_input(examples, n_reviews, MIN_TASK_REVIEWS)
 
     def fit(penalty: float) -> SentimentModel:
         # MLlib averages the loss over the weights, which sum to the review count, and would

@@ -16,16 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.models import blocks, factorization, tfidf
+from shelfpulse.models.training import training_input
 from shelfpulse.operators import sampling, terms
 from shelfpulse.operators.reviews import negative_reviews
 from shelfpulse.session import run_concurrently
-from shelfpulse.sources.scratch import training_input
 
 NOT_A_COMPLAINT = "non_negative_review"
 TERMS_PER_NAME = 4
 TRAINING_COLUMNS = ("ingest_order", "review_text", "negative")
 
-MIN_TASK_REVIEWS, MAX_TASK_REVIEWS = 4_000, 2_000_000
+MIN_TASK_REVIEWS = 4_000
 
 
 @dataclass(frozen=True)
@@ -130,13 +130,12 @@ def _complaint_matrix(complaints: DataFrame, vocabulary: tfidf.Vocabulary) -> It
     if n_reviews == 0:
         raise ValueError("There is no negative review to find complaint topics in")
     vectors = vocabulary.vectorizer.transform(terms.with_terms(complaints, word_pairs=False))
-    rows = training_input(vectors.select(*tfidf.sparse_parts()), n_reviews, MIN_TASK_REVIEWS, MAX_TASK_REVIEWS)
+    rows = training_input(vectors.select(*tfidf.sparse_parts()), n_reviews, MIN_TASK_REVIEWS)
     # A row has unit length unless it is empty.
     squared_sum = rows.filter(F.size("values") > 0).count()
-    matrix = factorization.SparseMatrix(rows, rows.rdd.getNumPartitions(), n_reviews, len(vocabulary.terms), squared_sum)
-    rows.persist()
+    n_partitions = rows.rdd.getNumPartitions()
     try:
-        yield matrix
+        yield factorization.SparseMatrix(rows.persist(), n_partitions, n_reviews, len(vocabulary.terms), squared_sum)
     finally:
         rows.unpersist()
 

@@ -6,7 +6,6 @@ the planner its true size. A cached DataFrame does none of that.
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 
@@ -57,14 +56,7 @@ def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, filesystem.stored_bytes(frame.sparkSession, folder)
 
 
-def training_input(frame: DataFrame, n_rows: int, min_task_rows: int, max_task_rows: int) -> DataFrame:
-    """Checkpoint ``frame`` in evenly filled partitions for an iterative fit.
-
-    A fit runs hundreds of short stages, and each pays for every task it starts and for the lineage
-    it sends along. So small inputs get no more tasks than they can keep busy, and large ones as
-    many as keep each task bounded.
-    """
-    spark = frame.sparkSession
-    shared_folder(spark)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_task_rows))
-    return frame.repartition(max(1, busy_cores, math.ceil(n_rows / max_task_rows))).checkpoint()
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Cut the lineage like :func:`materialize`, but keep the partitions and the order of their rows."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
