@@ -12,7 +12,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +93,21 @@ def choose_vocabulary(reviews: DataFrame, settings: SentimentSettings) -> tfidf.
     return tfidf.Vocabulary.from_table(chosen.toArrow())
 
 
+def _variance_floor(spark: SparkSession, n_terms: int) -> DataFrame:
+    """One example that raises the variance of every term but is too light to move the loss.
+
+    MLlib's solver divides each term by its deviation. A term that only ever has tiny weights, as
+    in very long texts, then makes the penalty so steep that the solver stalls short of the optimum.
+    The example counts with ``value ** 2`` in a variance but only with ``value`` in the loss.
+    """
+    value, added_squares = 1e12, 10.0
+    return spark.range(1, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(value), n_terms)).alias(tfidf.VECTOR),
+        F.lit(0).alias("negative"),
+        F.lit(added_squares / value**2).alias("weight"),
+    )
+
+
 def fit_for_penalties(
     reviews: DataFrame, vocabulary: tfidf.Vocabulary, penalties: Sequence[float], settings: SentimentSettings
 ) -> list[SentimentModel]:
@@ -104,6 +119,7 @@ def fit_for_penalties(
     weight = F.when(F.col("negative") == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
     vectors = vocabulary.vectorizer.transform(terms.with_terms(reviews, word_pairs=True))
     examples = vectors.select(tfidf.VECTOR, "negative", weight.alias("weight"))
+    examples = examples.unionByName(_variance_floor(reviews.sparkSession, len(vocabulary.terms)))
     examples = training_input(examples, n_reviews, MIN_TASK_REVIEWS)
 
     def fit(penalty: float) -> SentimentModel:
