@@ -18,7 +18,7 @@ from shelfpulse.plans.metrics import headline_metrics
 from shelfpulse.plans.preparation import prepare_data
 from shelfpulse.plans.report_page import report_page
 from shelfpulse.queries.index import all_queries
-from shelfpulse.session import build_session
+from shelfpulse.runtime.session import build_session
 from shelfpulse.sources.sinks import write_parquet
 from shelfpulse.streaming import jobs
 
@@ -139,7 +139,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.action(args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
         print(f"shelfpulse: {problem}", file=sys.stderr)
         return 1
     return 0

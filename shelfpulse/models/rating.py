@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.models import rating_inputs
-from shelfpulse.models.training import repeatable_training_input
+from shelfpulse.models.training import TooLittleData, repeatable_training_input
 from shelfpulse.operators import sampling
 from shelfpulse.operators.health import with_rating_gap
+from shelfpulse.sources.sinks import write_model
 
-MIN_TASK_PRODUCTS, MAX_TASK_PRODUCTS = 2_000, 250_000
 TREES_PER_CHECKPOINT = 5
+MIN_TASK_PRODUCTS = 2_000
+
+# MLlib's trees keep one bin number per product and vector slot, so wider vectors mean fewer products per task.
+MAX_TASK_CELLS = 50_000_000
 
 # MLlib draws each row on its own, so with fewer products a tree might get none and predict 0.
 MIN_PRODUCTS_TO_SAMPLE = 15
@@ -99,9 +103,9 @@ class RatingModel:
         scored = with_rating_gap(self.pipeline.transform(features), F.col("prediction"))
         return scored.drop("prediction", *rating_inputs.WORKING_COLUMNS)
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Save the model, replacing an earlier one."""
-        self.pipeline.write().overwrite().save(path)
+        write_model(spark, self.pipeline, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
@@ -121,7 +125,7 @@ def rated_products(features: DataFrame) -> DataFrame:
     """The products that a model can learn from. Fewer than two leave nothing to test on and are an error."""
     rated = features.dropna(subset=["rating"])
     if len(rated.select("rating").take(2)) < 2:
-        raise ValueError("The rating model needs at least two products with a rating")
+        raise TooLittleData("The rating model needs at least two products with a rating")
     return rated
 
 
@@ -131,7 +135,8 @@ def fit_rating(features: DataFrame, learner: Learner = BoostedTrees()) -> Rating
     examples = preparation.transform(features).select("product_id", rating_inputs.VECTOR, "rating")
     # Without its metadata an indicator is split like a number: the same split, found twice as fast.
     examples = examples.withMetadata(rating_inputs.VECTOR, {})
-    examples = repeatable_training_input(examples, "product_id", n_products, MIN_TASK_PRODUCTS, MAX_TASK_PRODUCTS)
+    max_task_products = MAX_TASK_CELLS // len(rating_inputs.vector_slots(preparation))
+    examples = repeatable_training_input(examples, "product_id", n_products, MIN_TASK_PRODUCTS, max_task_products)
     estimator = learner.estimator(sample_rows=n_products >= MIN_PRODUCTS_TO_SAMPLE)
     trees = estimator.setFeaturesCol(rating_inputs.VECTOR).setLabelCol("rating").fit(examples)
     return RatingModel(PipelineModel([*preparation.stages, trees]))

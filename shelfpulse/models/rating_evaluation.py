@@ -12,7 +12,7 @@ from shelfpulse.models.rating import BoostedTrees, Learner, RatingFit, RatingMod
 from shelfpulse.models.rating_inputs import INPUTS
 from shelfpulse.operators import sampling
 from shelfpulse.operators.ranking import top_per_group
-from shelfpulse.session import run_concurrently
+from shelfpulse.runtime.session import run_concurrently
 
 PRODUCTS_PER_RING = 10_000
 

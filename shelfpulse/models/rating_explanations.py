@@ -19,7 +19,7 @@ from shelfpulse.models import rating_inputs
 from shelfpulse.models.rating import RatingModel
 from shelfpulse.models.rating_inputs import INPUTS, NUMERIC_INPUTS
 from shelfpulse.operators.health import with_rating_gap, with_risk_flag
-from shelfpulse.sources.scratch import new_folder
+from shelfpulse.runtime.scratch import new_folder
 
 
 class _Nodes(NamedTuple):

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.models import tfidf
-from shelfpulse.models.training import training_input
+from shelfpulse.models.training import TooLittleData, training_input
 from shelfpulse.operators import sampling, terms
-from shelfpulse.session import run_concurrently
+from shelfpulse.runtime.session import run_concurrently
+from shelfpulse.sources.sinks import write_model
 
 DECISION_THRESHOLD = 0.5
 INTERCEPT_TERM = "(intercept)"
@@ -54,9 +55,9 @@ class SentimentModel:
             "pred_negative", (F.col("negative_probability") >= DECISION_THRESHOLD).cast("int")
         )
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Save the model, replacing an earlier one."""
-        self.pipeline.write().overwrite().save(path)
+        write_model(spark, self.pipeline, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SentimentModel:
@@ -114,7 +115,7 @@ def fit_for_penalties(
     """Fit one class-balanced model per penalty, vectorizing the reviews only once."""
     classes = {row.negative: row for row in class_weights(reviews).collect()}
     if len(classes) < 2:
-        raise ValueError("The sentiment model needs both negative and other reviews")
+        raise TooLittleData("The sentiment model needs both negative and other reviews")
     n_reviews = classes[0].n_reviews + classes[1].n_reviews
     weight = F.when(F.col("negative") == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
     vectors = vocabulary.vectorizer.transform(terms.with_terms(reviews, word_pairs=True))

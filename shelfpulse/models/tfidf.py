@@ -14,6 +14,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.models.training import TooLittleData
+
 VECTOR = "tfidf"
 
 
@@ -46,7 +48,7 @@ class Vocabulary:
         the vocabulary's weights are applied as a plain product.
         """
         if not self.terms:
-            raise ValueError("The vocabulary is empty: no term occurs in enough reviews")
+            raise TooLittleData("The vocabulary is empty: no term occurs in enough reviews")
         stages = [
             _term_counter(self.terms).setInputCol("terms").setOutputCol("term_counts"),
             ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="term_counts", outputCol="term_weights"),

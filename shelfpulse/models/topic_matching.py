@@ -78,16 +78,26 @@ def link_topics(similarities: np.ndarray, min_similarity: float = MIN_SIMILARITY
     return links
 
 
+def _review_flows(old: TopicModel | None, new: TopicModel, reviews: DataFrame) -> np.ndarray:
+    """The negative reviews counted by old topic, in rows, and new topic; a single row without an old model."""
+    complaints = negative_reviews(reviews).select("review_text", "negative")
+    by_old = complaints.withColumn("complaint_topic_id", F.lit(0)) if old is None else old.assign(complaints)
+    by_both = new.assign(by_old.select(*complaints.columns, F.col("complaint_topic_id").alias("old_topic_id")))
+    flows = np.zeros((1 if old is None else len(old.names), len(new.names)), dtype=np.int64)
+    for old_id, new_id, n_reviews in by_both.groupBy("old_topic_id", "complaint_topic_id").count().collect():
+        flows[old_id, new_id] = n_reviews
+    return flows
+
+
 def match_topics(
-    old: TopicModel, new: TopicModel, reviews: DataFrame, min_similarity: float = MIN_SIMILARITY
+    old: TopicModel | None, new: TopicModel, reviews: DataFrame, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """The links between two models, with the negative reviews that each model, and both, put in the topics."""
-    by_old = old.assign(negative_reviews(reviews)).select(
-        "review_text", "negative", F.col("complaint_topic_id").alias("old_topic_id")
-    )
-    flows = np.zeros((len(old.names), len(new.names)), dtype=np.int64)
-    for old_id, new_id, n_reviews in new.assign(by_old).groupBy("old_topic_id", "complaint_topic_id").count().collect():
-        flows[old_id, new_id] = n_reviews
+    """The links between two models, with the negative reviews that each model, and both, put in the topics.
+
+    Without an old model, every topic has just appeared.
+    """
+    flows = _review_flows(old, new, reviews)
+    similarities = np.empty((0, len(new.names))) if old is None else topic_similarities(old, new)
 
     def describe(link: TopicLink) -> dict[str, object]:
         row, old_id, new_id = link._asdict(), link.old_topic_id, link.new_topic_id
@@ -99,5 +109,5 @@ def match_topics(
             row.update(n_shared_reviews=flows[old_id, new_id])
         return row
 
-    rows = [describe(link) for link in link_topics(topic_similarities(old, new), min_similarity)]
+    rows = [describe(link) for link in link_topics(similarities, min_similarity)]
     return reviews.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))

@@ -10,7 +10,7 @@ from shelfpulse.models.topics import TopicModel
 from shelfpulse.operators.joins import join_lookup
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.operators.reviews import dated_reviews, negative_reviews
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 
 
 def _tally(model: TopicModel, reviews: DataFrame, *keys: Column | str) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.models import blocks, factorization, tfidf
-from shelfpulse.models.training import training_input
+from shelfpulse.models.training import TooLittleData, training_input
 from shelfpulse.operators import sampling, terms
 from shelfpulse.operators.reviews import negative_reviews
-from shelfpulse.session import run_concurrently
+from shelfpulse.runtime.session import run_concurrently
+from shelfpulse.sources.sinks import write_parquet
 
 NOT_A_COMPLAINT = "non_negative_review"
 TERMS_PER_NAME = 4
@@ -105,7 +106,7 @@ class TopicModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model as a Parquet table with one row per term, replacing an earlier one."""
-        self._to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        write_parquet(self._to_frame(spark).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
@@ -128,7 +129,7 @@ def _complaints_and_vocabulary(
 def _complaint_matrix(complaints: DataFrame, vocabulary: tfidf.Vocabulary) -> Iterator[factorization.SparseMatrix]:
     n_reviews = complaints.count()
     if n_reviews == 0:
-        raise ValueError("There is no negative review to find complaint topics in")
+        raise TooLittleData("There is no negative review to find complaint topics in")
     vectors = vocabulary.vectorizer.transform(terms.with_terms(complaints, word_pairs=False))
     rows = training_input(vectors.select(*tfidf.sparse_parts()), n_reviews, MIN_TASK_REVIEWS)
     # A row has unit length unless it is empty.

@@ -11,7 +11,11 @@ import math
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.sources.scratch import checkpointed
+from shelfpulse.runtime.scratch import checkpointed
+
+
+class TooLittleData(ValueError):
+    """The input is sound, but there is not enough of it to fit a model."""
 
 
 def training_input(examples: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:

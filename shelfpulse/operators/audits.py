@@ -13,7 +13,7 @@ from shelfpulse.operators.catalogue import is_plausible_price
 from shelfpulse.operators.joins import join_lookup
 from shelfpulse.operators.ranking import first_per_group
 from shelfpulse.operators.reviews import SHORT_TEXT_LENGTH, normalized_once, review_key, type_reviews
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 
 
 def _with_earlier_copy(records: DataFrame, key: str, alias: str) -> DataFrame:

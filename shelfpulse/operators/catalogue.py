@@ -9,7 +9,7 @@ from shelfpulse import schemas
 from shelfpulse.functions.cells import typed_cells
 from shelfpulse.operators.medians import column_medians
 from shelfpulse.operators.ranking import first_per_group
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 
 # The prices that are taken to be real, in US dollars, both ends included.
 PRICE_BAND = (1.0, 500.0)

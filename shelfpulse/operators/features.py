@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.operators.joins import join_lookup
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 
 # Sums rather than means, so that the totals of separate batches of reviews can be added up.
 REVIEW_TOTALS = {"n_reviews": "bigint", "n_negative": "bigint", "rating_sum": "double", "length_sum": "bigint"}

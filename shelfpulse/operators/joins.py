@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.sources.scratch import materialize, materialize_and_measure
+from shelfpulse.runtime.scratch import materialize, materialize_and_measure
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_SALT = 250_000

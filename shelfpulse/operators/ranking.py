@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 
 Ordering = Sequence[Column | str]
 
@@ -16,8 +16,8 @@ Ordering = Sequence[Column | str]
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, n: int, place: str = "place") -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1.
 
-    Spark applies the limit before the shuffle as well as after it, so even the largest group
-    sends only ``n`` rows per input partition.
+    Spark applies a limit of up to 1,000 before the shuffle as well as after it, so even the
+    largest group sends only ``n`` rows per input partition.
     """
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.filter(F.col(place) <= n)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators.features import add_up_totals, review_totals
 from shelfpulse.operators.reviews import dated_reviews
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 
 
 def rising_negative_products(reviews: DataFrame, recent_days: int = 90, min_reviews: int = 5) -> DataFrame:

@@ -21,8 +21,8 @@ from shelfpulse.operators.health import health_report
 from shelfpulse.plans.locations import InputLocation, OutputPaths, load_inputs
 from shelfpulse.plans.metrics import metrics_document
 from shelfpulse.plans.preparation import PreparedData, prepare_and_save
-from shelfpulse.session import run_concurrently
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
+from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.sinks import write_json_document, write_parquet, write_report
 
 
@@ -55,13 +55,14 @@ def _rate_products(
     data: PreparedData, paths: OutputPaths, settings: RunSettings
 ) -> tuple[sentiment.SentimentFit, rating.RatingFit, DataFrame]:
     """Fit the sentiment model, and on its negative rates the rating model; also return the scored products."""
+    spark = data.reviews.sparkSession
     sentiment_fit = sentiment.train_sentiment(data.reviews, settings.sentiment_model)
-    sentiment_fit.model.save(paths.sentiment_model)
+    sentiment_fit.model.save(spark, paths.sentiment_model)
     scored_reviews = write_parquet(sentiment_fit.model.score(data.reviews), paths.scored_reviews)
 
     features = materialize(with_model_rates(data.features, scored_reviews))
     rating_fit = rating.train_rating(features, settings.rating_model)
-    rating_fit.model.save(paths.rating_model)
+    rating_fit.model.save(spark, paths.rating_model)
     return sentiment_fit, rating_fit, rating_fit.model.score(features)
 
 

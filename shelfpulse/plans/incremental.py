@@ -15,8 +15,8 @@ from shelfpulse import schemas
 from shelfpulse.operators import catalogue, features
 from shelfpulse.operators.joins import join_lookup
 from shelfpulse.operators.reviews import first_copies, usable_reviews
-from shelfpulse.session import run_concurrently
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
+from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.sinks import write_parquet
 from shelfpulse.sources.stored import BatchFolders, UpsertTable
 
@@ -91,7 +91,8 @@ class StoredReviews:
         """The current stored copy, as ``displaced``, of each review that ``usable`` holds again."""
         stored = self._reviews.read(merged).select("review_key", *_DISPLACED)
         if merged:
-            stored = first_copies(join_lookup(stored, usable.select("review_key").distinct(), ["review_key"], "left_semi"))
+            arriving_keys = usable.select("review_key").distinct()
+            stored = first_copies(join_lookup(stored, arriving_keys, ["review_key"], "left_semi"))
         return stored.select("review_key", F.struct(*_DISPLACED).alias("displaced"))
 
     def merge_shards(self, raw_reviews: DataFrame) -> None:

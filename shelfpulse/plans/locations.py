@@ -8,7 +8,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse import schemas
-from shelfpulse.sources import filesystem
+from shelfpulse.runtime import filesystem
 from shelfpulse.sources.csv_exports import FileList, read_csv_exports
 from shelfpulse.sources.tables import read_review_table
 

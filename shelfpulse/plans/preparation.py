@@ -10,7 +10,7 @@ from shelfpulse.operators.catalogue import clean_products
 from shelfpulse.operators.features import product_features, review_stats
 from shelfpulse.operators.reviews import clean_reviews
 from shelfpulse.plans.locations import InputLocation, OutputPaths, load_inputs
-from shelfpulse.session import run_concurrently
+from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.sinks import write_csv, write_parquet
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators import selections
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 from shelfpulse.sources.sinks import read_report
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.models import topic_matching, topic_reports, topics
+from shelfpulse.models.training import TooLittleData
 from shelfpulse.operators import terms
 from shelfpulse.operators.reviews import clean_reviews, negative_reviews
 from shelfpulse.queries.inputs import Shop
-from shelfpulse.session import run_concurrently
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
+from shelfpulse.runtime.session import run_concurrently
 
 
 def _fit(shop: Shop, *more_columns: str) -> tuple[topics.TopicModel, DataFrame]:
@@ -75,10 +76,13 @@ def match_topics_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics persisted, split, merged, appeared or retired when the newest shard joined the training data."""
     shop = Shop(spark, data_dir)
 
-    def fit_earlier() -> topics.TopicModel:
+    def fit_earlier() -> topics.TopicModel | None:
         reviews = clean_reviews(shop.raw_reviews().filter(F.col("shard") < shop.newest_shard()))
         complaints = materialize(negative_reviews(reviews).select(*topics.TRAINING_COLUMNS))
-        return topics.fit_topics(complaints, shop.table("stop_words"))
+        try:
+            return topics.fit_topics(complaints, shop.table("stop_words"))
+        except TooLittleData:
+            return None
 
     old, (new, complaints) = run_concurrently(spark, [fit_earlier, lambda: _fit(shop)])
     return topic_matching.match_topics(old, new, complaints)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse import schemas
 from shelfpulse.plans import preparation
 from shelfpulse.queries.inputs import Shop, output_path
+from shelfpulse.runtime.scratch import new_folder
 from shelfpulse.sources import archive
 from shelfpulse.sources.csv_exports import read_csv_exports
-from shelfpulse.sources.scratch import new_folder
 
 
 def _unpack(shop: Shop, kind: str) -> dict[int, str]:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import catalogue, features, health, reviews
-from shelfpulse.session import run_concurrently
-from shelfpulse.sources import filesystem
-from shelfpulse.sources.scratch import materialize, new_folder
+from shelfpulse.runtime import filesystem
+from shelfpulse.runtime.scratch import materialize, new_folder
+from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.tables import read_review_table
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.models import rating_inputs, sentiment, tfidf
 from shelfpulse.operators import sampling, terms
 from shelfpulse.queries.inputs import Shop
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 
 COMPLAINT_SAMPLE_SIZE = 50_000
 

@@ -8,7 +8,7 @@ from shelfpulse.models import rating_evaluation, rating_explanations
 from shelfpulse.models.rating import BoostedTrees, Learner, RandomForest, RatingFit, RatingModel, train_rating
 from shelfpulse.operators import catalogue, features, sampling
 from shelfpulse.queries.inputs import Shop, output_path
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 
 
 def _train(shop: Shop, learner: Learner) -> RatingFit:
@@ -17,7 +17,7 @@ def _train(shop: Shop, learner: Learner) -> RatingFit:
 
 def _saved_copy(spark: SparkSession, model: RatingModel, output: str | None) -> RatingModel:
     path = output_path(spark, output, "rating_model")
-    model.save(path)
+    model.save(spark, path)
     return RatingModel.load(spark, path)
 
 
@@ -26,7 +26,7 @@ def train_rating_model(
 ) -> DataFrame:
     """Fit boosted trees on four fifths of the products, save them, and return their errors on the other fifth."""
     fit = _train(Shop(spark, data_dir), learner)
-    fit.model.save(output_path(spark, output, "rating_model"))
+    fit.model.save(spark, output_path(spark, output, "rating_model"))
     return rating_evaluation.holdout_errors(fit)
 
 

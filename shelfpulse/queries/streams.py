@@ -41,7 +41,7 @@ def stream_score_reviews(spark: SparkSession, data_dir: str, output: str | None
     shop, folder = Shop(spark, data_dir), output_path(spark, output, "score_stream")
     model_path = f"{folder}/model"
     if not has_started(spark, folder):
-        sentiment.train_sentiment(shop.stored_reviews(*sentiment.TRAINING_COLUMNS)).model.save(model_path)
+        sentiment.train_sentiment(shop.stored_reviews(*sentiment.TRAINING_COLUMNS)).model.save(spark, model_path)
     return _backfill(shop, folder, jobs.ScoreReviewsJob, model_path)
 
 

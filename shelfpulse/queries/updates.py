@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfpulse.operators import catalogue, features, health, reviews
 from shelfpulse.plans.incremental import StoredCatalogue, StoredFeatures, StoredReviews
 from shelfpulse.queries.inputs import Shop, output_path
-from shelfpulse.session import run_concurrently
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
+from shelfpulse.runtime.session import run_concurrently
 
 
 def merge_review_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

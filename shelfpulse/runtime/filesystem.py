@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import AbstractContextManager
 from typing import NamedTuple
@@ -10,7 +11,10 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from shelfpulse.session import session_defaults
+from shelfpulse.runtime.session import session_defaults
+
+# What Spark and MLlib put in an output folder, during a write or after it.
+_SPARK_OUTPUT_NAME = re.compile(r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
 
 
 class FileInfo(NamedTuple):
@@ -65,12 +69,21 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(hadoop_path).getLength()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder; none if the folder is absent."""
     filesystem, hadoop_path = _locate(spark, folder)
-    if not filesystem.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in filesystem.listStatus(hadoop_path)]
+    statuses = filesystem.listStatus(hadoop_path) if filesystem.exists(hadoop_path) else []
+    return (status.getPath().getName() for status in statuses)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is absent or holds only an earlier table or model.
+
+    Spark's overwrite mode clears whatever it finds, so a mistyped output path must not reach it.
+    """
+    foreign = next((name for name in child_names(spark, path) if not _SPARK_OUTPUT_NAME.fullmatch(name)), None)
+    if foreign is not None:
+        raise FileExistsError(f"Will not replace {path}: '{foreign}' there is not part of an earlier output")
 
 
 def discard_at_exit(spark: SparkSession, own_folder: str) -> None:

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.sources import filesystem
+from shelfpulse.runtime import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

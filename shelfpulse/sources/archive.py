@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
-from shelfpulse.sources import filesystem
+from shelfpulse.runtime import filesystem
 
 REQUIRED_COLUMNS = {"products": schemas.PRODUCT_CELLS, "reviews": schemas.REVIEW_CELLS}
 

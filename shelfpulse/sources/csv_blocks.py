@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.joins import join_lookup
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
@@ -79,7 +79,8 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_path").orderBy("block")
     start = F.col("before")[0]
     offset = F.coalesce(F.sum(F.col("n_records")[start]).over(_earlier_rows(in_file)), F.lit(0))
-    return _with_state_before(blocks, in_file).select("file_path", "block", start.alias("start"), offset.alias("offset"))
+    followed = _with_state_before(blocks, in_file)
+    return followed.select("file_path", "block", start.alias("start"), offset.alias("offset"))
 
 
 def read_record_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

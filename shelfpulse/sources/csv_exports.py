@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.cells import as_text
 from shelfpulse.operators.joins import join_lookup
-from shelfpulse.sources import filesystem
+from shelfpulse.runtime import filesystem
+from shelfpulse.runtime.scratch import materialize
 from shelfpulse.sources.csv_blocks import read_record_texts
-from shelfpulse.sources.scratch import materialize
 
 # Files in reading order, or keyed by ids that give that order.
 FileList = Sequence[str] | Mapping[int, str]
@@ -33,7 +33,7 @@ INITIAL_WIDTH = 32
 # ``ingest_order`` holds a record's number in its low bits and its file's place in the list above them.
 RECORD_NUMBER_BITS = 40
 
-_DIALECT = {"escape": '"'}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def _without_line_end(cells: Column, n_cells: Column) -> Column:

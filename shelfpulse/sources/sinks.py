@@ -1,18 +1,20 @@
-"""Publishing results. Each writer replaces its earlier output whole and returns the saved rows."""
+"""Publishing results. Each writer replaces its earlier output whole; those of tables return the saved rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse import schemas
-from shelfpulse.sources import filesystem
+from shelfpulse.runtime import filesystem
 
 # RFC 4180. Spark's defaults would escape quotes with backslashes and trim outer spaces.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -22,9 +24,14 @@ CSV_OPTIONS = {
 MAX_CSV_FILE_RECORDS = 1_000_000
 
 
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    filesystem.require_replaceable(frame.sparkSession, path)
+    return frame.write.mode("overwrite")
+
+
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Save a table as Parquet."""
-    frame.write.mode("overwrite").parquet(path)
+    _replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -35,16 +42,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Save a table as a folder of headed CSV files, whose names follow the order of its rows."""
-    frame.write.mode("overwrite").options(maxRecordsPerFile=MAX_CSV_FILE_RECORDS, **CSV_OPTIONS).csv(path)
+    _replacing(frame, path).options(maxRecordsPerFile=MAX_CSV_FILE_RECORDS, **CSV_OPTIONS).csv(path)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
 def write_json_document(one_row: DataFrame, path: str) -> DataFrame:
     """Save a single nested row as a folder with one JSON file."""
-    one_row.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing(one_row.coalesce(1), path).json(path, ignoreNullFields=False)
     return one_row.sparkSession.read.json(path, one_row.schema)
 
 
+def write_model(spark: SparkSession, pipeline: PipelineModel, path: str) -> None:
+    """Save a fitted pipeline in MLlib's format."""
+    filesystem.require_replaceable(spark, path)
+    pipeline.write().session(spark).overwrite().save(path)
+
+
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Publish a health report as CSV, highest quality score first."""
     return write_csv(report.select(*schemas.HEALTH_REPORT).orderBy(F.desc("quality_score"), "product_id"), path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.operators.ranking import first_per_group
-from shelfpulse.sources import filesystem
+from shelfpulse.runtime import filesystem
 
 BATCHES_PER_SNAPSHOT = 16
 

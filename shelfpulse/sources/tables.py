@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.sources import filesystem
+from shelfpulse.runtime import filesystem
 
 # Spark does not cut a scan into splits smaller than this.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024

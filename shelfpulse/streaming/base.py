@@ -8,8 +8,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfpulse.session import session_defaults
-from shelfpulse.sources import filesystem
+from shelfpulse.runtime import filesystem
+from shelfpulse.runtime.session import session_defaults
 from shelfpulse.streaming.cleaning import clean_review_stream, read_arriving_reviews
 
 # The state grows with every review, so it belongs on disk, and a batch uploads only what it changed.

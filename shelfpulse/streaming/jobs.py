@@ -11,10 +11,10 @@ from shelfpulse.functions.scores import HIGH_RISK_RATE
 from shelfpulse.models.sentiment import SentimentModel
 from shelfpulse.models.topic_reports import topic_counts
 from shelfpulse.models.topics import TopicModel
-from shelfpulse.operators.features import REVIEW_TOTALS, add_up_totals, review_stats
+from shelfpulse.operators.features import REVIEW_TOTALS, review_stats
 from shelfpulse.operators.reviews import dated_reviews
 from shelfpulse.operators.trends import brand_daily_totals, four_week_feedback
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 from shelfpulse.sources.stored import UpsertTable
 from shelfpulse.streaming.base import ReviewStreamJob
 
@@ -163,9 +163,10 @@ class BrandDailyFeedbackJob(ReviewStreamJob):
         return reviews.writeStream.outputMode("append").foreachBatch(self._add_batch)
 
     def _add_batch(self, reviews: DataFrame, batch: int) -> None:
-        added = materialize(brand_daily_totals(self._brands, reviews))
-        earlier = self._table.read(before=batch).join(added, list(self._keys), "left_semi")
-        self._table.upsert(add_up_totals(earlier.unionByName(added), *self._keys), batch)
+        earlier = self._table.read(before=batch).select(*self._keys, F.struct(*REVIEW_TOTALS).alias("earlier"))
+        changed = brand_daily_totals(self._brands, reviews).join(earlier, list(self._keys), "left")
+        totals = {name: F.col(name) + F.zeroifnull(F.col("earlier")[name]) for name in REVIEW_TOTALS}
+        self._table.upsert(changed.withColumns(totals), batch)
 
     def result(self) -> DataFrame:
         avg_rating = (F.col("rating_sum") / F.col("n_reviews")).alias("avg_rating")

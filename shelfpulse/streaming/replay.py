@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
+from shelfpulse.runtime.session import session_defaults
 from shelfpulse.streaming.base import ReviewStreamJob
 
 MIN_DELIVERIES = 3
+MAX_FILE_RECORDS = 50_000
+
+# The most records that a task gets in one batch, and the most keys that its state holds in the end.
 MAX_TASK_RECORDS = 500_000
+MAX_TASK_KEYS = 50_000_000
 
 
 def deliveries(raw_reviews: DataFrame, min_deliveries: int = MIN_DELIVERIES) -> list[DataFrame]:
@@ -33,7 +38,7 @@ def deliver(raw_reviews: DataFrame, inbox: str) -> None:
     """Put review records in an inbox as new files."""
     schemas.require_columns(reviews=(raw_reviews, schemas.RAW_REVIEWS))
     columns = (F.col(name).cast(data_type) for name, data_type in schemas.RAW_REVIEWS.items())
-    raw_reviews.select(*columns).write.mode("append").parquet(inbox)
+    raw_reviews.select(*columns).write.mode("append").option("maxRecordsPerFile", MAX_FILE_RECORDS).parquet(inbox)
 
 
 def replay(raw_reviews: DataFrame, job: ReviewStreamJob, min_deliveries: int = MIN_DELIVERIES) -> DataFrame:
@@ -41,8 +46,13 @@ def replay(raw_reviews: DataFrame, job: ReviewStreamJob, min_deliveries: int = M
 
     The job resumes from its checkpoint for each delivery, as it would under a scheduler. A replay
     that is run again only delivers repeats, which the job drops.
+
+    A stream's first start fixes the number of its state partitions. Unless the session sets
+    ``spark.sql.shuffle.partitions``, that number is fitted to the table and the cluster.
     """
-    for delivery in deliveries(raw_reviews, min_deliveries):
-        deliver(delivery, job.inbox)
-        job.catch_up()
+    n_tasks = max(job.spark.sparkContext.defaultParallelism, math.ceil(raw_reviews.count() / MAX_TASK_KEYS))
+    with session_defaults(job.spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+        for delivery in deliveries(raw_reviews, min_deliveries):
+            deliver(delivery, job.inbox)
+            job.catch_up()
     return job.result()

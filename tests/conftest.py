@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfpulse.session import build_session
+from shelfpulse.runtime.session import build_session
 from tests.builders import write_awkward_shop
 
 

@@ -28,7 +28,8 @@ AWKWARD_FILES = [
 
 def parse(content):
     """A file's header and records."""
-    header, *records = [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row] or [[]]
+    rows = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+    header, *records = [row for row in rows if row] or [[]]
     return header, records
 
 
@@ -59,17 +60,18 @@ def test_awkward_files(spark, tmp_path, max_bytes):
     assert in_order(records) == plain_reading(dict(enumerate(AWKWARD_FILES)), COLUMNS)
 
 
-@pytest.mark.parametrize("block_bytes", [37, 500])
-def test_blocks_may_start_anywhere_in_a_large_file(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize(("max_bytes", "block_bytes"), [(0, 37), (0, 500), (MAX_SINGLE_TASK_BYTES, 100)])
+def test_random_cells_read_whole_or_in_blocks_that_start_anywhere(spark, tmp_path, max_bytes, block_bytes):
     rng = random.Random(block_bytes)
+    pieces = ['"', ",", "\n", "\r\n", " ", "\\", "\x00", "é", "word"]
     buffer = io.StringIO()
     buffer.write("b,a,c\n")
     for _ in range(120):
-        cells = ["".join(rng.choices(['"', ",", "\n", "\r\n", " ", "é", "word"], k=rng.randint(0, 12))) for _ in COLUMNS]
+        cells = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in COLUMNS]
         csv.writer(buffer, lineterminator=rng.choice(["\n", "\r\n"])).writerow(cells)
         buffer.write(rng.choice(["", "", "\n", '7" pan,x,y\n']))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        records = read_csv_exports(spark, write_files(tmp_path, [buffer.getvalue()]), COLUMNS, max_single_task_bytes=0)
+        records = read_csv_exports(spark, write_files(tmp_path, [buffer.getvalue()]), COLUMNS, max_bytes)
     assert in_order(records) == plain_reading({0: buffer.getvalue()}, COLUMNS)
 
 
@@ -102,7 +104,9 @@ def archived(data_dir, kind):
     return {row["file_id"]: row["content"] for row in rows if row["kind"] == kind}
 
 
-@pytest.mark.parametrize(("kind", "load"), [("products", files.load_product_files), ("reviews", files.load_review_files)])
+@pytest.mark.parametrize(
+    ("kind", "load"), [("products", files.load_product_files), ("reviews", files.load_review_files)]
+)
 def test_archived_files_are_loaded(spark, data_dir, kind, load):
     wanted = plain_reading(archived(data_dir, kind), REQUIRED_COLUMNS[kind])
     assert sorted(map(tuple, load(spark, data_dir).collect())) == wanted
@@ -118,7 +122,8 @@ def test_preparing_files_equals_preparing_their_records(spark, data_dir, tmp_pat
 
 def test_column_check(spark, data_dir, tmp_path):
     archive = [{"kind": "products", "content": content} for content in [*AWKWARD_FILES, '"a""b",rating,rating']]
-    archive += [{"kind": kind, "content": text} for kind in REQUIRED_COLUMNS for text in archived(data_dir, kind).values()]
+    for kind in REQUIRED_COLUMNS:
+        archive += [{"kind": kind, "content": content} for content in archived(data_dir, kind).values()]
     folder = write_shop(tmp_path, csv_files=[*archive, {"kind": "invoices", "content": "a\n"}])
     checked = files.check_file_columns(spark, folder).orderBy("file_id").collect()
     for row, file in zip(checked, archive, strict=True):

@@ -26,8 +26,8 @@ def test_missing_markers_are_matched_exactly(spark):
 
 def test_numbers(spark):
     readable = {"24": 24, " 24.0\t": 24, "+24.0": 24, "1.2E4": 12_000, "3.": 3, ".5": 0.5, "-1\n": -1, "053.5": 53.5}
-    junk = ["$24", "1,204", "4f", "5d", "0x1p3", "inf", "Infinity", "NaN", "1e999", "-1e999", ".", "1e", "1 2", "\xa05", "٣"]
-    cases = readable | dict.fromkeys([*junk, "\x015", "", None])
+    junk = ["$24", "1,204", "4f", "5d", "0x1p3", "inf", "Infinity", "NaN", "1e999", "-1e999", ".", "1e", "1 2"]
+    cases = readable | dict.fromkeys([*junk, "\xa05", "\x015", "٣", "", None])
     assert evaluate(spark, cells.as_number, cases) == cases
 
 

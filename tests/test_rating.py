@@ -12,7 +12,7 @@ from shelfpulse.models import rating, rating_evaluation, rating_explanations, ra
 from shelfpulse.models.rating_inputs import INPUTS
 from shelfpulse.queries import ratings as queries
 from shelfpulse.queries.inputs import Shop
-from shelfpulse.sources.scratch import materialize
+from shelfpulse.runtime.scratch import materialize
 from tests.comparison import assert_same_rows, expected
 
 BOOSTED = rating.BoostedTrees(n_trees=3)
@@ -156,9 +156,8 @@ def test_contributions_add_up_to_the_prediction(spark, data_dir, scored):
 
 def test_a_planted_brand_effect_is_credited_to_the_brand(features):
     is_poor = F.xxhash64("product_id") % 2 == 0
-    planted = features.withColumns(
-        {"brand_name": F.when(is_poor, "Poor").otherwise(F.col("brand_name")), "rating": F.when(is_poor, 2.0).otherwise(4.0)}
-    )
+    brand = F.when(is_poor, "Poor").otherwise(F.col("brand_name"))
+    planted = features.withColumns({"brand_name": brand, "rating": F.when(is_poor, 2.0).otherwise(4.0)})
     explained = materialize(rating_explanations.explain_ratings(rating.fit_rating(planted, FOREST), planted))
     assert_contributions_add_up(explained, planted.count())
     for row in explained.filter("place = 1").collect():

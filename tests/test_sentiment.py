@@ -92,7 +92,8 @@ def test_the_model_beats_flagging_every_review(spark, data_dir, tmp_path):
     # Review texts made up for the test.
     texts = [("the pump arrived broken and it gave me a rash",), ("lovely and gentle i would buy again",), (None,)]
     saved = sentiment.SentimentModel.load(spark, str(tmp_path / "sentiment_model"))
-    assert [row.pred_negative for row in saved.score(spark.createDataFrame(texts, ["review_text"])).collect()] == [1, 0, 0]
+    judged = saved.score(spark.createDataFrame(texts, ["review_text"]))
+    assert [row.pred_negative for row in judged.collect()] == [1, 0, 0]
 
 
 def test_the_reloaded_model_scores_like_the_fitted_one(fit, scored_table, small_dir):
@@ -119,7 +120,8 @@ def test_class_report(spark, small_dir, holdout):
     actual, predicted = holdout["negative"], (holdout["negative_probability"] > 0.5).astype(int)
     rows = []
     for label in (0, 1):
-        support, flagged, hits = (actual == label).sum(), (predicted == label).sum(), (actual[predicted == label] == label).sum()
+        is_so, is_called_so = actual == label, predicted == label
+        support, flagged, hits = is_so.sum(), is_called_so.sum(), (is_so & is_called_so).sum()
         rows.append([support, flagged, hits, hits / flagged, hits / support, 2 * hits / (support + flagged)])
         assert list(report.loc[str(label)]) == pytest.approx(rows[-1])
     counts, scores = np.array(rows)[:, :3], np.array(rows)[:, 3:]

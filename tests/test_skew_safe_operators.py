@@ -79,7 +79,8 @@ def labelled(spark, n_rows, n_ones):
 
 
 @pytest.mark.parametrize(
-    ("n_rows", "n_ones", "test_ones"), [(4, 2, 1), (11, 2, 1), (20, 2, 0), (9, 0, 0), (9, 9, 2), (200_001, 50_000, 10_000)]
+    ("n_rows", "n_ones", "test_ones"),
+    [(4, 2, 1), (11, 2, 1), (20, 2, 0), (9, 0, 0), (9, 9, 2), (200_001, 50_000, 10_000)],
 )
 def test_a_split_has_exact_sizes_per_class(spark, n_rows, n_ones, test_ones):
     test = sampling.held_out_rows(sampling.holdout_split(labelled(spark, n_rows, n_ones), "id", "label"))

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.queries.health import baseline_health_report
-from shelfpulse.sources import scratch, sinks
+from shelfpulse.runtime import scratch
+from shelfpulse.sources import sinks
 from shelfpulse.sources.stored import UpsertTable
 
 COLUMNS = {"key": "string", "value": "int"}
@@ -18,7 +19,7 @@ COLUMNS = {"key": "string", "value": "int"}
 
 def test_every_value_survives_csv(spark, tmp_path):
     # Garbled text made up for the test.
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NA", "null", "é", "😍", "\ufeff"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NA", "null", "\x00", "é", "😍", "\ufeff"]
     rng = random.Random(3)
 
     def cell():
@@ -48,6 +49,14 @@ def test_an_absent_report_gives_a_clear_message(spark, tmp_path):
         sinks.read_report(spark, str(tmp_path / "report"))
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an output")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match=r"notes\.txt"):
+            sinks.write_parquet(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "not an output"
+
+
 def test_a_document_is_one_json_file(spark, tmp_path):
     for number in (1, 2):
         sinks.write_json_document(spark.range(1).select(F.struct(F.lit(number).alias("n")).alias("run")), str(tmp_path))

@@ -15,7 +15,7 @@ from shelfpulse.queries.inputs import Shop
 from shelfpulse.streaming import jobs
 from shelfpulse.streaming.base import STATE_SETTINGS
 from shelfpulse.streaming.replay import deliver, deliveries
-from tests.builders import table
+from tests.builders import table, write_shop
 from tests.comparison import assert_same_rows, expected
 
 
@@ -89,3 +89,11 @@ def test_streamed_topic_counts_equal_batch_counts(spark, awkward_dir, tmp_path):
     assert_same_rows(streamed, topic_counts(model, dated_reviews(Shop(spark, awkward_dir).reviews()), month))
     n_complaints = sum(expected("dated_reviews", awkward_dir)["negative"].to_pylist())
     assert streamed.agg(F.sum("n_reviews")).first()[0] == n_complaints
+
+
+@pytest.mark.parametrize("products", [[], [{"product_id": "P2"}]], ids=["no_catalogue", "one_brand"])
+def test_batches_that_change_no_day_still_commit(spark, tmp_path, products):
+    reviews = [{"product_id": product_id} for product_id in ("P1", "P1", "P2", "P2", "P2", "P2", "P1", "P1", "P1")]
+    folder = write_shop(tmp_path, raw_products=products, raw_reviews=reviews)
+    streamed = streams.stream_brand_daily_feedback(spark, folder)
+    assert_same_rows(streamed, expected("stream_brand_daily_feedback", folder))

@@ -8,7 +8,7 @@ from shelfpulse.models import topic_matching, topic_reports, topics
 from shelfpulse.models.tfidf import Vocabulary
 from shelfpulse.queries import complaints as queries
 from shelfpulse.queries.inputs import Shop
-from tests.builders import table
+from tests.builders import table, write_shop
 from tests.comparison import assert_same_rows, expected
 
 
@@ -72,7 +72,7 @@ def test_other_reviews_get_no_topic(assigned):
 
 def test_topic_names(spark, data_dir, fitted, complaints):
     rows = queries.complaint_topic_names(spark, data_dir).collect()
-    assert {row.topic_name: row.n_reviews for row in rows} == complaints["complaint_topic_name"].value_counts().to_dict()
+    assert {row.topic_name: row.n_reviews for row in rows} == dict(complaints["complaint_topic_name"].value_counts())
     for row in rows:
         weights = fitted.loc[row.topic_id]
         assert row.term_weights == pytest.approx(list(weights.nlargest(4)))
@@ -167,8 +167,9 @@ def test_nothing_to_factorize(spark):
 
 def test_every_kind_of_topic_change_is_told_apart(spark):
     unit = np.eye(6)
-    old = hand_made(["cap", "gone", "itch", "pump", "rash", "smell"], unit[5], 2 * unit[0] + unit[3], unit[2], unit[4], unit[1])
-    new = hand_made(["cap", "itch", "price", "pump", "rash", "smell"], unit[2], unit[3], unit[0], unit[1] + 2 * unit[4], unit[5])
+    old_terms, new_terms = "cap gone itch pump rash smell".split(), "cap itch price pump rash smell".split()
+    old = hand_made(old_terms, unit[5], 2 * unit[0] + unit[3], unit[2], unit[4], unit[1])
+    new = hand_made(new_terms, unit[2], unit[3], unit[0], unit[1] + 2 * unit[4], unit[5])
     texts = ["smell", "smell", "cap", "pump", "itch", "rash", "price"]
     reviews = spark.createDataFrame([(text, 1) for text in texts], ["review_text", "negative"])
     links = topic_matching.match_topics(old, new, reviews)
@@ -188,3 +189,10 @@ def test_topics_persist_when_a_similar_shard_is_added(spark, data_dir):
     links = queries.match_topics_across_runs(spark, data_dir).collect()
     persisted = [link for link in links if link.change_kind == "persisted"]
     assert len(persisted) >= 4 and all(link.n_shared_reviews > 0.8 * link.n_new_reviews for link in persisted)
+
+
+def test_with_a_single_shard_every_topic_is_new(spark, tmp_path):
+    reviews = [{"product_id": f"P{number}", "rating": "1"} for number in range(6)]
+    links = queries.match_topics_across_runs(spark, write_shop(tmp_path, raw_reviews=reviews)).collect()
+    assert [(link.change_kind, link.stable_topic_id) for link in links] == [("appeared", n) for n in range(5)]
+    assert sum(link.n_new_reviews for link in links) == 6
