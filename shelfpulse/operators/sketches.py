@@ -18,6 +18,9 @@ QUANTILE_ACCURACY = 1_000
 # 2**14 HyperLogLog buckets: a standard error below 1%, and next to none for small sets.
 DISTINCT_SKETCH_BITS = 14
 
+# The tasks' word sketches are first merged in this many groups, so that no task receives them all.
+SKETCH_MERGE_GROUPS = 256
+
 
 def category_quantiles(products: DataFrame, percents: Sequence[int] = (25, 50, 75)) -> DataFrame:
     """Estimated quantiles of price and of rating in each primary category."""
@@ -57,8 +60,16 @@ def frequent_terms(reviews: DataFrame, stop_words: DataFrame, min_share: float =
     """
     most_reported, tracked = math.ceil(2 / min_share), math.ceil(32 / min_share)
     words = reviews.select(F.explode(tokens(F.col("review_text"))).alias("term"))
-    sketched = join_lookup(words, stop_terms(stop_words), ["term"], "left_anti").agg(
-        F.expr(f"approx_top_k(term, {most_reported}, {tracked})").alias("top"), F.count("*").alias("n_tokens")
+    sketched = (
+        join_lookup(words, stop_terms(stop_words), ["term"], "left_anti")
+        .groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("n_tokens"))
+        # Without a grouping key, the combining aggregate fails on a partition that has no sketch.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})").alias("top"),
+            F.sum("n_tokens").alias("n_tokens"),
+        )
     )
     estimates = sketched.select(F.inline("top").alias("term", "estimated_count"), "n_tokens")
     return estimates.filter(F.col("estimated_count") >= 0.75 * min_share * F.col("n_tokens"))

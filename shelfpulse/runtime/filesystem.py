@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -13,6 +14,11 @@ from pyspark.sql import SparkSession
 
 from shelfpulse.runtime.session import session_defaults
 
+Answer = TypeVar("Answer")
+
+MAX_CONCURRENT_REQUESTS = 32
+PATHS_PER_THREAD = 250
+
 # What Spark and MLlib put in an output folder, during a write or after it.
 _SPARK_OUTPUT_NAME = re.compile(r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
 
@@ -24,13 +30,27 @@ class FileInfo(NamedTuple):
     n_bytes: int
 
 
-def _locate_all(spark: SparkSession, paths: Iterable[str]) -> Iterator[tuple[JavaObject, JavaObject]]:
+def _locator(spark: SparkSession) -> Callable[[str], tuple[JavaObject, JavaObject]]:
     make_path, configuration = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
-    return ((path.getFileSystem(configuration), path) for path in map(make_path, paths))
+
+    def locate(path: str) -> tuple[JavaObject, JavaObject]:
+        hadoop_path = make_path(path)
+        return hadoop_path.getFileSystem(configuration), hadoop_path
+
+    return locate
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    return next(_locate_all(spark, [path]))
+    return _locator(spark)(path)
+
+
+def _ask_about_each(
+    spark: SparkSession, paths: Collection[str], question: Callable[[JavaObject, JavaObject], Answer]
+) -> dict[str, Answer]:
+    """Put one question to the file system per path, many at a time: an object store takes long over each."""
+    locate = _locator(spark)
+    with ThreadPoolExecutor(min(MAX_CONCURRENT_REQUESTS, 1 + len(paths) // PATHS_PER_THREAD)) as pool:
+        return dict(zip(paths, pool.map(lambda path: question(*locate(path)), paths)))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,17 +61,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def require_paths(spark: SparkSession, paths: Collection[str]) -> None:
     """Raise one ``FileNotFoundError`` that names every absent path."""
-    located = zip(paths, _locate_all(spark, paths))
-    absent = [path for path, (filesystem, hadoop_path) in located if not filesystem.exists(hadoop_path)]
+    found = _ask_about_each(spark, paths, lambda filesystem, hadoop_path: filesystem.exists(hadoop_path))
+    absent = [path for path in found if not found[path]]
     if absent:
         raise FileNotFoundError(f"Inputs are absent: {', '.join(absent)}") from None
 
 
 def describe_files(spark: SparkSession, paths: Collection[str]) -> dict[str, FileInfo]:
     """Describe each file, or fail like :func:`require_paths`."""
-    statuses = (filesystem.getFileStatus(hadoop_path) for filesystem, hadoop_path in _locate_all(spark, paths))
+
+    def describe(filesystem: JavaObject, hadoop_path: JavaObject) -> FileInfo:
+        status = filesystem.getFileStatus(hadoop_path)
+        return FileInfo(status.getPath().toString(), status.getLen())
+
     try:
-        return {path: FileInfo(status.getPath().toString(), status.getLen()) for path, status in zip(paths, statuses)}
+        return _ask_about_each(spark, paths, describe)
     except Py4JJavaError:
         require_paths(spark, paths)
         raise

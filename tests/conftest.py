@@ -46,3 +46,9 @@ def small_dir() -> str:
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small shop made of odd rows."""
     return write_awkward_shop(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def shop_dir(request: pytest.FixtureRequest) -> str:
+    """The generated shop, and then the one made of odd rows."""
+    return request.getfixturevalue(request.param)

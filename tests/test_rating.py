@@ -38,6 +38,11 @@ def scored(fit):
     return fit.model.score(fit.split).toArrow().to_pandas()
 
 
+@pytest.fixture(scope="module")
+def odd_scored(spark, awkward_dir):
+    return queries.score_products(spark, awkward_dir, learner=BOOSTED).toArrow().to_pandas()
+
+
 def test_default_ensembles(spark):
     boosted, forest = rating.BoostedTrees().estimator(), rating.RandomForest().estimator()
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (200, 6, 0.05)
@@ -108,10 +113,10 @@ def test_two_products_are_enough_and_one_is_not(features, learner):
         rating.train_rating(two.limit(1), learner)
 
 
-def test_extreme_gaps(spark, data_dir, scored):
-    listed = queries.under_over_performers(spark, data_dir, BOOSTED).orderBy("place").collect()
+def test_extreme_gaps(spark, awkward_dir, odd_scored):
+    listed = queries.under_over_performers(spark, awkward_dir, BOOSTED).orderBy("place").collect()
     for direction in ("under", "over"):
-        ranked = scored.sort_values(["rating_gap", "product_id"], ascending=[direction == "under", True])
+        ranked = odd_scored.sort_values(["rating_gap", "product_id"], ascending=[direction == "under", True])
         assert [row.product_id for row in listed if row.direction == direction] == list(ranked["product_id"][:20])
 
 
@@ -150,8 +155,8 @@ def assert_contributions_add_up(explained, n_products):
     assert by_product["contribution"].agg(lambda parts: parts.abs().is_monotonic_decreasing).all()
 
 
-def test_contributions_add_up_to_the_prediction(spark, data_dir, scored):
-    assert_contributions_add_up(queries.explain_expected_ratings(spark, data_dir, BOOSTED), len(scored))
+def test_contributions_add_up_to_the_prediction(spark, awkward_dir, odd_scored):
+    assert_contributions_add_up(queries.explain_expected_ratings(spark, awkward_dir, BOOSTED), len(odd_scored))
 
 
 def test_a_planted_brand_effect_is_credited_to_the_brand(features):
@@ -164,11 +169,11 @@ def test_a_planted_brand_effect_is_credited_to_the_brand(features):
         assert row.input_name == "brand_name" and (row.contribution < 0) == (row.input_value == "Poor")
 
 
-def test_updates_are_scored_by_the_unchanged_model(spark, data_dir, scored):
-    rescored = queries.score_updated_products(spark, data_dir, learner=BOOSTED).toArrow()
+def test_updates_are_scored_by_the_unchanged_model(spark, awkward_dir, odd_scored):
+    rescored = queries.score_updated_products(spark, awkward_dir, learner=BOOSTED).toArrow()
     columns = ["product_id", "change_kind", "rating"]
-    assert_same_rows(rescored.select(columns), expected("upsert_catalogue", data_dir).select(columns))
-    before = dict(zip(scored["product_id"], scored["predicted_rating"]))
+    assert_same_rows(rescored.select(columns), expected("upsert_catalogue", awkward_dir).select(columns))
+    before = dict(zip(odd_scored["product_id"], odd_scored["predicted_rating"]))
     for row in rescored.to_pylist():
         assert math.isfinite(row["predicted_rating"])
         assert row["old_predicted_rating"] == pytest.approx(before.get(row["product_id"]))

@@ -11,6 +11,7 @@ from shelfpulse import schemas
 from shelfpulse.models import sentiment, sentiment_evaluation
 from shelfpulse.queries import sentiment as queries
 from shelfpulse.queries.inputs import Shop
+from tests.builders import write_shop
 from tests.comparison import assert_same_rows, expected
 
 
@@ -49,8 +50,8 @@ def f1_of_flagging_all(n_reviews, n_negative):
 
 
 @pytest.fixture(scope="module")
-def reviews(spark, small_dir):
-    return Shop(spark, small_dir).stored_reviews(*sentiment.TRAINING_COLUMNS)
+def reviews(spark, awkward_dir):
+    return Shop(spark, awkward_dir).stored_reviews(*sentiment.TRAINING_COLUMNS)
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +60,8 @@ def fit(reviews):
 
 
 @pytest.fixture(scope="module")
-def scored_table(spark, small_dir):
-    return queries.score_reviews(spark, small_dir).toArrow()
+def scored_table(spark, awkward_dir):
+    return queries.score_reviews(spark, awkward_dir).toArrow()
 
 
 @pytest.fixture(scope="module")
@@ -96,10 +97,10 @@ def test_the_model_beats_flagging_every_review(spark, data_dir, tmp_path):
     assert [row.pred_negative for row in judged.collect()] == [1, 0, 0]
 
 
-def test_the_reloaded_model_scores_like_the_fitted_one(fit, scored_table, small_dir):
+def test_the_reloaded_model_scores_like_the_fitted_one(fit, scored_table, awkward_dir):
     columns = ["ingest_order", "split_name", "negative_probability", "pred_negative"]
     assert_same_rows(scored_table.select(columns), fit.model.score(fit.split).select(columns))
-    assert_same_rows(scored_table.select(list(schemas.CLEAN_REVIEWS)), expected("clean_reviews", small_dir))
+    assert_same_rows(scored_table.select(list(schemas.CLEAN_REVIEWS)), expected("clean_reviews", awkward_dir))
 
 
 def test_held_out_reviews_do_not_influence_the_model(fit, reviews):
@@ -115,8 +116,8 @@ def test_unusable_training_data_fails_clearly(reviews):
         sentiment.fit_sentiment(reviews.withColumn("review_text", F.lit("a b c d e f")))
 
 
-def test_class_report(spark, small_dir, holdout):
-    report = queries.sentiment_class_report(spark, small_dir).toArrow().to_pandas().set_index("report_row")
+def test_class_report(spark, awkward_dir, holdout):
+    report = queries.sentiment_class_report(spark, awkward_dir).toArrow().to_pandas().set_index("report_row")
     actual, predicted = holdout["negative"], (holdout["negative_probability"] > 0.5).astype(int)
     rows = []
     for label in (0, 1):
@@ -136,16 +137,16 @@ def test_a_zero_divisor_scores_zero(spark):
     assert tuple(sentiment_evaluation.holdout_scores(undecided).first()) == (2, 0, 0, 0, 0.0, 0.0, 0.0)
 
 
-def test_threshold_sweep(spark, small_dir, holdout):
-    sweep = queries.sentiment_threshold_sweep(spark, small_dir).orderBy("threshold_pct").collect()
+def test_threshold_sweep(spark, awkward_dir, holdout):
+    sweep = queries.sentiment_threshold_sweep(spark, awkward_dir).orderBy("threshold_pct").collect()
     assert [row.threshold_pct for row in sweep] == list(range(0, 100, 5))
     for row in sweep:
         flagged = holdout["negative"][holdout["negative_probability"] >= row.threshold_pct / 100]
         assert tuple(row)[1:5] == (len(holdout), holdout["negative"].sum(), len(flagged), flagged.sum())
 
 
-def test_calibration(spark, small_dir, holdout):
-    bands = queries.sentiment_calibration(spark, small_dir).orderBy("band").collect()
+def test_calibration(spark, awkward_dir, holdout):
+    bands = queries.sentiment_calibration(spark, awkward_dir).orderBy("band").collect()
     assert [row.n_reviews for row in bands] == list(np.histogram(holdout["negative_probability"], 10, (0, 1))[0])
     assert sum(row.n_negative for row in bands) == holdout["negative"].sum()
 
@@ -157,8 +158,8 @@ def test_calibration_bands_at_their_edges(spark):
     assert bands == {band: filled.get(band, (0, 0, None, None)) for band in range(10)}
 
 
-def test_disagreements(spark, small_dir, scored):
-    listed = queries.label_text_disagreements(spark, small_dir).orderBy("place").collect()
+def test_disagreements(spark, awkward_dir, scored):
+    listed = queries.label_text_disagreements(spark, awkward_dir).orderBy("place").collect()
     for label in (0, 1):
         ranked = scored[scored["negative"] == label].sort_values(
             ["negative_probability", "ingest_order"], ascending=[label == 1, True]
@@ -166,22 +167,47 @@ def test_disagreements(spark, small_dir, scored):
         assert [row.ingest_order for row in listed if row.negative == label] == list(ranked["ingest_order"][:100])
 
 
-def test_model_rates_are_mean_probabilities(spark, small_dir, scored):
+def test_model_rates_are_mean_probabilities(spark, awkward_dir, scored):
     means = scored.groupby("product_id")["negative_probability"].mean().to_dict()
-    rates = queries.model_negative_rates(spark, small_dir).collect()
-    assert len(rates) == expected("product_features", small_dir).num_rows
+    rates = queries.model_negative_rates(spark, awkward_dir).collect()
+    assert len(rates) == expected("product_features", awkward_dir).num_rows
     for row in rates:
         mean = means.get(row.product_id, 0)
         assert (row.negative_rate, row.positive_rate) == pytest.approx((mean, 1 - mean))
 
 
-def test_cross_validation_tests_every_review_once(spark, small_dir, scored):
-    rows = queries.tune_sentiment_model(spark, small_dir).orderBy("penalty").collect()
+def test_cross_validation_tests_every_review_once(spark, awkward_dir, scored):
+    rows = queries.tune_sentiment_model(spark, awkward_dir).orderBy("penalty").collect()
     assert [(row.penalty, row.n_reviews) for row in rows] == [(penalty, len(scored)) for penalty in (0.1, 1, 10)]
     assert all(0 <= row.min_f1 <= row.mean_f1 <= row.max_f1 <= 1 for row in rows)
     best = max(rows, key=lambda row: (row.mean_f1, row.penalty))
     assert [row for row in rows if row.is_best] == [best]
-    assert best.mean_f1 > f1_of_flagging_all(len(scored), scored["negative"].sum())
+
+
+def test_cross_validation_prefers_the_stronger_of_equally_good_penalties(spark, tmp_path):
+    # Review texts made up for the test.
+    kinds = [{"rating": "1", "review_text": "awful sticky mess"}, {"review_text": "lovely gentle cream"}]
+    records = [{"product_id": f"P{number}", **kinds[number % 2]} for number in range(30)]
+    rows = queries.tune_sentiment_model(spark, write_shop(tmp_path, raw_reviews=records)).orderBy("penalty").collect()
+    assert [(row.min_f1, row.is_best) for row in rows] == [(1.0, False), (1.0, False), (1.0, True)]
+
+
+def test_forward_test_learns_from_the_oldest_shard_with_a_clean_review_alone(spark, tmp_path):
+    # Review texts made up for the test. In the last shard, the same words have turned their meaning around.
+    def shard(number, bad_text, good_text):
+        kinds = [{"rating": "1", "review_text": bad_text}, {"review_text": good_text}]
+        return [{"shard": number, "product_id": f"P{number}-{index}", **kinds[index % 2]} for index in range(12)]
+
+    bad, good = "awful sticky mess", "lovely gentle cream"
+    records = shard(0, None, "short") + shard(3, bad, good) + shard(4, bad, good) + shard(9, good, bad)
+    rows = queries.sentiment_forward_test(spark, write_shop(tmp_path, raw_reviews=records)).orderBy("shard").collect()
+    assert [tuple(row)[:6] for row in rows] == [(4, 12, 6, 6, 6, 1.0), (9, 12, 6, 6, 0, 0.0)]
+
+
+def test_the_best_penalty_beats_flagging_every_review(spark, small_dir):
+    labels = expected("clean_reviews", small_dir)["negative"].to_pylist()
+    best = queries.tune_sentiment_model(spark, small_dir).filter("is_best").first()
+    assert best.mean_f1 > f1_of_flagging_all(len(labels), sum(labels))
 
 
 def test_forward_test_covers_the_later_shards(spark, data_dir):

@@ -31,19 +31,19 @@ def hand_made(terms, *topic_rows):
 
 
 @pytest.fixture(scope="module")
-def matrix(data_dir):
-    return dense_matrix(data_dir)
+def matrix(shop_dir):
+    return dense_matrix(shop_dir)
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, data_dir):
-    weights = queries.train_topic_model(spark, data_dir).toArrow().to_pandas()
+def fitted(spark, shop_dir):
+    weights = queries.train_topic_model(spark, shop_dir).toArrow().to_pandas()
     return weights.pivot(index="topic_id", columns="term", values="weight")
 
 
 @pytest.fixture(scope="module")
-def assigned(spark, data_dir):
-    return queries.assign_complaint_topics(spark, data_dir).toArrow().to_pandas().set_index("ingest_order").sort_index()
+def assigned(spark, shop_dir):
+    return queries.assign_complaint_topics(spark, shop_dir).toArrow().to_pandas().set_index("ingest_order").sort_index()
 
 
 @pytest.fixture(scope="module")
@@ -70,8 +70,8 @@ def test_other_reviews_get_no_topic(assigned):
     assert set(others["complaint_topic_name"]) == {topics.NOT_A_COMPLAINT}
 
 
-def test_topic_names(spark, data_dir, fitted, complaints):
-    rows = queries.complaint_topic_names(spark, data_dir).collect()
+def test_topic_names(spark, shop_dir, fitted, complaints):
+    rows = queries.complaint_topic_names(spark, shop_dir).collect()
     assert {row.topic_name: row.n_reviews for row in rows} == dict(complaints["complaint_topic_name"].value_counts())
     for row in rows:
         weights = fitted.loc[row.topic_id]
@@ -79,53 +79,50 @@ def test_topic_names(spark, data_dir, fitted, complaints):
         assert row.term_weights == pytest.approx(list(weights[row.topic_name.split(", ")]))
 
 
-def test_counts_per_product(spark, data_dir, complaints):
+def test_counts_per_product(spark, shop_dir, complaints):
     counts = complaints.groupby(["product_id", "complaint_topic_name"]).size()
-    rows = queries.product_topic_counts(spark, data_dir).collect()
+    rows = queries.product_topic_counts(spark, shop_dir).collect()
     assert len(rows) == 5 * complaints["product_id"].nunique()
     assert {(row.product_id, row.topic_name): row.n_reviews for row in rows if row.n_reviews} == counts.to_dict()
 
-    leading = queries.top_complaint_per_product(spark, data_dir).collect()
+    leading = queries.top_complaint_per_product(spark, shop_dir).collect()
     assert len(leading) == complaints["product_id"].nunique()
     for row in leading:
         own = counts[row.product_id]
         assert tuple(row)[1:] == (own.sum(), own.idxmax(), own.max())
 
 
-def test_brand_trend(spark, data_dir, complaints):
-    days = expected("dated_reviews", data_dir).to_pandas().set_index("ingest_order")["review_day"]
-    brands = expected("clean_products", data_dir).to_pandas()[["product_id", "brand_name"]]
+def test_brand_trend(spark, shop_dir, complaints):
+    days = expected("dated_reviews", shop_dir).to_pandas().set_index("ingest_order")["review_day"]
+    brands = expected("clean_products", shop_dir).to_pandas()[["product_id", "brand_name"]]
     counted = complaints.join(days, how="inner").merge(brands)
     counted["quarter"] = [day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1) for day in counted["review_day"]]
     own = counted.groupby(["brand_name", "quarter"])["complaint_topic_name"].value_counts(normalize=True).to_dict()
     shop = counted.groupby("quarter")["complaint_topic_name"].value_counts(normalize=True).to_dict()
 
-    rows = queries.brand_complaint_trend(spark, data_dir).collect()
+    rows = queries.brand_complaint_trend(spark, shop_dir).collect()
     assert len(rows) == 5 * len({key[:2] for key in own})
     for row in rows:
         assert row.topic_share == pytest.approx(own.get((row.brand_name, row.quarter_start, row.topic_name), 0))
         assert row.shop_share == pytest.approx(shop.get((row.quarter_start, row.topic_name), 0))
 
 
-def test_example_reviews(spark, data_dir, matrix, fitted):
-    examples = queries.topic_example_reviews(spark, data_dir).orderBy("place").toArrow().to_pandas()
+def test_example_reviews(spark, shop_dir, matrix, fitted):
+    examples = queries.topic_example_reviews(spark, shop_dir).orderBy("place").toArrow().to_pandas()
     for topic_id, cosines in (matrix @ fitted.T).items():
         listed = examples[examples["topic_id"] == topic_id]
         assert list(listed["similarity"]) == pytest.approx(list(cosines.nlargest(10)))
         assert list(listed["similarity"]) == pytest.approx(list(cosines[listed["ingest_order"]]))
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
-def test_spectrum(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    dense = dense_matrix(data_dir)
-    spectrum = queries.complaint_spectrum(spark, data_dir).orderBy("component").toArrow()
-    np.testing.assert_allclose(spectrum["singular_value"], np.linalg.svd(dense, compute_uv=False)[:10], rtol=1e-9)
-    np.testing.assert_allclose(spectrum["explained_share"], best_possible_shares(dense)[:10], rtol=1e-9)
+def test_spectrum(spark, shop_dir, matrix):
+    spectrum = queries.complaint_spectrum(spark, shop_dir).orderBy("component").toArrow()
+    np.testing.assert_allclose(spectrum["singular_value"], np.linalg.svd(matrix, compute_uv=False)[:10], rtol=1e-9)
+    np.testing.assert_allclose(spectrum["explained_share"], best_possible_shares(matrix)[:10], rtol=1e-9)
 
 
-def test_more_topics_explain_more(spark, data_dir, matrix):
-    rows, bounds = queries.compare_topic_counts(spark, data_dir).collect(), best_possible_shares(matrix)
+def test_more_topics_explain_more(spark, shop_dir, matrix):
+    rows, bounds = queries.compare_topic_counts(spark, shop_dir).collect(), best_possible_shares(matrix)
     assert [tuple(row)[:3] for row in rows] == [(n_topics, *matrix.shape) for n_topics in (3, 5, 8)]
     for row in rows:
         assert 0.95 * bounds[row.n_topics - 1] < row.explained_share <= bounds[row.n_topics - 1]

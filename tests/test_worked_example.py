@@ -1,4 +1,4 @@
-"""A shop small enough to work out by hand, from raw records to quality scores."""
+"""A made-up shop small enough to work out by hand, from raw records to quality scores."""
 
 import pytest
 
