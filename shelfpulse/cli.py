@@ -25,7 +25,6 @@ from shelfpulse.streaming import jobs
 LEARNERS = {learner.model_type: learner for learner in (BoostedTrees(), RandomForest())}
 STANDALONE_STREAMS = {"clean": jobs.CleanReviewsJob, "stats": jobs.ProductStatsJob, "alerts": jobs.NegativeAlertsJob}
 STREAMS_AFTER_A_RUN = ("brands", "scores", "topics")
-DEFAULT_BATCH_BYTES = 4 * 1024**3
 
 
 def _location(paths: Sequence[str]) -> InputLocation:
@@ -121,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder for the job's table and checkpoint")
     stream.add_argument("--run", help="output folder of the product health run whose catalogue or model to use")
     stream.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
-    stream.add_argument("--max-batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="input size of one batch")
+    stream.add_argument("--max-batch-bytes", type=int, help="work off a backlog in batches of this size, oldest first")
     stream.set_defaults(action=_stream)
 
     query = commands.add_parser("query", help="run one ready-made query")

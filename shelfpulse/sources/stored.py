@@ -38,10 +38,10 @@ class BatchFolders:
         wanted = (batch for batch in started if (after is None or batch > after) and (before is None or batch < before))
         return [batch for batch in wanted if self.is_finished(batch)]
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch, replacing what an earlier attempt at it left."""
+    def write(self, rows: DataFrame, batch: int, **options: object) -> None:
+        """Store a batch, replacing what an earlier attempt at it left. ``options`` go to the Parquet writer."""
         writer = rows.select(*self._columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(batch))
+        writer.options(**options).mode("overwrite").parquet(self._folder(batch))
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in ``batch``."""

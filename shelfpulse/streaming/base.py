@@ -51,8 +51,8 @@ class ReviewStreamJob(ABC):
     def start(self, interval: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Start a query that looks for files every ``interval``, or without one ends when it has caught up.
 
-        Each task holds its share of a batch in memory; ``max_batch_bytes`` keeps a backlog from
-        becoming one huge batch.
+        Each task holds its share of a batch in memory. ``max_batch_bytes`` keeps a backlog from
+        becoming one huge batch; it cuts by file age, so files must then be written in ``ingest_order``.
         """
         records = read_arriving_reviews(self.spark, self.inbox, max_batch_bytes)
         writer = self._writer(clean_review_stream(records, self.review_columns))

@@ -1,4 +1,7 @@
-"""Cleaning a stream of review records, with the same outcome as cleaning them all at once."""
+"""Cleaning a stream of review records.
+
+As long as batches follow ``ingest_order``, the outcome equals that of cleaning all records at once.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +16,8 @@ from shelfpulse.operators.reviews import usable_reviews
 
 
 def read_arriving_reviews(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The raw records of the Parquet files that appear in ``inbox``, which must do so in ``ingest_order``."""
-    reader = spark.readStream.schema(schemas.ddl(schemas.RAW_REVIEWS))
+    """The raw records of the Parquet files that appear below ``inbox``, oldest file first."""
+    reader = spark.readStream.schema(schemas.ddl(schemas.RAW_REVIEWS)).option("recursiveFileLookup", True)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(inbox)

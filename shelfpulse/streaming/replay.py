@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.runtime.session import session_defaults
+from shelfpulse.sources.stored import BatchFolders
 from shelfpulse.streaming.base import ReviewStreamJob
 
 MIN_DELIVERIES = 3
@@ -19,13 +20,33 @@ MAX_FILE_RECORDS = 50_000
 MAX_TASK_RECORDS = 500_000
 MAX_TASK_KEYS = 50_000_000
 
+_N_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
-def deliveries(raw_reviews: DataFrame, min_deliveries: int = MIN_DELIVERIES) -> list[DataFrame]:
-    """The table in ascending stretches of ``ingest_order``, each small enough to be one micro-batch."""
-    n_tasks = int(raw_reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_deliveries = max(min_deliveries, math.ceil(raw_reviews.count() / (n_tasks * MAX_TASK_RECORDS)))
-    shares = [number / n_deliveries for number in range(n_deliveries)]
-    starts = raw_reviews.agg(F.percentile_approx("ingest_order", shares, 100 * n_deliveries)).first()[0] or []
+
+class Inbox:
+    """The sending side of a job's inbox, with one folder per delivery."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folders = BatchFolders(spark, path, schemas.RAW_REVIEWS)
+
+    def deliver(self, raw_reviews: DataFrame) -> None:
+        """Add review records as new files, in place of a delivery that was left unfinished."""
+        schemas.require_columns(reviews=(raw_reviews, schemas.RAW_REVIEWS))
+        records = raw_reviews.select(*(F.col(name).cast(data_type) for name, data_type in schemas.RAW_REVIEWS.items()))
+        number = max(self._folders.finished(), default=-1) + 1
+        self._folders.write(records, number, maxRecordsPerFile=MAX_FILE_RECORDS)
+
+    def undelivered(self, raw_reviews: DataFrame) -> DataFrame:
+        """The records that come after all finished deliveries."""
+        finished = self._folders.finished()
+        last = self._folders.read(finished).agg(F.max("ingest_order")).first()[0] if finished else None
+        return raw_reviews if last is None else raw_reviews.filter(F.col("ingest_order") > last)
+
+
+def in_stretches(raw_reviews: DataFrame, n: int) -> list[DataFrame]:
+    """The table cut into at most ``n`` ascending stretches of ``ingest_order``, of about equal size."""
+    shares = [number / n for number in range(n)]
+    starts = raw_reviews.agg(F.percentile_approx("ingest_order", shares, 100 * n)).first()[0] or []
 
     def stretch(start: int | None, end: int | None) -> DataFrame:
         records = raw_reviews if start is None else raw_reviews.filter(F.col("ingest_order") >= start)
@@ -34,25 +55,20 @@ def deliveries(raw_reviews: DataFrame, min_deliveries: int = MIN_DELIVERIES) ->
     return [stretch(start, end) for start, end in pairwise([None, *sorted(set(starts))[1:], None])]
 
 
-def deliver(raw_reviews: DataFrame, inbox: str) -> None:
-    """Put review records in an inbox as new files."""
-    schemas.require_columns(reviews=(raw_reviews, schemas.RAW_REVIEWS))
-    columns = (F.col(name).cast(data_type) for name, data_type in schemas.RAW_REVIEWS.items())
-    raw_reviews.select(*columns).write.mode("append").option("maxRecordsPerFile", MAX_FILE_RECORDS).parquet(inbox)
-
-
 def replay(raw_reviews: DataFrame, job: ReviewStreamJob, min_deliveries: int = MIN_DELIVERIES) -> DataFrame:
-    """Feed a table to a job delivery by delivery and return the job's result.
-
-    The job resumes from its checkpoint for each delivery, as it would under a scheduler. A replay
-    that is run again only delivers repeats, which the job drops.
+    """Feed a job those records of a table that it has not had yet, and return the job's result.
 
-    A stream's first start fixes the number of its state partitions. Unless the session sets
-    ``spark.sql.shuffle.partitions``, that number is fitted to the table and the cluster.
+    Each delivery is one micro-batch, for which the job resumes from its checkpoint as it would
+    under a scheduler. A stream's first start fixes the number of its state partitions; unless the
+    session sets ``spark.sql.shuffle.partitions``, that number is fitted to the table and the cluster.
     """
-    n_tasks = max(job.spark.sparkContext.defaultParallelism, math.ceil(raw_reviews.count() / MAX_TASK_KEYS))
-    with session_defaults(job.spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
-        for delivery in deliveries(raw_reviews, min_deliveries):
-            deliver(delivery, job.inbox)
+    spark, inbox = job.spark, Inbox(job.spark, job.inbox)
+    records = inbox.undelivered(raw_reviews)
+    n_records = records.count()
+    fitting_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_records / MAX_TASK_KEYS))
+    with session_defaults(spark, {_N_TASKS_SETTING: str(fitting_tasks)}):
+        batch_records = int(spark.conf.get(_N_TASKS_SETTING)) * MAX_TASK_RECORDS
+        for delivery in in_stretches(records, max(min_deliveries, math.ceil(n_records / batch_records))):
+            inbox.deliver(delivery)
             job.catch_up()
     return job.result()

@@ -14,7 +14,7 @@ from shelfpulse.queries import streams
 from shelfpulse.queries.inputs import Shop
 from shelfpulse.streaming import jobs
 from shelfpulse.streaming.base import STATE_SETTINGS
-from shelfpulse.streaming.replay import deliver, deliveries
+from shelfpulse.streaming.replay import Inbox, in_stretches, replay
 from tests.builders import table, write_shop
 from tests.comparison import assert_same_rows, expected
 
@@ -41,8 +41,8 @@ def test_a_batch_that_runs_twice_counts_once(spark, awkward_dir, tmp_path, name,
         return job_type(spark, f"{tmp_path}/inbox", str(tmp_path), *job_inputs)
 
     job = new_job()
-    for delivery in deliveries(shop.raw_reviews(), min_deliveries=2):
-        deliver(delivery.repartition(3), job.inbox)
+    for delivery in in_stretches(shop.raw_reviews(), 2):
+        Inbox(spark, job.inbox).deliver(delivery.repartition(3))
         job.catch_up()
     lose_commit(job, 1)
     restarted = new_job()
@@ -51,20 +51,44 @@ def test_a_batch_that_runs_twice_counts_once(spark, awkward_dir, tmp_path, name,
     assert_same_rows(restarted.result(), expected(name, awkward_dir))
 
 
+def test_a_replay_resumes_after_a_half_written_delivery(spark, awkward_dir, tmp_path):
+    records = Shop(spark, awkward_dir).raw_reviews()
+    job = jobs.CleanReviewsJob(spark, f"{tmp_path}/inbox", str(tmp_path))
+    first, _, last = in_stretches(records, 3)
+    replay(first, job, min_deliveries=1)
+    Inbox(spark, job.inbox).deliver(last)
+    (tmp_path / "inbox" / "batch=1" / "_SUCCESS").unlink()
+
+    assert_same_rows(replay(records, job, min_deliveries=1), expected("clean_reviews", awkward_dir))
+    assert spark.read.parquet(job.inbox).count() == records.count()
+
+
+def test_a_backlog_is_worked_off_in_limited_batches(spark, awkward_dir, tmp_path):
+    job = jobs.ProductStatsJob(spark, f"{tmp_path}/inbox", str(tmp_path))
+    for delivery in in_stretches(Shop(spark, awkward_dir).raw_reviews(), 4):
+        Inbox(spark, job.inbox).deliver(delivery.coalesce(1))
+    query = job.start(max_batch_bytes=1)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 3
+    assert_same_rows(job.result(), expected("product_review_stats", awkward_dir))
+
+
 def test_a_running_job_raises_an_alert_and_withdraws_it(spark, tmp_path):
     def reviews(orders, rating):
         rows = [{"ingest_order": order, "rating": rating, "review_text": f"review number {order}"} for order in orders]
         return table(spark, "raw_reviews", rows).coalesce(1)
 
     job = jobs.NegativeAlertsJob(spark, f"{tmp_path}/inbox", str(tmp_path))
-    deliver(reviews(range(2), "1").unionByName(reviews(range(2, 8), "5")), job.inbox)
+    inbox = Inbox(spark, job.inbox)
+    inbox.deliver(reviews(range(2), "1").unionByName(reviews(range(2, 8), "5")))
     query = job.start(interval="100 milliseconds")
     try:
         assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
         query.processAllAvailable()
         mondays = [date(2024, 2, 19), date(2024, 2, 26), date(2024, 3, 4), date(2024, 3, 11)]
         assert sorted(map(tuple, job.result().collect())) == [("P1", monday, 8, 2, 0.25) for monday in mondays]
-        deliver(reviews([8], "5"), job.inbox)
+        inbox.deliver(reviews([8], "5"))
+        # The first call may return on a look into the inbox that began before the delivery.
         query.processAllAvailable()
         query.processAllAvailable()
     finally:
