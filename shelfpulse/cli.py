@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from shelfpulse.functions.scores import RISK_FLAGS
 from shelfpulse.models.rating import BoostedTrees, RandomForest
 from shelfpulse.models.topics import TopicSettings
 from shelfpulse.plans.health_run import RunSettings, run_product_health
@@ -109,8 +110,9 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="figures and chart data for a selection from a published report")
     report.add_argument("report", help="folder of the published report")
-    for facet in ("brand", "category", "risk"):
-        report.add_argument(f"--{facet}", action="append", default=[], help=f"keep this {facet}; may be repeated")
+    report.add_argument("--brand", action="append", default=[], help="keep this brand; may be repeated")
+    report.add_argument("--category", action="append", default=[], help="keep this primary category; may be repeated")
+    report.add_argument("--risk", action="append", default=[], choices=RISK_FLAGS, help="keep this flag; likewise")
     report.add_argument("--output", help="save the tables here as Parquet instead of showing their first rows")
     report.set_defaults(action=_report)
 

@@ -31,7 +31,7 @@ def _with_earlier_copy(records: DataFrame, key: str, alias: str) -> DataFrame:
 
 def _product_rejections(raw_products: DataFrame) -> DataFrame:
     """Every catalogue record with ``reason`` and ``first_order``; ``reason`` is null for a kept one."""
-    schemas.require_columns(products=(raw_products, ["ingest_order", *schemas.PRODUCT_CELLS]))
+    schemas.require_columns(products=(raw_products.columns, ["ingest_order", *schemas.PRODUCT_CELLS]))
     keyed = raw_products.withColumn("_id", F.coalesce(typed_cell("product_id"), F.lit("")))
     price = typed_cell("price_usd", "double")
     reason = (

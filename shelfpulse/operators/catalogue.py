@@ -32,7 +32,7 @@ CURRENT_RECORDS = {
 
 
 def _typed(records: DataFrame, *bookkeeping: str) -> DataFrame:
-    schemas.require_columns(products=(records, [*bookkeeping, *schemas.PRODUCT_CELLS]))
+    schemas.require_columns(products=(records.columns, [*bookkeeping, *schemas.PRODUCT_CELLS]))
     cells = typed_cells(schemas.PRODUCT_CELLS, schemas.PRODUCT_CELL_TYPES)
     return records.select(*bookkeeping, *cells).withColumnRenamed("reviews", "review_count")
 

@@ -19,7 +19,7 @@ SHORT_TEXT_LENGTH = 10
 
 def type_reviews(raw_reviews: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every record with typed cells. Extra columns are dropped unless ``carry`` names them."""
-    schemas.require_columns(reviews=(raw_reviews, [*schemas.RAW_REVIEWS, *carry]))
+    schemas.require_columns(reviews=(raw_reviews.columns, [*schemas.RAW_REVIEWS, *carry]))
     return raw_reviews.select("ingest_order", *typed_cells(schemas.REVIEW_CELLS, schemas.REVIEW_CELL_TYPES), *carry)
 
 
@@ -43,7 +43,7 @@ def review_key(product_id: Column, normalized: Column) -> Column:
 
 def normalize_reviews(raw_reviews: DataFrame) -> DataFrame:
     """The normalized text and word count of every record, usable or not."""
-    schemas.require_columns(reviews=(raw_reviews, ["ingest_order", "review_text"]))
+    schemas.require_columns(reviews=(raw_reviews.columns, ["ingest_order", "review_text"]))
     texts = raw_reviews.select("ingest_order", normalize_text(typed_cell("review_text")).alias("review_text"))
     return texts.withColumn("review_length", word_count(F.col("review_text")))
 

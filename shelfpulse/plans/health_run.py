@@ -47,7 +47,7 @@ def load_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         return spark.tvf.explode(F.lit(StopWordsRemover.loadDefaultStopWords("english"))).toDF("word")
     words = spark.read.parquet(path)
-    schemas.require_columns(stop_words=(words, ["word"]))
+    schemas.require_columns(stop_words=(words.columns, ["word"]))
     return words
 
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse import schemas
 from shelfpulse.runtime import filesystem
-from shelfpulse.sources.csv_exports import FileList, read_csv_exports
+from shelfpulse.runtime.session import run_concurrently
+from shelfpulse.sources.csv_exports import CsvExports, FileList
 from shelfpulse.sources.tables import read_review_table
 
 # The path of a Parquet table with an ``ingest_order`` column, or a list of headed CSV files.
-# A single path that ends in ``.csv`` is a list of one file.
+# A single path that ends in ``.csv``, compressed or not, is a list of one file.
 InputLocation = str | FileList
 
+_CSV_NAME = re.compile(r"\.csv(\.gz|\.bz2)?$", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class OutputPaths:
@@ -39,37 +44,37 @@ class OutputPaths:
         return cls(*(f"{output.rstrip('/')}/{field.name}" for field in fields(cls)))
 
 
-def _csv_files(location: InputLocation) -> FileList | None:
-    if isinstance(location, str):
-        return [location] if location.lower().endswith(".csv") else None
-    return location
-
-
 def _paths(location: InputLocation) -> list[str]:
     if isinstance(location, str):
         return [location]
     return list(location.values() if isinstance(location, Mapping) else location)
 
 
+def _open(
+    spark: SparkSession, location: InputLocation, cells: Sequence[str], read_table: Callable[[str], DataFrame]
+) -> tuple[Collection[str], Callable[[], DataFrame]]:
+    """The columns that an input offers, and a function that reads its records."""
+    if isinstance(location, str) and not _CSV_NAME.search(location):
+        table = read_table(location)
+        return table.columns, lambda: table
+    exports = CsvExports(spark, [location] if isinstance(location, str) else location)
+    return {"ingest_order", *exports.columns}, lambda: exports.read(cells)
+
+
 def load_inputs(
     spark: SparkSession, products: InputLocation, reviews: InputLocation, also_required: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The raw catalogue and the raw reviews.
 
-    Raises ``FileNotFoundError`` naming every absent input, then ``ValueError`` naming every
-    required column that an input lacks, so that one attempt shows all that must be put right.
+    Before any record is read, this raises ``FileNotFoundError`` naming every absent input, or else
+    ``ValueError`` naming every required column that an input lacks.
     """
     filesystem.require_paths(spark, [*_paths(products), *_paths(reviews), *also_required])
-    product_files, review_files = _csv_files(products), _csv_files(reviews)
-    if product_files is None:
-        raw_products = spark.read.parquet(products)
-    else:
-        raw_products = read_csv_exports(spark, product_files, schemas.PRODUCT_CELLS)
-    if review_files is None:
-        raw_reviews = read_review_table(spark, reviews)
-    else:
-        raw_reviews = read_csv_exports(spark, review_files, schemas.REVIEW_CELLS)
+    product_columns, read_products = _open(spark, products, schemas.PRODUCT_CELLS, spark.read.parquet)
+    review_columns, read_reviews = _open(spark, reviews, schemas.REVIEW_CELLS, partial(read_review_table, spark))
     schemas.require_columns(
-        products=(raw_products, ["ingest_order", *schemas.PRODUCT_CELLS]), reviews=(raw_reviews, schemas.RAW_REVIEWS)
+        products=(product_columns, ["ingest_order", *schemas.PRODUCT_CELLS]),
+        reviews=(review_columns, ["ingest_order", *schemas.REVIEW_CELLS]),
     )
+    raw_products, raw_reviews = run_concurrently(spark, [read_products, read_reviews])
     return raw_products, raw_reviews

@@ -8,8 +8,9 @@ from shelfpulse import schemas
 from shelfpulse.plans import preparation
 from shelfpulse.queries.inputs import Shop, output_path
 from shelfpulse.runtime.scratch import new_folder
+from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources import archive
-from shelfpulse.sources.csv_exports import read_csv_exports
+from shelfpulse.sources.csv_exports import CsvExports
 
 
 def _unpack(shop: Shop, kind: str) -> dict[int, str]:
@@ -17,10 +18,9 @@ def _unpack(shop: Shop, kind: str) -> dict[int, str]:
 
 
 def _load(shop: Shop, kind: str) -> DataFrame:
-    columns = archive.REQUIRED_COLUMNS[kind]
-    records = read_csv_exports(shop.spark, _unpack(shop, kind), columns)
-    schemas.require_columns(**{kind: (records, columns)})
-    return records.drop("ingest_order")
+    exports, required = CsvExports(shop.spark, _unpack(shop, kind)), archive.REQUIRED_COLUMNS[kind]
+    schemas.require_columns(**{kind: (exports.columns, required)})
+    return exports.read(required).drop("ingest_order")
 
 
 def check_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +41,7 @@ def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the preparation job on the export files and return the saved product features."""
     shop = Shop(spark, data_dir)
-    product_files, review_files = _unpack(shop, "products"), _unpack(shop, "reviews")
+    product_files, review_files = run_concurrently(
+        spark, [lambda: _unpack(shop, "products"), lambda: _unpack(shop, "reviews")]
+    )
     return preparation.prepare_data(spark, product_files, review_files, output_path(spark, output, "prepared")).features

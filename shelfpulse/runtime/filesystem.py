@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, closing
 from typing import NamedTuple, TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -24,10 +24,11 @@ _SPARK_OUTPUT_NAME = re.compile(r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|metad
 
 
 class FileInfo(NamedTuple):
-    """A file's full, unescaped path, scheme included, and its size."""
+    """A file's full, unescaped path, scheme included, its size, and what its first lines hold."""
 
     qualified_path: str
     n_bytes: int
+    opening: list[str]
 
 
 def _locator(spark: SparkSession) -> Callable[[str], tuple[JavaObject, JavaObject]]:
@@ -67,15 +68,22 @@ def require_paths(spark: SparkSession, paths: Collection[str]) -> None:
         raise FileNotFoundError(f"Inputs are absent: {', '.join(absent)}") from None
 
 
-def describe_files(spark: SparkSession, paths: Collection[str]) -> dict[str, FileInfo]:
-    """Describe each file, or fail like :func:`require_paths`."""
+def peek_at_files(
+    spark: SparkSession, paths: Collection[str], read_opening: Callable[[Iterator[str]], list[str]]
+) -> dict[str, FileInfo]:
+    """Describe each text file, reading only the lines that ``read_opening`` takes. All absent files are named."""
+    jvm = spark._jvm
+    decode, buffer = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
 
-    def describe(filesystem: JavaObject, hadoop_path: JavaObject) -> FileInfo:
-        status = filesystem.getFileStatus(hadoop_path)
-        return FileInfo(status.getPath().toString(), status.getLen())
+    def peek(filesystem: JavaObject, hadoop_path: JavaObject) -> FileInfo:
+        status, codec = filesystem.getFileStatus(hadoop_path), codecs.getCodec(hadoop_path)
+        stream = filesystem.open(hadoop_path)
+        with closing(buffer(decode(codec.createInputStream(stream) if codec else stream, "UTF-8"))) as text:
+            return FileInfo(status.getPath().toString(), status.getLen(), read_opening(iter(text.readLine, None)))
 
     try:
-        return _ask_about_each(spark, paths, describe)
+        return _ask_about_each(spark, paths, peek)
     except Py4JJavaError:
         require_paths(spark, paths)
         raise

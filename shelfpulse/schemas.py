@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Iterable, Mapping
 
 CATEGORY_LEVELS = ("primary_category", "secondary_category", "tertiary_category")
 
@@ -83,15 +81,14 @@ def ddl(table: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in table.items())
 
 
-def require_columns(**inputs: tuple[DataFrame, Iterable[str]]) -> None:
+def require_columns(**inputs: tuple[Collection[str], Iterable[str]]) -> None:
     """Raise one ``ValueError`` that names every required column lacking from any input.
 
-    Each keyword names an input and gives it with its required columns. Names are compared
-    exactly, although Spark itself would ignore their case.
+    Each keyword names an input and gives the columns that it has and those that it needs. Names
+    are compared exactly, although Spark itself would ignore their case.
     """
     problems = []
-    for input_name, (frame, required) in inputs.items():
-        present = set(frame.columns)
+    for input_name, (present, required) in inputs.items():
         lacking = [name for name in required if name not in present]
         if lacking:
             problems.append(f"{input_name}: {', '.join(lacking)}")

@@ -1,14 +1,15 @@
 """Reading headed CSV exports whose files differ in layout, keeping the order of their records.
 
 Spark's reader applies one file's header to all files, by position. So cells are read by position
-here, and each file's own header then says which position holds which column. Quoting follows
-RFC 4180; LF and CRLF both end a record, and empty lines and a byte order mark are ignored.
+here, and each file's own header says which position holds which column. Quoting follows RFC 4180;
+LF and CRLF both end a record, and empty lines and a byte order mark are ignored.
 """
 
 from __future__ import annotations
 
+import csv
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -27,114 +28,107 @@ FileList = Sequence[str] | Mapping[int, str]
 # Up to this size a file is one task; a larger one is read block by block.
 MAX_SINGLE_TASK_BYTES = 512 * 1024 * 1024
 
-# Cells read per record at first. Files that turn out to be wider are read again.
-INITIAL_WIDTH = 32
-
 # ``ingest_order`` holds a record's number in its low bits and its file's place in the list above them.
 RECORD_NUMBER_BITS = 40
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def _without_line_end(cells: Column, n_cells: Column) -> Column:
-    """The first ``n_cells`` cells, the last of them without the carriage return of a CRLF line end."""
-    last = F.regexp_replace(F.get(cells, n_cells - 1), r"\r\z", "")
-    return F.concat(F.slice(cells, 1, n_cells - 1), F.array(last))
-
-
-def _scan(spark: SparkSession, sizes: Mapping[str, int], width: int, max_single_task_bytes: int) -> DataFrame:
-    """``file_path``, ``cells`` and a ``position`` that counts on within a file, for all records and headers."""
-    names = [f"cell_{index}" for index in range(width)]
-    schema = ", ".join(f"{name} string" for name in names)
-    literal_paths = {re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path): n_bytes for path, n_bytes in sizes.items()}
-    ordinary = [path for path, n_bytes in literal_paths.items() if n_bytes <= max_single_task_bytes]
-    large = [path for path, n_bytes in literal_paths.items() if n_bytes > max_single_task_bytes]
-
-    scans = []
-    if ordinary:
-        with filesystem.one_listing_task_per_core(spark):
-            records = spark.read.options(multiLine=True, lineSep="\n", **_DIALECT).csv(ordinary, schema)
-        scans.append(
-            records.select("_metadata.file_path", F.array(*names).alias("cells"))
-            .filter(~(F.col("cells")[0].eqNullSafe("\r") & (F.array_join("cells", "") == "\r")))
-            .withColumn("position", F.monotonically_increasing_id())
-        )
-    if large:
-        records = read_record_texts(spark, large).withColumn("value", F.from_csv("value", schema, _DIALECT))
-        scans.append(records.select("file_path", F.array("value.*").alias("cells"), "position"))
-
-    n_cells = F.array_max(F.transform("cells", lambda cell, index: F.when(cell.isNotNull(), index + 1).otherwise(1)))
-    return (
-        reduce(DataFrame.unionByName, scans)
-        .withColumn("n_cells", n_cells)
-        .withColumn("cells", _without_line_end(F.col("cells"), F.col("n_cells")))
-    )
-
-
-def _records_and_headers(
-    spark: SparkSession, sizes: Mapping[str, int], columns: Sequence[str], max_single_task_bytes: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The stored records, where each file keeps each of ``columns``, and those columns that some file has."""
-    width = INITIAL_WIDTH
-    while True:
-        records = materialize(_scan(spark, sizes, width, max_single_task_bytes))
-        first_positions = records.groupBy("file_path").agg(F.min("position").alias("position"))
-        headers = materialize(
-            join_lookup(records, first_positions, ["file_path", "position"], "left_semi").select(
-                "file_path",
-                F.col("position").alias("header_position"),
-                F.col("n_cells").alias("n_names"),
-                *((F.array_position("cells", name) - 1).cast("int").alias(f"index_of_{name}") for name in columns),
-            )
-        )
-        widest, *indices = headers.agg(F.max("n_names"), *(F.max(f"index_of_{name}") for name in columns)).first()
-        # Unnamed columns look like the header's end, so a header that comes near the limit counts as cut off.
-        if widest is None or widest <= width * 3 // 4:
-            return records, headers, [name for name, index in zip(columns, indices) if widest and index >= 0]
-        width *= 4
+def _header(lines: Iterator[str]) -> list[str]:
+    return next(filter(None, csv.reader(line.removeprefix("\ufeff") for line in lines)), [])
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    """Cut ``cells`` after the last filled one, and take the carriage return of a CRLF line end off that one."""
+    last_filled = F.array_max(F.transform("cells", lambda cell, index: F.when(cell.isNotNull(), index).otherwise(0)))
+    last = F.regexp_replace(F.get("cells", "last_filled"), r"\r\z", "")
+    cells = F.concat(F.slice("cells", 1, "last_filled"), F.array(last))
+    return records.withColumn("last_filled", last_filled).withColumn("cells", cells).drop("last_filled")
+
 
+def _unescaped(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
-def read_csv_exports(
-    spark: SparkSession, files: FileList, columns: Sequence[str], max_single_task_bytes: int = MAX_SINGLE_TASK_BYTES
-) -> DataFrame:
-    """One row per record: ``file_id``, ``record_no`` from 1, ``ingest_order`` and the cells as text.
 
-    Of ``columns``, those appear that at least one header has under exactly that name; they are null
-    for the other files and where a cell holds a missing marker. Raises ``FileNotFoundError``
-    naming every absent file before anything is read.
+class CsvExports:
+    """A list of export files, of which only the headers are read at first.
+
+    Raises ``FileNotFoundError`` naming every absent file.
     """
-    paths = dict(sorted(files.items()) if isinstance(files, Mapping) else enumerate(files))
-    if not paths:
-        return spark.createDataFrame([], "file_id bigint, record_no bigint, ingest_order bigint")
-    described = filesystem.describe_files(spark, paths.values())
-    hidden = [path for path in described if path.rsplit("/", 1)[-1].startswith(("_", "."))]
-    if hidden:
-        raise ValueError(f"Spark skips files whose names start with '_' or '.': {', '.join(hidden)}")
-
-    sizes = {path: info.n_bytes for path, info in described.items()}
-    records, headers, present = _records_and_headers(spark, sizes, columns, max_single_task_bytes)
-    listing = pa.table(
-        {
-            "file_id": list(paths),
-            "file_place": list(range(len(paths))),
-            "qualified_path": [described[path].qualified_path for path in paths.values()],
-        }
-    )
-    unescaped = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    not_listed = F.raise_error(F.concat(F.lit("List CSV files one by one, not their folder: "), "file_path"))
-    layouts = (
-        headers.withColumn("qualified_path", unescaped)
-        .join(spark.createDataFrame(listing), "qualified_path", "left")
-        .withColumn("file_id", F.coalesce("file_id", not_listed))
-    )
-    record_no = F.col("position") - F.col("header_position")
-    return (
-        join_lookup(records, layouts, ["file_path"], "inner")
-        .filter(record_no > 0)
-        .select(
-            "file_id",
-            record_no.alias("record_no"),
-            (F.shiftleft("file_place", RECORD_NUMBER_BITS) + record_no).alias("ingest_order"),
-            *(as_text(F.get("cells", F.col(f"index_of_{name}"))).alias(name) for name in present),
+
+    def __init__(self, spark: SparkSession, files: FileList) -> None:
+        self._spark = spark
+        self._paths = dict(sorted(files.items()) if isinstance(files, Mapping) else enumerate(files))
+        self._files = filesystem.peek_at_files(spark, self._paths.values(), _header)
+        hidden = [path for path in self._files if path.rsplit("/", 1)[-1].startswith(("_", "."))]
+        if hidden:
+            raise ValueError(f"Spark skips files whose names start with '_' or '.': {', '.join(hidden)}")
+
+    @property
+    def columns(self) -> set[str]:
+        """The names that at least one header has."""
+        return {name for file in self._files.values() for name in file.opening}
+
+    def read(self, columns: Sequence[str], max_single_task_bytes: int = MAX_SINGLE_TASK_BYTES) -> DataFrame:
+        """One row per record: ``file_id``, ``record_no`` from 1, ``ingest_order`` and ``columns`` as text.
+
+        A cell is null if it holds a missing marker or its file has no column of exactly that name.
+        """
+        records = materialize(_without_line_ends(self._scan(max_single_task_bytes)))
+        not_listed = F.raise_error(F.concat(F.lit("Read a file that is not in the list: "), "file_path"))
+        layouts = (
+            records.groupBy("file_path")
+            .agg(F.min("position").alias("header_position"))
+            .join(self._layouts(columns), _unescaped("file_path") == F.col("qualified_path"), "left")
+            .withColumn("file_id", F.coalesce("file_id", not_listed))
+        )
+        record_no = F.col("position") - F.col("header_position")
+        return (
+            join_lookup(records, layouts, ["file_path"], "inner")
+            .filter(record_no > 0)
+            .select(
+                "file_id",
+                record_no.alias("record_no"),
+                (F.shiftleft("file_place", RECORD_NUMBER_BITS) + record_no).alias("ingest_order"),
+                *(as_text(F.get("cells", f"index_of_{name}")).alias(name) for name in columns),
+            )
         )
-    )
+
+    def _layouts(self, columns: Sequence[str]) -> DataFrame:
+        """One row per listed file, with the position at which it keeps each column."""
+        files = [self._files[path] for path in self._paths.values()]
+        layouts = {
+            "file_id": list(self._paths),
+            "file_place": list(range(len(files))),
+            "qualified_path": [file.qualified_path for file in files],
+        }
+        for name in columns:
+            indices = [file.opening.index(name) if name in file.opening else None for file in files]
+            layouts[f"index_of_{name}"] = pa.array(indices, pa.int32())
+        return self._spark.createDataFrame(pa.table(layouts))
+
+    def _scan(self, max_single_task_bytes: int) -> DataFrame:
+        """``file_path``, ``cells`` and a ``position`` that counts on within a file, for all records and headers."""
+        width = max(len(file.opening) for file in self._files.values())
+        names = [f"cell_{index}" for index in range(max(width, 1))]
+        schema = ", ".join(f"{name} string" for name in names)
+        sizes = {_without_wildcards(path): file.n_bytes for path, file in self._files.items()}
+
+        scans = []
+        if ordinary := [path for path in sizes if sizes[path] <= max_single_task_bytes]:
+            with filesystem.one_listing_task_per_core(self._spark):
+                records = self._spark.read.options(multiLine=True, lineSep="\n", **_DIALECT).csv(ordinary, schema)
+            is_empty_line = F.col("cells")[0].eqNullSafe("\r") & (F.array_join("cells", "") == "\r")
+            scans.append(
+                records.select("_metadata.file_path", F.array(*names).alias("cells"))
+                .filter(~is_empty_line)
+                .withColumn("position", F.monotonically_increasing_id())
+            )
+        if large := [path for path in sizes if sizes[path] > max_single_task_bytes]:
+            records = read_record_texts(self._spark, large).withColumn("value", F.from_csv("value", schema, _DIALECT))
+            scans.append(records.select("file_path", F.array("value.*").alias("cells"), "position"))
+        return reduce(DataFrame.unionByName, scans)

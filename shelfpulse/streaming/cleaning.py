@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse import schemas
 from shelfpulse.operators.reviews import usable_reviews
+from shelfpulse.runtime import filesystem
 
 
 def read_arriving_reviews(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The raw records of the Parquet files that appear below ``inbox``, oldest file first."""
+    filesystem.require_paths(spark, [inbox])
     reader = spark.readStream.schema(schemas.ddl(schemas.RAW_REVIEWS)).option("recursiveFileLookup", True)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

@@ -31,7 +31,7 @@ class Inbox:
 
     def deliver(self, raw_reviews: DataFrame) -> None:
         """Add review records as new files, in place of a delivery that was left unfinished."""
-        schemas.require_columns(reviews=(raw_reviews, schemas.RAW_REVIEWS))
+        schemas.require_columns(reviews=(raw_reviews.columns, schemas.RAW_REVIEWS))
         records = raw_reviews.select(*(F.col(name).cast(data_type) for name, data_type in schemas.RAW_REVIEWS.items()))
         number = max(self._folders.finished(), default=-1) + 1
         self._folders.write(records, number, maxRecordsPerFile=MAX_FILE_RECORDS)

@@ -1,7 +1,9 @@
 """Reading export files, against Python's own CSV reader. The garbled files are made up for the tests."""
 
 import csv
+import gzip
 import io
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ import pytest
 from shelfpulse.functions.cells import MISSING_MARKERS
 from shelfpulse.queries import files
 from shelfpulse.sources.archive import REQUIRED_COLUMNS
-from shelfpulse.sources.csv_exports import MAX_SINGLE_TASK_BYTES, read_csv_exports
+from shelfpulse.sources.csv_exports import MAX_SINGLE_TASK_BYTES, CsvExports
 from tests.builders import settings, write_shop
 from tests.comparison import assert_same_rows, expected
 
@@ -56,7 +58,7 @@ def in_order(records):
 
 @pytest.mark.parametrize("max_bytes", [MAX_SINGLE_TASK_BYTES, 60, 0], ids=["whole", "mixed", "in_blocks"])
 def test_awkward_files(spark, tmp_path, max_bytes):
-    records = read_csv_exports(spark, write_files(tmp_path, AWKWARD_FILES), COLUMNS, max_bytes)
+    records = CsvExports(spark, write_files(tmp_path, AWKWARD_FILES)).read(COLUMNS, max_bytes)
     assert in_order(records) == plain_reading(dict(enumerate(AWKWARD_FILES)), COLUMNS)
 
 
@@ -71,26 +73,33 @@ def test_random_cells_read_whole_or_in_blocks_that_start_anywhere(spark, tmp_pat
         csv.writer(buffer, lineterminator=rng.choice(["\n", "\r\n"])).writerow(cells)
         buffer.write(rng.choice(["", "", "\n", '7" pan,x,y\n']))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        records = read_csv_exports(spark, write_files(tmp_path, [buffer.getvalue()]), COLUMNS, max_bytes)
+        records = CsvExports(spark, write_files(tmp_path, [buffer.getvalue()])).read(COLUMNS, max_bytes)
     assert in_order(records) == plain_reading({0: buffer.getvalue()}, COLUMNS)
 
 
 def test_file_ids_decide_the_order(spark, tmp_path):
     first, second = write_files(tmp_path, ["a\n1\n2\n", "a\n3\n"])
-    records = read_csv_exports(spark, {9_000_000_000: first, -5: f"file://{second}"}, COLUMNS)
+    records = CsvExports(spark, {9_000_000_000: first, -5: f"file://{second}"}).read(["a"])
     assert in_order(records) == [(-5, 1, "3"), (9_000_000_000, 1, "1"), (9_000_000_000, 2, "2")]
 
 
+def test_a_compressed_file_given_by_a_relative_path(spark, tmp_path):
+    (tmp_path / "export.csv.gz").write_bytes(gzip.compress("\ufeffb,a\n1,2\n".encode()))
+    exports = CsvExports(spark, [os.path.relpath(tmp_path / "export.csv.gz")])
+    assert exports.columns == {"a", "b"}
+    assert in_order(exports.read(COLUMNS)) == [(0, 1, "2", "1", None)]
+
+
 def test_every_absent_file_is_named(spark, tmp_path):
     paths = [f"{tmp_path}/gone.csv", *write_files(tmp_path, ["a\n"]), f"{tmp_path}/lost.csv"]
     with pytest.raises(FileNotFoundError, match=r"gone\.csv, .*lost\.csv"):
-        read_csv_exports(spark, paths, COLUMNS)
+        CsvExports(spark, paths)
 
 
 def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
     (tmp_path / "_export.csv").write_text("a\n1\n")
     with pytest.raises(ValueError, match=r"_export\.csv"):
-        read_csv_exports(spark, [f"{tmp_path}/_export.csv"], COLUMNS)
+        CsvExports(spark, [f"{tmp_path}/_export.csv"])
 
 
 def test_columns_that_no_file_has_are_named(spark, tmp_path):
