@@ -11,7 +11,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +47,27 @@ class SentimentModel:
 
     pipeline: PipelineModel
 
+    @property
+    def classifier(self) -> LogisticRegressionModel:
+        """The regression, which is the pipeline's last stage."""
+        return self.pipeline.stages[-1]
+
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add ``negative_probability`` and ``pred_negative``. Works row by row, on a table or a stream."""
-        scored = self.pipeline.transform(terms.with_terms(reviews, word_pairs=True))
-        probability = vector_to_array(F.col("probability"))[1].alias("negative_probability")
-        return scored.select(*reviews.columns, probability).withColumn(
-            "pred_negative", (F.col("negative_probability") >= DECISION_THRESHOLD).cast("int")
+        return self.score_vectors(self.vectorize(reviews))
+
+    def vectorize(self, reviews: DataFrame) -> DataFrame:
+        """The costly half of :meth:`score`, which models with the same vocabulary can share."""
+        vectors = PipelineModel(self.pipeline.stages[:-1]).transform(terms.with_terms(reviews, word_pairs=True))
+        return vectors.select(*reviews.columns, tfidf.VECTOR)
+
+    def score_vectors(self, vectors: DataFrame) -> DataFrame:
+        """The cheap half of :meth:`score`."""
+        return (
+            self.classifier.transform(vectors)
+            .withColumn("negative_probability", vector_to_array(F.col("probability"))[1])
+            .withColumn("pred_negative", (F.col("negative_probability") >= DECISION_THRESHOLD).cast("int"))
+            .drop(tfidf.VECTOR, "rawPrediction", "probability", "prediction")
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -155,8 +170,7 @@ def train_sentiment(reviews: DataFrame, settings: SentimentSettings = SentimentS
 def term_weights(reviews: DataFrame, settings: SentimentSettings = SentimentSettings()) -> DataFrame:
     """The coefficient of every term, and the intercept, of a model fitted on all the given reviews."""
     vocabulary = choose_vocabulary(reviews, settings)
-    model = fit_for_penalties(reviews, vocabulary, [settings.penalty], settings)[0]
-    classifier = model.pipeline.stages[-1]
+    classifier = fit_for_penalties(reviews, vocabulary, [settings.penalty], settings)[0].classifier
     weights = {
         "term": [*vocabulary.terms, INTERCEPT_TERM],
         "n_reviews": [*vocabulary.n_reviews, reviews.count()],

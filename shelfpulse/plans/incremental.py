@@ -58,34 +58,39 @@ class StoredReviews:
         self._reviews = BatchFolders(spark, f"{folder}/reviews", _STORED_REVIEWS)
         self._log = BatchFolders(spark, f"{folder}/log", MERGE_LOG)
 
+    def merge_shards(self, raw_reviews: DataFrame) -> None:
+        """Merge, in ascending order, every ``shard`` of a table that is not merged yet. One scan cleans them all."""
+        pending = raw_reviews.filter(~F.col("shard").isin(self._log.finished()))
+        usable = materialize(usable_reviews(pending, ["shard"]), partition_by=["shard"])
+        for shard, n_records in pending.groupBy("shard").count().orderBy("shard").toLocalIterator():
+            self._add(usable.filter(F.col("shard") == shard), n_records, shard)
+
     def merge(self, raw_reviews: DataFrame, shard: int) -> None:
-        """Add the reviews of one shard, unless it is merged already.
+        """Merge the given records as one shard, unless a shard of that number is merged already."""
+        if not self._log.is_finished(shard):
+            self._add(materialize(usable_reviews(raw_reviews)), raw_reviews.count(), shard)
+
+    def _add(self, usable: DataFrame, n_records: int, shard: int) -> None:
+        """Store a shard's new reviews and then its log row.
 
-        Earlier shards are never rewritten, and only their keys are read. A record that precedes
-        the stored copy of its review is stored as well and marks that copy as displaced.
+        Earlier shards are never rewritten, and their text is not read. A record that precedes the
+        stored copy of its review is stored as well and marks that copy as displaced.
         """
-        if self._log.is_finished(shard):
-            return
         merged = self._log.finished()
-        usable = materialize(usable_reviews(raw_reviews))
         arrivals = first_copies(usable).join(self._stored_copies(usable, merged), "review_key", "left")
         is_repeat = F.col("displaced.ingest_order") <= F.col("ingest_order")
         self._reviews.write(arrivals.filter(~is_repeat.eqNullSafe(True)), shard)
 
-        counts = self._reviews.read([shard]).agg(F.count_if(F.col("displaced").isNull()).alias("n_added"))
-        counts = counts.withColumns(
-            {
-                "n_records": raw_reviews.agg(F.count("*")).scalar(),
-                "n_usable": usable.agg(F.count("*")).scalar(),
-                "n_before": self._log.read(merged).agg(F.zeroifnull(F.sum("n_added"))).scalar(),
-            }
-        )
-        derived = {
-            "n_unusable": F.col("n_records") - F.col("n_usable"),
-            "n_repeats": F.col("n_usable") - F.col("n_added"),
-            "n_stored": F.col("n_before") + F.col("n_added"),
+        n_usable = usable.agg(F.count("*")).scalar()
+        n_before = self._log.read(merged).agg(F.zeroifnull(F.sum("n_added"))).scalar()
+        added = self._reviews.read([shard]).agg(F.count_if(F.col("displaced").isNull()).alias("n_added"))
+        entry = {
+            "n_records": F.lit(n_records).cast("bigint"),
+            "n_unusable": n_records - n_usable,
+            "n_repeats": n_usable - F.col("n_added"),
+            "n_stored": n_before + F.col("n_added"),
         }
-        self._log.write(counts.withColumns(derived), shard)
+        self._log.write(added.withColumns(entry), shard)
 
     def _stored_copies(self, usable: DataFrame, merged: Sequence[int]) -> DataFrame:
         """The current stored copy, as ``displaced``, of each review that ``usable`` holds again."""
@@ -95,11 +100,6 @@ class StoredReviews:
             stored = first_copies(join_lookup(stored, arriving_keys, ["review_key"], "left_semi"))
         return stored.select("review_key", F.struct(*_DISPLACED).alias("displaced"))
 
-    def merge_shards(self, raw_reviews: DataFrame) -> None:
-        """Merge every ``shard`` of a table in ascending order, going on from the first unfinished one."""
-        for (shard,) in raw_reviews.select("shard").distinct().orderBy("shard").toLocalIterator():
-            self.merge(raw_reviews.filter(F.col("shard") == shard), shard)
-
     def log(self) -> DataFrame:
         """One row per merged shard: what it held, what it added, and the table's size after it."""
         return self._log.read(self._log.finished()).select(F.col("batch").cast("int").alias("shard"), *MERGE_LOG)

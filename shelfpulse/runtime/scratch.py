@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,17 +38,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelfpulse/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_scratch(frame: DataFrame) -> tuple[DataFrame, str]:
+def _write_scratch(frame: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    frame.write.mode("errorifexists").parquet(folder)
+    frame.write.mode("errorifexists").parquet(folder, partitionBy=list(partition_by) or None)
     filesystem.discard_at_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(folder), folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once, for results that are read more than once. Valid until the application ends."""
-    return _write_scratch(frame)[0]
+    return _write_scratch(frame, partition_by)[0]
 
 
 def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
