@@ -129,14 +129,18 @@ def rated_products(features: DataFrame) -> DataFrame:
     return rated
 
 
-def fit_rating(features: DataFrame, learner: Learner = BoostedTrees()) -> RatingModel:
-    """Fit the input preparation and the trees on all the given products, which must have ratings."""
+def fit_rating(features: DataFrame, learner: Learner = BoostedTrees(), concurrent_fits: int = 1) -> RatingModel:
+    """Fit the input preparation and the trees on all the given products, which must have ratings.
+
+    Fits that run side by side keep the cores busy between them, so each starts fewer small tasks.
+    """
     preparation, n_products = rating_inputs.fit_preparation(features), features.count()
     examples = preparation.transform(features).select("product_id", rating_inputs.VECTOR, "rating")
     # Without its metadata an indicator is split like a number: the same split, found twice as fast.
     examples = examples.withMetadata(rating_inputs.VECTOR, {})
+    min_task_products = MIN_TASK_PRODUCTS * concurrent_fits
     max_task_products = MAX_TASK_CELLS // len(rating_inputs.vector_slots(preparation))
-    examples = repeatable_training_input(examples, "product_id", n_products, MIN_TASK_PRODUCTS, max_task_products)
+    examples = repeatable_training_input(examples, "product_id", n_products, min_task_products, max_task_products)
     estimator = learner.estimator(sample_rows=n_products >= MIN_PRODUCTS_TO_SAMPLE)
     trees = estimator.setFeaturesCol(rating_inputs.VECTOR).setLabelCol("rating").fit(examples)
     return RatingModel(PipelineModel([*preparation.stages, trees]))

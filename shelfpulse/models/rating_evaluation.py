@@ -61,7 +61,7 @@ def out_of_fold_gaps(features: DataFrame, n_folds: int = 5, learner: Learner = B
     folded = sampling.assign_folds(rated_products(features), "product_id", n_folds, seed=learner.seed)
 
     def score_fold(fold: int) -> DataFrame:
-        model = fit_rating(folded.filter(F.col("fold") != fold), learner)
+        model = fit_rating(folded.filter(F.col("fold") != fold), learner, concurrent_fits=n_folds)
         scored = model.score(folded.filter(F.col("fold") == fold))
         return scored.select("product_id", "fold", "rating", "predicted_rating", "rating_gap")
 

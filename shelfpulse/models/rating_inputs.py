@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
@@ -78,6 +80,8 @@ def _fill_and_scale(statistics: list[Row]) -> SQLTransformer:
 
     def prepared(row: Row) -> str:
         if row.input_name in NUMERIC_INPUTS:
+            if not math.isfinite(row.center + row.spread):
+                raise ValueError(f"{row.input_name} holds numbers too large to be standardized")
             filled = f"coalesce(CAST({row.input_name} AS DOUBLE), {row.fill_number!r}D)"
             return f"({filled} - {row.center!r}D) / {row.spread!r}D"
         # A hexadecimal literal needs no escaping, whatever the name holds.

@@ -73,6 +73,11 @@ def test_nulls_are_filled_and_unseen_values_set_no_indicator(spark):
     assert second == [pytest.approx(math.sqrt(2))] + [0] * 9 + [0, 0] + [1] * 3
 
 
+def test_an_input_that_overflows_is_named(features):
+    with pytest.raises(ValueError, match="review_count holds numbers too large"):
+        rating_inputs.fit_preparation(features.withColumn("review_count", F.col("review_count") * 1e200))
+
+
 def test_holdout_errors(spark, data_dir, scored):
     errors = queries.train_rating_model(spark, data_dir, learner=BOOSTED).first()
     train, test = (scored[scored["split_name"] == side] for side in ("train", "test"))
