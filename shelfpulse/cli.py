@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
@@ -138,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Unusable input gives a one-line message and exit status 1."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shelfpulse").setLevel(logging.INFO)
     try:
         args.action(args)
     except (FileNotFoundError, FileExistsError, ValueError) as problem:

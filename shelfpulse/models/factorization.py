@@ -8,6 +8,7 @@ grows with the data, is never stored or moved; only matrices of components by co
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 
 from shelfpulse.models import blocks
 
+log = logging.getLogger(__name__)
+
 MAX_SVD_PASSES = 200
 
 # The sums of up to this many tasks are fetched as they are; more are first added up in a shuffle.
@@ -117,6 +120,8 @@ def leading_spectrum(matrix: SparseMatrix, n_values: int, seed: int, tolerance:
         if not unsettled[:n_values].any():
             break
         candidates = residuals[unsettled]
+    else:
+        log.warning("The singular values had not settled after %d passes", MAX_SVD_PASSES)
     rank = np.count_nonzero(eigenvalues[:n_values] > NOISE * eigenvalues[0])
     spectrum.values[:rank], spectrum.vectors[:rank] = np.sqrt(eigenvalues[:rank]), basis[:rank]
     return spectrum
@@ -155,4 +160,6 @@ def factorize(matrix: SparseMatrix, start: np.ndarray, max_iterations: int, tole
         improved = blocks.solve_non_negative(gram, projections)
         # A component that no row uses has no solution of its own and waits for rows to return.
         components, previous_loss = np.where(improved.any(axis=1, keepdims=True), improved, components), loss
+    else:
+        log.warning("The factorization was still improving after %d iterations", max_iterations)
     return factors

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfpulse.models.rating import BoostedTrees, Learner, RatingFit, RatingModel, fit_rating, rated_products
 from shelfpulse.models.rating_inputs import INPUTS
 from shelfpulse.operators import sampling
-from shelfpulse.operators.ranking import top_per_group
+from shelfpulse.operators.ranking import top_of_large_groups
 from shelfpulse.runtime.session import run_concurrently
 
 PRODUCTS_PER_RING = 10_000
@@ -43,7 +43,7 @@ def extreme_gaps(scored: DataFrame, n: int = 20) -> DataFrame:
     gap = F.col("rating_gap")
     entrants = scored.withColumn("direction", F.explode(F.lit(["under", "over"])))
     order = [F.when(F.col("direction") == "under", gap).otherwise(-gap), F.asc_nulls_last("product_id")]
-    return top_per_group(entrants, ["direction"], order, n).select(
+    return top_of_large_groups(entrants, ["direction"], order, n).select(
         "direction",
         "place",
         "product_id",

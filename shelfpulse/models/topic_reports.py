@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.models.topics import TopicModel
 from shelfpulse.operators.joins import join_lookup
-from shelfpulse.operators.ranking import top_per_group
+from shelfpulse.operators.ranking import top_of_large_groups
 from shelfpulse.operators.reviews import dated_reviews, negative_reviews
 from shelfpulse.runtime.scratch import materialize
 
@@ -87,6 +87,6 @@ def example_reviews(model: TopicModel, reviews: DataFrame, n: int = 10) -> DataF
         .select("*", F.posexplode_outer("similarities").alias("topic_id", "cosine"))
         .withColumn("similarity", F.least("cosine", F.lit(1.0)))
     )
-    closest = top_per_group(compared, ["topic_id"], [F.desc("similarity"), "ingest_order"], n)
+    closest = top_of_large_groups(compared, ["topic_id"], [F.desc("similarity"), "ingest_order"], n)
     topic_name = model.name_of(F.col("topic_id")).alias("topic_name")
     return closest.select("topic_id", "place", topic_name, "ingest_order", "product_id", "review_text", "similarity")

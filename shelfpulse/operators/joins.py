@@ -14,20 +14,14 @@ ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 100_000
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has few rows per key, however skewed ``rows`` is.
 
     The lookup is stored and measured. A small one is broadcast, so ``rows`` is not shuffled at
     all; a large one goes through :func:`salted_join`. ``how`` is inner, left, left_semi or left_anti.
     """
     stored, n_bytes = materialize_and_measure(lookup)
-    if n_bytes <= max_broadcast_bytes:
+    if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, how)
 

@@ -12,6 +12,8 @@ from shelfpulse.runtime.scratch import materialize
 
 Ordering = Sequence[Column | str]
 
+SLICES_PER_GROUP = 1_024
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, n: int, place: str = "place") -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1.
@@ -23,6 +25,17 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, n: int,
     return numbered.filter(F.col(place) <= n)
 
 
+def top_of_large_groups(rows: DataFrame, keys: Sequence[str], order: Ordering, n: int) -> DataFrame:
+    """Like :func:`top_per_group`, for groups that reach into every partition of a large table.
+
+    Each group is salted by input partition and its slices are ranked first, so the task that
+    finishes a group sees a fixed number of rows however many partitions there are.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SLICES_PER_GROUP)
+    finalists = top_per_group(salted, [*keys, "_salt"], order, n, "_place").drop("_salt", "_place")
+    return top_per_group(finalists, keys, order, n)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
     """The first row of each group. Null keys form a group of their own."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators.health import health_order
 from shelfpulse.operators.joins import join_lookup
-from shelfpulse.operators.ranking import number_rows, top_per_group
+from shelfpulse.operators.ranking import number_rows, top_of_large_groups
 
 # Each list of a saved selection, and the report column that it restricts.
 FACETS = {"brands": "brand_name", "categories": "primary_category", "risks": "risk_flag"}
@@ -72,7 +72,7 @@ def headline_figures(selected: DataFrame, selections: DataFrame) -> DataFrame:
 
 def top_products(selected: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` healthiest products of every selection."""
-    return top_per_group(selected, ["filter_id"], health_order(), n).select(
+    return top_of_large_groups(selected, ["filter_id"], health_order(), n).select(
         "filter_id",
         "place",
         "product_id",
@@ -109,5 +109,5 @@ def complaint_frequencies(selected: DataFrame) -> DataFrame:
 
 def top_complaints(selected: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` complaints that lead for the most products in every selection."""
-    commonest = top_per_group(complaint_frequencies(selected), ["filter_id"], [F.desc("n_products"), "topic"], n)
+    commonest = top_of_large_groups(complaint_frequencies(selected), ["filter_id"], [F.desc("n_products"), "topic"], n)
     return commonest.select("filter_id", "place", "topic", "n_products")

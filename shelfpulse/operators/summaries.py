@@ -9,7 +9,7 @@ from shelfpulse.functions.scores import lowest_plausible_rate, risk_flag
 from shelfpulse.operators.features import negative_review_count
 from shelfpulse.operators.health import health_order, with_quality_score
 from shelfpulse.operators.medians import group_medians
-from shelfpulse.operators.ranking import top_per_group
+from shelfpulse.operators.ranking import top_of_large_groups
 from shelfpulse.schemas import CATEGORY_LEVELS
 
 
@@ -62,7 +62,7 @@ def category_watchlist(report: DataFrame, n: int = 20) -> DataFrame:
     counted = report.withColumn("n_negative", negative_review_count())
     category_totals = counted.groupBy("primary_category").agg(F.sum("n_negative").alias("category_negative"))
     at_risk = counted.filter(F.col("risk_flag") == "High")
-    worst = top_per_group(at_risk, ["primary_category"], [F.desc("n_negative"), "product_id"], n)
+    worst = top_of_large_groups(at_risk, ["primary_category"], [F.desc("n_negative"), "product_id"], n)
     return worst.join(category_totals, "primary_category").select(
         "primary_category",
         "place",

@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ from shelfpulse.runtime.scratch import materialize
 from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.sinks import write_json_document, write_parquet, write_report
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -59,10 +62,12 @@ def _rate_products(
     sentiment_fit = sentiment.train_sentiment(data.reviews, settings.sentiment_model)
     sentiment_fit.model.save(spark, paths.sentiment_model)
     scored_reviews = write_parquet(sentiment_fit.model.score(data.reviews), paths.scored_reviews)
+    log.info("Saved the sentiment model, and its scores in %s", paths.scored_reviews)
 
     features = materialize(with_model_rates(data.features, scored_reviews))
     rating_fit = rating.train_rating(features, settings.rating_model)
     rating_fit.model.save(spark, paths.rating_model)
+    log.info("Saved the rating model in %s", paths.rating_model)
     return sentiment_fit, rating_fit, rating_fit.model.score(features)
 
 
@@ -72,6 +77,7 @@ def _find_complaints(
     """Fit the topic model; also return each product's leading complaint."""
     model = topics.fit_topics(data.reviews, stop_words, settings.topic_model)
     model.save(data.reviews.sparkSession, paths.topic_model)
+    log.info("Saved the topic model; its topics are %s", model.names)
     return model, materialize(topic_reports.top_complaint_per_product(model, data.reviews))
 
 
@@ -97,6 +103,7 @@ def run_product_health(
         spark, [lambda: _rate_products(data, paths, settings), lambda: _find_complaints(data, words, paths, settings)]
     )
     report = write_report(health_report(scored_products, complaints), paths.health_report)
+    log.info("Published the health report in %s", paths.health_report)
 
     metrics = metrics_document(
         sentiment_evaluation.class_report(sentiment_evaluation.holdout_scores(sentiment_fit.scored_holdout())),

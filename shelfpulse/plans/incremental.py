@@ -6,6 +6,7 @@ nothing is lost or counted twice. One job at a time may write to a folder.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.sinks import write_parquet
 from shelfpulse.sources.stored import BatchFolders, UpsertTable
 
+log = logging.getLogger(__name__)
+
 MERGE_LOG = dict.fromkeys(("n_records", "n_unusable", "n_added", "n_repeats", "n_stored"), "bigint")
 
 # What a stored review remembers of a later copy that it displaced: enough to hide and to uncount that copy.
@@ -91,6 +94,7 @@ class StoredReviews:
             "n_stored": n_before + F.col("n_added"),
         }
         self._log.write(added.withColumns(entry), shard)
+        log.info("Merged shard %d with %d records", shard, n_records)
 
     def _stored_copies(self, usable: DataFrame, merged: Sequence[int]) -> DataFrame:
         """The current stored copy, as ``displaced``, of each review that ``usable`` holds again."""

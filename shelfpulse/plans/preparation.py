@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from shelfpulse.plans.locations import InputLocation, OutputPaths, load_inputs
 from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.sinks import write_csv, write_parquet
 
+log = logging.getLogger(__name__)
+
 
 class PreparedData(NamedTuple):
     """The three prepared tables. All are stored, so reading them again repeats no cleaning."""
@@ -35,6 +38,7 @@ def prepare_and_save(raw_products: DataFrame, raw_reviews: DataFrame, paths: Out
 
     products, reviews = run_concurrently(raw_products.sparkSession, [save_products, save_reviews])
     features = write_parquet(product_features(products, review_stats(reviews)), paths.product_features)
+    log.info("Saved the clean tables, and the product features in %s", paths.product_features)
     return PreparedData(products, reviews, features)
 
 

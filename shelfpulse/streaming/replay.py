@@ -24,7 +24,10 @@ _N_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class Inbox:
-    """The sending side of a job's inbox, with one folder per delivery."""
+    """The sending side of a job's inbox, with one folder per delivery.
+
+    A delivery's files appear one by one, so deliver between a job's runs if it must be a single batch.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folders = BatchFolders(spark, path, schemas.RAW_REVIEWS)

@@ -52,6 +52,9 @@ _DEFAULTS = {
     "csv_files": {"kind": "reviews", "file_name": "export.csv"},
 }
 
+# Makes Spark plan small tables as it would large ones: no automatic broadcast, and no merging of small partitions.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 Rows = Iterable[Mapping[str, object]]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators import sketches
 from shelfpulse.queries import estimates
-from tests.builders import settings, table
+from tests.builders import AS_IF_LARGE, settings, table
 from tests.comparison import expected
 
 
@@ -68,6 +68,6 @@ def test_frequent_terms_among_more_words_than_the_sketch_holds(spark):
     reviews = spark.range(0, 300_000, numPartitions=4).select(text.alias("review_text"))
     counts = Counter(word for line in reviews.toArrow()["review_text"].to_pylist() for word in line.split()[1:])
     estimated = sketches.frequent_terms(reviews, table(spark, "stop_words", [{"word": "the"}]))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, AS_IF_LARGE):
         assert_frequent_terms_found(estimated.collect(), counts)
     assert sketches.frequent_terms(reviews.limit(0), table(spark, "stop_words", [])).count() == 0

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfpulse.operators import features, reviews, terms, trends
+from shelfpulse.operators import features, ranking, reviews, terms, trends
 
 
 @pytest.fixture
@@ -31,6 +31,11 @@ def test_copies_are_dropped_before_the_shuffle(plan_of, cleaned):
     assert re.search(r"row_number\(\), 1, Partial.*\) Exchange", plan_of(cleaned), re.DOTALL)
 
 
+def test_both_levels_of_a_salted_ranking_are_limited_before_their_shuffle(plan_of, cleaned):
+    plan = plan_of(ranking.top_of_large_groups(cleaned, ["negative"], ["ingest_order"], 100))
+    assert plan.count("row_number(), 100, Partial") == 2
+
+
 def test_text_is_normalized_once(plan_of, cleaned):
     assert plan_of(cleaned).count("https?://") == 1
 

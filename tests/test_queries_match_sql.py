@@ -2,9 +2,10 @@
 
 import pytest
 
+from shelfpulse.operators import joins
 from shelfpulse.queries import sql
 from shelfpulse.queries.index import all_queries
-from tests.builders import write_shop
+from tests.builders import AS_IF_LARGE, settings, write_shop
 from tests.comparison import assert_same_rows, expected
 
 STATED = [name for name in all_queries() if name in sql.names()]
@@ -27,6 +28,15 @@ def test_on_odd_rows(spark, awkward_dir, name):
     assert_same_rows(all_queries()[name](spark, awkward_dir), wanted)
 
 
+@pytest.mark.parametrize(
+    "name", ["rejected_reviews", "merge_review_shards", "top_products", "category_rollup", "facet_options"]
+)
+def test_with_lookups_too_large_to_broadcast(spark, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(all_queries()[name](spark, awkward_dir), expected(name, awkward_dir))
+
+
 @pytest.mark.parametrize(
     "name", ["report_kpis", "quality_scores", "refresh_product_features", "complaint_tfidf", "stream_product_stats"]
 )

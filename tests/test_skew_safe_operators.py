@@ -9,11 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import joins, medians, ranking, sampling
-from tests.builders import settings
+from tests.builders import AS_IF_LARGE, settings
 from tests.comparison import assert_same_rows
 
-MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture(scope="module")
 def skewed(spark):
@@ -34,24 +32,33 @@ def test_salting_does_not_change_a_join(skewed, lookup, how):
 
 
 def test_salting_spreads_the_heavy_key_over_all_tasks(spark, skewed, lookup):
-    with settings(spark, MANY_TASKS):
+    with settings(spark, AS_IF_LARGE):
         salted = joins.salted_join(skewed, lookup, ["key"], "left", rows_per_salt=20)
         sizes = Counter(row.task for row in salted.withColumn("task", F.spark_partition_id()).collect())
     assert max(sizes.values()) < 0.35 * 3_000
 
 
-def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, skewed, lookup, capsys):
-    with settings(spark, MANY_TASKS):
+def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, skewed, lookup, capsys, monkeypatch):
+    with settings(spark, AS_IF_LARGE):
         joins.join_lookup(skewed, lookup, ["key"]).explain()
         assert "SortMergeJoin" not in capsys.readouterr().out
-        too_large = joins.join_lookup(skewed, lookup, ["key"], max_broadcast_bytes=10)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+        too_large = joins.join_lookup(skewed, lookup, ["key"])
         too_large.explain()
         assert "SortMergeJoin" in capsys.readouterr().out
         assert_same_rows(too_large, skewed.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize("n", [3, 1_200])
+def test_salting_does_not_change_the_top_of_a_group(skewed, n):
+    order = [F.xxhash64("id")]
+    assert_same_rows(
+        ranking.top_of_large_groups(skewed, ["key"], order, n), ranking.top_per_group(skewed, ["key"], order, n)
+    )
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark, skewed):
-    with settings(spark, MANY_TASKS):
+    with settings(spark, AS_IF_LARGE):
         numbered = ranking.number_rows(skewed, [F.desc_nulls_last("key"), "id"]).collect()
     in_order = sorted(numbered, key=lambda row: (row.key is None, -(row.key or 0), row.id))
     assert [row.place for row in in_order] == list(range(1, 3_001))
