@@ -136,7 +136,8 @@ def fit_rating(features: DataFrame, learner: Learner = BoostedTrees(), concurren
     """
     preparation, n_products = rating_inputs.fit_preparation(features), features.count()
     examples = preparation.transform(features).select("product_id", rating_inputs.VECTOR, "rating")
-    # Without its metadata an indicator is split like a number: the same split, found twice as fast.
+    # Without its metadata an indicator is split like a number, which is up to twice as fast. The
+    # price is that a value too rare for MLlib's binning sample of 10,000 products is never split on.
     examples = examples.withMetadata(rating_inputs.VECTOR, {})
     min_task_products = MIN_TASK_PRODUCTS * concurrent_fits
     max_task_products = MAX_TASK_CELLS // len(rating_inputs.vector_slots(preparation))

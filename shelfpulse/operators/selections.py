@@ -24,6 +24,7 @@ def facet_options(report: DataFrame) -> DataFrame:
     """The values that each facet offers, numbered in code point order."""
     options = report.unpivot([], list(FACETS.values()), "facet", "facet_value").dropna().distinct()
     numbered = number_rows(options, ["facet", "facet_value"], "overall_place")
+    # One row for each of the three facets.
     facet_starts = numbered.groupBy("facet").agg(F.min("overall_place").alias("start"))
     place = (F.col("overall_place") - F.col("start") + 1).cast("int")
     return numbered.join(F.broadcast(facet_starts), "facet").select("facet", "facet_value", place.alias("place"))

@@ -16,6 +16,9 @@ MIN_REVIEWS_PER_TERM = 5
 
 MAX_INLINE_STOP_WORDS = 5_000
 
+# Every task nominates a whole vocabulary, so their number bounds what the final choice has to read.
+MAX_NOMINATING_TASKS = 1_024
+
 # Added once to every review, so that the pass that counts terms also counts the reviews.
 _EVERY_REVIEW = ""
 
@@ -70,6 +73,7 @@ def _choose_terms(counts: DataFrame, max_terms: int, min_reviews: int) -> DataFr
     is_term = F.col("term") != _EVERY_REVIEW
     chosen = (
         counts.filter(F.col("n_reviews") >= min_reviews)
+        .coalesce(MAX_NOMINATING_TASKS)
         .orderBy(is_term, F.desc("n_occurrences"), "term")
         .limit(max_terms + 1)
         .agg(
@@ -107,7 +111,7 @@ def complaint_vocabulary(
 
 def product_complaint_terms(complaints: DataFrame, stop_words: DataFrame, n: int = 4) -> DataFrame:
     """Each product's ``n`` most telling complaint words: frequent in its negative reviews, rare in others."""
-    idf = complaint_vocabulary(complaints, stop_words).select("term", "idf")
+    idf = complaint_vocabulary(complaints, stop_words, max_terms=COMPLAINT_TERMS).select("term", "idf")
     scores = (
         complaints.select("product_id", F.explode(tokens(F.col("review_text"))).alias("term"))
         .join(F.broadcast(idf), "term")

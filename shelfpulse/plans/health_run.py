@@ -8,7 +8,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import StopWordsRemover
@@ -22,6 +22,7 @@ from shelfpulse.operators.health import health_report
 from shelfpulse.plans.locations import InputLocation, OutputPaths, load_inputs
 from shelfpulse.plans.metrics import metrics_document
 from shelfpulse.plans.preparation import PreparedData, prepare_and_save
+from shelfpulse.runtime import filesystem
 from shelfpulse.runtime.scratch import materialize
 from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.sinks import write_json_document, write_parquet, write_report
@@ -91,10 +92,12 @@ def run_product_health(
 ) -> HealthRun:
     """Run the job and write everything that ``OutputPaths`` lists.
 
-    Inputs are checked before any output is touched. A rerun, also after a stop midway, replaces
-    every output whole. The metrics document is written last.
+    Inputs and output paths are checked before any output is touched. A rerun, also after a stop
+    midway, replaces every output whole. The metrics document is written last.
     """
     paths = OutputPaths.of(output)
+    for path in astuple(paths):
+        filesystem.require_replaceable(spark, path)
     raw_products, raw_reviews = load_inputs(spark, products, reviews, [stop_words] if stop_words else [])
     words = load_stop_words(spark, stop_words)
     data = prepare_and_save(raw_products, raw_reviews, paths)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.operators import catalogue, features
-from shelfpulse.operators.joins import join_lookup
 from shelfpulse.operators.reviews import first_copies, usable_reviews
 from shelfpulse.runtime.scratch import materialize
 from shelfpulse.runtime.session import run_concurrently
@@ -100,8 +99,9 @@ class StoredReviews:
         """The current stored copy, as ``displaced``, of each review that ``usable`` holds again."""
         stored = self._reviews.read(merged).select("review_key", *_DISPLACED)
         if merged:
-            arriving_keys = usable.select("review_key").distinct()
-            stored = first_copies(join_lookup(stored, arriving_keys, ["review_key"], "left_semi"))
+            # Stored, the keys have a known size, so the planner spares the history a shuffle if they are few.
+            arriving_keys = materialize(usable.select("review_key").distinct())
+            stored = first_copies(stored.join(arriving_keys, "review_key", "left_semi"))
         return stored.select("review_key", F.struct(*_DISPLACED).alias("displaced"))
 
     def log(self) -> DataFrame:
@@ -111,8 +111,8 @@ class StoredReviews:
     def clean_reviews(self) -> DataFrame:
         """The stored table, equal to cleaning all merged shards at once."""
         stored = self._reviews.read(self._log.finished())
-        displaced = stored.select("displaced.ingest_order").dropna()
-        return join_lookup(stored, displaced, ["ingest_order"], "left_anti").select(*schemas.CLEAN_REVIEWS)
+        displaced = materialize(stored.select("displaced.ingest_order").dropna())
+        return stored.join(displaced, "ingest_order", "left_anti").select(*schemas.CLEAN_REVIEWS)
 
     def added_totals(self, shard: int) -> DataFrame:
         """By how much a merged shard changed each product's review totals."""
