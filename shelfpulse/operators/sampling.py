@@ -28,7 +28,7 @@ class _RandomOrder:
 
     def __init__(self, rows: DataFrame, key: str, label: str | None, seed: int) -> None:
         self._key_type = rows.schema[key].dataType
-        self._class = F.col(label).eqNullSafe(1).cast("int") if label else F.lit(0)
+        self._class = (F.col(label).eqNullSafe(1) if label else F.lit(False)).cast("int")
         draw = F.xxhash64(F.lit(seed), key)
         self._ticket = F.struct(draw.alias("draw"), F.col(key).alias("key"))
         self._tickets = rows.select(
