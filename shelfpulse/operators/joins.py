@@ -10,20 +10,36 @@ from pyspark.sql import functions as F
 from shelfpulse.runtime.scratch import materialize, materialize_and_measure
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 100_000
 
 
+class Lookup:
+    """A table with few rows per key, stored and measured once so that any number of joins can use it.
+
+    Compressed bytes can understate memory many times over, so a broadcast is bounded by rows as well.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table, n_bytes = materialize_and_measure(table)
+        self.is_small = n_bytes <= MAX_BROADCAST_BYTES and self.table.count() <= MAX_BROADCAST_ROWS
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", names: Sequence[str] = ()) -> DataFrame:
+        """Join ``rows`` to the table, whose columns go by ``names`` if those are given."""
+        table = self.table.toDF(*names) if names else self.table
+        if self.is_small:
+            return rows.join(F.broadcast(table), list(keys), how)
+        return salted_join(rows, table, keys, how)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has few rows per key, however skewed ``rows`` is.
 
     The lookup is stored and measured. A small one is broadcast, so ``rows`` is not shuffled at
     all; a large one goes through :func:`salted_join`. ``how`` is inner, left, left_semi or left_anti.
     """
-    stored, n_bytes = materialize_and_measure(lookup)
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
+    return Lookup(lookup).join(rows, keys, how)
 
 
 def salted_join(
@@ -32,7 +48,8 @@ def salted_join(
     """A shuffle join that cuts each heavy key of ``rows`` into slices and gives each slice the lookup's rows.
 
     Only the heaviest keys are cut, which bounds their broadcast list. Any other key joins unsalted
-    and holds less than one part in ``MAX_SALTED_KEYS`` of the rows.
+    and holds less than one part in ``MAX_SALTED_KEYS`` of the rows. A row's slice follows from its
+    values and its input partition: equal rows spread too, and a retried task deals its rows as before.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     heavy_keys = materialize(
@@ -46,7 +63,9 @@ def salted_join(
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(F.broadcast(heavy_keys), "_key_hash", "left").fillna({"_n_salts": 1})
 
-    slices = with_salt_count(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_n_salts").alias("_salt"))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.hash(*hashable).cast("long") + F.spark_partition_id(), "_n_salts")
+    slices = with_salt_count(rows).select(*rows.columns, salt.alias("_salt"))
     copies = with_salt_count(lookup).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)).alias("_salt")
     )

@@ -118,6 +118,26 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Will not replace {path}: '{foreign}' there is not part of an earlier output")
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, which must not exist yet."""
+    filesystem, hadoop_path = _locate(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, scheme included."""
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder now that was given to :func:`discard_at_exit`. Any other path is left alone."""
+    filesystem, hadoop_path = _locate(spark, own_folder)
+    if filesystem.cancelDeleteOnExit(hadoop_path):
+        filesystem.delete(hadoop_path, True)
+
+
 def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application has just created removed when the application ends."""
     filesystem, hadoop_path = _locate(spark, own_folder)

@@ -8,13 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.runtime import filesystem
+from shelfpulse.runtime.session import session_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="shelfpulse-")
+        filesystem.discard_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,23 +45,52 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelfpulse/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_scratch(frame: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, at the end of the block, the scratch tables written in it. Write or collect results inside."""
+    folders: list[str] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            filesystem.discard(spark, folder)
+
+
+def _reserve_folder(spark: SparkSession) -> str:
+    folder, in_scope = new_folder(spark, "scratch"), _folders_in_scope.get()
+    if in_scope is not None:
+        in_scope.append(folder)
+    return folder
+
+
+def _write_scratch(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = frame.sparkSession
-    folder = new_folder(spark, "scratch")
     frame.write.mode("errorifexists").parquet(folder, partitionBy=list(partition_by) or None)
     filesystem.discard_at_exit(spark, folder)
-    return spark.read.schema(frame.schema).parquet(folder), folder
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``frame`` once, for results that are read more than once. Valid until the application ends."""
-    return _write_scratch(frame, partition_by)[0]
+    """Compute ``frame`` once, for results that are read more than once.
+
+    The table lasts as long as the enclosing :func:`scratch_scope`, or else the application.
+    """
+    return _write_scratch(frame, _reserve_folder(frame.sparkSession), partition_by)
 
 
 def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also return the stored size in bytes."""
-    stored, folder = _write_scratch(frame)
-    return stored, filesystem.stored_bytes(frame.sparkSession, folder)
+    folder = _reserve_folder(frame.sparkSession)
+    return _write_scratch(frame, folder), filesystem.stored_bytes(frame.sparkSession, folder)
+
+
+def keep_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and free the scratch tables and shuffle files that it took to get there."""
+    folder = _reserve_folder(spark)
+    with scratch_scope(spark), session_defaults(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return _write_scratch(job(), folder)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

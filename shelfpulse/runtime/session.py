@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs many plans with stages in common; the default cache would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
@@ -50,5 +52,5 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]])
     """
     inherit_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit_properties(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inherit_properties(job)) for job in jobs]
         return [future.result() for future in futures]
