@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import ahocorasick
 import pyarrow as pa
-import regex
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +41,8 @@ class BytePairCodec:
         for token in self._ranks:
             self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This regular expression engine agrees with tiktoken's on which characters are letters and digits.
+        self._split = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._compatible = functools.lru_cache(MAX_REMEMBERED_PAIRS)(self._merges_into_itself)
         tokens_by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens_by_id.get(rank) for rank in range(max(tokens_by_id) + 1)], pa.binary())
@@ -89,7 +90,7 @@ class BytePairCodec:
 
     def encode_text(self, text: str) -> list[int]:
         """The ids of one text, each match of the split pattern by itself."""
-        words: Iterator[str] = (word.encode().decode("latin-1") for word in self._split(text))
+        words = (word.encode().decode("latin-1") for word, _ in self._split(text))
         return [self._ranks[token] for word in words for token in self._tokenize(word)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
