@@ -14,6 +14,7 @@ from pathlib import Path
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ class BytePairCodec:
         self._compatible = functools.lru_cache(MAX_REMEMBERED_PAIRS)(self._merges_into_itself)
         tokens_by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens_by_id.get(rank) for rank in range(max(tokens_by_id) + 1)], pa.binary())
+        self._ids = pa.array(ranks.values(), pa.int32())
         self._encoder = PieceEncoder(lambda pieces: map(self.encode_text, pieces))
 
     def _longest_proper_prefix(self, token: str) -> str:
@@ -62,7 +64,7 @@ class BytePairCodec:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], NO_MERGE)
             if at < len(ranks):
                 ranks[at] = rank_of(parts[at] + parts[at + 1], NO_MERGE)
-        return parts == [left, right]
+        return parts == ([left, right] if left else [right])
 
     def _tokenize(self, word: str) -> list[str]:
         if word in self._ranks:
@@ -72,7 +74,7 @@ class BytePairCodec:
             longest_from[last - reach] = token
 
         compatible, shorter = self._compatible, self._shorter
-        tokens: list[str] = []
+        tokens = [""]
         dead_ends: set[int] = set()
         position, token = 0, longest_from[0]
         while position < len(word):
@@ -80,13 +82,13 @@ class BytePairCodec:
                 dead_ends.add(position)
                 position -= len(tokens[-1])
                 token = shorter[tokens.pop()]
-            elif position + len(token) not in dead_ends and (not tokens or compatible(tokens[-1], token)):
+            elif position + len(token) not in dead_ends and compatible(tokens[-1], token):
                 tokens.append(token)
                 position += len(token)
                 token = longest_from[position]
             else:
                 token = shorter[token]
-        return tokens
+        return tokens[1:]
 
     def encode_text(self, text: str) -> list[int]:
         """The ids of one text, each match of the split pattern by itself."""
@@ -99,10 +101,10 @@ class BytePairCodec:
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids. An id without a rank is a ``ValueError``."""
-        ids, offsets = flat_items(id_lists)
-        if ((ids < 0) | (ids >= len(self._tokens))).any() or (tokens := self._tokens.take(ids)).null_count:
+        if not pc.all(pc.is_in(id_lists.flatten(), self._ids), min_count=0).as_py():
             raise ValueError("An id is not in the vocabulary")
-        data, bounds = flat_bytes(tokens)
+        ids, offsets = flat_items(id_lists)
+        data, bounds = flat_bytes(self._tokens.take(ids))
         return binary_array(data, bounds[offsets])
 
 
