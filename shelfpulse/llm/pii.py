@@ -19,6 +19,8 @@ CUE_BONUS = 0.35
 COUNTER_CUE_PENALTY = 0.2
 CONTEXT_CHARS = 40
 
+# Every span has a digit or an at sign, so one quick search spares other texts all the patterns.
+SPAN_MARK = "[0-9@]"
 UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -69,7 +71,7 @@ def _mixes_letters_and_digits(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data.
+    """One kind of personal data, whose matches must hold a ``SPAN_MARK``.
 
     A match of ``pattern`` that ``confirm`` accepts has the given ``score``. It gains if one of the space-separated
     ``cues`` is near, and loses for one of the ``counter_cues``. A kind that scores below the threshold needs a cue.
@@ -207,7 +209,8 @@ def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS
 
     def confirmed(whole: Column) -> Column:
         by_kind = F.array(*(_proposals(whole, rank, recognizer) for rank, recognizer in enumerate(recognizers)))
-        return F.sort_array(F.filter(F.flatten(F.array_compact(by_kind)), lambda span: span["score"] >= min_score))
+        proposals = F.when(whole.rlike(SPAN_MARK), F.flatten(F.array_compact(by_kind))).otherwise(F.array())
+        return F.sort_array(F.filter(proposals, lambda span: span["score"] >= min_score))
 
     def telling(spans: Column) -> Column:
         return let(
