@@ -1,7 +1,7 @@
 """Near-duplicate groups by MinHash: signature bands propose, and the exact Jaccard similarity decides.
 
 Pairs of documents are never listed. Texts that share a band's bucket are laid into blocks of bounded size, a task
-compares the texts of one or two blocks, and it reports only a spanning forest of the similar ones.
+compares the texts of one or two blocks, and it reports at most one link per text.
 
 1. Every text is compared with its pivot, the most central text of its buckets. That joins a group of near copies
    in linear time, however large it is.

@@ -133,7 +133,8 @@ def _compare_tiles(max_distance: int, batches: Batches) -> Batches:
 def link_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Links (``one``, ``other``) that connect the same ``fingerprint`` values as all close pairs would.
 
-    Equal fingerprints are merged first, and an anchor reports a spanning forest of its close pairs.
+    Equal fingerprints are merged first. An anchor reports no pairs, but links each fingerprint to the
+    smallest one that its close pairs lead to.
     """
     tiles = _tiles(_replicas(prints.select("fingerprint").distinct(), settings.max_distance), settings.block_size)
     compare = functools.partial(_compare_tiles, settings.max_distance)
