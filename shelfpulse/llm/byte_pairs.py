@@ -48,7 +48,7 @@ class BytePairCodec:
         tokens_by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens_by_id.get(rank) for rank in range(max(tokens_by_id) + 1)], pa.binary())
         self._ids = pa.array(ranks.values(), pa.int32())
-        self._encoder = PieceEncoder(lambda pieces: map(self.encode_text, pieces))
+        self._encoder = PieceEncoder(self.encode_text, self.encode_word)
 
     def _longest_proper_prefix(self, token: str) -> str:
         return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), "")
@@ -66,9 +66,11 @@ class BytePairCodec:
                 ranks[at] = rank_of(parts[at] + parts[at + 1], NO_MERGE)
         return parts == ([left, right] if left else [right])
 
-    def _tokenize(self, word: str) -> list[str]:
+    def encode_word(self, word_bytes: bytes) -> list[int]:
+        """The ids of one match of the split pattern."""
+        word = word_bytes.decode("latin-1")
         if word in self._ranks:
-            return [word]
+            return [self._ranks[word]]
         longest_from = [""] * (len(word) + 1)
         for last, (reach, token) in self._automaton.iter(word):
             longest_from[last - reach] = token
@@ -88,12 +90,11 @@ class BytePairCodec:
                 token = longest_from[position]
             else:
                 token = shorter[token]
-        return tokens[1:]
+        return [self._ranks[token] for token in tokens[1:]]
 
     def encode_text(self, text: str) -> list[int]:
         """The ids of one text, each match of the split pattern by itself."""
-        words = (word.encode().decode("latin-1") for word, _ in self._split(text))
-        return [self._ranks[token] for word in words for token in self._tokenize(word)]
+        return [rank for word, _ in self._split(text) for rank in self.encode_word(word.encode())]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import array
+import codecs
 import functools
-import itertools
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -15,17 +16,15 @@ import pyarrow as pa
 import tokenizers
 from pyspark.sql import SparkSession
 
-from shelfpulse.llm.batches import binary_array, flat_bytes, flat_items, offsets_of
+from shelfpulse.llm.batches import binary_array, flat_bytes, flat_items
 
 Encoder = Callable[[pa.Array], pa.ListArray]
-EncodeStrings = Callable[[list[str]], Iterable[Sequence[int]]]
 
 # The split pattern of the GPT-2 family of byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-MAX_CACHED_PIECES = 1_000_000
-MAX_CACHED_BYTES = 64 * 1024 * 1024
-STRINGS_PER_CALL = 2_048
+MAX_CACHE_BYTES = 192 * 1024 * 1024
+CACHE_ENTRY_BYTES = 128
 
 
 def _byte_class(pattern: bytes) -> Callable[[bytes], np.ndarray]:
@@ -40,6 +39,7 @@ _is_ascii_punctuation = _byte_class(rb"[!-/:-@\[-`{-~]")
 _opens_no_space = _byte_class(rb"[^\x09-\x0D\x1C-\x20\xC2\xE1\xE2\xE3]")
 # After the byte C3, these complete a letter from À to ÿ.
 _ends_accented_letter = _byte_class(rb"[\x80-\x96\x98-\xB6\xB8-\xBF]")
+_is_one_word = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++").fullmatch
 
 
 def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -58,35 +58,46 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[:-2] |= leads_word
     cuts[1:-1] |= leads_word & (values[:-1] != 0x20) | ends_letter[:-1] & _is_ascii_punctuation(data)[1:]
     bounds = np.flatnonzero(cuts)
-    return binary_array(values, bounds).view(pa.string()), np.searchsorted(bounds, offsets)
+    return binary_array(values, bounds), np.searchsorted(bounds, offsets)
 
 
-def encode_each(encode: EncodeStrings, strings: pa.Array) -> pa.ListArray:
-    """The ids of every string, straight from ``encode``."""
-    calls = (strings[start : start + STRINGS_PER_CALL] for start in range(0, len(strings), STRINGS_PER_CALL))
-    lists = [ids for some in calls for ids in encode(some.to_numpy(False).tolist())]
-    offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
-    return pa.ListArray.from_arrays(offsets, np.fromiter(itertools.chain.from_iterable(lists), np.int32, offsets[-1]))
+class PieceEncoder(dict[bytes, bytes]):
+    """An :data:`Encoder` that remembers the ids of the pieces it has met, and starts afresh when its memory is full.
 
+    ``encode_text`` must split by ``SPLIT_PATTERN``; ``encode_word`` gets the bytes of what is a single match.
+    """
 
-class PieceEncoder:
-    """An :data:`Encoder` around ``encode``, which must split by ``SPLIT_PATTERN`` and is asked only about new pieces."""
-
-    def __init__(self, encode: EncodeStrings, max_pieces: int = MAX_CACHED_PIECES) -> None:
-        self._encode, self._max_pieces = encode, max_pieces
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    def __init__(
+        self,
+        encode_text: Callable[[str], list[int]],
+        encode_word: Callable[[bytes], list[int]],
+        max_bytes: int = MAX_CACHE_BYTES,
+    ) -> None:
+        self._encode_text, self._encode_word = encode_text, encode_word
+        self._n_bytes, self._max_bytes = 0, max_bytes
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self._encode_word(piece) if _is_one_word(piece) else self._encode_text(piece.decode())
+        self[piece] = id_bytes = array.array("i", ids).tobytes()
+        self._n_bytes += CACHE_ENTRY_BYTES + len(piece) + len(id_bytes)
+        return id_bytes
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if self._n_bytes > self._max_bytes:
+            self.clear()
+            self._n_bytes = 0
         pieces, offsets = cut_into_pieces(texts)
-        n_known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        known, ids = coded.dictionary, pa.concat_arrays([self._ids, encode_each(self._encode, coded.dictionary[n_known:])])
-        values, bounds = flat_items(ids.take(coded.indices[n_known:]))
-        # Frequent pieces are met early, so it is the later half that a full cache forgets.
-        while len(known) > self._max_pieces or known.nbytes + ids.nbytes > MAX_CACHED_BYTES:
-            known, ids = known[: len(known) // 2], ids[: len(known) // 2]
-        self._pieces, self._ids = known, ids
-        return pa.ListArray.from_arrays(bounds[offsets], values)
+        coded = pieces.dictionary_encode()
+        id_bytes = pa.array(list(map(self.__getitem__, coded.dictionary.to_numpy(False))), pa.binary())
+        values, bounds = flat_bytes(id_bytes.take(coded.indices))
+        ids = values.view(np.int32)
+        return pa.ListArray.from_arrays(bounds[offsets] // ids.itemsize, ids)
+
+
+def _byte_alphabet() -> str:
+    """How byte-level vocabularies write each byte: as itself if it is visible in Latin-1, else from U+0100 on."""
+    hidden = [value for value in range(256) if not chr(value).isprintable() or value == 0x20]
+    return "".join(chr(256 + hidden.index(value) if value in hidden else value) for value in range(256))
 
 
 @functools.lru_cache(maxsize=1)
@@ -96,9 +107,13 @@ def _encoder_of(definition: str) -> Encoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model, alphabet = tokenizer.model, _byte_alphabet()
+
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(strings: list[str]) -> Iterable[Sequence[int]]:
-        return (encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False))
+    def encode_word(word: bytes) -> list[int]:
+        return [token.id for token in model.tokenize(codecs.charmap_decode(word, "strict", alphabet)[0])]
 
     parts = json.loads(definition)
     splitter = {"use_regex": True} | (parts["pre_tokenizer"] or {})
@@ -107,7 +122,9 @@ def _encoder_of(definition: str) -> Encoder:
         and parts["normalizer"] is None
         and all(token["special"] for token in parts["added_tokens"])
     )
-    return PieceEncoder(encode) if only_splits_by_pattern else functools.partial(encode_each, encode)
+    if only_splits_by_pattern:
+        return PieceEncoder(encode_text, encode_word)
+    return lambda texts: pa.array(map(encode_text, texts.to_pylist()), pa.list_(pa.int32()))
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Encoder:
