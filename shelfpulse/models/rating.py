@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from shelfpulse.models import rating_inputs
 from shelfpulse.models.training import TooLittleData, repeatable_training_input
 from shelfpulse.operators import sampling
 from shelfpulse.operators.health import with_rating_gap
+from shelfpulse.runtime import filesystem
+from shelfpulse.runtime.scratch import new_folder
 from shelfpulse.sources.sinks import write_model
 
 TREES_PER_CHECKPOINT = 5
@@ -25,8 +28,7 @@ MIN_TASK_PRODUCTS = 2_000
 # MLlib's trees keep one bin number per product and vector slot, so wider vectors mean fewer products per task.
 MAX_TASK_CELLS = 50_000_000
 
-# MLlib draws each row on its own, so with fewer products a tree might get none and predict 0.
-MIN_PRODUCTS_TO_SAMPLE = 15
+ENSEMBLE_OUTPUT = "ensemble_output"
 
 
 @dataclass(frozen=True)
@@ -42,14 +44,15 @@ class BoostedTrees:
     input_share: float = 0.9
     seed: int = sampling.SEED
 
-    def estimator(self, sample_rows: bool = True) -> GBTRegressor:
+    def estimator(self) -> GBTRegressor:
         """The MLlib estimator with these settings."""
         return GBTRegressor(
             lossType="squared",
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share if sample_rows else 1.0,
+            # MLlib fits each tree to twice the residual.
+            stepSize=self.learning_rate / 2,
+            subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.input_share)),
             checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
@@ -64,22 +67,44 @@ class RandomForest:
 
     n_trees: int = 250
     max_depth: int = 10
-    min_leaf_products: int = 5
+    min_leaf_products: int = 1
     seed: int = sampling.SEED
 
-    def estimator(self, sample_rows: bool = True) -> RandomForestRegressor:
+    def estimator(self) -> RandomForestRegressor:
         """The MLlib estimator with these settings."""
         return RandomForestRegressor(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_products,
             featureSubsetStrategy="all",
-            bootstrap=sample_rows,
+            bootstrap=True,
             seed=self.seed,
         )
 
 
 Learner = BoostedTrees | RandomForest
+Ensemble = GBTRegressionModel | RandomForestRegressionModel
+
+
+def tree_nodes(spark: SparkSession, trees: Ensemble) -> DataFrame:
+    """One row per node, read from the saved form: the only one in which PySpark shows the nodes' values and sizes."""
+    folder = new_folder(spark, "trees")
+    trees.save(folder)
+    filesystem.discard_at_exit(spark, folder)
+    return spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+
+
+def _without_empty_trees(spark: SparkSession, trees: Ensemble) -> SQLTransformer:
+    """The last stage of a model. MLlib draws each product on its own, so a tree may get none, and then predicts 0.
+
+    In boosting that is a step of no length. A forest must leave such trees out of its mean.
+    """
+    n_trees = n_grown = len(trees.treeWeights)
+    if isinstance(trees, RandomForestRegressionModel):
+        n_grown = tree_nodes(spark, trees).filter("id = 0 AND impurityStats[0] > 0").count()
+    if n_grown == 0:
+        raise TooLittleData("No tree of the forest drew a product; it needs more trees or more products")
+    return SQLTransformer(statement=f"SELECT *, {ENSEMBLE_OUTPUT} * {n_trees / n_grown!r}D AS prediction FROM __THIS__")
 
 
 @dataclass(frozen=True)
@@ -89,9 +114,9 @@ class RatingModel:
     pipeline: PipelineModel
 
     @property
-    def trees(self) -> GBTRegressionModel | RandomForestRegressionModel:
-        """The ensemble, which is the pipeline's last stage."""
-        return self.pipeline.stages[-1]
+    def trees(self) -> Ensemble:
+        """The ensemble among the pipeline's stages."""
+        return next(stage for stage in self.pipeline.stages if isinstance(stage, Ensemble))
 
     @property
     def model_type(self) -> str:
@@ -101,7 +126,7 @@ class RatingModel:
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_rating``, which is not clipped to the star range, and ``rating_gap``."""
         scored = with_rating_gap(self.pipeline.transform(features), F.col("prediction"))
-        return scored.drop("prediction", *rating_inputs.WORKING_COLUMNS)
+        return scored.drop("prediction", ENSEMBLE_OUTPUT, *rating_inputs.WORKING_COLUMNS)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model, replacing an earlier one."""
@@ -135,16 +160,14 @@ def fit_rating(features: DataFrame, learner: Learner = BoostedTrees(), concurren
     Fits that run side by side keep the cores busy between them, so each starts fewer small tasks.
     """
     preparation, n_products = rating_inputs.fit_preparation(features), features.count()
+    # The vector's metadata marks the indicators as categories, so the trees can split on even the rarest.
     examples = preparation.transform(features).select("product_id", rating_inputs.VECTOR, "rating")
-    # Without its metadata an indicator is split like a number, which is up to twice as fast. The
-    # price is that a value too rare for MLlib's binning sample of 10,000 products is never split on.
-    examples = examples.withMetadata(rating_inputs.VECTOR, {})
     min_task_products = MIN_TASK_PRODUCTS * concurrent_fits
     max_task_products = MAX_TASK_CELLS // len(rating_inputs.vector_slots(preparation))
     examples = repeatable_training_input(examples, "product_id", n_products, min_task_products, max_task_products)
-    estimator = learner.estimator(sample_rows=n_products >= MIN_PRODUCTS_TO_SAMPLE)
-    trees = estimator.setFeaturesCol(rating_inputs.VECTOR).setLabelCol("rating").fit(examples)
-    return RatingModel(PipelineModel([*preparation.stages, trees]))
+    estimator = learner.estimator().setFeaturesCol(rating_inputs.VECTOR).setLabelCol("rating")
+    trees = estimator.setPredictionCol(ENSEMBLE_OUTPUT).fit(examples)
+    return RatingModel(PipelineModel([*preparation.stages, trees, _without_empty_trees(features.sparkSession, trees)]))
 
 
 def train_rating(features: DataFrame, learner: Learner = BoostedTrees()) -> RatingFit:

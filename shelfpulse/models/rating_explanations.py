@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.models import rating_inputs
-from shelfpulse.models.rating import RatingModel
+from shelfpulse.models.rating import RatingModel, tree_nodes
 from shelfpulse.models.rating_inputs import INPUTS, NUMERIC_INPUTS
 from shelfpulse.operators.health import with_rating_gap, with_risk_flag
-from shelfpulse.runtime.scratch import new_folder
 
 
 class _Nodes(NamedTuple):
@@ -35,33 +34,31 @@ class _Nodes(NamedTuple):
 
 
 def _read_nodes(spark: SparkSession, model: RatingModel) -> _Nodes:
-    """Read the ensemble from its saved form, the only one in which PySpark shows the values of inner nodes."""
-    folder = new_folder(spark, "trees")
-    model.trees.save(folder)
     nodes = (
-        spark.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
+        tree_nodes(spark, model.trees)
         .select("*", "split.featureIndex", F.get("split.leftCategoriesOrThreshold", 0).alias("boundary"))
-        .select("treeID", "id", "prediction", "leftChild", "rightChild", "featureIndex", "boundary")
+        .select("treeID", "id", "prediction", "leftChild", "rightChild", "featureIndex", "boundary", F.get("impurityStats", 0))
         .toArrow()
         .sort_by([("treeID", "ascending"), ("id", "ascending")])
     )
-    tree, node_id, prediction, left, right, slot, boundary = (column.to_numpy() for column in nodes.columns)
+    tree, node_id, prediction, left, right, slot, boundary, size = (column.to_numpy() for column in nodes.columns)
     roots = np.flatnonzero(node_id == 0)
     weights = np.array(model.trees.treeWeights)
     if not isinstance(model.trees, GBTRegressionModel):
-        weights /= len(weights)
+        weights /= np.count_nonzero(size[roots])
 
     asked, code = (np.array(values)[slot] for values in zip(*rating_inputs.vector_slots(model.pipeline)))
     is_indicator = asked >= len(NUMERIC_INPUTS)
+    # A number goes left up to the boundary. Of an indicator, the boundary is the value that goes left.
+    yes_is_left = ~is_indicator | (boundary == 1)
     return _Nodes(
         roots=roots,
         value=prediction * weights[tree],
         asked=np.where(left < 0, -1, asked),
         low=np.where(is_indicator, code - 1, -np.inf),
         high=np.where(is_indicator, code, boundary),
-        if_yes=np.where(is_indicator, right, left) + roots[tree],
-        if_no=np.where(is_indicator, left, right) + roots[tree],
+        if_yes=np.where(yes_is_left, left, right) + roots[tree],
+        if_no=np.where(yes_is_left, right, left) + roots[tree],
     )
 
 

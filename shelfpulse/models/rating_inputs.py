@@ -28,9 +28,6 @@ NUMERIC_INPUTS = (
 CATEGORICAL_INPUTS = ("brand_name", *schemas.CATEGORY_LEVELS)
 INPUTS = NUMERIC_INPUTS + CATEGORICAL_INPUTS
 
-# Every category value is a column of the model and is held in memory with it.
-MAX_INDICATORS = 1_000_000
-
 VECTOR = "input_vector"
 _NUMBERS = [f"{name}_prepared" for name in NUMERIC_INPUTS]
 _TEXTS = [f"{name}_prepared" for name in CATEGORICAL_INPUTS]
@@ -103,12 +100,8 @@ def feature_entries(features: DataFrame) -> DataFrame:
 
 def fit_preparation(features: DataFrame) -> PipelineModel:
     """Fit the stages that turn product features into the model's vector. An unseen value sets no indicator."""
-    statistics = input_statistics(features).collect()
-    n_indicators = sum(row.n_values or 0 for row in statistics)
-    if n_indicators > MAX_INDICATORS:
-        raise ValueError(f"{n_indicators} brands and categories are too many for one indicator each")
     stages = [
-        _fill_and_scale(statistics),
+        _fill_and_scale(input_statistics(features).collect()),
         StringIndexer(inputCols=_TEXTS, outputCols=_CODES, handleInvalid="keep", stringOrderType="alphabetAsc"),
         # The indexer gives unseen values the last code, which is the one that the encoder drops.
         OneHotEncoder(inputCols=_CODES, outputCols=_INDICATORS, dropLast=True),

@@ -45,11 +45,38 @@ def odd_scored(spark, awkward_dir):
 
 def test_default_ensembles(spark):
     boosted, forest = rating.BoostedTrees().estimator(), rating.RandomForest().estimator()
-    assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (200, 6, 0.05)
+    assert (boosted.getMaxIter(), boosted.getMaxDepth()) == (200, 6)
     assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy(), boosted.getSeed()) == (0.9, "0.9", 42)
     assert (forest.getNumTrees(), forest.getFeatureSubsetStrategy(), forest.getSeed()) == (250, "all", 42)
 
 
+def alike_but_for_brand(spark, n_products, brand, stars):
+    """Products that differ only in their brand and their rating, both of which follow from ``id``."""
+    constants = {name: F.lit(1.0 if name in rating_inputs.NUMERIC_INPUTS else "same") for name in INPUTS}
+    own = {"product_id": F.col("id").cast("string"), "brand_name": F.expr(brand), "rating": F.expr(stars).cast("double")}
+    return spark.range(n_products).withColumns(constants | own)
+
+
+def test_a_boosting_step_removes_a_twentieth_of_the_residual(spark):
+    products = alike_but_for_brand(spark, 400, "string(id % 2)", "3 + id % 2 * 2 + (id div 2) % 2")
+    products = products.withColumn("price_usd", F.expr("double((id div 2) % 2)"))
+    model = rating.fit_rating(products, rating.BoostedTrees(n_trees=2, max_depth=1, row_share=1, input_share=1))
+    assert [abs(row.rating_gap) for row in model.score(products).collect()] == pytest.approx([0.5 * 0.95] * 400)
+
+
+def test_rare_brands_are_learned_among_very_many_products(spark):
+    products = alike_but_for_brand(spark, 200_000, "string(least(id div 3, 5))", "if(id < 15, 1.0, 4.5)")
+    model = rating.fit_rating(products, rating.BoostedTrees(n_trees=1, input_share=1))
+    predictions = [row.predicted_rating for row in model.score(products.filter("id < 16")).orderBy("id").collect()]
+    assert predictions == pytest.approx([1.0] * 15 + [4.5])
+
+
+def test_trees_that_drew_no_product_do_not_pull_the_forest_down(spark):
+    products = alike_but_for_brand(spark, 1, "'Aster'", "4")
+    explained = rating_explanations.explain_ratings(rating.fit_rating(products, rating.RandomForest(n_trees=30)), products)
+    assert tuple(explained.select("predicted_rating", "baseline_rating").first()) == pytest.approx((4, 4))
+
+
 def test_the_vector_holds_the_stated_matrix(features, data_dir):
     entries = expected("rating_feature_matrix", data_dir).to_pandas().fillna("")
     matrix = entries.pivot(index="product_id", columns="feature", values="feature_value").fillna(0)
@@ -160,8 +187,8 @@ def assert_contributions_add_up(explained, n_products):
     assert by_product["contribution"].agg(lambda parts: parts.abs().is_monotonic_decreasing).all()
 
 
-def test_contributions_add_up_to_the_prediction(spark, awkward_dir, odd_scored):
-    assert_contributions_add_up(queries.explain_expected_ratings(spark, awkward_dir, BOOSTED), len(odd_scored))
+def test_contributions_add_up_to_the_prediction(fit, scored):
+    assert_contributions_add_up(rating_explanations.explain_ratings(fit.model, fit.split), len(scored))
 
 
 def test_a_planted_brand_effect_is_credited_to_the_brand(features):
