@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfpulse.operators.joins import join_lookup
 from shelfpulse.runtime.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -59,3 +60,20 @@ def number_rows(rows: DataFrame, order: Ordering, place: str = "place") -> DataF
     )
     shifted = stretches.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_stretch")
     return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(place))
+
+
+def number_within_groups(rows: DataFrame, keys: Sequence[str], order: Ordering, place: str = "place") -> DataFrame:
+    """Number the rows of each group from 1, however large the group is. The keys must not be null."""
+    numbered = number_rows(rows, [*keys, *order], "_overall")
+    starts = numbered.groupBy(*keys).agg(F.min("_overall").alias("_start"))
+    within = F.col("_overall") - F.col("_start") + 1
+    return join_lookup(numbered, starts, keys, "inner").select(*rows.columns, within.alias(place))
+
+
+def with_running_total(rows: DataFrame, order: Ordering, value: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``value`` up to and including each row of a total order, in stretches as above."""
+    stretches = materialize(rows.orderBy(*order).withColumn("_stretch", F.spark_partition_id()))
+    sums = stretches.groupBy("_stretch").agg(F.sum(value).alias("sum"))
+    shifts = sums.select("_stretch", (F.sum("sum").over(Window.orderBy("_stretch")) - F.col("sum")).alias("_shift"))
+    within = F.sum(value).over(Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return stretches.join(F.broadcast(shifts), "_stretch").select(*rows.columns, (within + F.col("_shift")).alias(total))

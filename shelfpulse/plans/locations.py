@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, fields
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse import schemas
 from shelfpulse.runtime import filesystem
 from shelfpulse.runtime.session import run_concurrently
-from shelfpulse.sources.csv_exports import CsvExports, FileList
+from shelfpulse.sources.csv_exports import CsvExports, FileList, paths_of
 from shelfpulse.sources.tables import read_review_table
 
 # The path of a Parquet table with an ``ingest_order`` column, or a list of headed CSV files.
@@ -45,9 +46,7 @@ class OutputPaths:
 
 
 def _paths(location: InputLocation) -> list[str]:
-    if isinstance(location, str):
-        return [location]
-    return list(location.values() if isinstance(location, Mapping) else location)
+    return [location] if isinstance(location, str) else paths_of(location)
 
 
 def _open(
@@ -61,20 +60,32 @@ def _open(
     return {"ingest_order", *exports.columns}, lambda: exports.read(cells)
 
 
-def load_inputs(
-    spark: SparkSession, products: InputLocation, reviews: InputLocation, also_required: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """The raw catalogue and the raw reviews.
+def load_exports(
+    spark: SparkSession,
+    products: InputLocation,
+    review_exports: Sequence[InputLocation],
+    also_required: Sequence[str] = (),
+) -> list[DataFrame]:
+    """The raw catalogue, and then the raw reviews of each export.
 
-    Before any record is read, this raises ``FileNotFoundError`` naming every absent input, or else
-    ``ValueError`` naming every required column that an input lacks.
+    Before anything is read, this raises ``FileNotFoundError`` naming every absent input, and before
+    any cell is parsed, ``ValueError`` naming every required column that an input lacks.
     """
-    filesystem.require_paths(spark, [*_paths(products), *_paths(reviews), *also_required])
-    product_columns, read_products = _open(spark, products, schemas.PRODUCT_CELLS, spark.read.parquet)
-    review_columns, read_reviews = _open(spark, reviews, schemas.REVIEW_CELLS, partial(read_review_table, spark))
+    filesystem.require_paths(spark, [*chain(*map(_paths, [products, *review_exports])), *also_required])
+    openers = [partial(_open, spark, products, schemas.PRODUCT_CELLS, spark.read.parquet)]
+    for export in review_exports:
+        openers.append(partial(_open, spark, export, schemas.REVIEW_CELLS, partial(read_review_table, spark)))
+    (product_columns, *review_columns), readers = zip(*run_concurrently(spark, openers))
     schemas.require_columns(
         products=(product_columns, ["ingest_order", *schemas.PRODUCT_CELLS]),
-        reviews=(review_columns, ["ingest_order", *schemas.REVIEW_CELLS]),
+        reviews=(set.intersection(*map(set, review_columns)), ["ingest_order", *schemas.REVIEW_CELLS]),
     )
-    raw_products, raw_reviews = run_concurrently(spark, [read_products, read_reviews])
+    return run_concurrently(spark, readers)
+
+
+def load_inputs(
+    spark: SparkSession, products: InputLocation, reviews: InputLocation, also_required: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The raw catalogue and the raw reviews of a single export, checked as in :func:`load_exports`."""
+    raw_products, raw_reviews = load_exports(spark, products, [reviews], also_required)
     return raw_products, raw_reviews

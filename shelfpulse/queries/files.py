@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse import schemas
 from shelfpulse.plans import preparation
 from shelfpulse.queries.inputs import Shop, output_path
+from shelfpulse.runtime import filesystem
 from shelfpulse.runtime.scratch import new_folder
 from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources import archive
-from shelfpulse.sources.csv_exports import CsvExports
+from shelfpulse.sources.csv_exports import CsvExports, ExportFolder
 
 
-def _unpack(shop: Shop, kind: str) -> dict[int, str]:
-    return archive.unpack_files(shop.table("csv_files"), kind, new_folder(shop.spark, kind))
+def _unpack(shop: Shop, kind: str) -> ExportFolder:
+    folder = archive.unpack_files(shop.table("csv_files"), kind, new_folder(shop.spark, kind))
+    filesystem.discard_at_exit(shop.spark, folder.path)
+    return folder
 
 
 def _load(shop: Shop, kind: str) -> DataFrame:

@@ -6,10 +6,9 @@ import re
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, closing
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from shelfpulse.runtime.session import session_defaults
@@ -23,14 +22,6 @@ PATHS_PER_THREAD = 250
 _SPARK_OUTPUT_NAME = re.compile(r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
 
 
-class FileInfo(NamedTuple):
-    """A file's full, unescaped path, scheme included, its size, and what its first lines hold."""
-
-    qualified_path: str
-    n_bytes: int
-    opening: list[str]
-
-
 def _locator(spark: SparkSession) -> Callable[[str], tuple[JavaObject, JavaObject]]:
     make_path, configuration = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
 
@@ -68,27 +59,6 @@ def require_paths(spark: SparkSession, paths: Collection[str]) -> None:
         raise FileNotFoundError(f"Inputs are absent: {', '.join(absent)}") from None
 
 
-def peek_at_files(
-    spark: SparkSession, paths: Collection[str], read_opening: Callable[[Iterator[str]], list[str]]
-) -> dict[str, FileInfo]:
-    """Describe each text file, reading only the lines that ``read_opening`` takes. All absent files are named."""
-    jvm = spark._jvm
-    decode, buffer = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
-
-    def peek(filesystem: JavaObject, hadoop_path: JavaObject) -> FileInfo:
-        status, codec = filesystem.getFileStatus(hadoop_path), codecs.getCodec(hadoop_path)
-        stream = filesystem.open(hadoop_path)
-        with closing(buffer(decode(codec.createInputStream(stream) if codec else stream, "UTF-8"))) as text:
-            return FileInfo(status.getPath().toString(), status.getLen(), read_opening(iter(text.readLine, None)))
-
-    try:
-        return _ask_about_each(spark, paths, peek)
-    except Py4JJavaError:
-        require_paths(spark, paths)
-        raise
-
-
 def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """While this holds, a reader that is given many paths lists them in a few tasks, not in one task each."""
     cores = spark.sparkContext.defaultParallelism
@@ -125,17 +95,16 @@ def write_new_file(spark: SparkSession, path: str, content: bytes = b"") -> None
         stream.write(content)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` in full, scheme included."""
-    filesystem, hadoop_path = _locate(spark, path)
-    return filesystem.makeQualified(hadoop_path).toString()
+def qualified(spark: SparkSession, paths: Collection[str]) -> list[str]:
+    """The paths in full, scheme included."""
+    return [filesystem.makeQualified(hadoop_path).toString() for filesystem, hadoop_path in map(_locator(spark), paths)]
 
 
 def discard(spark: SparkSession, own_folder: str) -> None:
-    """Remove a scratch folder now that was given to :func:`discard_at_exit`. Any other path is left alone."""
+    """Remove a working folder that this application has itself created."""
     filesystem, hadoop_path = _locate(spark, own_folder)
-    if filesystem.cancelDeleteOnExit(hadoop_path):
-        filesystem.delete(hadoop_path, True)
+    filesystem.cancelDeleteOnExit(hadoop_path)
+    filesystem.delete(hadoop_path, True)
 
 
 def discard_at_exit(spark: SparkSession, own_folder: str) -> None:

@@ -38,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _modules(resources.files(PACKAGE), PACKAGE):
                 archive.writestr(name, source)
-        folder = filesystem.qualified(spark, new_folder(spark, "library"))
+        [folder] = filesystem.qualified(spark, [new_folder(spark, "library")])
         path = f"{folder}/{PACKAGE}-modules.zip"
         filesystem.write_new_file(spark, path, content.getvalue())
         filesystem.discard_at_exit(spark, folder)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
-from shelfpulse.runtime import filesystem
+from shelfpulse.sources.csv_exports import ExportFolder, split_cells, unquoted
 
 REQUIRED_COLUMNS = {"products": schemas.PRODUCT_CELLS, "reviews": schemas.REVIEW_CELLS}
 
@@ -17,27 +14,20 @@ _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+"
 
 
-def unpack_files(archive: DataFrame, kind: str, folder: str) -> dict[int, str]:
-    """Have the executors write each archived file of a kind below a new ``folder``; return the paths by file id."""
+def unpack_files(archive: DataFrame, kind: str, folder: str) -> ExportFolder:
+    """Have the executors write each archived file of a kind below a new ``folder``, and move it into place as well."""
     spark = archive.sparkSession
     files = archive.filter(F.col("kind") == kind).select("file_id", "content")
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    files.repartition(n_tasks, "file_id").write.partitionBy("file_id").text(folder, compression="none")
-    with filesystem.one_listing_task_per_core(spark):
-        written = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    return {int(re.findall(r"/file_id=(-?\d+)/", uri)[-1]): unquote(uri) for uri in written}
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    writer = files.repartition(n_tasks, "file_id").write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.partitionBy("file_id").text(folder, compression="none")
+    return ExportFolder(folder)
 
 
 def check_columns(archive: DataFrame) -> DataFrame:
     """Per archived file, its record count and how its header differs from the required one. Nothing is unpacked."""
     text = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    header = F.concat(F.regexp_extract("text", _RECORD, 0), F.lit(","))
-    names = F.transform(F.regexp_extract_all(header, F.lit(f"({_CELL}),")), _unquoted)
+    names = F.transform(split_cells(F.regexp_extract("text", _RECORD, 0)), unquoted)
     required = F.coalesce(
         *(F.when(F.col("kind") == kind, F.lit(list(columns))) for kind, columns in REQUIRED_COLUMNS.items())
     )

@@ -1,9 +1,9 @@
-"""Finding the records of very large CSV files in parallel.
+"""Finding the records of CSV files of any size in parallel.
 
 Spark gives a file whose cells may hold line feeds to a single task, because a task that starts in
-the middle cannot tell whether it is inside quotes. Here the file is read as lines, which splits
+the middle cannot tell whether it is inside quotes. Here files are read as lines, which split
 freely. Each block follows its quotes for both possible starts, the small table of blocks settles
-which start is true, and the lines of a record are put together again.
+which start is true, and only the lines of records that have several are shuffled together.
 
 A quote state is 0 outside quotes and 1 inside. A ``step`` is the state after a line or a block, as
 an array indexed by the state before it.
@@ -11,91 +11,111 @@ an array indexed by the state before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.joins import join_lookup
 from shelfpulse.runtime.scratch import materialize
+from shelfpulse.runtime.shipping import ship_library
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
-_STATES = (0, 1)
-
+# No record is this long unless a quote was left open, which would otherwise draw the rest of its file into one row.
+RUNAWAY_RECORD_BYTES = 256 * 1024 * 1024
 
-def _earlier_rows(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, -1)
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+_STATES = (0, 1)
+_FOLLOWED_LINES = (
+    "value string, file_path string, block long, line_no long, before array<long>, after array<long>, n_begun array<long>"
+)
 
 
-def _with_state_before(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``before``: the state before each step, indexed by the state at the start of the window.
+def _states_after(steps: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The state after each step, in one column for each of the given starting states.
 
     A step keeps the state, flips it, or settles it whatever it was. So the state is the one last
     settled, or else the starting one, flipped as often as it has been since.
     """
-    from_outside, from_inside, flips = F.col("step")[0], F.col("step")[1], F.col("flips")
-    settled = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True)
-    return (
-        steps.withColumn("flips", F.count_if(from_outside > from_inside).over(_earlier_rows(order)))
-        .withColumn("settled", settled.over(_earlier_rows(order)))
-        .withColumn("before", F.array(*((F.coalesce("settled", F.lit(start)) + flips) % 2 for start in _STATES)))
-        .drop("flips", "settled")
-    )
-
-
-def _state_after(start: Column | int) -> Column:
-    return F.col("step")[F.col("before")[start]]
-
-
-def _ends_record(start: Column | int) -> Column:
-    return (_state_after(start) == 0) & ~F.col("value").isin("", "\r")
-
-
-def _follow_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line with its state and the number of records before it in its block, for both starts."""
+    from_outside, from_inside = steps.T
+    flips = np.cumsum(from_outside > from_inside)
+    settler = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(steps)), -1))[:, None]
+    return (np.where(settler < 0, starts, (from_outside + flips)[settler]) + flips[:, None]) % 2
+
+
+def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For both starts of its block: each line's states, and the records begun up to and including it."""
+    block = state = n_begun = None
+    for batch in batches:
+        paths, blocks = batch["file_path"], batch["block"]
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+        for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            lines = batch.slice(first, end - first)
+            if block != (block := (paths[first].as_py(), blocks[first].as_py())):
+                state, n_begun = np.array(_STATES), 0
+            after = _states_after(lines["step"].flatten().to_numpy().reshape(-1, 2), state)
+            before = np.vstack([state, after[:-1]])
+            begun = n_begun + np.cumsum((before == 0) & lines["is_filled"].to_numpy(False)[:, None], axis=0)
+            state, n_begun = after[-1], begun[-1]
+            lines = lines.drop_columns(["step", "is_filled"])
+            for name, pairs in {"before": before, "after": after, "n_begun": begun}.items():
+                lines = lines.append_column(name, pa.ListArray.from_arrays(np.arange(0, pairs.size + 1, 2), pairs.ravel()))
+            yield lines
+
+
+def _followed_lines(lines: DataFrame) -> DataFrame:
     line = F.col("value")
-    lines = spark.read.text(list(paths), lineSep="\n").select(
+    step = F.array(line.rlike(_ENDS_INSIDE_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES))
+    described = lines.select(
         "value",
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.array(line.rlike(_ENDS_INSIDE_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES))
-        .cast("array<int>")
-        .alias("step"),
+        F.when(line.contains('"'), step.cast("array<int>")).otherwise(F.lit(list(_STATES))).alias("step"),
+        (~line.isin("", "\r")).alias("is_filled"),
     )
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
-    n_ended = F.array(*(F.count_if(_ends_record(start)).over(_earlier_rows(in_block)) for start in _STATES))
-    return _with_state_before(lines, in_block).withColumn("n_ended", n_ended)
+    ship_library(lines.sparkSession)
+    return described.mapInArrow(_follow_quotes, _FOLLOWED_LINES)
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Each block's true starting state and the number of records before it in its file."""
-    n_records = F.array(*(F.col("n_ended")[start] + _ends_record(start).cast("int") for start in _STATES))
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.array(*(F.max_by(_state_after(start), "line_no") for start in _STATES)).alias("step"),
-        F.array(*(F.max(n_records[start]) for start in _STATES)).alias("n_records"),
-    )
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    start = F.col("before")[0]
-    offset = F.coalesce(F.sum(F.col("n_records")[start]).over(_earlier_rows(in_file)), F.lit(0))
-    followed = _with_state_before(blocks, in_file)
-    return followed.select("file_path", "block", start.alias("start"), offset.alias("offset"))
-
-
-def read_record_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_path``, ``position`` in the file and unparsed text ``value`` of every record, headers included."""
-    lines = materialize(_follow_lines(spark, paths))
-    start = F.col("start")
-    placed = (
-        join_lookup(lines, _block_starts(lines), ["file_path", "block"], "inner")
-        .filter(_ends_record(start) | (_state_after(start) == 1))
-        .withColumn("position", F.col("offset") + F.col("n_ended")[start])
-    )
-    is_whole_record = (F.col("before")[start] == 0) & (_state_after(start) == 0)
-    joined = (
-        placed.filter(~is_whole_record)
-        .groupBy("file_path", "position")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n").alias("value"))
+    """Each block's true ``start`` state, by the rule of :func:`_states_after`, and the records before it in its file."""
+
+    def at_end(name: str) -> Column:
+        return F.array(*(F.max_by(F.col(name)[start], "line_no") for start in _STATES))
+
+    blocks = lines.groupBy("file_path", "block").agg(at_end("after").alias("step"), at_end("n_begun").alias("n_records"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside, flips = F.col("step")[0], F.col("step")[1], F.col("flips")
+    settled = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True)
+    return (
+        blocks.withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
+        .withColumn("start", (F.zeroifnull(settled.over(earlier)) + flips) % 2)
+        .withColumn("offset", F.zeroifnull(F.sum(F.col("n_records")[F.col("start")]).over(earlier)))
+        .select("file_path", "block", "start", "offset")
     )
-    return placed.filter(is_whole_record).select(*joined.columns).unionByName(joined)
+
+
+def record_texts(lines: DataFrame) -> DataFrame:
+    """From a text scan by line feeds: ``file_path``, ``position`` (the header's is 0) and ``value`` of every record.
+
+    The value is unparsed and without its line end; a carriage return inside quotes is never taken for one.
+    """
+    followed = materialize(_followed_lines(lines))
+    before, after, n_begun = (F.col(name)[F.col("start")] for name in ("before", "after", "n_begun"))
+    placed = join_lookup(followed, _block_starts(followed), ["file_path", "block"], "inner")
+    placed = placed.withColumn("position", F.col("offset") + n_begun - 1)
+
+    in_several_lines = placed.filter(before + after > 0).groupBy("file_path", "position")
+    sizes = in_several_lines.agg(F.sum(F.octet_length("value") + 1).alias("n_bytes"))
+    if runaway := sizes.filter(F.col("n_bytes") > RUNAWAY_RECORD_BYTES).first():
+        raise ValueError(f"A quote in record {runaway.position} of {runaway.file_path} is not closed")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))["value"]
+    joined = in_several_lines.agg(F.array_join(in_order, "\n").alias("value"))
+    records = placed.filter((before + after == 0) & ~F.col("value").isin("", "\r")).select(*joined.columns).union(joined)
+    value = F.col("value")
+    return records.withColumn("value", F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value))

@@ -1,134 +1,123 @@
 """Reading headed CSV exports whose files differ in layout, keeping the order of their records.
 
-Spark's reader applies one file's header to all files, by position. So cells are read by position
-here, and each file's own header says which position holds which column. Quoting follows RFC 4180;
-LF and CRLF both end a record, and empty lines and a byte order mark are ignored.
+Spark's reader applies one file's header to all files, by position. Here each file's own header,
+which the executors find and parse like any record, says which position holds which column. Quoting
+follows RFC 4180; LF and CRLF both end a record, and empty lines and a byte order mark are ignored.
 """
 
 from __future__ import annotations
 
-import csv
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.cells import as_text
 from shelfpulse.operators.joins import join_lookup
+from shelfpulse.operators.ranking import with_running_total
 from shelfpulse.runtime import filesystem
 from shelfpulse.runtime.scratch import materialize
-from shelfpulse.sources.csv_blocks import read_record_texts
+from shelfpulse.sources.csv_blocks import QUOTED_TEXT, record_texts
 
-# Files in reading order, or keyed by ids that give that order.
-FileList = Sequence[str] | Mapping[int, str]
 
-# Up to this size a file is one task; a larger one is read block by block.
-MAX_SINGLE_TASK_BYTES = 512 * 1024 * 1024
+@dataclass(frozen=True)
+class ExportFolder:
+    """A folder with one subfolder ``file_id=<number>`` per export file, for more files than one would list."""
 
-# ``ingest_order`` holds a record's number in its low bits and its file's place in the list above them.
-RECORD_NUMBER_BITS = 40
+    path: str
 
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# Files in reading order, or keyed by ids that give that order.
+FileList = Sequence[str] | Mapping[int, str] | ExportFolder
 
-def _header(lines: Iterator[str]) -> list[str]:
-    return next(filter(None, csv.reader(line.removeprefix("\ufeff") for line in lines)), [])
 
+def split_cells(record: Column) -> Column:
+    """The cells of a record's text, still quoted."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f'((?:"{QUOTED_TEXT}")?+[^,]*+),'))
 
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
+def unquoted(cell: Column) -> Column:
+    """The value of a cell. Unless quotes enclose all of it, that is the cell as written."""
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-def _without_line_ends(records: DataFrame) -> DataFrame:
-    """Cut ``cells`` after the last filled one, and take the carriage return of a CRLF line end off that one."""
-    last_filled = F.array_max(F.transform("cells", lambda cell, index: F.when(cell.isNotNull(), index).otherwise(0)))
-    last = F.regexp_replace(F.get("cells", "last_filled"), r"\r\z", "")
-    cells = F.concat(F.slice("cells", 1, "last_filled"), F.array(last))
-    return records.withColumn("last_filled", last_filled).withColumn("cells", cells).drop("last_filled")
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _unescaped(uri: str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-class CsvExports:
-    """A list of export files, of which only the headers are read at first.
+def paths_of(files: FileList) -> list[str]:
+    """The paths that must exist for the files to be read."""
+    if isinstance(files, ExportFolder):
+        return [files.path]
+    return list(files.values() if isinstance(files, Mapping) else files)
+
 
-    Raises ``FileNotFoundError`` naming every absent file.
-    """
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    hidden = [path for path in paths if path.rsplit("/", 1)[-1].startswith(("_", "."))]
+    if hidden:
+        raise ValueError(f"Spark skips files whose names start with '_' or '.': {', '.join(hidden)}")
+    try:
+        with filesystem.one_listing_task_per_core(spark):
+            return spark.read.text(sorted(set(map(_without_wildcards, paths))), lineSep="\n", recursiveFileLookup=True)
+    except AnalysisException:
+        filesystem.require_paths(spark, paths)
+        raise
+
+
+def _with_file_ids(found: DataFrame, files: FileList) -> DataFrame:
+    if isinstance(files, ExportFolder):
+        found = found.withColumn("file_id", F.regexp_extract("file_path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("long"))
+    else:
+        spark, paths = found.sparkSession, paths_of(files)
+        ids = list(files) if isinstance(files, Mapping) else range(len(paths))
+        listed = pa.table({"file_id": pa.array(ids, pa.int64()), "listed_path": filesystem.qualified(spark, paths)})
+        found = found.join(spark.createDataFrame(listed), _unescaped("file_path") == F.col("listed_path"), "left")
+    unexpected = F.raise_error(F.concat(F.lit("Read a file that has no place in the order: "), "file_path"))
+    return found.withColumn("file_id", F.coalesce("file_id", unexpected))
+
+
+class CsvExports:
+    """Export files, scanned once and alike whatever their size. Raises ``FileNotFoundError`` naming every absent one."""
 
     def __init__(self, spark: SparkSession, files: FileList) -> None:
-        self._spark = spark
-        self._paths = dict(sorted(files.items()) if isinstance(files, Mapping) else enumerate(files))
-        self._files = filesystem.peek_at_files(spark, self._paths.values(), _header)
-        hidden = [path for path in self._files if path.rsplit("/", 1)[-1].startswith(("_", "."))]
-        if hidden:
-            raise ValueError(f"Spark skips files whose names start with '_' or '.': {', '.join(hidden)}")
-
-    @property
+        self._records = record_texts(_read_lines(spark, paths_of(files)))
+        position = F.col("position")
+        found = self._records.groupBy("file_path").agg(
+            F.collect_list(F.when(position == 0, F.col("value")))[0].alias("header"), F.max(position).alias("n_records")
+        )
+        names = F.transform(split_cells(F.col("header")), unquoted).alias("names")
+        self._files = materialize(_with_file_ids(found, files).select("file_path", "file_id", "n_records", names))
+
+    @cached_property
     def columns(self) -> set[str]:
         """The names that at least one header has."""
-        return {name for file in self._files.values() for name in file.opening}
+        return {name for (name,) in self._files.select(F.explode("names")).distinct().collect()}
 
-    def read(self, columns: Sequence[str], max_single_task_bytes: int = MAX_SINGLE_TASK_BYTES) -> DataFrame:
-        """One row per record: ``file_id``, ``record_no`` from 1, ``ingest_order`` and ``columns`` as text.
+    def read(self, columns: Sequence[str]) -> DataFrame:
+        """One row per record: ``file_id``, ``record_no`` from 1, ``ingest_order`` from 1 and ``columns`` as text.
 
         A cell is null if it holds a missing marker or its file has no column of exactly that name.
         """
-        records = materialize(_without_line_ends(self._scan(max_single_task_bytes)))
-        not_listed = F.raise_error(F.concat(F.lit("Read a file that is not in the list: "), "file_path"))
-        layouts = (
-            records.groupBy("file_path")
-            .agg(F.min("position").alias("header_position"))
-            .join(self._layouts(columns), _unescaped("file_path") == F.col("qualified_path"), "left")
-            .withColumn("file_id", F.coalesce("file_id", not_listed))
+        indices = F.transform(F.lit(list(columns)), lambda name: (F.array_position("names", name) - 1).cast("int"))
+        layouts = self._files.withColumn("indices", indices).drop("names")
+        layouts = with_running_total(layouts, ["file_id"], "n_records", "last_order")
+        records = join_lookup(self._records.filter("position > 0"), layouts, ["file_path"], "inner")
+        # The optimizer would copy an ordinary column into every later filter on a cell, but not a generated one.
+        parsed = records.withColumn("cells", F.explode(F.array(split_cells(F.col("value")))))
+        cells = (as_text(unquoted(F.get("cells", F.col("indices")[place]))) for place in range(len(columns)))
+        return parsed.select(
+            "file_id",
+            F.col("position").alias("record_no"),
+            (F.col("last_order") - F.col("n_records") + F.col("position")).alias("ingest_order"),
+            *(cell.alias(name) for cell, name in zip(cells, columns)),
         )
-        record_no = F.col("position") - F.col("header_position")
-        return (
-            join_lookup(records, layouts, ["file_path"], "inner")
-            .filter(record_no > 0)
-            .select(
-                "file_id",
-                record_no.alias("record_no"),
-                (F.shiftleft("file_place", RECORD_NUMBER_BITS) + record_no).alias("ingest_order"),
-                *(as_text(F.get("cells", f"index_of_{name}")).alias(name) for name in columns),
-            )
-        )
-
-    def _layouts(self, columns: Sequence[str]) -> DataFrame:
-        """One row per listed file, with the position at which it keeps each column."""
-        files = [self._files[path] for path in self._paths.values()]
-        layouts = {
-            "file_id": list(self._paths),
-            "file_place": list(range(len(files))),
-            "qualified_path": [file.qualified_path for file in files],
-        }
-        for name in columns:
-            indices = [file.opening.index(name) if name in file.opening else None for file in files]
-            layouts[f"index_of_{name}"] = pa.array(indices, pa.int32())
-        return self._spark.createDataFrame(pa.table(layouts))
-
-    def _scan(self, max_single_task_bytes: int) -> DataFrame:
-        """``file_path``, ``cells`` and a ``position`` that counts on within a file, for all records and headers."""
-        width = max(len(file.opening) for file in self._files.values())
-        names = [f"cell_{index}" for index in range(max(width, 1))]
-        schema = ", ".join(f"{name} string" for name in names)
-        sizes = {_without_wildcards(path): file.n_bytes for path, file in self._files.items()}
-
-        scans = []
-        if ordinary := [path for path in sizes if sizes[path] <= max_single_task_bytes]:
-            with filesystem.one_listing_task_per_core(self._spark):
-                records = self._spark.read.options(multiLine=True, lineSep="\n", **_DIALECT).csv(ordinary, schema)
-            is_empty_line = F.col("cells")[0].eqNullSafe("\r") & (F.array_join("cells", "") == "\r")
-            scans.append(
-                records.select("_metadata.file_path", F.array(*names).alias("cells"))
-                .filter(~is_empty_line)
-                .withColumn("position", F.monotonically_increasing_id())
-            )
-        if large := [path for path in sizes if sizes[path] > max_single_task_bytes]:
-            records = read_record_texts(self._spark, large).withColumn("value", F.from_csv("value", schema, _DIALECT))
-            scans.append(records.select("file_path", F.array("value.*").alias("cells"), "position"))
-        return reduce(DataFrame.unionByName, scans)

@@ -11,8 +11,9 @@ import pytest
 
 from shelfpulse.functions.cells import MISSING_MARKERS
 from shelfpulse.queries import files
+from shelfpulse.sources import csv_blocks
 from shelfpulse.sources.archive import REQUIRED_COLUMNS
-from shelfpulse.sources.csv_exports import MAX_SINGLE_TASK_BYTES, CsvExports
+from shelfpulse.sources.csv_exports import CsvExports
 from tests.builders import settings, write_shop
 from tests.comparison import assert_same_rows, expected
 
@@ -23,6 +24,8 @@ AWKWARD_FILES = [
     'A,b\n\n1,5" wide\n  \n""\n2,mixed\r\n3,"\n"\n',
     "",
     "a,b,c",
+    'a,b,c\n"\r",,\n2,y,"tail\r"\r\n3,"NA\r"\n',
+    '"a\n","b\r",c\r\n1,2,3\r\n',
     '\n"line\nbreak",a\nx,美😍\n',
     ",".join([*(f"filler{number}" for number in range(70)), "b"]) + "\n" + "," * 70 + "far right\n",
 ]
@@ -56,27 +59,37 @@ def in_order(records):
     return [tuple(row) for row in records.orderBy("ingest_order").drop("ingest_order").collect()]
 
 
-@pytest.mark.parametrize("max_bytes", [MAX_SINGLE_TASK_BYTES, 60, 0], ids=["whole", "mixed", "in_blocks"])
-def test_awkward_files(spark, tmp_path, max_bytes):
-    records = CsvExports(spark, write_files(tmp_path, AWKWARD_FILES)).read(COLUMNS, max_bytes)
-    assert in_order(records) == plain_reading(dict(enumerate(AWKWARD_FILES)), COLUMNS)
+@pytest.mark.parametrize("block_bytes", [1_000_000, 60])
+def test_awkward_files(spark, tmp_path, block_bytes):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.maxPartitionNum": "3"}):
+        records = CsvExports(spark, write_files(tmp_path, AWKWARD_FILES)).read(COLUMNS)
+    wanted = plain_reading(dict(enumerate(AWKWARD_FILES)), COLUMNS)
+    assert in_order(records) == wanted
+    assert sorted(row.ingest_order for row in records.collect()) == list(range(1, len(wanted) + 1))
 
 
-@pytest.mark.parametrize(("max_bytes", "block_bytes"), [(0, 37), (0, 500), (MAX_SINGLE_TASK_BYTES, 100)])
-def test_random_cells_read_whole_or_in_blocks_that_start_anywhere(spark, tmp_path, max_bytes, block_bytes):
+@pytest.mark.parametrize("block_bytes", [37, 500, 1_000_000])
+def test_random_cells_read_whole_or_in_blocks_that_start_anywhere(spark, tmp_path, block_bytes):
     rng = random.Random(block_bytes)
-    pieces = ['"', ",", "\n", "\r\n", " ", "\\", "\x00", "é", "word"]
+    pieces = ['"', ",", "\n", "\r\n", "\r", " ", "\\", "\x00", "é", "word"]
     buffer = io.StringIO()
     buffer.write("b,a,c\n")
     for _ in range(120):
         cells = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in COLUMNS]
         csv.writer(buffer, lineterminator=rng.choice(["\n", "\r\n"])).writerow(cells)
         buffer.write(rng.choice(["", "", "\n", '7" pan,x,y\n']))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        records = CsvExports(spark, write_files(tmp_path, [buffer.getvalue()])).read(COLUMNS, max_bytes)
+    layout = {"files.maxPartitionBytes": block_bytes, "files.maxPartitionNum": 6, "execution.arrow.maxRecordsPerBatch": 7}
+    with settings(spark, {f"spark.sql.{name}": str(value) for name, value in layout.items()}):
+        records = CsvExports(spark, write_files(tmp_path, [buffer.getvalue()])).read(COLUMNS)
     assert in_order(records) == plain_reading({0: buffer.getvalue()}, COLUMNS)
 
 
+def test_a_quote_that_is_never_closed_is_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "RUNAWAY_RECORD_BYTES", 100)
+    with pytest.raises(ValueError, match="record 2 of .*export.* is not closed"):
+        CsvExports(spark, write_files(tmp_path, ['a\n1\n"2\n' + "more\n" * 30]))
+
+
 def test_file_ids_decide_the_order(spark, tmp_path):
     first, second = write_files(tmp_path, ["a\n1\n2\n", "a\n3\n"])
     records = CsvExports(spark, {9_000_000_000: first, -5: f"file://{second}"}).read(["a"])

@@ -6,6 +6,7 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import joins, medians, ranking, sampling
@@ -132,3 +133,23 @@ def test_a_sample_is_exact_and_even(spark):
     assert len(set(sample)) == len(sample) == 2_000
     assert all(150 < size < 250 for size in Counter(key // 1_000 for key in sample).values())
     assert sampling.sample_at_most(rows, "id", 10_000).count() == 10_000
+
+
+def test_equal_rows_are_spread_over_tasks(spark):
+    rows = spark.range(0, 40_000, numPartitions=8).select(F.lit(0).cast("long").alias("id"))
+    with settings(spark, AS_IF_LARGE):
+        joined = joins.salted_join(rows, spark.range(1), ["id"], "inner", rows_per_salt=1_000)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 20_000
+
+
+def test_a_lookup_of_few_bytes_but_many_rows_is_not_broadcast(spark):
+    assert not joins.Lookup(spark.range(joins.MAX_BROADCAST_ROWS + 1).select(F.lit(1).alias("key"))).is_small
+
+
+def test_running_totals_and_places_within_groups(spark, skewed):
+    rows = skewed.dropna()
+    with settings(spark, AS_IF_LARGE):
+        found = ranking.number_within_groups(ranking.with_running_total(rows, ["id"], "key", "total"), ["key"], ["id"])
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id")).cast("long")
+    assert_same_rows(found, rows.withColumns({"total": F.sum("key").over(Window.orderBy("id")), "place": place}))
