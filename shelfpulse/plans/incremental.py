@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfpulse import schemas
 from shelfpulse.operators import catalogue, features
 from shelfpulse.operators.reviews import first_copies, usable_reviews
-from shelfpulse.runtime.scratch import materialize
+from shelfpulse.runtime.scratch import materialize, scratch_scope
 from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.sinks import write_parquet
 from shelfpulse.sources.stored import BatchFolders, UpsertTable
@@ -63,14 +64,16 @@ class StoredReviews:
     def merge_shards(self, raw_reviews: DataFrame) -> None:
         """Merge, in ascending order, every ``shard`` of a table that is not merged yet. One scan cleans them all."""
         pending = raw_reviews.filter(~F.col("shard").isin(self._log.finished()))
-        usable = materialize(usable_reviews(pending, ["shard"]), partition_by=["shard"])
-        for shard, n_records in pending.groupBy("shard").count().orderBy("shard").toLocalIterator():
-            self._add(usable.filter(F.col("shard") == shard), n_records, shard)
+        with scratch_scope(raw_reviews.sparkSession):
+            usable = materialize(usable_reviews(pending, ["shard"]), partition_by=["shard"])
+            for shard, n_records in pending.groupBy("shard").count().orderBy("shard").toLocalIterator():
+                self._add(usable.filter(F.col("shard") == shard), n_records, shard)
 
     def merge(self, raw_reviews: DataFrame, shard: int) -> None:
         """Merge the given records as one shard, unless a shard of that number is merged already."""
         if not self._log.is_finished(shard):
-            self._add(materialize(usable_reviews(raw_reviews)), raw_reviews.count(), shard)
+            with scratch_scope(raw_reviews.sparkSession):
+                self._add(materialize(usable_reviews(raw_reviews)), raw_reviews.count(), shard)
 
     def _add(self, usable: DataFrame, n_records: int, shard: int) -> None:
         """Store a shard's new reviews and then its log row.
@@ -104,6 +107,10 @@ class StoredReviews:
             stored = first_copies(stored.join(arriving_keys, "review_key", "left_semi"))
         return stored.select("review_key", F.struct(*_DISPLACED).alias("displaced"))
 
+    def merged_shards(self) -> list[int]:
+        """The numbers of the shards merged so far, ascending."""
+        return self._log.finished()
+
     def log(self) -> DataFrame:
         """One row per merged shard: what it held, what it added, and the table's size after it."""
         return self._log.read(self._log.finished()).select(F.col("batch").cast("int").alias("shard"), *MERGE_LOG)
@@ -128,6 +135,8 @@ class StoredFeatures:
     """Product features with all that a refresh needs: the catalogue, the reviews and each product's totals.
 
     Totals are kept for unlisted products too, so a product that is listed later finds its reviews.
+    Reviews are merged and remembered by their own ``shard`` column, so a late shard is never taken
+    for a merged one. Records that have no such column go by the ``shard`` argument.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -136,24 +145,29 @@ class StoredFeatures:
         self._reviews = StoredReviews(spark, f"{folder}/clean_reviews")
         self._totals = BatchFolders(spark, f"{folder}/totals", {"product_id": "string", **features.REVIEW_TOTALS})
 
-    def start(self, raw_products: DataFrame, raw_reviews: DataFrame, shard: int) -> DataFrame:
-        """Store the first catalogue export and the reviews so far, as ``shard``; return their features."""
+    def start(self, raw_products: DataFrame, raw_reviews: DataFrame, shard: int | None = None) -> DataFrame:
+        """Store the first catalogue export and the reviews so far; return their features."""
         run_concurrently(
             self._spark, [lambda: self._catalogue.start(raw_products), lambda: self._add_reviews(raw_reviews, shard)]
         )
         return self._publish()
 
-    def refresh(self, updates: DataFrame, raw_reviews: DataFrame, shard: int) -> DataFrame:
-        """Take in catalogue updates and one new shard; return features equal to those of a full rebuild."""
+    def refresh(self, updates: DataFrame, raw_reviews: DataFrame, shard: int | None = None) -> DataFrame:
+        """Take in catalogue updates and new shards; return features equal to those of a full rebuild."""
         run_concurrently(
             self._spark, [lambda: self._catalogue.apply(updates), lambda: self._add_reviews(raw_reviews, shard)]
         )
         return self._publish()
 
-    def _add_reviews(self, raw_reviews: DataFrame, shard: int) -> None:
-        if not self._totals.is_finished(shard):
+    def _add_reviews(self, raw_reviews: DataFrame, shard: int | None) -> None:
+        if shard is None:
+            self._reviews.merge_shards(raw_reviews)
+        else:
             self._reviews.merge(raw_reviews, shard)
-            self._totals.write(self._reviews.added_totals(shard), shard)
+        uncounted = set(self._reviews.merged_shards()) - set(self._totals.finished())
+        run_concurrently(
+            self._spark, [partial(self._totals.write, self._reviews.added_totals(each), each) for each in uncounted]
+        )
 
     def _publish(self) -> DataFrame:
         """Rewrite all features: the median and the brand and category figures move untouched products too."""

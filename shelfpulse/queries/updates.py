@@ -33,8 +33,8 @@ def refresh_product_features(spark: SparkSession, data_dir: str, output: str | N
     shop = Shop(spark, data_dir)
     records, newest = shop.raw_reviews(), shop.newest_shard()
     stored = StoredFeatures(spark, output_path(spark, output, "stored_features"))
-    stored.start(shop.table("raw_products"), records.filter(F.col("shard") < newest), newest - 1)
-    return stored.refresh(shop.table("product_updates"), records.filter(F.col("shard") == newest), newest)
+    stored.start(shop.table("raw_products"), records.filter(F.col("shard") < newest))
+    return stored.refresh(shop.table("product_updates"), records.filter(F.col("shard") == newest))
 
 
 def risk_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:

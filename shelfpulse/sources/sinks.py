@@ -23,10 +23,19 @@ CSV_OPTIONS = {
 # A CSV file with quoted line feeds is read back by one task, so none may grow without bound.
 MAX_CSV_FILE_RECORDS = 1_000_000
 
+# Written last into every output, whatever the cluster's default is.
+FINISHED_MARKER = "_SUCCESS"
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table or model at ``path`` was written to the end."""
+    return filesystem.exists(spark, f"{path}/{FINISHED_MARKER}")
+
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     filesystem.require_replaceable(frame.sparkSession, path)
-    return frame.write.mode("overwrite")
+    return frame.write.mode("overwrite").options(**MARK_WHEN_FINISHED)
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
@@ -56,6 +65,7 @@ def write_model(spark: SparkSession, pipeline: PipelineModel, path: str) -> None
     """Save a fitted pipeline in MLlib's format."""
     filesystem.require_replaceable(spark, path)
     pipeline.write().session(spark).overwrite().save(path)
+    filesystem.write_new_file(spark, f"{path}/{FINISHED_MARKER}")
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
@@ -67,4 +77,6 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a published health report with its declared column types."""
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"There is no health report at {path}; run the product health job first")
+    if not is_finished(spark, path):
+        raise FileNotFoundError(f"The health report at {path} is unfinished; run the product health job again")
     return read_csv(spark, path, schemas.ddl(schemas.HEALTH_REPORT))

@@ -7,6 +7,7 @@ So a stop midway leaves the table as it was, and running a batch again gives the
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfpulse import schemas
 from shelfpulse.operators.ranking import first_per_group
 from shelfpulse.runtime import filesystem
+from shelfpulse.sources import sinks
 
 BATCHES_PER_SNAPSHOT = 16
 
@@ -24,12 +26,13 @@ class BatchFolders:
     def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str]) -> None:
         self._spark, self._root, self._columns = spark, root, columns
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """Where the batch lies."""
         return f"{self._root}/batch={batch}"
 
     def is_finished(self, batch: int) -> bool:
         """Whether the batch was written to the end."""
-        return filesystem.exists(self._spark, f"{self._folder(batch)}/_SUCCESS")
+        return sinks.is_finished(self._spark, self.folder(batch))
 
     def finished(self, after: int | None = None, before: int | None = None) -> list[int]:
         """The numbers of the finished batches strictly between the given ones, ascending."""
@@ -40,8 +43,8 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, batch: int, **options: object) -> None:
         """Store a batch, replacing what an earlier attempt at it left. ``options`` go to the Parquet writer."""
-        writer = rows.select(*self._columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.options(**options).mode("overwrite").parquet(self._folder(batch))
+        writer = rows.select(*self._columns).write.options(**sinks.MARK_WHEN_FINISHED, **options)
+        writer.mode("overwrite").parquet(self.folder(batch))
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in ``batch``."""
@@ -50,14 +53,15 @@ class BatchFolders:
             nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items())
             return self._spark.range(1).select(*nulls).limit(0)
         reader = self._spark.read.schema(schemas.ddl(columns)).option("basePath", self._root)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*map(self.folder, batches))
 
 
 class UpsertTable:
     """A keyed table to which each batch writes only the rows that it changed; a key's newest row counts.
 
     A row that fails ``keep`` deletes its key. Now and then the table is written out whole, so that
-    a read never has to go through more than a few batches.
+    a read never has to go through more than a few batches. The writer lists the folders once, and
+    from then on remembers which of them count.
     """
 
     def __init__(
@@ -72,9 +76,12 @@ class UpsertTable:
         self._changes = BatchFolders(spark, f"{root}/changes", columns)
         self._snapshots = BatchFolders(spark, f"{root}/snapshots", columns)
         self._keys, self._keep, self._batches_per_snapshot = keys, keep, batches_per_snapshot
+        self._as_last_written: tuple[list[int], list[int]] | None = None
 
     def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the batches of changes since."""
+        if self._as_last_written and before is not None and before > max(chain(*self._as_last_written)):
+            return self._as_last_written
         snapshot = self._snapshots.finished(before=before)[-1:]
         return snapshot, self._changes.finished(after=max(snapshot, default=None), before=before)
 
@@ -93,6 +100,9 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Insert or replace rows, at most one per key. Batch numbers must not fall."""
+        snapshot, changes = self._live_batches(before=batch)
         self._changes.write(changed, batch)
-        if len(self._live_batches()[1]) >= self._batches_per_snapshot:
-            self._snapshots.write(self.read(), batch)
+        self._as_last_written = snapshot, [*changes, batch]
+        if len(changes) + 1 >= self._batches_per_snapshot:
+            self._snapshots.write(self.read(before=batch + 1), batch)
+            self._as_last_written = [batch], []

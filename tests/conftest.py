@@ -10,6 +10,12 @@ from shelfpulse.runtime.session import build_session
 from tests.builders import write_awkward_shop
 
 
+def generated_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"Set TEST_DATA_DIR to the folder that holds {size}", returncode=pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
@@ -33,13 +39,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A shop with a thousand catalogue records and ten thousand reviews."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A shop a tenth of that size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfpulse.plans.incremental import StoredCatalogue, StoredFeatures, StoredReviews
 from shelfpulse.queries.inputs import Shop
+from shelfpulse.queries.updates import refresh_product_features
 from shelfpulse.sources.stored import BatchFolders
+from tests.builders import write_shop
 from tests.comparison import assert_same_rows, expected
 
 
@@ -75,3 +77,13 @@ def test_a_stopped_and_a_repeated_refresh_count_nothing_twice(spark, shop, tmp_p
     for _ in range(2):
         refreshed = StoredFeatures(spark, str(tmp_path)).refresh(updates, latest, newest)
         assert_same_rows(refreshed, expected("refresh_product_features", shop.data_dir))
+
+
+def test_a_late_shard_is_not_taken_for_a_merged_one(spark, tmp_path):
+    def refreshed(*shards):
+        reviews = [{"ingest_order": shard, "shard": shard, "review_text": f"review number {shard}"} for shard in shards]
+        (folder := tmp_path / str(len(shards))).mkdir()
+        data_dir = write_shop(folder, raw_products=[{}], raw_reviews=reviews)
+        return refresh_product_features(spark, data_dir, str(tmp_path)).first().review_volume
+
+    assert [refreshed(1, 3), refreshed(1, 2, 3, 4)] == [2, 4]

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.queries.health import baseline_health_report
-from shelfpulse.runtime import scratch
+from shelfpulse.runtime import filesystem, scratch
+from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources import sinks
 from shelfpulse.sources.stored import UpsertTable
 
@@ -97,3 +98,32 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(cluster)
+
+
+def test_an_unfinished_report_is_not_read_as_an_empty_one(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        sinks.read_report(spark, str(tmp_path))
+
+
+def test_a_writer_lists_its_batches_only_once(spark, tmp_path, monkeypatch):
+    stored = UpsertTable(spark, str(tmp_path), COLUMNS, ["key"], batches_per_snapshot=2)
+    for batch in range(3):
+        stored.upsert(spark.sql(f"SELECT 'a' AS key, {batch} AS value"), batch)
+        monkeypatch.setattr(filesystem, "child_names", None)
+    assert stored.read(before=3).collect() == [("a", 2)]
+
+
+def test_scratch_tables_are_released_with_their_scope(spark):
+    def stored_tables():
+        return set(Path(scratch.shared_folder(spark)).glob("shelfpulse/scratch-*"))
+
+    def job():
+        first, second = run_concurrently(spark, [lambda: scratch.materialize(spark.range(2))] * 2)
+        return first.union(second)
+
+    before = stored_tables()
+    with scratch.scratch_scope(spark):
+        assert scratch.keep_only_result(spark, job).count() == 4
+        assert len(stored_tables() - before) == 1
+    assert stored_tables() == before
