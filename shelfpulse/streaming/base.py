@@ -8,9 +8,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfpulse import schemas
+from shelfpulse.operators.reviews import first_copies, usable_reviews
 from shelfpulse.runtime import filesystem
 from shelfpulse.runtime.session import session_defaults
-from shelfpulse.streaming.cleaning import clean_review_stream, read_arriving_reviews
+from shelfpulse.sources.stored import BatchFolders
+from shelfpulse.streaming.cleaning import read_arriving_reviews, read_new_reviews
 
 # The state grows with every review, so it belongs on disk, and a batch uploads only what it changed.
 STATE_SETTINGS = {
@@ -26,6 +29,13 @@ def has_started(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, f"{folder}/checkpoint")
 
 
+def _finish(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 class ReviewStreamJob(ABC):
     """Keeps a table in ``folder`` current with the reviews that arrive in ``inbox``.
 
@@ -39,6 +49,13 @@ class ReviewStreamJob(ABC):
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         self.spark, self.inbox = spark, inbox
         self.table_path, self.checkpoint_path = f"{folder}/table", f"{folder}/checkpoint"
+        self.state_path, self._staged_path = f"{folder}/state", f"{folder}/staged"
+        self._columns = {"review_key": "binary"} | {name: schemas.CLEAN_REVIEWS[name] for name in self.review_columns}
+        self._staged = BatchFolders(spark, self._staged_path, self._columns)
+
+    def _slimmed(self, usable: DataFrame) -> DataFrame:
+        """The usable records without the values that the job will not read."""
+        return usable
 
     @abstractmethod
     def _writer(self, reviews: DataFrame) -> DataStreamWriter:
@@ -51,19 +68,27 @@ class ReviewStreamJob(ABC):
     def start(self, interval: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Start a query that looks for files every ``interval``, or without one ends when it has caught up.
 
-        Each task holds its share of a batch in memory. ``max_batch_bytes`` keeps a backlog from
-        becoming one huge batch; it cuts by file age, so files must then be written in ``ingest_order``.
+        ``max_batch_bytes`` commits a backlog in portions of about that size, and changes no result.
         """
-        records = read_arriving_reviews(self.spark, self.inbox, max_batch_bytes)
-        writer = self._writer(clean_review_stream(records, self.review_columns))
+
+        def take_in(records: DataFrame, batch: int) -> None:
+            is_new = not self._staged.is_finished(batch)
+            if is_new:
+                self._staged.write(first_copies(self._slimmed(usable_reviews(records))), batch)
+            self._update_table(read_new_reviews(records.sparkSession, self._staged_path, self._columns, max_batch_bytes))
+            if is_new:
+                filesystem.discard(self.spark, self._staged.folder(batch))
+
+        writer = read_arriving_reviews(self.spark, self.inbox).writeStream.foreachBatch(take_in)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with session_defaults(self.spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", self.checkpoint_path).start()
+        return writer.option("checkpointLocation", self.checkpoint_path).start()
+
+    def _update_table(self, reviews: DataFrame) -> None:
+        writer = self._writer(reviews).trigger(availableNow=True).option("checkpointLocation", self.state_path)
+        with session_defaults(reviews.sparkSession, STATE_SETTINGS):
+            query = writer.start()
+        _finish(query)
 
     def catch_up(self) -> None:
         """Process all files that have arrived, and return."""
-        query = self.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        _finish(self.start())

@@ -1,59 +1,35 @@
-"""Cleaning a stream of review records.
+"""Cleaning a stream of review records, in two steps that both stay in the JVM.
+
+Spark's streaming deduplication keeps whichever copy it meets first, and a stream cannot be sorted. So the records that
+arrive together are first reduced to their earliest copies as a batch, and staged. No staged batch repeats a review,
+so a stateful stream can take it in portions of any size and only has to drop what earlier batches had.
 
 As long as batches follow ``ingest_order``, the outcome equals that of cleaning all records at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse import schemas
-from shelfpulse.operators.reviews import usable_reviews
 from shelfpulse.runtime import filesystem
 
 
-def read_arriving_reviews(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The raw records of the Parquet files that appear below ``inbox``, oldest file first."""
+def read_arriving_reviews(spark: SparkSession, inbox: str) -> DataFrame:
+    """The raw records of the Parquet files that appear below ``inbox``. A batch takes all files that are there."""
     filesystem.require_paths(spark, [inbox])
-    reader = spark.readStream.schema(schemas.ddl(schemas.RAW_REVIEWS)).option("recursiveFileLookup", True)
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(inbox)
-
-
-def _first_copies_within_batch(usable: DataFrame) -> DataFrame:
-    """Keep the earliest record of each review within a micro-batch.
-
-    A stream allows neither a sort nor ``row_number``, and an aggregation would keep whole reviews
-    in its state. So Arrow picks the earliest copies: before the shuffle, which thins out a review
-    that was sent a great many times, and again after it.
-    """
-
-    def earliest(records: pa.Table) -> list[pa.RecordBatch]:
-        firsts = records.group_by("review_key", use_threads=False).aggregate([("ingest_order", "min")])
-        return records.filter(pc.is_in(records["ingest_order"], firsts["ingest_order_min"])).to_batches()
-
-    def in_each_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield from earliest(pa.Table.from_batches([chunk]))
-
-    def in_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(chunks):
-            yield from earliest(pa.Table.from_batches(held))
-
-    thinned = usable.mapInArrow(in_each_chunk, usable.schema)
-    return thinned.repartition("review_key").mapInArrow(in_partition, usable.schema)
+    return spark.readStream.schema(schemas.ddl(schemas.RAW_REVIEWS)).option("recursiveFileLookup", True).parquet(inbox)
 
 
-def clean_review_stream(raw_reviews: DataFrame, columns: Sequence[str] = tuple(schemas.CLEAN_REVIEWS)) -> DataFrame:
-    """The given columns of every clean review, once, in the batch in which it first arrives.
+def read_new_reviews(spark: SparkSession, staged: str, columns: Mapping[str, str], max_bytes: int | None) -> DataFrame:
+    """The reviews of a staged batch whose ``review_key`` the query has not seen, about ``max_bytes`` at a time.
 
     The state holds one 32-byte key per review. It has no watermark on purpose: a repeat may come
     any time later, and no review may be lost for being old.
     """
-    usable = usable_reviews(raw_reviews).select(*dict.fromkeys(["review_key", "ingest_order", *columns]))
-    return _first_copies_within_batch(usable).dropDuplicates(["review_key"]).select(*columns)
+    reader = spark.readStream.schema(schemas.ddl(columns))
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(staged).dropDuplicates(["review_key"]).drop("review_key")

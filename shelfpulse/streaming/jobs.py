@@ -14,7 +14,7 @@ from shelfpulse.models.topics import TopicModel
 from shelfpulse.operators.features import REVIEW_TOTALS, review_stats
 from shelfpulse.operators.reviews import dated_reviews
 from shelfpulse.operators.trends import brand_daily_totals, four_week_feedback
-from shelfpulse.runtime.scratch import materialize
+from shelfpulse.runtime.scratch import materialize, scratch_scope
 from shelfpulse.sources.stored import UpsertTable
 from shelfpulse.streaming.base import ReviewStreamJob
 
@@ -136,6 +136,9 @@ class ComplaintTopicsJob(ReviewStreamJob):
         self._model = TopicModel.load(spark, model_path)
         self._table = UpsertTable(spark, self.table_path, TOPIC_MONTHS, ["month_start", "topic_id"])
 
+    def _slimmed(self, usable: DataFrame) -> DataFrame:
+        return usable.withColumn("review_text", F.when(F.col("negative") == 1, F.col("review_text")))
+
     def _writer(self, reviews: DataFrame) -> DataStreamWriter:
         month = F.trunc("review_day", "month").alias("month_start")
         return _upsert_into(self._table, topic_counts(self._model, dated_reviews(reviews), month))
@@ -164,9 +167,10 @@ class BrandDailyFeedbackJob(ReviewStreamJob):
 
     def _add_batch(self, reviews: DataFrame, batch: int) -> None:
         earlier = self._table.read(before=batch).select(*self._keys, F.struct(*REVIEW_TOTALS).alias("earlier"))
-        changed = brand_daily_totals(self._brands, reviews).join(earlier, list(self._keys), "left")
         totals = {name: F.col(name) + F.zeroifnull(F.col("earlier")[name]) for name in REVIEW_TOTALS}
-        self._table.upsert(changed.withColumns(totals), batch)
+        with scratch_scope(self.spark):
+            changed = brand_daily_totals(self._brands, reviews).join(earlier, list(self._keys), "left")
+            self._table.upsert(changed.withColumns(totals), batch)
 
     def result(self) -> DataFrame:
         avg_rating = (F.col("rating_sum") / F.col("n_reviews")).alias("avg_rating")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from itertools import pairwise
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
+from shelfpulse.runtime.scratch import materialize, scratch_scope
 from shelfpulse.runtime.session import session_defaults
 from shelfpulse.sources.stored import BatchFolders
 from shelfpulse.streaming.base import ReviewStreamJob
@@ -46,16 +47,24 @@ class Inbox:
         return raw_reviews if last is None else raw_reviews.filter(F.col("ingest_order") > last)
 
 
-def in_stretches(raw_reviews: DataFrame, n: int) -> list[DataFrame]:
-    """The table cut into at most ``n`` ascending stretches of ``ingest_order``, of about equal size."""
-    shares = [number / n for number in range(n)]
-    starts = raw_reviews.agg(F.percentile_approx("ingest_order", shares, 100 * n)).first()[0] or []
+def _stretch_number(starts: Sequence[int], first: int = 0) -> Column:
+    """By binary search, the last of the ascending ``starts`` that a record has reached, or else the first."""
+    middle = len(starts) // 2
+    if middle == 0:
+        return F.lit(first)
+    earlier, later = _stretch_number(starts[:middle], first), _stretch_number(starts[middle:], first + middle)
+    return F.when(F.col("ingest_order") < starts[middle], earlier).otherwise(later)
+
 
-    def stretch(start: int | None, end: int | None) -> DataFrame:
-        records = raw_reviews if start is None else raw_reviews.filter(F.col("ingest_order") >= start)
-        return records if end is None else records.filter(F.col("ingest_order") < end)
+def in_stretches(raw_reviews: DataFrame, n: int) -> list[DataFrame]:
+    """The table cut into at most ``n`` ascending stretches of ``ingest_order``, of about equal size.
 
-    return [stretch(start, end) for start, end in pairwise([None, *sorted(set(starts))[1:], None])]
+    One pass stores them all, each in files of its own.
+    """
+    shares = [number / n for number in range(n)]
+    starts = sorted(set(raw_reviews.agg(F.percentile_approx("ingest_order", shares, 100 * n)).first()[0] or [0]))
+    stored = materialize(raw_reviews.withColumn("stretch_no", _stretch_number(starts)), partition_by=["stretch_no"])
+    return [stored.filter(F.col("stretch_no") == number).drop("stretch_no") for number in range(len(starts))]
 
 
 def replay(raw_reviews: DataFrame, job: ReviewStreamJob, min_deliveries: int = MIN_DELIVERIES) -> DataFrame:
@@ -69,7 +78,7 @@ def replay(raw_reviews: DataFrame, job: ReviewStreamJob, min_deliveries: int = M
     records = inbox.undelivered(raw_reviews)
     n_records = records.count()
     fitting_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_records / MAX_TASK_KEYS))
-    with session_defaults(spark, {_N_TASKS_SETTING: str(fitting_tasks)}):
+    with session_defaults(spark, {_N_TASKS_SETTING: str(fitting_tasks)}), scratch_scope(spark):
         batch_records = int(spark.conf.get(_N_TASKS_SETTING)) * MAX_TASK_RECORDS
         for delivery in in_stretches(records, max(min_deliveries, math.ceil(n_records / batch_records))):
             inbox.deliver(delivery)

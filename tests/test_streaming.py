@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfpulse.models.sentiment import SentimentModel
@@ -12,10 +13,11 @@ from shelfpulse.models.topics import TopicModel
 from shelfpulse.operators.reviews import dated_reviews
 from shelfpulse.queries import streams
 from shelfpulse.queries.inputs import Shop
+from shelfpulse.sources.stored import UpsertTable
 from shelfpulse.streaming import jobs
 from shelfpulse.streaming.base import STATE_SETTINGS
 from shelfpulse.streaming.replay import Inbox, in_stretches, replay
-from tests.builders import table, write_shop
+from tests.builders import AS_IF_LARGE, settings, table, write_shop
 from tests.comparison import assert_same_rows, expected
 
 
@@ -63,14 +65,32 @@ def test_a_replay_resumes_after_a_half_written_delivery(spark, awkward_dir, tmp_
     assert spark.read.parquet(job.inbox).count() == records.count()
 
 
-def test_a_backlog_is_worked_off_in_limited_batches(spark, awkward_dir, tmp_path):
-    job = jobs.ProductStatsJob(spark, f"{tmp_path}/inbox", str(tmp_path))
-    for delivery in in_stretches(Shop(spark, awkward_dir).raw_reviews(), 4):
-        Inbox(spark, job.inbox).deliver(delivery.coalesce(1))
-    query = job.start(max_batch_bytes=1)
-    query.awaitTermination()
-    assert query.lastProgress.batchId == 3
-    assert_same_rows(job.result(), expected("product_review_stats", awkward_dir))
+def test_a_backlog_of_many_files_is_worked_off_in_portions_and_keeps_the_earliest_copies(spark, awkward_dir, tmp_path):
+    job = jobs.CleanReviewsJob(spark, f"{tmp_path}/inbox", str(tmp_path))
+    for newest_first in reversed(in_stretches(Shop(spark, awkward_dir).raw_reviews(), 4)):
+        Inbox(spark, job.inbox).deliver(newest_first)
+    with settings(spark, AS_IF_LARGE):
+        job.start(max_batch_bytes=1).awaitTermination()
+    assert Path(job.state_path, "commits", "3").exists()
+    assert_same_rows(job.result(), expected("clean_reviews", awkward_dir))
+    assert not list((tmp_path / "staged").iterdir())
+
+
+def test_a_stop_between_writing_the_table_and_committing_counts_once(spark, awkward_dir, tmp_path, monkeypatch):
+    def write_and_stop(table, changed, batch, upsert=UpsertTable.upsert):
+        upsert(table, changed, batch)
+        raise RuntimeError("stopped")
+
+    shop = Shop(spark, awkward_dir)
+    job = jobs.BrandDailyFeedbackJob(spark, f"{tmp_path}/inbox", str(tmp_path), shop.listed_products())
+    first, second = in_stretches(shop.raw_reviews(), 2)
+    replay(first, job, min_deliveries=1)
+    Inbox(spark, job.inbox).deliver(second)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(UpsertTable, "upsert", write_and_stop)
+        job.catch_up()
+    job.catch_up()
+    assert_same_rows(job.result(), expected("stream_brand_daily_feedback", awkward_dir))
 
 
 def test_a_running_job_raises_an_alert_and_withdraws_it(spark, tmp_path):
