@@ -160,8 +160,8 @@ def fit_rating(features: DataFrame, learner: Learner = BoostedTrees(), concurren
     Fits that run side by side keep the cores busy between them, so each starts fewer small tasks.
     """
     preparation, n_products = rating_inputs.fit_preparation(features), features.count()
-    # The vector's metadata marks the indicators as categories, so the trees can split on even the rarest.
     examples = preparation.transform(features).select("product_id", rating_inputs.VECTOR, "rating")
+    examples = examples.withMetadata(rating_inputs.VECTOR, rating_inputs.vector_metadata(preparation))
     min_task_products = MIN_TASK_PRODUCTS * concurrent_fits
     max_task_products = MAX_TASK_CELLS // len(rating_inputs.vector_slots(preparation))
     examples = repeatable_training_input(examples, "product_id", n_products, min_task_products, max_task_products)
