@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 MAX_SWEEPS = 500
+MAX_EXCHANGES_PER_COMPONENT = 30
 SWEEP_TOLERANCE = 1e-9
 
 
@@ -40,17 +41,36 @@ class SparseBlock:
 Weigher = Callable[[SparseBlock, np.ndarray], np.ndarray]
 
 
+def _solve_by_active_sets(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """One column exactly (Lawson and Hanson, 1974): free the most promising weight, and fix any that would go below 0."""
+    solution, is_free = np.zeros_like(target), np.zeros(len(target), bool)
+    for _ in range(MAX_EXCHANGES_PER_COMPONENT * len(target)):
+        slopes = np.where(is_free, 0.0, target - gram @ solution)
+        if slopes.max() <= SWEEP_TOLERANCE * target.max():
+            return solution
+        is_free[slopes.argmax()] = True
+        while True:
+            aim = np.zeros_like(target)
+            aim[is_free] = np.linalg.lstsq(gram[np.ix_(is_free, is_free)], target[is_free])[0]
+            if not len(blocked := np.flatnonzero(aim < 0)):
+                break
+            reach = solution[blocked] / (solution[blocked] - aim[blocked])
+            solution = np.maximum(solution + reach.min() * (aim - solution), 0.0)
+            is_free[blocked[reach.argmin()]] = False
+        solution = aim
+    raise ArithmeticError("A least-squares solution has not settled")
+
+
 def solve_non_negative(gram: np.ndarray, projections: np.ndarray) -> np.ndarray:
     """For each column b of ``projections``, the x >= 0 that minimizes x·gram·x - 2 b·x.
 
     Coordinate descent on all columns at once. Each column stops by its own progress, so its
-    solution does not depend on which other columns share the batch.
+    solution does not depend on which other columns share the batch. Where components are so alike
+    that the descent crawls, a column is solved exactly instead.
     """
     solutions = np.zeros_like(projections)
     pending = np.flatnonzero((projections > 0).any(axis=0))
     for _ in range(MAX_SWEEPS):
-        if not len(pending):
-            break
         targets, before = projections.take(pending, axis=1), solutions.take(pending, axis=1)
         after = before.copy()
         for index in np.flatnonzero(gram.diagonal() > 0):
@@ -58,6 +78,10 @@ def solve_non_negative(gram: np.ndarray, projections: np.ndarray) -> np.ndarray:
             after[index] = np.maximum(after[index] + slope / gram[index, index], 0.0)
         solutions[:, pending] = after
         pending = pending[np.abs(after - before).max(axis=0) > SWEEP_TOLERANCE * after.max(axis=0)]
+        if not len(pending):
+            break
+    for column in pending:
+        solutions[:, column] = _solve_by_active_sets(gram, projections[:, column])
     return solutions
 
 

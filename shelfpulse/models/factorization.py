@@ -121,7 +121,7 @@ def leading_spectrum(matrix: SparseMatrix, n_values: int, seed: int, tolerance:
             break
         candidates = residuals[unsettled]
     else:
-        log.warning("The singular values had not settled after %d passes", MAX_SVD_PASSES)
+        raise ArithmeticError(f"The singular values had not settled after {MAX_SVD_PASSES} passes")
     rank = np.count_nonzero(eigenvalues[:n_values] > NOISE * eigenvalues[0])
     spectrum.values[:rank], spectrum.vectors[:rank] = np.sqrt(eigenvalues[:rank]), basis[:rank]
     return spectrum

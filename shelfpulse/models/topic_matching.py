@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import count
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.models.topics import TopicModel
+from shelfpulse.models.topics import TopicIdentities, TopicModel
 from shelfpulse.operators.reviews import negative_reviews
 
 # Unrelated topics have a cosine near 0. One of n equal parts of a topic has 1/sqrt(n) with the whole.
@@ -50,22 +51,25 @@ def topic_similarities(old: TopicModel, new: TopicModel) -> np.ndarray:
     return np.minimum(old.topics[:, in_old] @ new.topics[:, in_new].T, 1.0)
 
 
-def link_topics(similarities: np.ndarray, min_similarity: float = MIN_SIMILARITY) -> list[TopicLink]:
+def link_topics(
+    similarities: np.ndarray, min_similarity: float = MIN_SIMILARITY, old_identities: TopicIdentities | None = None
+) -> list[TopicLink]:
     """Tell what became of each topic, strongest links first.
 
     A link is 'persisted' if neither topic has another, 'split' if the old one has, 'merged' if the
     new one has and 'regrouped' if both have. A topic without links is 'retired' or 'appeared'. A new
-    topic's stable id is that of its closest old topic not yet claimed, or else a fresh number.
+    topic's stable id is that of its closest old topic not yet claimed, or else one never used before.
     """
+    old_ids, next_free_id = old_identities or TopicIdentities.fresh(len(similarities))
     linked = similarities >= min_similarity
     successors, predecessors = linked.sum(axis=1), linked.sum(axis=0)
     pairs = sorted(np.argwhere(linked).tolist(), key=lambda pair: -similarities[tuple(pair)])
 
     inherited: dict[int, int] = {}
     for old, new in pairs:
-        if new not in inherited and old not in inherited.values():
-            inherited[new] = old
-    fresh_ids = count(len(successors))
+        if new not in inherited and old_ids[old] not in inherited.values():
+            inherited[new] = old_ids[old]
+    fresh_ids = count(next_free_id)
     stable = [inherited[new] if new in inherited else next(fresh_ids) for new in range(len(predecessors))]
 
     kinds = {(False, False): "persisted", (True, False): "split", (False, True): "merged", (True, True): "regrouped"}
@@ -74,10 +78,18 @@ def link_topics(similarities: np.ndarray, min_similarity: float = MIN_SIMILARITY
         for old, new in pairs
     ]
     links += [TopicLink("appeared", stable[new], None, new, None) for new, n in enumerate(predecessors) if n == 0]
-    links += [TopicLink("retired", old, old, None, None) for old, n in enumerate(successors) if n == 0]
+    links += [TopicLink("retired", old_ids[old], old, None, None) for old, n in enumerate(successors) if n == 0]
     return links
 
 
+def as_successor(old: TopicModel, new: TopicModel, min_similarity: float = MIN_SIMILARITY) -> TopicModel:
+    """``new`` with the stable ids that it inherits from ``old``. Save this one, and match the next fit against it."""
+    links = link_topics(topic_similarities(old, new), min_similarity, old.identities)
+    by_position = {link.new_topic_id: link.stable_topic_id for link in links}
+    stable_ids = tuple(by_position[position] for position in range(len(new.topics)))
+    return replace(new, inherited=TopicIdentities(stable_ids, max(old.identities.next_free_id, max(stable_ids) + 1)))
+
+
 def _review_flows(old: TopicModel | None, new: TopicModel, reviews: DataFrame) -> np.ndarray:
     """The negative reviews counted by old topic, in rows, and new topic; a single row without an old model."""
     complaints = negative_reviews(reviews).select("review_text", "negative")
@@ -109,5 +121,5 @@ def match_topics(
             row.update(n_shared_reviews=flows[old_id, new_id])
         return row
 
-    rows = [describe(link) for link in link_topics(similarities, min_similarity)]
+    rows = [describe(link) for link in link_topics(similarities, min_similarity, old and old.identities)]
     return reviews.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,23 +32,40 @@ MIN_TASK_REVIEWS = 4_000
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """With ``max_reviews``, topics are fitted on a random sample of that size instead of on all complaints."""
+    """The size of the model and when its fit stops. It is fitted on all the complaints that it is given."""
 
     n_topics: int = 5
     max_terms: int = terms.COMPLAINT_TERMS
     min_reviews_per_term: int = terms.MIN_REVIEWS_PER_TERM
     max_iterations: int = 200
     tolerance: float = 1e-4
-    max_reviews: int | None = None
     seed: int = sampling.SEED
 
 
+class TopicIdentities(NamedTuple):
+    """Each topic's number across retrainings, and the first number that no topic has ever had."""
+
+    stable_ids: tuple[int, ...]
+    next_free_id: int
+
+    @classmethod
+    def fresh(cls, n_topics: int) -> TopicIdentities:
+        """Those of a model without a predecessor."""
+        return cls(tuple(range(n_topics)), n_topics)
+
+
 @dataclass(frozen=True, eq=False)
 class TopicModel:
     """One row of term weights per topic. Rows have unit length, which makes a review's topic weights comparable."""
 
     vocabulary: tfidf.Vocabulary
     topics: np.ndarray
+    inherited: TopicIdentities | None = None
+
+    @property
+    def identities(self) -> TopicIdentities:
+        """The stable ids, which are saved with the model."""
+        return self.inherited or TopicIdentities.fresh(len(self.topics))
 
     @cached_property
     def naming_terms(self) -> np.ndarray:
@@ -106,21 +124,23 @@ class TopicModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model as a Parquet table with one row per term, replacing an earlier one."""
-        write_parquet(self._to_frame(spark).coalesce(1), path)
+        stable_ids, next_free_id = self.identities
+        identities = {"stable_ids": F.lit(list(stable_ids)), "next_free_id": F.lit(next_free_id)}
+        write_parquet(self._to_frame(spark).withColumns(identities).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
         """Load a saved model."""
         table = spark.read.parquet(path).toArrow().sort_by("term")
-        return cls(tfidf.Vocabulary.from_table(table), np.ascontiguousarray(np.array(table["weights"].to_pylist()).T))
+        topics, first = np.ascontiguousarray(np.array(table["weights"].to_pylist()).T), table[:1].to_pylist()[0]
+        inherited = TopicIdentities(tuple(first["stable_ids"]), first["next_free_id"]) if "stable_ids" in first else None
+        return cls(tfidf.Vocabulary.from_table(table), topics, inherited)
 
 
 def _complaints_and_vocabulary(
     reviews: DataFrame, stop_words: DataFrame, settings: TopicSettings
 ) -> tuple[DataFrame, tfidf.Vocabulary]:
     complaints = negative_reviews(reviews)
-    if settings.max_reviews is not None:
-        complaints = sampling.sample_at_most(complaints, "ingest_order", settings.max_reviews, settings.seed)
     chosen = terms.complaint_vocabulary(complaints, stop_words, settings.max_terms, settings.min_reviews_per_term)
     return complaints, tfidf.Vocabulary.from_table(chosen.toArrow())
 

@@ -86,3 +86,22 @@ def test_more_components_than_the_rank(spark, name):
     factors = factorize(distributed(spark, MATRICES[name]), 5)
     np.testing.assert_allclose(np.linalg.norm(factors.components, axis=1), 1)
     assert (factors.components >= 0).all() and factors.explained_share > 0.999
+
+
+def test_nearly_equal_components_are_still_solved_to_the_optimum():
+    rng = np.random.default_rng(0)
+    components = 1 + 0.01 * rng.random((5, 12))
+    gram, projections = components @ components.T, components @ (1 + 0.01 * rng.random((12, 40)))
+    solutions = blocks.solve_non_negative(gram, projections)
+    slopes = projections - gram @ solutions
+    assert solutions.min() >= 0 and slopes.max() < 1e-7 and np.abs(slopes[solutions > 0]).max() < 1e-7
+
+
+def test_an_unsettled_solution_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_SWEEPS", 2)
+    monkeypatch.setattr(blocks, "MAX_EXCHANGES_PER_COMPONENT", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        blocks.solve_non_negative(np.array([[1, 0.9], [0.9, 1]]), np.ones((2, 1)))
+    monkeypatch.setattr(factorization, "MAX_SVD_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        factorization.leading_spectrum(distributed(spark, np.random.default_rng(0).random((30, 20))), 2, seed=0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.models import topic_matching, topic_reports, topics
 from shelfpulse.models.tfidf import Vocabulary
+from shelfpulse.operators.sampling import sample_at_most
 from shelfpulse.queries import complaints as queries
 from shelfpulse.queries.inputs import Shop
 from tests.builders import table, write_shop
@@ -148,7 +149,8 @@ def test_a_sampled_fit_sees_only_the_sample(spark, data_dir):
     marked = shop.stored_complaints(*topics.TRAINING_COLUMNS).withColumn(
         "review_text", F.concat("review_text", F.lit(" everywhere"))
     )
-    model = topics.fit_topics(marked, shop.table("stop_words"), topics.TopicSettings(n_topics=2, max_reviews=300))
+    sample = sample_at_most(marked, "ingest_order", 300)
+    model = topics.fit_topics(sample, shop.table("stop_words"), topics.TopicSettings(n_topics=2))
     assert model.vocabulary.n_reviews[model.vocabulary.terms.index("everywhere")] == 300
 
 
@@ -193,3 +195,17 @@ def test_with_a_single_shard_every_topic_is_new(spark, tmp_path):
     links = queries.match_topics_across_runs(spark, write_shop(tmp_path, raw_reviews=reviews)).collect()
     assert [(link.change_kind, link.stable_topic_id) for link in links] == [("appeared", n) for n in range(5)]
     assert sum(link.n_new_reviews for link in links) == 6
+
+
+def test_stable_ids_survive_a_chain_of_renumbered_and_reloaded_models(spark, tmp_path):
+    vocabulary = Vocabulary(list("abcde"), np.ones(5, dtype=np.int64), np.ones(5))
+
+    def about(*terms):
+        return topics.TopicModel(vocabulary, np.eye(5)[[vocabulary.terms.index(term) for term in terms]])
+
+    model, seen = about(*"abc"), []
+    for terms in ("cab", "bdc", "cb", "ecb"):
+        topic_matching.as_successor(model, about(*terms)).save(spark, str(tmp_path))
+        model = topics.TopicModel.load(spark, str(tmp_path))
+        seen.append(model.identities.stable_ids)
+    assert seen == [(2, 0, 1), (1, 3, 2), (2, 1), (4, 2, 1)]
