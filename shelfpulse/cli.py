@@ -11,6 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from shelfpulse.functions.cells import ISO, TIME_FORMATS, TimeFormats
 from shelfpulse.functions.scores import RISK_FLAGS
 from shelfpulse.models.rating import BoostedTrees, RandomForest
 from shelfpulse.models.topics import TopicSettings
@@ -19,12 +20,14 @@ from shelfpulse.plans.locations import InputLocation, OutputPaths
 from shelfpulse.plans.metrics import headline_metrics
 from shelfpulse.plans.preparation import prepare_data
 from shelfpulse.plans.report_page import report_page
+from shelfpulse.plans.rescoring import rescore_products
 from shelfpulse.queries.index import all_queries
 from shelfpulse.runtime.session import build_session
 from shelfpulse.sources.sinks import write_parquet
 from shelfpulse.streaming import jobs
 
 LEARNERS = {learner.model_type: learner for learner in (BoostedTrees(), RandomForest())}
+NAMED_TIME_FORMATS = {time_format.name: time_format for time_format in TIME_FORMATS}
 STANDALONE_STREAMS = {"clean": jobs.CleanReviewsJob, "stats": jobs.ProductStatsJob, "alerts": jobs.NegativeAlertsJob}
 STREAMS_AFTER_A_RUN = ("brands", "scores", "topics")
 
@@ -33,6 +36,10 @@ def _location(paths: Sequence[str]) -> InputLocation:
     return paths[0] if len(paths) == 1 else paths
 
 
+def _time_formats(args: argparse.Namespace) -> TimeFormats:
+    return [NAMED_TIME_FORMATS[name] for name in args.time_formats]
+
+
 def _show_or_save(tables: dict[str, DataFrame], folder: str | None) -> None:
     for name, table in tables.items():
         if folder is None:
@@ -43,7 +50,8 @@ def _show_or_save(tables: dict[str, DataFrame], folder: str | None) -> None:
 
 
 def _prepare(args: argparse.Namespace) -> None:
-    data = prepare_data(build_session(), _location(args.products), _location(args.reviews), args.output)
+    products, reviews = _location(args.products), _location(args.reviews)
+    data = prepare_data(build_session(), products, reviews, args.output, _time_formats(args))
     print(f"Prepared {data.products.count()} products and {data.reviews.count()} reviews in {args.output}")
 
 
@@ -51,13 +59,21 @@ def _run(args: argparse.Namespace) -> None:
     learner = LEARNERS[args.learner]
     settings = RunSettings(
         rating_model=replace(learner, n_trees=args.trees or learner.n_trees),
-        topic_model=TopicSettings(n_topics=args.topics, max_reviews=args.topic_sample),
+        topic_model=TopicSettings(n_topics=args.topics),
+        time_formats=_time_formats(args),
     )
     products, reviews = _location(args.products), _location(args.reviews)
     run = run_product_health(build_session(), products, reviews, args.output, args.stop_words, settings)
     headline_metrics(run.metrics).show(vertical=True, truncate=False)
 
 
+def _rescore(args: argparse.Namespace) -> None:
+    products, exports = _location(args.products), [_location(paths) for paths in (args.reviews, *args.next_reviews)]
+    spark = build_session()
+    report = rescore_products(spark, args.run, products, exports, args.output, args.updates, _time_formats(args))
+    print(f"Rescored {report.count()} products in {args.output}")
+
+
 def _report(args: argparse.Namespace) -> None:
     _show_or_save(report_page(build_session(), args.report, args.brand, args.category, args.risk), args.output)
 
@@ -97,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--products", nargs="+", required=True, help="catalogue CSV files in order, or a Parquet table")
     inputs.add_argument("--reviews", nargs="+", required=True, help="review CSV files in order, or a Parquet table")
     inputs.add_argument("--output", required=True, help="folder for the outputs; earlier ones are replaced")
+    inputs.add_argument(
+        "--time-formats", nargs="+", choices=NAMED_TIME_FORMATS, default=[ISO.name], help="tried in this order"
+    )
 
     prepare = commands.add_parser("prepare", parents=[inputs], help="clean both inputs and build the product features")
     prepare.set_defaults(action=_prepare)
@@ -106,9 +125,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--learner", choices=LEARNERS, default=BoostedTrees.model_type, help="the rating model")
     run.add_argument("--trees", type=int, help="number of trees of the rating model")
     run.add_argument("--topics", type=int, default=TopicSettings.n_topics, help="number of complaint topics")
-    run.add_argument("--topic-sample", type=int, help="fit the topics on at most this many negative reviews")
     run.set_defaults(action=_run)
 
+    rescore = commands.add_parser("rescore", parents=[inputs], help="publish the report again from a run's saved models")
+    rescore.add_argument("--run", required=True, help="output folder of the product health run whose models to use")
+    rescore.add_argument("--updates", help="Parquet table of later catalogue records")
+    rescore.add_argument("--next-reviews", nargs="+", action="append", default=[], help="a later export; may be repeated")
+    rescore.set_defaults(action=_rescore)
+
     report = commands.add_parser("report", help="figures and chart data for a selection from a published report")
     report.add_argument("report", help="folder of the published report")
     report.add_argument("--brand", action="append", default=[], help="keep this brand; may be repeated")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +34,37 @@ MISSING_MARKERS = (
 
 # Spark's casts alone are too generous: they accept '4f', 'NaN', '2024-3' and zone offsets.
 NUMBER_PATTERN = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-TIMESTAMP_PATTERN = r"\A\s*+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\s*+\z"
+
+_YEAR, _TWO_DIGITS, _CLOCK = "(?!0000)[0-9]{4}", "[0-9]{2}", "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ISO_DATE = f"{_YEAR}-{_TWO_DIGITS}-{_TWO_DIGITS}"
+_SLASHED = f"({_TWO_DIGITS})/({_TWO_DIGITS})/({_YEAR})((?: {_CLOCK})?)"
+
+
+class TimeFormat(NamedTuple):
+    """A way to write times: a ``pattern`` for the whole cell and, unless that is ISO already, its groups in ISO order."""
+
+    name: str
+    pattern: str
+    as_iso: str | None = None
+
+    def read(self, cell: Column) -> Column:
+        """The zone-less time of a cell that fits and names a real date and time, or null."""
+        whole_cell = rf"\A\s*+{self.pattern}\s*+\z"
+        iso = F.regexp_replace(cell, whole_cell, self.as_iso) if self.as_iso else cell
+        return F.when(cell.rlike(whole_cell), iso.try_cast("timestamp_ntz"))
+
+
+ISO = TimeFormat("iso", f"{_ISO_DATE}(?:[ T]{_CLOCK})?")
+TIME_FORMATS = (
+    ISO,
+    TimeFormat("iso_fraction", rf"{_ISO_DATE}[ T]{_CLOCK}\.[0-9]{{1,6}}"),
+    TimeFormat("month_first", _SLASHED, "$3-$1-$2$4"),
+    TimeFormat("day_first", _SLASHED, "$3-$2-$1$4"),
+)
+
+# Formats in the order in which they are tried.
+TimeFormats = Sequence[TimeFormat]
+ISO_ONLY = (ISO,)
 
 
 def as_text(cell: Column) -> Column:
@@ -49,19 +80,23 @@ def as_number(cell: Column) -> Column:
     return F.when(cell.rlike(NUMBER_PATTERN) & (F.abs(number) < math.inf), number)
 
 
-def as_timestamp(cell: Column) -> Column:
-    """The zone-less time of a cell written ``YYYY-MM-DD`` with an optional ``HH:MM:SS``, or null."""
-    return F.when(cell.rlike(TIMESTAMP_PATTERN), cell.try_cast("timestamp_ntz"))
+def as_timestamp(cell: Column, formats: TimeFormats = ISO_ONLY) -> Column:
+    """The time by the first format that reads the cell, or null. The default is ``YYYY-MM-DD[ HH:MM:SS]``."""
+    return F.coalesce(*(time_format.read(cell) for time_format in formats))
 
 
-_READERS = {"string": as_text, "double": as_number, "timestamp_ntz": as_timestamp}
+def time_format_of(cell: Column, formats: TimeFormats) -> Column:
+    """The name of the format that :func:`as_timestamp` uses, or else 'missing' or 'unreadable'."""
+    names = (F.when(time_format.read(cell).isNotNull(), time_format.name) for time_format in formats)
+    return F.coalesce(*names, F.when(as_text(cell).isNull(), "missing").otherwise("unreadable"))
 
 
-def typed_cell(name: str, data_type: str = "string") -> Column:
+def typed_cell(name: str, data_type: str = "string", time_formats: TimeFormats = ISO_ONLY) -> Column:
     """The named column read as ``data_type``. A column that is not text is read from its text form."""
-    return _READERS[data_type](F.col(name).cast("string"))
+    readers = {"string": as_text, "double": as_number, "timestamp_ntz": lambda cell: as_timestamp(cell, time_formats)}
+    return readers[data_type](F.col(name).cast("string"))
 
 
-def typed_cells(names: Iterable[str], types: Mapping[str, str]) -> list[Column]:
+def typed_cells(names: Iterable[str], types: Mapping[str, str], time_formats: TimeFormats = ISO_ONLY) -> list[Column]:
     """The named columns under their own names, as text unless ``types`` says otherwise."""
-    return [typed_cell(name, types.get(name, "string")).alias(name) for name in names]
+    return [typed_cell(name, types.get(name, "string"), time_formats).alias(name) for name in names]

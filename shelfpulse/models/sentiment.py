@@ -161,9 +161,14 @@ def fit_sentiment(reviews: DataFrame, settings: SentimentSettings = SentimentSet
     return fit_for_penalties(reviews, vocabulary, [settings.penalty], settings)[0]
 
 
+def split_reviews(reviews: DataFrame, settings: SentimentSettings = SentimentSettings()) -> DataFrame:
+    """Add ``split_name``, holding out a fifth of each class. The same reviews are always split alike."""
+    return sampling.holdout_split(reviews.dropna(subset=["negative"]), "ingest_order", "negative", seed=settings.seed)
+
+
 def train_sentiment(reviews: DataFrame, settings: SentimentSettings = SentimentSettings()) -> SentimentFit:
-    """Hold out a fifth of the reviews, keeping the class balance, and fit a model on the rest."""
-    split = sampling.holdout_split(reviews.dropna(subset=["negative"]), "ingest_order", "negative", seed=settings.seed)
+    """Fit a model on the training side of :func:`split_reviews`."""
+    split = split_reviews(reviews, settings)
     return SentimentFit(fit_sentiment(sampling.training_rows(split), settings), split)
 
 

@@ -100,6 +100,14 @@ def baseline_report(products: DataFrame, totals: DataFrame) -> DataFrame:
     return health_report(with_category_gap(features), leading_complaints(totals.dropna(subset=["complaint"])))
 
 
+def beside_earlier_report(report: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add each product's ``old_negative_rate``, ``old_topic`` and ``old_flag``; null where the earlier report lacks it."""
+    old = earlier.select("product_id", "negative_rate", "top_complaint_topic", "risk_flag").toDF(
+        "old_id", "old_negative_rate", "old_topic", "old_flag"
+    )
+    return report.join(old, F.col("product_id").eqNullSafe(F.col("old_id")), "left").drop("old_id")
+
+
 def risk_flag_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The products that entered, left, or got a worse or better flag between two reports."""
 

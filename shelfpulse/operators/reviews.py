@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
-from shelfpulse.functions.cells import typed_cell, typed_cells
+from shelfpulse.functions.cells import ISO_ONLY, TimeFormats, as_timestamp, time_format_of, typed_cell, typed_cells
 from shelfpulse.functions.scores import negative_label
 from shelfpulse.functions.text import normalize_text, word_count
 from shelfpulse.operators.ranking import first_per_group
@@ -17,10 +18,22 @@ from shelfpulse.operators.ranking import first_per_group
 SHORT_TEXT_LENGTH = 10
 
 
-def type_reviews(raw_reviews: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def type_reviews(raw_reviews: DataFrame, carry: Sequence[str] = (), time_formats: TimeFormats = ISO_ONLY) -> DataFrame:
     """Every record with typed cells. Extra columns are dropped unless ``carry`` names them."""
     schemas.require_columns(reviews=(raw_reviews.columns, [*schemas.RAW_REVIEWS, *carry]))
-    return raw_reviews.select("ingest_order", *typed_cells(schemas.REVIEW_CELLS, schemas.REVIEW_CELL_TYPES), *carry)
+    cells = typed_cells(schemas.REVIEW_CELLS, schemas.REVIEW_CELL_TYPES, time_formats)
+    return raw_reviews.select("ingest_order", *cells, *carry)
+
+
+def submission_times(raw_reviews: DataFrame, time_formats: TimeFormats) -> DataFrame:
+    """Every record's submission time and the format that read it, to see what an export's dates need."""
+    schemas.require_columns(reviews=(raw_reviews.columns, ["ingest_order", "submission_time"]))
+    cell = F.col("submission_time").cast("string")
+    return raw_reviews.select(
+        "ingest_order",
+        as_timestamp(cell, time_formats).alias("submission_time"),
+        time_format_of(cell, time_formats).alias("time_format"),
+    )
 
 
 def normalized_once(text: Column) -> Column:
@@ -48,14 +61,14 @@ def normalize_reviews(raw_reviews: DataFrame) -> DataFrame:
     return texts.withColumn("review_length", word_count(F.col("review_text")))
 
 
-def usable_reviews(raw_reviews: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def usable_reviews(raw_reviews: DataFrame, carry: Sequence[str] = (), time_formats: TimeFormats = ISO_ONLY) -> DataFrame:
     """The records with a product, a rating and enough text, labelled and keyed; repeats are still in.
 
     Every step works on one row at a time, so the input may be a stream.
     """
     text = F.col("review_text")
     return (
-        type_reviews(raw_reviews, carry)
+        type_reviews(raw_reviews, carry, time_formats)
         .dropna(subset=["product_id", "rating", "review_text"])
         .withColumn("review_text", normalized_once(text))
         .filter(F.octet_length(text) > SHORT_TEXT_LENGTH)
@@ -75,9 +88,19 @@ def first_copies(usable: DataFrame) -> DataFrame:
     return first_per_group(usable, ["review_key"], ["ingest_order"])
 
 
-def clean_reviews(raw_reviews: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def clean_reviews(raw_reviews: DataFrame, carry: Sequence[str] = (), time_formats: TimeFormats = ISO_ONLY) -> DataFrame:
     """One row per distinct usable review. Reviews of products outside the catalogue stay."""
-    return first_copies(usable_reviews(raw_reviews, carry)).select(*schemas.CLEAN_REVIEWS, *carry)
+    return first_copies(usable_reviews(raw_reviews, carry, time_formats)).select(*schemas.CLEAN_REVIEWS, *carry)
+
+
+def clean_successive_exports(exports: Sequence[DataFrame], time_formats: TimeFormats = ISO_ONLY) -> DataFrame:
+    """Clean several tables as one, in which an earlier table's records all come first. ``export_no`` counts from 0."""
+    usable = (
+        usable_reviews(records, time_formats=time_formats).withColumn("export_no", F.lit(number))
+        for number, records in enumerate(exports)
+    )
+    firsts = first_per_group(reduce(DataFrame.unionByName, usable), ["review_key"], ["export_no", "ingest_order"])
+    return firsts.select(*schemas.CLEAN_REVIEWS, "export_no")
 
 
 def negative_reviews(reviews: DataFrame) -> DataFrame:

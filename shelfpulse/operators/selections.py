@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators.health import health_order
 from shelfpulse.operators.joins import join_lookup
-from shelfpulse.operators.ranking import number_rows, top_of_large_groups
+from shelfpulse.operators.ranking import number_within_groups, top_of_large_groups
 
 # Each list of a saved selection, and the report column that it restricts.
 FACETS = {"brands": "brand_name", "categories": "primary_category", "risks": "risk_flag"}
@@ -23,11 +23,7 @@ FACETS = {"brands": "brand_name", "categories": "primary_category", "risks": "ri
 def facet_options(report: DataFrame) -> DataFrame:
     """The values that each facet offers, numbered in code point order."""
     options = report.unpivot([], list(FACETS.values()), "facet", "facet_value").dropna().distinct()
-    numbered = number_rows(options, ["facet", "facet_value"], "overall_place")
-    # One row for each of the three facets.
-    facet_starts = numbered.groupBy("facet").agg(F.min("overall_place").alias("start"))
-    place = (F.col("overall_place") - F.col("start") + 1).cast("int")
-    return numbered.join(F.broadcast(facet_starts), "facet").select("facet", "facet_value", place.alias("place"))
+    return number_within_groups(options, ["facet"], ["facet_value"]).withColumn("place", F.col("place").cast("int"))
 
 
 def select_products(
@@ -90,6 +86,11 @@ def top_products(selected: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def ranked_products(selected: DataFrame) -> DataFrame:
+    """All products of every selection, with their ``place`` in the order of :func:`top_products`."""
+    return number_within_groups(selected, ["filter_id"], health_order())
+
+
 def risk_distribution(selected: DataFrame) -> DataFrame:
     """The number of products per risk flag in every selection."""
     return selected.groupBy("filter_id", "risk_flag").agg(F.count("*").alias("n_products"))

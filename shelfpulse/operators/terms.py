@@ -121,3 +121,33 @@ def product_complaint_terms(complaints: DataFrame, stop_words: DataFrame, n: int
     )
     best = top_per_group(scores, ["product_id"], [F.desc("term_score"), "term"], n)
     return best.select("product_id", "place", "term", "n_occurrences", "term_score")
+
+
+def emerging_terms(complaints: DataFrame, stop_words: DataFrame, min_reviews: int = 5, min_lift: int = 2) -> DataFrame:
+    """The words that ``min_reviews`` complaints with ``is_new`` hold, and a ``min_lift`` times larger share than before.
+
+    The old share is smoothed by one review, so that a word never seen before has a lift too. The input is read
+    three times. A word is counted per product first, so even the commonest reaches no task whole.
+    """
+    is_new, product, n_reviews = F.col("is_new"), F.col("new_product"), F.col("count")
+    all_old, all_new = complaints.agg(F.count_if(~is_new), F.count_if(is_new)).first()
+    words = F.explode(F.array_distinct(tokens(F.col("review_text")))).alias("term")
+    by_product = complaints.select(words, F.when(is_new, F.col("product_id")).alias("new_product"))
+    counts = by_product.groupBy("term", "new_product").count().groupBy("term")
+    counts = counts.agg(
+        F.sum(F.when(product.isNull(), n_reviews).otherwise(0)).alias("n_old"),
+        F.sum(F.when(product.isNotNull(), n_reviews).otherwise(0)).alias("n_new"),
+        F.count(product).alias("n_products"),
+        F.min_by(product, F.when(product.isNotNull(), F.struct(-n_reviews, product))).alias("top_product_id"),
+    )
+    above = F.col("n_new").cast("decimal(19, 0)") * (all_old + 1)
+    below = (F.col("n_old") + 1).cast("decimal(19, 0)") * all_new
+    known = complaint_vocabulary(complaints.filter(~is_new), stop_words, max_terms=COMPLAINT_TERMS)
+    return (
+        counts.filter((F.col("n_new") >= min_reviews) & (above >= min_lift * below))
+        .join(stop_terms(stop_words), "term", "left_anti")
+        .join(F.broadcast(known.select("term", "term_index")), "term", "left")
+        .withColumn("lift", F.try_divide(above.cast("double"), below.cast("double")))
+        .withColumn("is_known", F.col("term_index").isNotNull())
+        .select("term", "n_old", "n_new", "lift", "is_known", "n_products", "top_product_id")
+    )

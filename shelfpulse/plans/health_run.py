@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
+from shelfpulse.functions.cells import ISO_ONLY, TimeFormats
 from shelfpulse.models import rating, rating_evaluation, sentiment, sentiment_evaluation, topic_reports, topics
 from shelfpulse.operators.features import with_model_rates
 from shelfpulse.operators.health import health_report
+from shelfpulse.operators.sampling import held_out_rows
 from shelfpulse.plans.locations import InputLocation, OutputPaths, load_inputs
 from shelfpulse.plans.metrics import metrics_document
 from shelfpulse.plans.preparation import PreparedData, prepare_and_save
 from shelfpulse.runtime import filesystem
-from shelfpulse.runtime.scratch import materialize
+from shelfpulse.runtime.scratch import materialize, scratch_scope
 from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.sinks import write_json_document, write_parquet, write_report
 
@@ -32,11 +34,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunSettings:
-    """The settings of the three models."""
+    """The settings of the three models, and how submission times are written."""
 
     sentiment_model: sentiment.SentimentSettings = sentiment.SentimentSettings()
     rating_model: rating.Learner = rating.BoostedTrees()
     topic_model: topics.TopicSettings = topics.TopicSettings()
+    time_formats: TimeFormats = ISO_ONLY
 
 
 class HealthRun(NamedTuple):
@@ -46,6 +49,14 @@ class HealthRun(NamedTuple):
     metrics: DataFrame
 
 
+class RatedProducts(NamedTuple):
+    """The stored scores of all reviews, the features with rates from those scores, and the rating model of these."""
+
+    scored_reviews: DataFrame
+    features: DataFrame
+    fit: rating.RatingFit
+
+
 def load_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
     """The Parquet table of stop words at ``path``, or Spark's English list without one."""
     if path is None:
@@ -55,10 +66,8 @@ def load_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
     return words
 
 
-def _rate_products(
-    data: PreparedData, paths: OutputPaths, settings: RunSettings
-) -> tuple[sentiment.SentimentFit, rating.RatingFit, DataFrame]:
-    """Fit the sentiment model, and on its negative rates the rating model; also return the scored products."""
+def rate_products(data: PreparedData, paths: OutputPaths, settings: RunSettings) -> RatedProducts:
+    """Fit and save the sentiment model, and on its negative rates the rating model: all that a risk flag rests on."""
     spark = data.reviews.sparkSession
     sentiment_fit = sentiment.train_sentiment(data.reviews, settings.sentiment_model)
     sentiment_fit.model.save(spark, paths.sentiment_model)
@@ -69,7 +78,7 @@ def _rate_products(
     rating_fit = rating.train_rating(features, settings.rating_model)
     rating_fit.model.save(spark, paths.rating_model)
     log.info("Saved the rating model in %s", paths.rating_model)
-    return sentiment_fit, rating_fit, rating_fit.model.score(features)
+    return RatedProducts(scored_reviews, features, rating_fit)
 
 
 def _find_complaints(
@@ -82,6 +91,25 @@ def _find_complaints(
     return model, materialize(topic_reports.top_complaint_per_product(model, data.reviews))
 
 
+def _fit_and_publish(data: PreparedData, stop_words: DataFrame, paths: OutputPaths, settings: RunSettings) -> HealthRun:
+    rated, (topic_model, complaints) = run_concurrently(
+        data.reviews.sparkSession,
+        [lambda: rate_products(data, paths, settings), lambda: _find_complaints(data, stop_words, paths, settings)],
+    )
+    report = write_report(health_report(rated.fit.model.score(rated.features), complaints), paths.health_report)
+    log.info("Published the health report in %s", paths.health_report)
+
+    held_out = held_out_rows(sentiment.split_reviews(rated.scored_reviews, settings.sentiment_model))
+    metrics = metrics_document(
+        sentiment_evaluation.class_report(sentiment_evaluation.holdout_scores(held_out)),
+        rating_evaluation.holdout_errors(rated.fit).first(),
+        topic_model.names,
+        n_products=data.products.count(),
+        n_reviews=data.reviews.count(),
+    )
+    return HealthRun(report, write_json_document(metrics, paths.metrics))
+
+
 def run_product_health(
     spark: SparkSession,
     products: InputLocation,
@@ -98,21 +126,8 @@ def run_product_health(
     paths = OutputPaths.of(output)
     for path in astuple(paths):
         filesystem.require_replaceable(spark, path)
-    raw_products, raw_reviews = load_inputs(spark, products, reviews, [stop_words] if stop_words else [])
-    words = load_stop_words(spark, stop_words)
-    data = prepare_and_save(raw_products, raw_reviews, paths)
-
-    (sentiment_fit, rating_fit, scored_products), (topic_model, complaints) = run_concurrently(
-        spark, [lambda: _rate_products(data, paths, settings), lambda: _find_complaints(data, words, paths, settings)]
-    )
-    report = write_report(health_report(scored_products, complaints), paths.health_report)
-    log.info("Published the health report in %s", paths.health_report)
-
-    metrics = metrics_document(
-        sentiment_evaluation.class_report(sentiment_evaluation.holdout_scores(sentiment_fit.scored_holdout())),
-        rating_evaluation.holdout_errors(rating_fit).first(),
-        topic_model.names,
-        n_products=data.products.count(),
-        n_reviews=data.reviews.count(),
-    )
-    return HealthRun(report, write_json_document(metrics, paths.metrics))
+    with scratch_scope(spark):
+        raw_products, raw_reviews = load_inputs(spark, products, reviews, [stop_words] if stop_words else [])
+        words = load_stop_words(spark, stop_words)
+        data = prepare_and_save(raw_products, raw_reviews, paths, settings.time_formats)
+        return _fit_and_publish(data, words, paths, settings)

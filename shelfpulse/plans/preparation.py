@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.functions.cells import ISO_ONLY, TimeFormats
 from shelfpulse.operators.catalogue import clean_products
 from shelfpulse.operators.features import product_features, review_stats
 from shelfpulse.operators.reviews import clean_reviews
@@ -25,7 +26,9 @@ class PreparedData(NamedTuple):
     features: DataFrame
 
 
-def prepare_and_save(raw_products: DataFrame, raw_reviews: DataFrame, paths: OutputPaths) -> PreparedData:
+def prepare_and_save(
+    raw_products: DataFrame, raw_reviews: DataFrame, paths: OutputPaths, time_formats: TimeFormats = ISO_ONLY
+) -> PreparedData:
     """Clean both inputs side by side, derive the label-based features and save all three."""
 
     def save_products() -> DataFrame:
@@ -34,7 +37,7 @@ def prepare_and_save(raw_products: DataFrame, raw_reviews: DataFrame, paths: Out
         return cleaned
 
     def save_reviews() -> DataFrame:
-        return write_parquet(clean_reviews(raw_reviews), paths.clean_reviews)
+        return write_parquet(clean_reviews(raw_reviews, time_formats=time_formats), paths.clean_reviews)
 
     products, reviews = run_concurrently(raw_products.sparkSession, [save_products, save_reviews])
     features = write_parquet(product_features(products, review_stats(reviews)), paths.product_features)
@@ -43,7 +46,11 @@ def prepare_and_save(raw_products: DataFrame, raw_reviews: DataFrame, paths: Out
 
 
 def prepare_data(
-    spark: SparkSession, products: InputLocation, reviews: InputLocation, output: str | OutputPaths
+    spark: SparkSession,
+    products: InputLocation,
+    reviews: InputLocation,
+    output: str | OutputPaths,
+    time_formats: TimeFormats = ISO_ONLY,
 ) -> PreparedData:
     """Run the job. Inputs are checked before any output is touched, and a rerun replaces every output."""
-    return prepare_and_save(*load_inputs(spark, products, reviews), OutputPaths.of(output))
+    return prepare_and_save(*load_inputs(spark, products, reviews), OutputPaths.of(output), time_formats)

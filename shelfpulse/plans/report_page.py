@@ -1,16 +1,33 @@
-"""Everything that a report page shows for one reader's selection, read from the published report."""
+"""Everything that a report page shows, in display order, read from the published report."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shelfpulse.operators import selections
+from shelfpulse.operators.joins import join_lookup
 from shelfpulse.runtime.scratch import materialize
 from shelfpulse.sources.sinks import read_report
 
 
+def page_tables(report: DataFrame, selected: DataFrame, filter_ids: DataFrame) -> dict[str, DataFrame]:
+    """The pages' tables by name. The choices on offer come from the whole report, all else from the selected rows."""
+    selected = materialize(selected)
+    return {
+        "choices": selections.facet_options(report).orderBy("facet", "place"),
+        "headline_figures": selections.headline_figures(selected, filter_ids),
+        "top_products": selections.top_products(selected).orderBy("filter_id", "place"),
+        "risk_distribution": selections.risk_distribution(selected).orderBy("filter_id", "risk_flag"),
+        "gap_chart_points": selections.gap_chart_points(selected),
+        "top_complaints": selections.top_complaints(selected).orderBy("filter_id", "place"),
+        "products": selections.ranked_products(selected).orderBy("filter_id", "place"),
+    }
+
+
 def report_page(
     spark: SparkSession,
     report_path: str,
@@ -18,16 +35,32 @@ def report_page(
     categories: Sequence[str] = (),
     risks: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """The page's tables by name. The choices on offer come from the whole report, all else from the selection."""
+    """The :func:`page_tables` of one ad hoc selection."""
     report = read_report(spark, report_path)
-    selected = materialize(selections.select_products(report, brands, categories, risks))
-    tables = {
-        "choices": selections.facet_options(report),
-        "headline_figures": selections.headline_figures(selected, spark.range(1).toDF("filter_id")),
-        "top_products": selections.top_products(selected).orderBy("place"),
-        "risk_distribution": selections.risk_distribution(selected),
-        "gap_chart_points": selections.gap_chart_points(selected),
-        "top_complaints": selections.top_complaints(selected).orderBy("place"),
-        "products": selected,
-    }
+    selected = selections.select_products(report, brands, categories, risks)
+    tables = page_tables(report, selected, spark.range(1).toDF("filter_id"))
+    tables["products"] = tables["products"].drop("place")
     return {name: table.drop("filter_id") for name, table in tables.items()}
+
+
+def page_layout(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The :func:`page_tables` as one: a ``label`` and a ``figure`` per ``filter_id``, ``page_section`` and ``place``."""
+
+    def section(rows: DataFrame, name: Column | str, label: str, figure: Column) -> DataFrame:
+        cells = rows.select("filter_id", F.lit(name), F.col("place").cast("bigint"), label, figure.cast("double"))
+        return cells.toDF("filter_id", "page_section", "place", "label", "figure")
+
+    headline = tables["headline_figures"]
+    facets = headline.select("filter_id", F.explode(F.lit(list(selections.FACETS.values()))).alias("facet"))
+    figure_names = headline.drop("filter_id").columns
+    figures = headline.unpivot("filter_id", figure_names, "name", "value")
+    by_flag = F.row_number().over(Window.partitionBy("filter_id").orderBy("risk_flag"))
+    by_name = F.array_position(F.lit(figure_names), F.col("name"))
+    sections = (
+        section(join_lookup(tables["choices"], facets, ["facet"], "inner"), F.col("facet"), "facet_value", F.lit(None)),
+        section(figures.withColumn("place", by_name), "kpis", "name", F.col("value")),
+        section(tables["risk_distribution"].withColumn("place", by_flag), "risks", "risk_flag", F.col("n_products")),
+        section(tables["top_complaints"], "complaints", "topic", F.col("n_products")),
+        section(tables["products"], "products", "product_id", F.col("quality_score")),
+    )
+    return reduce(DataFrame.unionByName, sections)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfpulse.functions.cells import TIME_FORMATS, TimeFormats
 from shelfpulse.operators import catalogue, features, reviews
-from shelfpulse.queries.inputs import Shop, output_path
+from shelfpulse.queries.inputs import REVIEW_EXPORTS, Shop, output_path
 from shelfpulse.sources.sinks import write_csv, write_parquet
 
 
@@ -19,6 +21,16 @@ def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.type_reviews(Shop(spark, data_dir).table("raw_reviews"))
 
 
+def parse_review_dates(spark: SparkSession, data_dir: str, time_formats: TimeFormats = TIME_FORMATS) -> DataFrame:
+    """Every record's submission time by the first of several formats that fits, and that format's name."""
+    shop = Shop(spark, data_dir)
+    earlier, later = (
+        reviews.submission_times(shop.table(name), time_formats).select(F.lit(name).alias("table_name"), "*")
+        for name in REVIEW_EXPORTS
+    )
+    return earlier.unionByName(later)
+
+
 def normalize_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's text as lower-case words without links, tags or punctuation, and its word count."""
     return reviews.normalize_reviews(Shop(spark, data_dir).raw_reviews())

@@ -9,7 +9,7 @@ from shelfpulse.models import topic_matching, topic_reports, topics
 from shelfpulse.models.training import TooLittleData
 from shelfpulse.operators import terms
 from shelfpulse.operators.reviews import clean_reviews, negative_reviews
-from shelfpulse.queries.inputs import Shop
+from shelfpulse.queries.inputs import Shop, output_path
 from shelfpulse.runtime.scratch import materialize
 from shelfpulse.runtime.session import run_concurrently
 
@@ -72,7 +72,7 @@ def compare_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.compare_topic_counts(shop.stored_complaints(*topics.TRAINING_COLUMNS), shop.table("stop_words"))
 
 
-def match_topics_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_topics_across_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Which topics persisted, split, merged, appeared or retired when the newest shard joined the training data."""
     shop = Shop(spark, data_dir)
 
@@ -85,6 +85,8 @@ def match_topics_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
             return None
 
     old, (new, complaints) = run_concurrently(spark, [fit_earlier, lambda: _fit(shop)])
+    successor = new if old is None else topic_matching.as_successor(old, new)
+    successor.save(spark, output_path(spark, output, "topic_model"))
     return topic_matching.match_topics(old, new, complaints)
 
 
@@ -92,3 +94,10 @@ def product_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four words that best describe each product's own complaints."""
     shop = Shop(spark, data_dir)
     return terms.product_complaint_terms(shop.stored_complaints("product_id", "review_text"), shop.table("stop_words"))
+
+
+def emerging_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaint words that surge in the next reviews, known to the topic model or not, and the product each hits most."""
+    shop = Shop(spark, data_dir)
+    complaints = negative_reviews(shop.old_and_new_reviews()).select("product_id", "review_text", "is_new")
+    return terms.emerging_terms(materialize(complaints), shop.table("stop_words"))

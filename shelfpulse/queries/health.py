@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.operators import health, summaries
+from shelfpulse.operators import backtest, health, summaries
 from shelfpulse.plans.health_run import HealthRun, RunSettings, run_product_health
 from shelfpulse.plans.metrics import headline_metrics
-from shelfpulse.queries.inputs import Shop, output_path
-from shelfpulse.sources.sinks import write_report
+from shelfpulse.plans.rescoring import rescore_products
+from shelfpulse.queries.inputs import REVIEW_EXPORTS, Shop, output_path
+from shelfpulse.sources.sinks import write_parquet, write_report
+
+RUN_FOLDER = "health_run"
 
 
 def _run(shop: Shop, output: str | None, settings: RunSettings) -> HealthRun:
     products, reviews, stop_words = map(shop.path, ("raw_products", "raw_reviews", "stop_words"))
-    folder = output_path(shop.spark, output, "health_run")
+    folder = output_path(shop.spark, output, RUN_FOLDER)
     return run_product_health(shop.spark, products, reviews, folder, stop_words, settings)
 
 
@@ -31,6 +34,31 @@ def run_metrics(
     return headline_metrics(_run(Shop(spark, data_dir), output, settings).metrics)
 
 
+def rescore_health_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Run the whole job, then report again from its saved models on the updated catalogue and the next reviews."""
+    shop, folder = Shop(spark, data_dir), output_path(spark, output, "rescoring")
+    first = _run(shop, folder, settings)
+    report = rescore_products(
+        spark,
+        models=output_path(spark, folder, RUN_FOLDER),
+        products=shop.path("raw_products"),
+        review_exports=[shop.path(name) for name in REVIEW_EXPORTS],
+        output=output_path(spark, folder, "rescored"),
+        updates=shop.path("product_updates"),
+        time_formats=settings.time_formats,
+    )
+    return health.beside_earlier_report(report, first.report)
+
+
+def risk_flag_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save every product's baseline flag as of each past month, and return how negative each flag's next month was."""
+    shop = Shop(spark, data_dir)
+    history = backtest.flag_history(shop.products(), shop.reviews())
+    return backtest.flag_outcomes(write_parquet(history, output_path(spark, output, "flag_history")))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's quality score, its four scaled ingredients, and the product's place among all."""
     return health.rank_products(Shop(spark, data_dir).features())

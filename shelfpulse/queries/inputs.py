@@ -14,6 +14,8 @@ from shelfpulse.runtime.scratch import materialize, new_folder
 from shelfpulse.runtime.session import run_concurrently
 from shelfpulse.sources.tables import read_review_table
 
+REVIEW_EXPORTS = ("raw_reviews", "next_reviews")
+
 
 @dataclass(frozen=True)
 class Shop:
@@ -31,10 +33,10 @@ class Shop:
         filesystem.require_paths(self.spark, [self.path(name)])
         return self.spark.read.parquet(self.path(name))
 
-    def raw_reviews(self) -> DataFrame:
+    def raw_reviews(self, name: str = "raw_reviews") -> DataFrame:
         """The review records, partitioned for work on their text."""
-        filesystem.require_paths(self.spark, [self.path("raw_reviews")])
-        return read_review_table(self.spark, self.path("raw_reviews"))
+        filesystem.require_paths(self.spark, [self.path(name)])
+        return read_review_table(self.spark, self.path(name))
 
     def newest_shard(self) -> int:
         """The highest shard number of the review records; 0 if there are none."""
@@ -52,6 +54,15 @@ class Shop:
         """The clean reviews, with the raw columns named in ``carry``."""
         return reviews.clean_reviews(self.raw_reviews(), carry)
 
+    def old_and_new_reviews(self) -> DataFrame:
+        """Both ``REVIEW_EXPORTS`` cleaned as one table, with ``is_new`` on those kept from the second."""
+        both = reviews.clean_successive_exports([self.raw_reviews(name) for name in REVIEW_EXPORTS])
+        return both.withColumn("is_new", F.col("export_no") > 0)
+
+    def updated_products(self) -> DataFrame:
+        """The clean products after the catalogue updates."""
+        return catalogue.updated_products(self.table("raw_products"), self.table("product_updates"))
+
     def complaints(self) -> DataFrame:
         """The negative clean reviews."""
         return reviews.negative_reviews(self.reviews())

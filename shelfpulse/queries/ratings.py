@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.models import rating_evaluation, rating_explanations
+from shelfpulse.models import rating_drift, rating_evaluation, rating_explanations
 from shelfpulse.models.rating import BoostedTrees, Learner, RandomForest, RatingFit, RatingModel, train_rating
-from shelfpulse.operators import catalogue, features, sampling
+from shelfpulse.operators import features, sampling
+from shelfpulse.plans.health_run import RunSettings, rate_products
+from shelfpulse.plans.locations import OutputPaths
+from shelfpulse.plans.preparation import prepare_and_save
 from shelfpulse.queries.inputs import Shop, output_path
 from shelfpulse.runtime.scratch import materialize
+from shelfpulse.runtime.session import run_concurrently
 
 
 def _train(shop: Shop, learner: Learner) -> RatingFit:
@@ -62,10 +66,14 @@ def rating_input_importance(spark: SparkSession, data_dir: str, learner: Learner
     return rating_evaluation.input_importance(fit.model, sampling.held_out_rows(fit.split), learner.seed)
 
 
-def explain_expected_ratings(spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
-    """Every product's expected rating as a baseline plus one contribution per input, beside its risk flag."""
-    fit = _train(Shop(spark, data_dir), learner)
-    return rating_explanations.explain_ratings(fit.model, fit.split)
+def explain_expected_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Every expected rating of the product health run as a baseline plus one contribution per input, beside its flag."""
+    shop, paths = Shop(spark, data_dir), OutputPaths.of(output_path(spark, output, "explained_run"))
+    data = prepare_and_save(shop.table("raw_products"), shop.raw_reviews(), paths, settings.time_formats)
+    rated = rate_products(data, paths, settings)
+    return rating_explanations.explain_ratings(rated.fit.model, rated.features)
 
 
 def score_updated_products(
@@ -76,5 +84,21 @@ def score_updated_products(
     stats = materialize(features.review_stats(shop.reviews()))
     original = materialize(features.product_features(shop.products(), stats))
     model = _saved_copy(spark, train_rating(original, learner).model, output)
-    updated = catalogue.updated_products(shop.table("raw_products"), shop.table("product_updates"))
+    updated = shop.updated_products()
     return rating_evaluation.rescore_updated(model, original, features.product_features(updated, stats))
+
+
+def rating_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the fourteen inputs has shifted with the catalogue updates and the next reviews."""
+    shop = Shop(spark, data_dir)
+    totals = materialize(features.review_totals(shop.old_and_new_reviews(), "product_id", "is_new"))
+
+    def features_of(products: DataFrame, counted: DataFrame) -> DataFrame:
+        stats = features.stats_from_totals(features.add_up_totals(counted, "product_id"))
+        return features.product_features(products, stats)
+
+    sides = [
+        lambda: features_of(shop.products(), totals.filter("NOT is_new")),
+        lambda: features_of(shop.updated_products(), totals),
+    ]
+    return rating_drift.input_drift(*run_concurrently(spark, sides))

@@ -5,19 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators import selections
+from shelfpulse.plans.report_page import page_layout, page_tables
 from shelfpulse.queries.inputs import Shop, output_path
-from shelfpulse.sources.sinks import read_report, write_report
+from shelfpulse.sources.sinks import read_report, write_parquet, write_report
 
 
 def _selected(shop: Shop) -> DataFrame:
     return selections.match_selections(shop.baseline_report(), shop.table("report_filters"))
 
 
+def _saved_report(shop: Shop, output: str | None) -> DataFrame:
+    path = output_path(shop.spark, output, "baseline_report")
+    write_report(shop.baseline_report(), path)
+    return read_report(shop.spark, path)
+
+
 def filter_saved_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the report, read it back as a report page would, and give each selection its rows."""
-    shop, path = Shop(spark, data_dir), output_path(spark, output, "baseline_report")
-    write_report(shop.baseline_report(), path)
-    return selections.match_selections(read_report(spark, path), shop.table("report_filters"))
+    shop = Shop(spark, data_dir)
+    return selections.match_selections(_saved_report(shop, output), shop.table("report_filters"))
+
+
+def report_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every selection's whole page in display order; its full table, top products and chart points are saved too."""
+    shop, folder = Shop(spark, data_dir), output_path(spark, output, "report_pages")
+    report, filters = _saved_report(shop, folder), shop.table("report_filters")
+    tables = page_tables(report, selections.match_selections(report, filters), filters)
+    for name in ("products", "top_products", "gap_chart_points"):
+        tables[name] = write_parquet(tables[name], f"{folder}/{name}")
+    return page_layout(tables)
 
 
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:

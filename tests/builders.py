@@ -40,6 +40,7 @@ _TEXT, _LIST = pa.string(), pa.list_(pa.string())
 SCHEMAS = {
     "raw_products": {"ingest_order": pa.int64(), **dict.fromkeys(PRODUCT, _TEXT)},
     "raw_reviews": {"ingest_order": pa.int64(), "shard": pa.int32(), **dict.fromkeys(REVIEW, _TEXT)},
+    "next_reviews": {"ingest_order": pa.int64(), "shard": pa.int32(), **dict.fromkeys(REVIEW, _TEXT)},
     "product_updates": {"update_id": pa.int64(), "exported_at": pa.timestamp("us"), **dict.fromkeys(PRODUCT, _TEXT)},
     "csv_files": {"file_id": pa.int64(), "kind": _TEXT, "file_name": _TEXT, "content": _TEXT},
     "report_filters": {"filter_id": pa.int64(), "brands": _LIST, "categories": _LIST, "risks": _LIST},
@@ -48,6 +49,7 @@ SCHEMAS = {
 _DEFAULTS = {
     "raw_products": PRODUCT,
     "raw_reviews": {"shard": 1, **REVIEW},
+    "next_reviews": {"shard": 9, **REVIEW},
     "product_updates": {"exported_at": datetime(2024, 12, 1), **PRODUCT},
     "csv_files": {"kind": "reviews", "file_name": "export.csv"},
 }
@@ -135,6 +137,9 @@ def write_awkward_shop(folder: Path) -> str:
         | {"exported_at": datetime(2024, 12, rng.randint(1, 2))}
         for update_id in rng.sample(range(500), 50)
     ]
+    times = ["01/02/2025", "14/03/2025 23:59:59", "30/02/2025", "2025-01-05T10:00:00.25", " 03/09/2025 02:30:00\t", "NA"]
+    next_cells = {**review_cells, "shard": [9], "submission_time": times, "product_id": ["P1", "P2", "N1", "p1", None]}
+    next_cells["review_text"] = [*texts[7:20], *(f"The parcel came {days} days late, it leaks" for days in range(30))]
     return write_shop(
         folder,
         raw_products=scrambled([pick(product_cells) for _ in range(110)]),
@@ -148,4 +153,5 @@ def write_awkward_shop(folder: Path) -> str:
             {"brands": ["Nobody"], "categories": [], "risks": []},
         ],
         stop_words=[{"word": word} for word in ("the", "it", "not", "a", "Pump", "")],
+        next_reviews=scrambled([pick(next_cells) for _ in range(150)]),
     )
