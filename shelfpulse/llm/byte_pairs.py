@@ -141,7 +141,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode and decode in one pass, to audit a vocabulary: ``doc_id``, ``packed_ids`` (32-bit each) and ``decoded``."""
+    """Encode and decode in one pass, to audit a vocabulary: ``doc_id``, 32-bit ``packed_ids`` and ``decoded``."""
     codec = _codec_for_tasks(docs.sparkSession, ranks_path)
 
     def compute(texts: pa.Array) -> list[pa.Array]:

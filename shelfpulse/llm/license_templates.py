@@ -84,5 +84,9 @@ TEMPLATES = (
     *CORE_MENTIONS,
     *_NOTICES,
     *(LicenseTemplate(label, f"{{SPDX-License-Identifier: {name}}}") for label, name in _SPDX_IDENTIFIERS.items()),
-    *(LicenseTemplate(label, text % parts) for label, parts in _GNU_NAMES_AND_VERSIONS.items() for text in _GNU_NOTICES),
+    *(
+        LicenseTemplate(label, text % name_and_version)
+        for label, name_and_version in _GNU_NAMES_AND_VERSIONS.items()
+        for text in _GNU_NOTICES
+    ),
 )

@@ -30,12 +30,15 @@ POSTED_WORDS = 3
 MATCH_TYPE = pa.struct(
     {"label": pa.string(), "template": pa.int32(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
 )
-SCAN_COLUMNS = "n_words long, matches array<struct<label: string, template: int, start: long, end: long, score: double>>"
+SCAN_COLUMNS = "n_words long, matches array<struct<label string, template int, start long, end long, score double>>"
 
 
 @dataclass(frozen=True)
 class LicenseScan:
-    """A match has every key phrase, and ``min_score`` of the template's words by IDF, within ``slack`` words of their place."""
+    """A match has every key phrase and, weighted by IDF, ``min_score`` of all the template's words.
+
+    Each may stand up to ``slack`` words from its place.
+    """
 
     templates: Sequence[LicenseTemplate] = TEMPLATES
     min_score: float = 0.7
@@ -57,7 +60,8 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
             codes, offsets = _coded(part["text"], vocabulary)
             held = np.unique((owners_of(offsets) * n_known + codes)[codes != OTHER_WORD])
             n_documents, n_holding = n_documents + len(part), n_holding + np.bincount(held % n_known, minlength=n_known)
-        yield pa.record_batch({"code": np.arange(n_known), "n_holding": n_holding, "n_all": np.full(n_known, n_documents)})
+        n_all = np.full(n_known, n_documents)
+        yield pa.record_batch({"code": np.arange(n_known), "n_holding": n_holding, "n_all": n_all})
 
     counts = map_batches(texts.select("text"), count, "code long, n_holding long, n_all long").groupBy("code")
     totals = counts.agg((F.log((1 + F.sum("n_all")) / (1 + F.sum("n_holding"))) + 1).alias("idf")).toArrow()
@@ -126,7 +130,7 @@ class _LicenseIndex:
 def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFrame:
     """For every row: ``doc_id``, ``n_words`` and all ``matches`` in order; 0 and none for a null or empty text.
 
-    Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A match has its ``label``,
+    Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A match has a ``label``,
     the number of its ``template``, its ``start`` and exclusive ``end`` in words from 0, and a ``score`` up to 1.
     """
     texts = ids_and_texts(docs)

@@ -54,7 +54,7 @@ def _template(fields: Column, tree: TemplateTree) -> Column:
         return F.get(supports, n_required - 1)
 
     def generalize(bar: Column) -> Column:
-        return F.transform(fields, lambda field: F.when(2 * field["support"] <= bar, WILDCARD).otherwise(field["token"]))
+        return F.transform(fields, lambda each: F.when(2 * each["support"] <= bar, WILDCARD).otherwise(each["token"]))
 
     of_plain_tokens = F.sort_array(F.array_remove(fields["support"], 0), asc=False)
     return F.array_join(let(let(of_plain_tokens, least_required), generalize), " ")
@@ -67,7 +67,8 @@ def _templates(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     shared = fields.groupBy("field").agg(F.count("*").alias("n_lines")).filter("n_lines > 1")
     support = F.when(F.col("token").rlike(VARIABLE_MARK), 0).otherwise(F.coalesce("n_lines", F.lit(1)))
     lines = join_lookup(fields, shared, ["field"]).groupBy("leaf", "line_hash")
-    lines = lines.agg(F.sort_array(F.collect_list(F.struct("position", "token", support.alias("support")))).alias("fields"))
+    field = F.struct("position", "token", support.alias("support"))
+    lines = lines.agg(F.sort_array(F.collect_list(field)).alias("fields"))
     return lines.select("leaf", "line_hash", _template(F.col("fields"), tree).alias("template"))
 
 
@@ -108,11 +109,11 @@ def _text_left() -> Column:
 
 
 def line_dedup_report(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """For every row: ``doc_id``, the ``text`` without its :func:`recurring_lines`, and those as the array ``dropped``."""
+    """For every row: ``doc_id``, the ``text`` without its :func:`recurring_lines`, and those as ``dropped``."""
     dropped = F.coalesce("dropped", F.array()).alias("dropped")
     return _with_dropped_lines(docs, tree).select("row_key.doc_id", _text_left().alias("text"), dropped)
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """All rows and columns of ``docs`` without the :func:`recurring_lines`. A text may end up empty; null stays null."""
+    """All rows and columns of ``docs`` without the :func:`recurring_lines`. A text may end up empty; null stays."""
     return unwrapped(_with_dropped_lines(docs, tree), _text_left())

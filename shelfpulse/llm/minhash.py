@@ -43,7 +43,7 @@ class MinHasher:
         return mix(rolled[ranges(starts[:-1], n_shingles)]), offsets_of(n_shingles)
 
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per text and permutation, the least value of ``a * x + b`` modulo 2**32, for random odd ``a`` and any ``b``."""
+        """Per text and permutation, the least ``a * x + b`` modulo 2**32, for a random odd ``a`` and any ``b``."""
         draws = mix(np.arange(1, 2 * self.n_permutations + 1, dtype=np.uint64) * SHINGLE_BASE + np.uint64(self.seed))
         factors, shifts = np.split(draws.astype(np.uint32), 2)
         keys = shingles.astype(np.uint32)

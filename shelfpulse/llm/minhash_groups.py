@@ -5,7 +5,7 @@ compares the texts of one or two blocks, and it reports at most one link per tex
 
 1. Every text is compared with its pivot, the most central text of its buckets. That joins a group of near copies
    in linear time, however large it is.
-2. Blocks are joined on the buckets that still hold texts which are neither linked nor compared, so no candidate is lost.
+2. Blocks are joined on the buckets whose texts are not all linked or compared yet, so no candidate is lost.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def _in_blocks(texts: DataFrame, family: Column, banding: Banding) -> DataFrame:
 
 
 def _verified_links(seats: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """Within each ``tile``, link every ``node`` to a ``label``: the first text, pivot before all, that it connects to."""
+    """Within each ``tile``, link every ``node`` to a ``label``: the pivot, or else the first text, that it reaches."""
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("is_pivot", "descending"), ("node", "ascending")])
@@ -124,7 +124,8 @@ def _seats_of_open_buckets(blocks: DataFrame) -> DataFrame:
         .filter(differ("one.label", "other.label") & differ("one.first_block", "other.first_block"))
         .select(F.array_distinct(F.sort_array(F.array("one.block", "other.block"))).alias("blocks"))
         .distinct()
-        .select(F.array_join(F.col("blocks").cast("array<string>"), " ").alias("tile"), F.explode("blocks").alias("block"))
+        .withColumn("tile", F.array_join(F.col("blocks").cast("array<string>"), " "))
+        .select("tile", F.explode("blocks").alias("block"))
     )
     return tiles.join(blocks, "block").select("tile", "node", F.lit(False).alias("is_pivot"))
 

@@ -76,7 +76,8 @@ class HarmonicBins:
         """Take in a document, and give out the sequences that it completes."""
         start, doc_tokens = 0, len(packed_ids) // ID_BYTES
         for length in self._packing.piece_lengths(doc_tokens):
-            size_class, ids = self._packing.capacity // length, packed_ids[start * ID_BYTES : (start + length) * ID_BYTES]
+            size_class = self._packing.capacity // length
+            ids = packed_ids[start * ID_BYTES : (start + length) * ID_BYTES]
             self._open[size_class].append(Piece(doc_id, start, length, doc_tokens, ids))
             if len(self._open[size_class]) == size_class:
                 yield self._open.pop(size_class)
@@ -98,7 +99,7 @@ class HarmonicBins:
 
 def _laid_out(sequence: list[Piece]) -> list[tuple]:
     offsets = itertools.accumulate((piece.length for piece in sequence), initial=0)
-    return [(piece.doc_id, piece.start, piece.length, piece.doc_tokens, offset) for piece, offset in zip(sequence, offsets)]
+    return [(piece.doc_id, piece.start, piece.length, piece.doc_tokens, at) for piece, at in zip(sequence, offsets)]
 
 
 def _as_batch(sequences: list[list[Piece]], sequence_ids: Iterable[int]) -> pa.RecordBatch:

@@ -99,7 +99,12 @@ CORE_RECOGNIZERS = (
         cues="email mail contact courriel correo",
     ),
     Recognizer(
-        "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.75, has_byte_parts, "ip host server client", "version release section"
+        "ip",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        0.75,
+        has_byte_parts,
+        "ip host server client",
+        "version release section",
     ),
     Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", 0.8, passes_luhn, CARD_CUES, NUMBER_COUNTER_CUES),
     Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.75, has_digits(10, 15), PHONE_CUES, NUMBER_COUNTER_CUES),
@@ -200,8 +205,10 @@ def _covered_before(spans: Column) -> Column:
     return _running(F.array_prepend(spans["end"], 0), F.greatest)
 
 
-def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> Column:
-    """The confirmed spans (``kind``, ``start``, ``end``, ``score``) of a text, by start and then as the kinds are listed.
+def personal_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> Column:
+    """A text's confirmed spans (``kind``, ``start``, ``end``, ``score``), by start and then as the kinds are listed.
 
     Positions count code points from 0, the end exclusive. Each kind's matches are leftmost and do not overlap; one that
     fails is not tried again in shorter form. A span that earlier ones cover is left out, unless it is of a core kind.
@@ -226,7 +233,7 @@ def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS
 
 def _with_placeholders(text: Column, spans: Column) -> Column:
     def assemble(code_points: Column, covered: Column) -> Column:
-        # Cutting UTF-8 scans from its start each time; cutting UTF-32 does not. The decoder takes off one byte order mark.
+        # Unlike UTF-8, UTF-32 is cut without a scan from its start. Its decoder takes off one byte order mark.
         def between(start: Column, end: Column) -> Column:
             cut = F.substring(code_points, 4 * start + 1, 4 * (end - start))
             return F.decode(F.concat(F.lit(UTF32_MARK), cut), "UTF-32")

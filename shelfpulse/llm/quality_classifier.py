@@ -49,7 +49,7 @@ LABELLERS = (
 class QualityTraining:
     """The label model sees all documents, the scorer at most ``max_examples`` distinct texts, chosen by their hash.
 
-    The labellers read the columns ``text_signals.SIGNALS``. The default ones suit languages that put spaces between words.
+    Labellers read the columns ``text_signals.SIGNALS``. The default ones suit languages with spaces between words.
     """
 
     labellers: Sequence[Labeller] = LABELLERS
@@ -117,8 +117,13 @@ def train_quality_model(docs: DataFrame, training: QualityTraining = QualityTrai
         if labelled.isEmpty():
             return QualityModel(np.zeros(training.n_features), 0.0, label_model)
         # A soft label is a bad and a good example whose weights add up to 1.
-        examples = labelled.select("features", F.posexplode(F.array(1 - F.col("good"), "good")).alias("label", "weight"))
+        both_ways = F.posexplode(F.array(1 - F.col("good"), "good")).alias("label", "weight")
+        examples = labelled.select("features", both_ways)
         scorer = LogisticRegression(
-            weightCol="weight", regParam=training.penalty, standardization=False, maxIter=training.max_iterations, tol=1e-4
+            weightCol="weight",
+            regParam=training.penalty,
+            standardization=False,
+            maxIter=training.max_iterations,
+            tol=1e-4,
         ).fit(examples.filter(F.col("weight") >= MIN_EXAMPLE_WEIGHT))
     return QualityModel(scorer.coefficients.toArray(), scorer.intercept, label_model)

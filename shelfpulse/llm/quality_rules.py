@@ -30,7 +30,7 @@ WINDOW_WORDS = 5
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A line is boilerplate if it is in over ``max_line_documents`` and over ``max_line_share`` of its host's documents.
+    """A line is boilerplate if over ``max_line_documents`` and over ``max_line_share`` of its host's documents have it.
 
     A document fails by itself with under ``min_words`` words, or over ``max_repeat_percent`` of them in repeated
     windows. It is depleted if, without its boilerplate, under ``min_words`` or ``min_share_left`` of its words remain.
@@ -58,7 +58,8 @@ def _n_repeat_words(tokens: Column) -> Column:
         return F.sort_array(F.filter(by_hash, has_twin)["start"])
 
     def n_covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))))
+        gaps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
+        return _total(gaps)
 
     def count(hashes: Column) -> Column:
         by_hash = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
@@ -138,7 +139,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For every row: ``doc_id``, its :func:`text_measures`, ``base_failed``, ``kept``, ``n_words_left``, ``removed_lines``.
+    """Every row's ``doc_id``, :func:`text_measures`, ``base_failed``, ``kept``, ``n_words_left`` and ``removed_lines``.
 
     A host's documents are its distinct texts that have a word. Copies count once, so that a much-copied article is
     left to deduplication instead of being taken for boilerplate. Rows without a host form one host, as do all rows of

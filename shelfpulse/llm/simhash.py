@@ -86,7 +86,9 @@ def _replicas(prints: DataFrame, max_distance: int) -> DataFrame:
     steps = F.array(*(F.lit(np.array(masks, np.int64)) for masks in by_syndrome))
     stepped = halves.select("*", F.posexplode(steps[_syndrome(F.col("half"))]).alias("nearness", "step"))
     return stepped.select(
-        F.col("half").bitwiseXOR(F.col("step")).alias("anchor"), "fingerprint", (F.col("nearness") == 0).alias("at_home")
+        F.col("half").bitwiseXOR(F.col("step")).alias("anchor"),
+        "fingerprint",
+        (F.col("nearness") == 0).alias("at_home"),
     )
 
 

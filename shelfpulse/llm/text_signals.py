@@ -1,4 +1,4 @@
-"""What the quality classifier sees of a text: shares of kinds of words for its labellers, hashed features for its scorer."""
+"""What the quality classifier sees of a text: kinds of words for its labellers, hashed features for its scorer."""
 
 from __future__ import annotations
 
@@ -85,12 +85,13 @@ class TextBatch:
 
     def signals(self, function_words: Sequence[str]) -> list[np.ndarray]:
         """The ``SIGNALS`` of each text: its number of words, then shares of that number."""
-        by_shape = (pc.match_substring_regex(self._shapes, pattern).to_numpy(False) for pattern in SHAPE_SIGNALS.values())
+        by_shape = (pc.match_substring_regex(self._shapes, each).to_numpy(False) for each in SHAPE_SIGNALS.values())
         is_function_word = pc.is_in(self._vocabulary, pa.array(function_words, pa.string())).to_numpy(False)
         marks = [*(fits[self._shape_codes] for fits in by_shape), is_function_word[self._codes], self._stutters]
         pairs = np.sort(self._cells(self._hashes + mix(self._previous(self._hashes)), 2**40))
         distinct_pairs = self._per_word(self._owners[np.diff(pairs, prepend=-1) != 0])
-        return [self._n_words.astype(np.float64), *(self._per_word(self._owners[mark]) for mark in marks), distinct_pairs]
+        shares = (self._per_word(self._owners[mark]) for mark in marks)
+        return [self._n_words.astype(np.float64), *shares, distinct_pairs]
 
     def features(self, n_features: int) -> SparseRows:
         """The square roots of the relative frequencies of hashed words and of hashed pairs of neighbouring shapes."""

@@ -81,7 +81,7 @@ class TokenStore:
         return touched.select("doc_id", begin.alias("start"), length.alias("n_tokens"), ids.alias("token_ids"))
 
     def checksums(self) -> DataFrame:
-        """Like :meth:`documents`, with ``ids_crc32`` of the stored ids, as little-endian 32-bit integers, in their place."""
+        """Like :meth:`documents`, but with ``ids_crc32`` of the stored ids as little-endian 32-bit integers."""
 
         def compute(id_lists: pa.ListArray) -> list[np.ndarray]:
             return [np.fromiter(map(zlib.crc32, packed(id_lists).to_pylist()), np.int64)]
@@ -110,7 +110,8 @@ def write_token_store(
     order = ["doc_id", "text_hash", "origin"]
     rows = ids_and_texts(docs).withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = map_batches(rows.select("doc_id", F.spark_partition_id().alias("shard"), "text"), encode_shard, DOCUMENT_COLUMNS)
+    rows = rows.select("doc_id", F.spark_partition_id().alias("shard"), "text")
+    encoded = map_batches(rows, encode_shard, DOCUMENT_COLUMNS)
     encoded.write.options(**layout.writer_options()).parquet(f"{folder}/documents")
 
     stored = docs.sparkSession.read.schema(DOCUMENT_COLUMNS).parquet(f"{folder}/documents")

@@ -23,7 +23,7 @@ class Words(NamedTuple):
 
 
 def spelling(separators: bytes, lower_case: bool) -> bytes:
-    """A byte table that turns the ASCII characters of the class ``separators`` into spaces, and A-Z into a-z if asked."""
+    """A byte table that turns the ASCII class ``separators`` into spaces, and A-Z into a-z if asked."""
     table = re.sub(separators, b" ", bytes(range(256)))
     return table.lower() if lower_case else table
 
@@ -49,7 +49,8 @@ def split_words(texts: pa.Array, table: bytes) -> Words:
 
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.view(pa.binary()).to_numpy(False)), np.uint64, len(strings))
+    encoded = strings.view(pa.binary()).to_numpy(False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -79,7 +79,8 @@ def test_unusable_ranks_and_ids_are_refused():
 def test_a_full_piece_cache_changes_nothing():
     codec, library = codec_and_library()
     encoder, texts = encoding.PieceEncoder(codec.encode_text, codec.encode_word, 50_000), awkward_texts()
-    ids = [each for start in range(0, len(texts), 100) for each in encoder(pa.array(texts)[start : start + 100]).to_pylist()]
+    parts = (pa.array(texts)[start : start + 100] for start in range(0, len(texts), 100))
+    ids = [each for part in parts for each in encoder(part).to_pylist()]
     assert ids == [library.encode_ordinary(text) for text in texts]
 
 

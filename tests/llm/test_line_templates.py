@@ -22,7 +22,8 @@ def plain_templates(lines):
     for line in lines:
         supports = sorted((support[field] for field in fields(line) if field in support), reverse=True)
         bar = supports[math.ceil(len(supports) * 70 / 100) - 1] if supports else -1
-        yield line, tuple(token if 2 * support[field] > bar else "<*>" for token, field in zip(words(line), fields(line)))
+        is_constant = (2 * support[field] > bar for field in fields(line))
+        yield line, tuple(token if stays else "<*>" for token, stays in zip(words(line), is_constant))
 
 
 def plain_rows(docs):
@@ -43,7 +44,8 @@ def test_result_equals_the_plain_version(spark, small_dir, tmp_path, capsys):
     rng = random.Random(0)
 
     def line():
-        return " ".join(rng.choices(["get", "put", "ok", "7", "x9", *NAMES], [9, 5, 3, 2, 1, *[0.3] * 6], k=rng.randint(0, 7)))
+        tokens, weights = ["get", "put", "ok", "7", "x9", *NAMES], [9, 5, 3, 2, 1, *[0.3] * 6]
+        return " ".join(rng.choices(tokens, weights, k=rng.randint(0, 7)))
 
     docs = [(5_000 + number, "\n".join(line() for _ in range(6))) for number in range(500)]
     docs += [*ODD_DOCS, *generated_docs(small_dir)]

@@ -34,7 +34,7 @@ def test_similarities_are_exact_and_signatures_estimate_them(monkeypatch):
 
 def test_likeness_of_fingerprints(spark):
     pairs = [(prose(1), prose(1)), (None, ""), (prose(1), prose(2)), (prose(1, 400), prose(1, 400)[:1_200])]
-    rows = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "id int, text string, other string")
+    rows = spark.createDataFrame([(at, *pair) for at, pair in enumerate(pairs)], "id int, text string, other string")
     prints = minhash.with_fingerprints(rows, {"print": "text", "other": "other"})
     found = sorted(prints.select("id", minhash.likeness(F.col("print"), F.col("other")), "text").collect())
     assert [row[1] for row in found] == [1, 1, 0, pytest.approx(jaccard(*map(shingle_set, pairs[3])), abs=0.15)]
@@ -50,7 +50,8 @@ def test_groups_equal_those_of_all_pairs(spark, block_texts):
     texts += [f"{prose(8, 100)} {prose(100 + seed, 5 + seed)}" for seed in range(40)]
     docs = [*enumerate(texts[::-1]), *ODD_DOCS]
     groups = component_ids(docs, [shingle_set(doc[1]) for doc in docs], lambda *sets: jaccard(*sets) >= 0.8)
-    found = minhash_groups.near_duplicate_groups(documents(spark, docs), minhash_groups.Banding(block_texts=block_texts))
+    banding = minhash_groups.Banding(block_texts=block_texts)
+    found = minhash_groups.near_duplicate_groups(documents(spark, docs), banding)
     assert bag(found.select("doc_id", "component_id")) == bag((doc[0], group) for doc, group in zip(docs, groups))
 
 

@@ -39,7 +39,7 @@ def plain_row(doc_id, text):
 
 def test_core_spans_equal_those_of_the_plain_patterns(spark, small_dir, tmp_path, capsys):
     rng = random.Random(1)
-    pieces = ["a@b.c", "_", "x", "@", ".", "-", " ", "+1", "(", "😍", "1.2.3.4", "256", "0000000000001", "4111111111111111"]
+    pieces = [*"_x@.- (😍", "a@b.c", "+1", "1.2.3.4", "256", "0000000000001", "4111111111111111"]
     docs = [(5_000 + number, "".join(rng.choices(pieces, k=rng.randint(1, 14)))) for number in range(1_500)]
     docs += [*ODD_DOCS, *generated_docs(small_dir)]
     result = queries.personal_data(spark, write_documents(tmp_path, docs))
@@ -52,7 +52,7 @@ def test_core_spans_equal_those_of_the_plain_patterns(spark, small_dir, tmp_path
 
 
 def test_context_moves_the_score(spark):
-    texts = ["at 10.0.0.1 now", "the server 10.0.0.1", "Version 10.0.0.1", "server" + " " * 50 + "10.0.0.1", "observer 1.1.1.1"]
+    texts = ["at 10.0.0.1 now", "the server 10.0.0.1", "Version 10.0.0.1", f"{'server':56}10.0.0.1", "observer 1.1.1.1"]
     found = pii.find_personal_data(documents(spark, enumerate(texts)), pii.CORE_RECOGNIZERS[1:2])
     assert [row.spans[0].score for row in sorted(found.collect())] == [0.75, 1.0, 0.55, 0.75, 0.75]
 

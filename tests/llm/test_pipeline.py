@@ -11,13 +11,14 @@ from tests.llm.corpus import ODD_DOCS, library_ids, prose, write_documents
 def test_each_stage_takes_effect(spark, tmp_path):
     docs = [(number, f"{prose(number)}\nAll about our shop", "shop") for number in range(4)]
     docs += [(10 + number, f"Seen {number} times today\n{prose(10 + number)}", f"blog {number}") for number in range(5)]
-    docs += [(20, prose(20)), (21, prose(20).replace(" ", "  ")), (22, "buy now " * 40), (23, f"{prose(23)} a@b.example")]
+    docs += [(20, prose(20)), (21, prose(20).replace(" ", "  "))]
+    docs += [(22, "buy now " * 40), (23, f"{prose(23)} a@b.example")]
     wanted = {doc_id: prose(doc_id) for doc_id in (0, 1, 2, 3, 11, 12, 13, 14, 20)}
     wanted |= {10: docs[4][1], 23: f"{prose(23)} [EMAIL]", None: prose(901), 900: prose(902), 901: prose(903)}
     docs += [doc for doc in ODD_DOCS[:-2] if doc != (901, prose(904))]
 
     found = {}
-    for piece in sorted(corpus_pipeline.run(spark, write_documents(tmp_path, docs)).collect(), key=lambda row: row.start):
+    for piece in corpus_pipeline.run(spark, write_documents(tmp_path, docs)).orderBy("start").collect():
         found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.packed_ids, "<u4"))
     assert found == {doc_id: [*ids, 0] for doc_id, ids in zip(wanted, library_ids(wanted.values()))}
 

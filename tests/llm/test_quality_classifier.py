@@ -14,8 +14,10 @@ from tests.llm.corpus import ODD_DOCS, bag, documents, prose, words, write_docum
 def test_accuracies_are_recovered_without_the_truth():
     rng, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6, 0.55])
     truth = rng.random((50_000, 1)) < 0.7
-    votes = np.where(rng.random((50_000, 5)) < 0.3, weak_labels.ABSTAIN, truth == (rng.random((50_000, 5)) < accuracies))
-    model = weak_labels.estimate(list(map(weak_labels.Labeller, "abcde")), *np.unique(votes, axis=0, return_counts=True))
+    abstains, is_right = rng.random((50_000, 5)) < 0.3, rng.random((50_000, 5)) < accuracies
+    votes = np.where(abstains, weak_labels.ABSTAIN, truth == is_right)
+    ballots, counts = np.unique(votes, axis=0, return_counts=True)
+    model = weak_labels.estimate(list(map(weak_labels.Labeller, "abcde")), ballots, counts)
     assert list(model.accuracies().values()) == pytest.approx(accuracies, abs=0.02)
     assert model.class_shares[weak_labels.GOOD] == pytest.approx(0.7, abs=0.02)
     by_majority = (votes == weak_labels.GOOD).sum(axis=1) >= (votes == weak_labels.BAD).sum(axis=1)
@@ -34,7 +36,8 @@ def test_shapes_and_signals():
 @pytest.fixture(scope="module")
 def model(spark, data_dir):
     """Trained on the documents that have no label, with fewer examples than there are."""
-    unlabelled = queries.read_documents(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id", "anti")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    unlabelled = queries.read_documents(spark, data_dir).join(labels, "doc_id", "anti")
     return train_quality_model(unlabelled, QualityTraining(max_examples=500))
 
 

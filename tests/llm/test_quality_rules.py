@@ -36,7 +36,7 @@ def test_verdicts_equal_plain_counting(spark, small_dir, tmp_path, capsys):
     rng = random.Random(0)
     pieces = ["a ", "b ", "a b a b a ", "\n", "\r\n", "é# ", "<😍> ", f"\n{prose(1, 12)}\n", "\nHome | About\n"]
     docs = [
-        (5_000 + number, "".join(rng.choices(pieces, k=rng.randint(1, 30))) + prose(number, number % 40), f"s{number % 3}")
+        (5_000 + number, "".join(rng.choices(pieces, k=number % 30)) + prose(number, number % 41), f"s{number % 3}")
         for number in range(1_000)
     ]
     docs += [(4_999, "again " * 100_000), *ODD_DOCS, *generated_docs(small_dir)]

@@ -60,7 +60,7 @@ def test_no_link_is_lost_in_crowded_anchors(spark, max_distance, block_size):
         return (value ^ sum(1 << place for place in rng.sample(places, n_bits))) - 2**63
 
     centres = [rng.getrandbits(64) for _ in range(300)]
-    prints = {flipped(centre, range(64), n_bits) for centre in centres for n_bits in (0, max_distance + rng.randint(0, 1))}
+    prints = {flipped(centre, range(64), n) for centre in centres for n in (0, max_distance + rng.randint(0, 1))}
     prints = sorted(prints | {flipped(centres[0], range(30, 64), rng.randint(2, 7)) for _ in range(300)})
     frame = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
     links = simhash.link_fingerprints(frame, simhash.SimHashSettings(3, max_distance, block_size)).collect()

@@ -56,7 +56,7 @@ def test_the_files_have_the_stated_layout(stored):
 
 
 def test_checksums_of_odd_rows(spark, tmp_path):
-    rows = sorted(queries.stored_tokens(spark, write_documents(tmp_path, ODD_DOCS)).collect(), key=lambda row: row.start)
+    rows = queries.stored_tokens(spark, write_documents(tmp_path, ODD_DOCS)).orderBy("start").collect()
     id_lists = [np.array([*ids, 2], "<u4") for ids in library_ids(doc[1] for doc in ODD_DOCS)]
     wanted = bag((doc[0], len(ids), zlib.crc32(ids)) for doc, ids in zip(ODD_DOCS, id_lists))
     assert bag((row.doc_id, row.n_tokens, row.ids_crc32) for row in rows) == wanted
