@@ -127,10 +127,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--topics", type=int, default=TopicSettings.n_topics, help="number of complaint topics")
     run.set_defaults(action=_run)
 
-    rescore = commands.add_parser("rescore", parents=[inputs], help="publish the report again from a run's saved models")
+    rescore = commands.add_parser("rescore", parents=[inputs], help="publish the report again from saved models")
     rescore.add_argument("--run", required=True, help="output folder of the product health run whose models to use")
     rescore.add_argument("--updates", help="Parquet table of later catalogue records")
-    rescore.add_argument("--next-reviews", nargs="+", action="append", default=[], help="a later export; may be repeated")
+    rescore.add_argument("--next-reviews", nargs="+", action="append", default=[], help="a later export; repeatable")
     rescore.set_defaults(action=_rescore)
 
     report = commands.add_parser("report", help="figures and chart data for a selection from a published report")

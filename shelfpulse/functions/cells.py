@@ -41,7 +41,7 @@ _SLASHED = f"({_TWO_DIGITS})/({_TWO_DIGITS})/({_YEAR})((?: {_CLOCK})?)"
 
 
 class TimeFormat(NamedTuple):
-    """A way to write times: a ``pattern`` for the whole cell and, unless that is ISO already, its groups in ISO order."""
+    """A way to write times: a ``pattern`` for the whole cell and, unless that is ISO, its groups in ISO order."""
 
     name: str
     pattern: str

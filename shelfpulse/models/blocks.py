@@ -42,7 +42,7 @@ Weigher = Callable[[SparseBlock, np.ndarray], np.ndarray]
 
 
 def _solve_by_active_sets(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """One column exactly (Lawson and Hanson, 1974): free the most promising weight, and fix any that would go below 0."""
+    """One column exactly (Lawson and Hanson, 1974): free the most promising weight, and fix any that reaches 0."""
     solution, is_free = np.zeros_like(target), np.zeros(len(target), bool)
     for _ in range(MAX_EXCHANGES_PER_COMPONENT * len(target)):
         slopes = np.where(is_free, 0.0, target - gram @ solution)

@@ -37,7 +37,8 @@ def _read_nodes(spark: SparkSession, model: RatingModel) -> _Nodes:
     nodes = (
         tree_nodes(spark, model.trees)
         .select("*", "split.featureIndex", F.get("split.leftCategoriesOrThreshold", 0).alias("boundary"))
-        .select("treeID", "id", "prediction", "leftChild", "rightChild", "featureIndex", "boundary", F.get("impurityStats", 0))
+        .withColumn("size", F.get("impurityStats", 0))
+        .select("treeID", "id", "prediction", "leftChild", "rightChild", "featureIndex", "boundary", "size")
         .toArrow()
         .sort_by([("treeID", "ascending"), ("id", "ascending")])
     )

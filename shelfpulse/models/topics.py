@@ -133,7 +133,8 @@ class TopicModel:
         """Load a saved model."""
         table = spark.read.parquet(path).toArrow().sort_by("term")
         topics, first = np.ascontiguousarray(np.array(table["weights"].to_pylist()).T), table[:1].to_pylist()[0]
-        inherited = TopicIdentities(tuple(first["stable_ids"]), first["next_free_id"]) if "stable_ids" in first else None
+        stable_ids = first.get("stable_ids")
+        inherited = TopicIdentities(tuple(stable_ids), first["next_free_id"]) if stable_ids else None
         return cls(tfidf.Vocabulary.from_table(table), topics, inherited)
 
 

@@ -101,7 +101,7 @@ def baseline_report(products: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def beside_earlier_report(report: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add each product's ``old_negative_rate``, ``old_topic`` and ``old_flag``; null where the earlier report lacks it."""
+    """Add ``old_negative_rate``, ``old_topic`` and ``old_flag``; null where the earlier report lacks the product."""
     old = earlier.select("product_id", "negative_rate", "top_complaint_topic", "risk_flag").toDF(
         "old_id", "old_negative_rate", "old_topic", "old_flag"
     )

@@ -76,4 +76,5 @@ def with_running_total(rows: DataFrame, order: Ordering, value: str, total: str)
     sums = stretches.groupBy("_stretch").agg(F.sum(value).alias("sum"))
     shifts = sums.select("_stretch", (F.sum("sum").over(Window.orderBy("_stretch")) - F.col("sum")).alias("_shift"))
     within = F.sum(value).over(Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    return stretches.join(F.broadcast(shifts), "_stretch").select(*rows.columns, (within + F.col("_shift")).alias(total))
+    shifted = stretches.join(F.broadcast(shifts), "_stretch")
+    return shifted.select(*rows.columns, (within + F.col("_shift")).alias(total))

@@ -61,7 +61,9 @@ def normalize_reviews(raw_reviews: DataFrame) -> DataFrame:
     return texts.withColumn("review_length", word_count(F.col("review_text")))
 
 
-def usable_reviews(raw_reviews: DataFrame, carry: Sequence[str] = (), time_formats: TimeFormats = ISO_ONLY) -> DataFrame:
+def usable_reviews(
+    raw_reviews: DataFrame, carry: Sequence[str] = (), time_formats: TimeFormats = ISO_ONLY
+) -> DataFrame:
     """The records with a product, a rating and enough text, labelled and keyed; repeats are still in.
 
     Every step works on one row at a time, so the input may be a stream.

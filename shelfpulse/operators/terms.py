@@ -124,7 +124,7 @@ def product_complaint_terms(complaints: DataFrame, stop_words: DataFrame, n: int
 
 
 def emerging_terms(complaints: DataFrame, stop_words: DataFrame, min_reviews: int = 5, min_lift: int = 2) -> DataFrame:
-    """The words that ``min_reviews`` complaints with ``is_new`` hold, and a ``min_lift`` times larger share than before.
+    """The words held by ``min_reviews`` complaints with ``is_new``, and by ``min_lift`` times their earlier share.
 
     The old share is smoothed by one review, so that a word never seen before has a lift too. The input is read
     three times. A word is counted per product first, so even the commonest reaches no task whole.

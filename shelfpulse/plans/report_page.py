@@ -44,7 +44,7 @@ def report_page(
 
 
 def page_layout(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The :func:`page_tables` as one: a ``label`` and a ``figure`` per ``filter_id``, ``page_section`` and ``place``."""
+    """The :func:`page_tables` as one: ``label`` and ``figure`` per ``filter_id``, ``page_section`` and ``place``."""
 
     def section(rows: DataFrame, name: Column | str, label: str, figure: Column) -> DataFrame:
         cells = rows.select("filter_id", F.lit(name), F.col("place").cast("bigint"), label, figure.cast("double"))

@@ -40,7 +40,11 @@ class SavedModels(NamedTuple):
         folders = (paths.sentiment_model, paths.rating_model, paths.topic_model)
         if unusable := [folder for folder in folders if not is_finished(spark, folder)]:
             raise FileNotFoundError(f"Models are absent or unfinished: {', '.join(unusable)}")
-        return cls(*(kind.load(spark, folder) for kind, folder in zip((SentimentModel, RatingModel, TopicModel), folders)))
+        return cls(
+            SentimentModel.load(spark, paths.sentiment_model),
+            RatingModel.load(spark, paths.rating_model),
+            TopicModel.load(spark, paths.topic_model),
+        )
 
 
 def rescore_products(
@@ -72,7 +76,8 @@ def rescore_products(
         reviews = write_parquet(reviews, paths.scored_reviews)
 
         def rate() -> DataFrame:
-            by_labels = features.product_features(current.select(*schemas.CLEAN_PRODUCTS), features.review_stats(reviews))
+            stats = features.review_stats(reviews)
+            by_labels = features.product_features(current.select(*schemas.CLEAN_PRODUCTS), stats)
             return saved.rating.score(materialize(features.with_model_rates(by_labels, reviews)))
 
         def find_complaints() -> DataFrame:

@@ -97,7 +97,7 @@ def product_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emerging_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complaint words that surge in the next reviews, known to the topic model or not, and the product each hits most."""
+    """The complaint words that surge in the next reviews, known ones or not, and the product that each hits most."""
     shop = Shop(spark, data_dir)
     complaints = negative_reviews(shop.old_and_new_reviews()).select("product_id", "review_text", "is_new")
     return terms.emerging_terms(materialize(complaints), shop.table("stop_words"))

@@ -69,7 +69,7 @@ def rating_input_importance(spark: SparkSession, data_dir: str, learner: Learner
 def explain_expected_ratings(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
-    """Every expected rating of the product health run as a baseline plus one contribution per input, beside its flag."""
+    """Each expected rating of the product health run as a baseline plus one contribution per input, beside its flag."""
     shop, paths = Shop(spark, data_dir), OutputPaths.of(output_path(spark, output, "explained_run"))
     data = prepare_and_save(shop.table("raw_products"), shop.raw_reviews(), paths, settings.time_formats)
     rated = rate_products(data, paths, settings)

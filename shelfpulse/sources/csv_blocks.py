@@ -31,7 +31,8 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 _STATES = (0, 1)
 _FOLLOWED_LINES = (
-    "value string, file_path string, block long, line_no long, before array<long>, after array<long>, n_begun array<long>"
+    "value string, file_path string, block long, line_no long, "
+    "before array<long>, after array<long>, n_begun array<long>"
 )
 
 
@@ -63,7 +64,8 @@ def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             state, n_begun = after[-1], begun[-1]
             lines = lines.drop_columns(["step", "is_filled"])
             for name, pairs in {"before": before, "after": after, "n_begun": begun}.items():
-                lines = lines.append_column(name, pa.ListArray.from_arrays(np.arange(0, pairs.size + 1, 2), pairs.ravel()))
+                offsets = np.arange(0, pairs.size + 1, 2)
+                lines = lines.append_column(name, pa.ListArray.from_arrays(offsets, pairs.ravel()))
             yield lines
 
 
@@ -83,12 +85,13 @@ def _followed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Each block's true ``start`` state, by the rule of :func:`_states_after`, and the records before it in its file."""
+    """Each block's true ``start`` state, by the rule of :func:`_states_after`, and its file's records before it."""
 
     def at_end(name: str) -> Column:
         return F.array(*(F.max_by(F.col(name)[start], "line_no") for start in _STATES))
 
-    blocks = lines.groupBy("file_path", "block").agg(at_end("after").alias("step"), at_end("n_begun").alias("n_records"))
+    blocks = lines.groupBy("file_path", "block")
+    blocks = blocks.agg(at_end("after").alias("step"), at_end("n_begun").alias("n_records"))
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     from_outside, from_inside, flips = F.col("step")[0], F.col("step")[1], F.col("flips")
     settled = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True)
@@ -116,6 +119,7 @@ def record_texts(lines: DataFrame) -> DataFrame:
         raise ValueError(f"A quote in record {runaway.position} of {runaway.file_path} is not closed")
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))["value"]
     joined = in_several_lines.agg(F.array_join(in_order, "\n").alias("value"))
-    records = placed.filter((before + after == 0) & ~F.col("value").isin("", "\r")).select(*joined.columns).union(joined)
+    in_one_line = placed.filter((before + after == 0) & ~F.col("value").isin("", "\r"))
     value = F.col("value")
-    return records.withColumn("value", F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value))
+    without_line_end = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return in_one_line.select(*joined.columns).union(joined).withColumn("value", without_line_end)

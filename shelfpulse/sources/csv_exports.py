@@ -76,7 +76,8 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _with_file_ids(found: DataFrame, files: FileList) -> DataFrame:
     if isinstance(files, ExportFolder):
-        found = found.withColumn("file_id", F.regexp_extract("file_path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("long"))
+        in_folder_name = F.regexp_extract("file_path", r"/file_id=(-?\d+)/[^/]+$", 1)
+        found = found.withColumn("file_id", in_folder_name.try_cast("long"))
     else:
         spark, paths = found.sparkSession, paths_of(files)
         ids = list(files) if isinstance(files, Mapping) else range(len(paths))
@@ -87,7 +88,7 @@ def _with_file_ids(found: DataFrame, files: FileList) -> DataFrame:
 
 
 class CsvExports:
-    """Export files, scanned once and alike whatever their size. Raises ``FileNotFoundError`` naming every absent one."""
+    """Export files, scanned once and alike at any size. Raises ``FileNotFoundError`` naming every absent one."""
 
     def __init__(self, spark: SparkSession, files: FileList) -> None:
         self._records = record_texts(_read_lines(spark, paths_of(files)))

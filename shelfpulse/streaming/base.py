@@ -75,7 +75,8 @@ class ReviewStreamJob(ABC):
             is_new = not self._staged.is_finished(batch)
             if is_new:
                 self._staged.write(first_copies(self._slimmed(usable_reviews(records))), batch)
-            self._update_table(read_new_reviews(records.sparkSession, self._staged_path, self._columns, max_batch_bytes))
+            new_reviews = read_new_reviews(records.sparkSession, self._staged_path, self._columns, max_batch_bytes)
+            self._update_table(new_reviews)
             if is_new:
                 filesystem.discard(self.spark, self._staged.folder(batch))
 

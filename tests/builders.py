@@ -137,7 +137,8 @@ def write_awkward_shop(folder: Path) -> str:
         | {"exported_at": datetime(2024, 12, rng.randint(1, 2))}
         for update_id in rng.sample(range(500), 50)
     ]
-    times = ["01/02/2025", "14/03/2025 23:59:59", "30/02/2025", "2025-01-05T10:00:00.25", " 03/09/2025 02:30:00\t", "NA"]
+    times = ["01/02/2025", "14/03/2025 23:59:59", "30/02/2025", "2025-01-05T10:00:00.25"]
+    times += [" 03/09/2025 02:30:00\t", "NA"]
     next_cells = {**review_cells, "shard": [9], "submission_time": times, "product_id": ["P1", "P2", "N1", "p1", None]}
     next_cells["review_text"] = [*texts[7:20], *(f"The parcel came {days} days late, it leaks" for days in range(30))]
     return write_shop(

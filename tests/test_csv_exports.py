@@ -61,7 +61,8 @@ def in_order(records):
 
 @pytest.mark.parametrize("block_bytes", [1_000_000, 60])
 def test_awkward_files(spark, tmp_path, block_bytes):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.maxPartitionNum": "3"}):
+    layout = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.maxPartitionNum": "3"}
+    with settings(spark, layout):
         records = CsvExports(spark, write_files(tmp_path, AWKWARD_FILES)).read(COLUMNS)
     wanted = plain_reading(dict(enumerate(AWKWARD_FILES)), COLUMNS)
     assert in_order(records) == wanted
@@ -78,7 +79,8 @@ def test_random_cells_read_whole_or_in_blocks_that_start_anywhere(spark, tmp_pat
         cells = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in COLUMNS]
         csv.writer(buffer, lineterminator=rng.choice(["\n", "\r\n"])).writerow(cells)
         buffer.write(rng.choice(["", "", "\n", '7" pan,x,y\n']))
-    layout = {"files.maxPartitionBytes": block_bytes, "files.maxPartitionNum": 6, "execution.arrow.maxRecordsPerBatch": 7}
+    layout = {"files.maxPartitionBytes": block_bytes, "files.maxPartitionNum": 6}
+    layout["execution.arrow.maxRecordsPerBatch"] = 7
     with settings(spark, {f"spark.sql.{name}": str(value) for name, value in layout.items()}):
         records = CsvExports(spark, write_files(tmp_path, [buffer.getvalue()])).read(COLUMNS)
     assert in_order(records) == plain_reading({0: buffer.getvalue()}, COLUMNS)

@@ -53,7 +53,7 @@ def test_default_ensembles(spark):
 def alike_but_for_brand(spark, n_products, brand, stars):
     """Products that differ only in their brand and their rating, both of which follow from ``id``."""
     constants = {name: F.lit(1.0 if name in rating_inputs.NUMERIC_INPUTS else "same") for name in INPUTS}
-    own = {"product_id": F.col("id").cast("string"), "brand_name": F.expr(brand), "rating": F.expr(stars).cast("double")}
+    own = {"product_id": F.expr("string(id)"), "brand_name": F.expr(brand), "rating": F.expr(stars).cast("double")}
     return spark.range(n_products).withColumns(constants | own)
 
 
@@ -73,7 +73,8 @@ def test_rare_brands_are_learned_among_very_many_products(spark):
 
 def test_trees_that_drew_no_product_do_not_pull_the_forest_down(spark):
     products = alike_but_for_brand(spark, 1, "'Aster'", "4")
-    explained = rating_explanations.explain_ratings(rating.fit_rating(products, rating.RandomForest(n_trees=30)), products)
+    model = rating.fit_rating(products, rating.RandomForest(n_trees=30))
+    explained = rating_explanations.explain_ratings(model, products)
     assert tuple(explained.select("predicted_rating", "baseline_rating").first()) == pytest.approx((4, 4))
 
 

@@ -114,7 +114,8 @@ def test_small_shop(spark, worked_dir, name):
 def test_profile_and_funnel(spark, worked_dir):
     profile = [("raw_products", "price_usd", 7, 1, 1, 10, 501), ("raw_reviews", "rating", 8, 0, 1, 1, 5)]
     assert rounded(profile) < rows_of(spark, "raw_column_profile", worked_dir)
-    funnel = [("raw_products", "kept", 3, 3 / 7), ("raw_products", "repeated_id", 2, 2 / 7), ("raw_reviews", "kept", 6, 0.75)]
+    funnel = [("raw_products", "kept", 3, 3 / 7), ("raw_products", "repeated_id", 2, 2 / 7)]
+    funnel += [("raw_reviews", "kept", 6, 0.75), ("raw_reviews", "repeated_text", 1, 0.125)]
     assert rounded(funnel) < rows_of(spark, "cleaning_funnel", worked_dir)
 
 
@@ -149,7 +150,8 @@ def test_thirty_day_windows_skipped_months_and_past_flags(spark, tmp_path):
     reviews = reviews_on(*(("P1", day, stars) for day, stars in zip(days, ["1", "5", "55", "5555", "15"])))
     folder = write_shop(tmp_path, raw_products=[{}], raw_reviews=reviews[::-1])
     windows = [(1, 1, 1), (1, 2, 0.5), (2, 3, 0), (4, 7, 0), (2, 2, 0.5)]
-    assert rows_of(spark, "brand_rolling_negative_rate", folder) == {("Aster", day, *w) for day, w in zip(days, windows)}
+    rolling = {("Aster", day, *window) for day, window in zip(days, windows)}
+    assert rows_of(spark, "brand_rolling_negative_rate", folder) == rolling
     assert rows_of(spark, "monthly_product_feedback", folder) == {
         ("P1", january, 4, 4, 0.25, None, 0.25),
         ("P1", february, 4, 5, 0, 0.25, 0.125),
@@ -199,7 +201,9 @@ def test_input_drift(spark, tmp_path):
     assert len(drift) == 14 and rounded(wanted) < drift
 
 
-@pytest.mark.parametrize(("name", "n_rows"), [("emerging_complaint_terms", 0), ("risk_flag_backtest", 0), ("rating_input_drift", 14)])
+@pytest.mark.parametrize(
+    ("name", "n_rows"), [("emerging_complaint_terms", 0), ("risk_flag_backtest", 0), ("rating_input_drift", 14)]
+)
 def test_empty_tables(spark, tmp_path, name, n_rows):
     assert len(rows_of(spark, name, write_shop(tmp_path))) == n_rows
 
@@ -212,7 +216,8 @@ def test_time_formats_are_tried_in_order(spark, tmp_path):
         "14/03/2024 23:59:59": (datetime(2024, 3, 14, 23, 59, 59), "day_first"),
         "N/A": (None, "missing"),
     }
-    unreadable = ["1/5/25", "30/02/2024", "01/02/2025T10:00:00", "01/02/2025 24:00:00", "2024-03-10 02:30:00.1234567", " "]
+    unreadable = ["1/5/25", "30/02/2024", "01/02/2025T10:00:00", "01/02/2025 24:00:00"]
+    unreadable += ["2024-03-10 02:30:00.1234567", " "]
     readings |= dict.fromkeys(unreadable, (None, "unreadable"))
     records = reviews_on(*(("P1", cell, "5") for cell in readings))
     wanted = {("next_reviews", order, *reading) for order, reading in enumerate(readings.values(), 1)}
