@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.batches import Batches, flat_items, map_batches, map_texts, owners_of, ranges, slices
 from shelfpulse.llm.components import group_documents, keep_first_of_groups, local_roots
 from shelfpulse.llm.documents import row_key, whole_text
-from shelfpulse.operators.joins import join_lookup
+from shelfpulse.llm.tiles import seat_in_tiles
 
 HASH_SEED = 42
 HALF_BITS = 32
@@ -94,26 +94,10 @@ def _replicas(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _tiles(replicas: DataFrame, block_size: int) -> DataFrame:
     """Per anchor, every block of its ``residents`` beside every block of its ``visitors``, who include them."""
-    census = replicas.groupBy("anchor").agg(F.count_if("at_home").alias("n_residents"), F.count("*").alias("n_all"))
-    grids = census.filter("n_residents > 0 AND n_all > 1").select(
-        "anchor",
-        F.ceil(F.col("n_residents") / block_size).alias("n_rows"),
-        F.ceil(F.col("n_all") / block_size).alias("n_columns"),
-    )
-    own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), size) for size in ("n_rows", "n_columns"))
-    rows, columns = (F.sequence(F.lit(0), F.col(size) - 1) for size in ("n_rows", "n_columns"))
-
-    def seat(row: Column, column: Column, resides: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(resides).alias("resides"))
-
-    visits = F.transform(rows, lambda row: seat(row, own_column, False))
-    stays = F.transform(columns, lambda column: seat(own_row, column, True))
-    seats = join_lookup(replicas, grids, ["anchor"], "inner").select(
-        "anchor", "fingerprint", F.inline(F.when(F.col("at_home"), F.concat(visits, stays)).otherwise(visits))
-    )
-    return seats.groupBy("anchor", "row", "column").agg(
-        F.collect_list(F.when(F.col("resides"), F.col("fingerprint"))).alias("residents"),
-        F.collect_list(F.when(~F.col("resides"), F.col("fingerprint"))).alias("visitors"),
+    seats = seat_in_tiles(replicas.toDF("bucket", "node", "is_seeker"), F.lit(1 / block_size))
+    return seats.groupBy("tile").agg(
+        F.collect_list(F.when(F.col("seeks"), F.col("node"))).alias("residents"),
+        F.collect_list(F.when(~F.col("seeks"), F.col("node"))).alias("visitors"),
     )
 
 
