@@ -23,7 +23,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame) -> None:
         self.table, n_bytes = materialize_and_measure(table)
-        self.is_small = n_bytes <= MAX_BROADCAST_BYTES and self.table.count() <= MAX_BROADCAST_ROWS
+        self.is_small = n_bytes <= MAX_BROADCAST_BYTES and self.table.coalesce(1).count() <= MAX_BROADCAST_ROWS
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", names: Sequence[str] = ()) -> DataFrame:
         """Join ``rows`` to the table, whose columns go by ``names`` if those are given."""
