@@ -16,11 +16,19 @@ from shelfpulse.runtime.shipping import ship_library
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 4 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a task that uses this library."""
-    ship_library(rows.sparkSession)
+    """``mapInArrow`` for a task that uses this library.
+
+    Unless the session's owner has set it, this lowers Spark's Arrow batch size for good, as both the JVM and
+    Python hold several copies of a batch. The plan runs later, so the setting cannot be put back here.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    ship_library(spark)
     return rows.mapInArrow(task, schema)
 
 

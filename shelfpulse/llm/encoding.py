@@ -13,18 +13,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
 from shelfpulse.llm.batches import binary_array, flat_bytes, flat_items
+from shelfpulse.llm.word_arrays import hash_strings
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 # The split pattern of the GPT-2 family of byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-MAX_CACHE_BYTES = 192 * 1024 * 1024
-CACHE_ENTRY_BYTES = 128
+ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
+CACHE_SLOTS = 2**23
+MAX_CACHE_BYTES = 48 * 1024 * 1024
 
 
 def _byte_class(pattern: bytes) -> Callable[[bytes], np.ndarray]:
@@ -39,7 +43,6 @@ _is_ascii_punctuation = _byte_class(rb"[!-/:-@\[-`{-~]")
 _opens_no_space = _byte_class(rb"[^\x09-\x0D\x1C-\x20\xC2\xE1\xE2\xE3]")
 # After the byte C3, these complete a letter from À to ÿ.
 _ends_accented_letter = _byte_class(rb"[\x80-\x96\x98-\xB6\xB8-\xBF]")
-_is_one_word = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++").fullmatch
 
 
 def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -61,10 +64,11 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(values, bounds), np.searchsorted(bounds, offsets)
 
 
-class PieceEncoder(dict[bytes, bytes]):
+class PieceEncoder:
     """An :data:`Encoder` that remembers the ids of the pieces it has met, and starts afresh when its memory is full.
 
-    ``encode_text`` must split by ``SPLIT_PATTERN``; ``encode_word`` gets the bytes of what is a single match.
+    ``encode_text`` must split by ``SPLIT_PATTERN``; ``encode_word`` gets the bytes of what is a single match. A piece's
+    hash leads to one remembered piece, which is compared with it; where two share a slot, the later takes it over.
     """
 
     def __init__(
@@ -73,23 +77,38 @@ class PieceEncoder(dict[bytes, bytes]):
         encode_word: Callable[[bytes], list[int]],
         max_bytes: int = MAX_CACHE_BYTES,
     ) -> None:
-        self._encode_text, self._encode_word = encode_text, encode_word
-        self._n_bytes, self._max_bytes = 0, max_bytes
-
-    def __missing__(self, piece: bytes) -> bytes:
-        ids = self._encode_word(piece) if _is_one_word(piece) else self._encode_text(piece.decode())
-        self[piece] = id_bytes = array.array("i", ids).tobytes()
-        self._n_bytes += CACHE_ENTRY_BYTES + len(piece) + len(id_bytes)
-        return id_bytes
+        self._encode_text, self._encode_word, self._max_bytes = encode_text, encode_word, max_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self._entry_by_slot = np.zeros(CACHE_SLOTS, np.int32)
+        self._pieces = self._id_bytes = pa.array([b""])
+
+    def _encode(self, pieces: pa.Array) -> pa.Array:
+        are_words = pc.match_substring_regex(pieces.view(pa.string()), ONE_WORD).to_numpy(False)
+        ids, offsets = array.array("i"), [0]
+        for piece, is_word in zip(pieces.to_numpy(False), are_words.tolist()):
+            ids.fromlist(self._encode_word(piece) if is_word else self._encode_text(piece.decode()))
+            offsets.append(len(ids))
+        return binary_array(np.asarray(ids), np.array(offsets))
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        slots = hash_strings(distinct) % CACHE_SLOTS
+        entries = self._entry_by_slot[slots]
+        is_new = pc.not_equal(self._pieces.take(entries), distinct).to_numpy(False)
+        new_pieces = distinct.filter(is_new)
+        entries[is_new] = self._entry_by_slot[slots[is_new]] = len(self._pieces) + np.arange(len(new_pieces))
+        self._pieces = pa.concat_arrays([self._pieces, new_pieces])
+        self._id_bytes = pa.concat_arrays([self._id_bytes, self._encode(new_pieces)])
+        return entries
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._n_bytes > self._max_bytes:
-            self.clear()
-            self._n_bytes = 0
+        if self._pieces.nbytes + self._id_bytes.nbytes > self._max_bytes:
+            self._forget()
         pieces, offsets = cut_into_pieces(texts)
         coded = pieces.dictionary_encode()
-        id_bytes = pa.array(list(map(self.__getitem__, coded.dictionary.to_numpy(False))), pa.binary())
-        values, bounds = flat_bytes(id_bytes.take(coded.indices))
+        entries = self._entries(coded.dictionary)
+        values, bounds = flat_bytes(self._id_bytes.take(entries).take(coded.indices))
         ids = values.view(np.int32)
         return pa.ListArray.from_arrays(bounds[offsets] // ids.itemsize, ids)
 

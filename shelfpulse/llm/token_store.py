@@ -46,6 +46,9 @@ class StoreLayout:
             "parquet.page.size.row.check.min": 1,
             "parquet.page.size.row.check.max": 16,
             "parquet.enable.dictionary": "true",
+            # Nobody filters by the smallest or largest id of a page, and keeping track costs time for every token.
+            "parquet.column.statistics.enabled#token_ids.list.element": "false",
+            "parquet.size.statistics.enabled": "false",
         } | {f"parquet.enable.dictionary#{name}": "false" for name in DELTA_ENCODED}
 
 
