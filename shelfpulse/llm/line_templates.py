@@ -35,10 +35,9 @@ class TemplateTree:
     keep_first: bool = False
 
 
-def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    lines = numbered_lines(docs, row_key=row_key()).select(
-        "row_key", "line_no", F.xxhash64("line").alias("line_hash"), words(F.col("line")).alias("tokens")
-    )
+def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Replace ``line`` by its ``line_hash``, its ``tokens`` and the ``leaf`` that they lead to."""
+    lines = lines.withColumns({"line_hash": F.xxhash64("line"), "tokens": words(F.col("line"))}).drop("line")
     path = F.transform(
         F.slice("tokens", 1, tree.leading_tokens),
         lambda token: F.when(token.rlike(VARIABLE_MARK), WILDCARD).otherwise(token),
@@ -82,12 +81,13 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     recurs = F.col("n_documents") >= tree.min_documents
 
     def job() -> DataFrame:
-        parsed = _parsed_lines(docs, tree)
-        lines = materialize(parsed.drop("tokens"))
-        # A template cannot recur unless its leaf does, so the tokens of most lines are never shuffled.
+        lines = materialize(_parsed(numbered_lines(docs, row_key=row_key()), tree).drop("tokens"))
+        # A template cannot recur unless its leaf does, so most lines are never split again, nor their text shuffled.
         busy_leaves = lines.groupBy("leaf").agg(n_documents).filter(recurs).select("leaf")
-        variants = join_lookup(parsed.select("leaf", "line_hash", "tokens"), busy_leaves, ["leaf"], "left_semi")
-        templates = _templates(materialize(variants.dropDuplicates(["leaf", "line_hash"])), tree)
+        wanted = join_lookup(lines.select("leaf", "line_hash"), busy_leaves, ["leaf"], "left_semi").select("line_hash")
+        texts = numbered_lines(docs).select("line", F.xxhash64("line").alias("line_hash"))
+        variants = join_lookup(texts, wanted.distinct(), ["line_hash"], "left_semi").select("line").distinct()
+        templates = _templates(materialize(_parsed(variants, tree)), tree)
         matched = join_lookup(lines, templates, ["leaf", "line_hash"], "inner")
         recurring = matched.groupBy("template").agg(n_documents, F.min("row_key").alias("first")).filter(recurs)
         found = join_lookup(matched, recurring, ["template"], "inner")
