@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, redaction, tokens and packing.
 
-The operators read a table with ``doc_id`` and ``text``. Unless one says otherwise, a null text is an empty
+The operators read a table with an integer ``doc_id`` and a ``text``. Unless one says otherwise, a null text is an empty
 one, a null id is carried like any other, each of several equal rows gets the same result, other columns are
 ignored whatever their names, and an empty table gives an empty result. Texts are always read whole.
 """

@@ -101,7 +101,8 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 def _with_dropped_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     dropped = recurring_lines(docs, tree).groupBy("row_key")
     dropped = dropped.agg(F.sort_array(F.collect_set(F.struct("line_no", "template"))).alias("dropped"))
-    return wrapped(docs, row_key=row_key()).join(dropped, "row_key", "left")
+    # Spark splits the partition of a much-repeated row only if the join's other side is a plain table.
+    return wrapped(docs, row_key=row_key()).join(materialize(dropped), "row_key", "left")
 
 
 def _text_left() -> Column:
