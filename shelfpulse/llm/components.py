@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.documents import row_key, wrapped
+from shelfpulse.llm.documents import join_by_row, row_key, wrapped
 from shelfpulse.operators.joins import Lookup, join_lookup
 from shelfpulse.operators.ranking import first_per_group
 from shelfpulse.runtime.scratch import keep_only_result, materialize
@@ -79,4 +79,4 @@ def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of its ``groups``: that with the smallest id, once even if it is repeated."""
     rows = wrapped(docs, row_key=row_key(), tie_break=F.xxhash64(F.struct("*").cast("string")))
     distinct = first_per_group(rows, ["row_key"], ["tie_break"])
-    return distinct.join(groups.filter("is_first").select("row_key").distinct(), "row_key", "left_semi").select("doc.*")
+    return join_by_row(distinct, groups.filter("is_first").select("row_key").distinct(), "left_semi").select("doc.*")

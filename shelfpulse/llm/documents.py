@@ -58,6 +58,11 @@ def unwrapped(rows: DataFrame, new_text: Column) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def join_by_row(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join stored ``findings`` by ``row_key``. They grow with the corpus, so they are never broadcast."""
+    return rows.join(findings.hint("merge"), "row_key", how)
+
+
 def numbered_lines(docs: DataFrame, **columns: Column) -> DataFrame:
     """``columns`` of the document, then ``line_no`` (from 0) and ``line``, for every line that has a word."""
     # Selected beside the generator, the columns would be computed per line instead of per document.

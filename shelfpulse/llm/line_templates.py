@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.documents import let, numbered_lines, row_key, unwrapped, without_lines, words, wrapped
+from shelfpulse.llm.documents import join_by_row, let, numbered_lines, row_key, unwrapped, without_lines, words, wrapped
 from shelfpulse.operators.joins import join_lookup
 from shelfpulse.runtime.scratch import keep_only_result, materialize
 
@@ -102,7 +102,7 @@ def _with_dropped_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     dropped = recurring_lines(docs, tree).groupBy("row_key")
     dropped = dropped.agg(F.sort_array(F.collect_set(F.struct("line_no", "template"))).alias("dropped"))
     # Spark splits the partition of a much-repeated row only if the join's other side is a plain table.
-    return wrapped(docs, row_key=row_key()).join(materialize(dropped), "row_key", "left")
+    return join_by_row(wrapped(docs, row_key=row_key()), materialize(dropped))
 
 
 def _text_left() -> Column:

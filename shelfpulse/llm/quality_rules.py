@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.documents import (
     WORD,
+    join_by_row,
     let,
     numbered_lines,
     row_key,
@@ -135,7 +136,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     rows = wrapped(docs, row_key=row_key(_host(docs, rules)), measures=text_measures(whole_text()))
     # As one expression over both sides, a filter on the verdict stays above the join and measures no text twice.
     facts = F.struct("measures.n_words", "measures.n_repeat_words", "n_removed_words")
-    return rows.join(boilerplate, "row_key", "left").withColumn("verdict", let(facts, verdict))
+    return join_by_row(rows, boilerplate).withColumn("verdict", let(facts, verdict))
 
 
 def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
