@@ -23,13 +23,10 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def row_key(*context: Column) -> Column:
     """What tells rows apart even if ids are null or repeated: the id, and a hash of the text and ``context``.
 
-    Keys sort by id, null ids last.
+    Keys sort by id, null ids last. They have the very type of a stored key, so a join can reuse a shuffle by them.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("is_anonymous"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(F.coalesce("text", F.lit("")), *context).alias("text_hash"),
-    )
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(F.coalesce("text", F.lit("")), *context))
+    return key.cast("struct<is_anonymous boolean, doc_id long, text_hash long>")
 
 
 def words(text: Column) -> Column:
