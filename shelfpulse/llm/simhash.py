@@ -122,7 +122,10 @@ def link_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSett
     Equal fingerprints are merged first. An anchor reports no pairs, but links each fingerprint to the
     smallest one that its close pairs lead to.
     """
-    tiles = _tiles(_replicas(prints.select("fingerprint").distinct(), settings.max_distance), settings.block_size)
+    # With a set number of tasks, Spark does not merge the small partitions that are about to be replicated.
+    n_tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").distinct().repartition(n_tasks, F.xxhash64("fingerprint"))
+    tiles = _tiles(_replicas(distinct, settings.max_distance), settings.block_size)
     compare = functools.partial(_compare_tiles, settings.max_distance)
     return map_batches(tiles.select("residents", "visitors"), compare, "one long, other long")
 
