@@ -5,7 +5,8 @@ compares the texts of one or two blocks, and it reports at most one link per tex
 
 1. Every text is compared with its pivot, the most central text of its buckets. That joins a group of near copies
    in linear time, however large it is.
-2. Blocks are joined on the buckets whose texts are not all linked or compared yet, so no candidate is lost.
+2. Where a bucket's texts are not all linked or compared yet, those outside its largest group are compared with
+   all the others, so no candidate is lost.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from shelfpulse.llm.batches import map_texts
 from shelfpulse.llm.components import group_documents, keep_first_of_groups, local_roots
 from shelfpulse.llm.documents import row_key, whole_text
 from shelfpulse.llm.minhash import MinHasher
+from shelfpulse.llm.tiles import seat_in_tiles
 from shelfpulse.llm.word_arrays import mix
 from shelfpulse.operators.joins import join_lookup
 from shelfpulse.runtime.scratch import materialize
@@ -76,13 +78,15 @@ def _candidates(banded: DataFrame) -> DataFrame:
     return materialize(led.agg(its_buckets, F.max("leader")["node"].alias("pivot")))
 
 
-def _in_blocks(texts: DataFrame, family: Column, banding: Banding) -> DataFrame:
-    """Add a ``block``, cutting each family into as many as its size needs."""
-    texts = texts.withColumn("family", family)
-    needed = F.ceil(F.greatest(F.count("*") / banding.block_texts, F.sum("n_shingles") / banding.block_shingles))
-    large = texts.groupBy("family").agg(needed.alias("n_blocks")).filter("n_blocks > 1")
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1))))
-    return join_lookup(texts, large, ["family"]).withColumn("block", block).drop("family", "n_blocks")
+def _share_of_block(banding: Banding) -> Column:
+    return F.greatest(F.lit(1 / banding.block_texts), F.col("n_shingles") / banding.block_shingles)
+
+
+def _in_blocks(candidates: DataFrame, banding: Banding) -> DataFrame:
+    """Add a ``block``, cutting the texts of each pivot into as many as they need."""
+    sizes = candidates.groupBy("pivot").agg(F.ceil(F.sum(_share_of_block(banding))).alias("n_blocks"))
+    block = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1))))
+    return join_lookup(candidates, sizes.filter("n_blocks > 1"), ["pivot"]).withColumn("block", block).drop("n_blocks")
 
 
 def _verified_links(seats: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
@@ -103,31 +107,20 @@ def _seats_beside_pivots(blocks: DataFrame) -> DataFrame:
     return seated.select("tile", "node", (F.col("node") == F.col("pivot")).alias("is_pivot")).distinct()
 
 
-def _seats_of_open_buckets(blocks: DataFrame) -> DataFrame:
-    """Seat two blocks together if a bucket has texts of both that are neither linked nor compared yet."""
-
-    def unanimous(name: str) -> Column:
-        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
-
-    def differ(one: str, other: str) -> Column:
-        return F.coalesce(F.col(one) != F.col(other), F.lit(True))
-
-    parts = _by_bucket(blocks).groupBy("bucket", "block")
-    parts = materialize(parts.agg(unanimous("label"), unanimous("first_block"), F.count("*").alias("n_texts")))
-    labels = parts.dropna(subset="label").groupBy("bucket", "label").agg(F.sum("n_texts").alias("n_texts"))
-    majorities = labels.groupBy("bucket").agg(F.max(F.struct("n_texts", "label"))["label"].alias("majority"))
-    # Two parts of a bucket's majority are linked already, so one side of each pair is from outside it.
-    outsiders = join_lookup(parts, majorities, ["bucket"]).filter(differ("label", "majority"))
-    tiles = (
-        outsiders.alias("one")
-        .join(parts.alias("other"), "bucket")
-        .filter(differ("one.label", "other.label") & differ("one.first_block", "other.first_block"))
-        .select(F.array_distinct(F.sort_array(F.array("one.block", "other.block"))).alias("blocks"))
-        .distinct()
-        .withColumn("tile", F.array_join(F.col("blocks").cast("array<string>"), " "))
-        .select("tile", F.explode("blocks").alias("block"))
+def _seats_in_open_buckets(labelled: DataFrame, banding: Banding) -> DataFrame:
+    """Seat the texts of every bucket that has several labels and was not compared within one block."""
+    members = _by_bucket(labelled)
+    groups = members.groupBy("bucket", "label").agg(
+        F.count("*").alias("n_texts"), F.min("block").alias("lowest"), F.max("block").alias("highest")
     )
-    return tiles.join(blocks, "block").select("tile", "node", F.lit(False).alias("is_pivot"))
+    buckets = groups.groupBy("bucket").agg(
+        ((F.count("*") > 1) & (F.min("lowest") < F.max("highest"))).alias("is_open"),
+        F.max(F.struct("n_texts", "label"))["label"].alias("largest"),
+    )
+    members = join_lookup(members, buckets.filter("is_open"), ["bucket"], "inner")
+    members = members.select("bucket", "node", "n_shingles", (F.col("label") != F.col("largest")).alias("is_seeker"))
+    seats = seat_in_tiles(members, _share_of_block(banding))
+    return seats.select("tile", "node", F.lit(False).alias("is_pivot")).distinct()
 
 
 def _links(docs: DataFrame, banded: DataFrame, banding: Banding) -> DataFrame:
@@ -135,13 +128,11 @@ def _links(docs: DataFrame, banded: DataFrame, banding: Banding) -> DataFrame:
     texts = docs.select(_node(), whole_text().alias("text"))
     texts = materialize(join_lookup(texts, candidates.select("node"), ["node"], "left_semi").dropDuplicates(["node"]))
 
-    blocks = _in_blocks(candidates, F.xxhash64("pivot"), banding)
+    blocks = _in_blocks(candidates, banding)
     to_pivots = materialize(_verified_links(_seats_beside_pivots(blocks), texts, banding))
-
-    labelled = blocks.withColumnRenamed("block", "first_block").join(to_pivots, "node", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
-    blocks = _in_blocks(labelled, F.xxhash64("pivot", F.col("label") == F.col("pivot")), banding)
-    return to_pivots.union(_verified_links(_seats_of_open_buckets(blocks), texts, banding)).toDF("one", "other")
+    labelled = materialize(blocks.join(to_pivots, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    remaining = _verified_links(_seats_in_open_buckets(labelled, banding), texts, banding)
+    return to_pivots.union(remaining).toDF("one", "other")
 
 
 def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
