@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     grandparent, and every other link moves to the parents of its ends, until only stars are left. The
     number of links never grows, and a chain takes a logarithmic number of passes (Liu and Tarjan, 2019).
     """
-    edges = materialize(_pointing_down(links))
+    edges = materialize(_pointing_down(links).distinct())
     while True:
         parents = Lookup(edges.groupBy("high").agg(F.min("low").alias("above_high")))
         both = parents.join(parents.join(edges, ["high"], "inner"), ["low"], names=["low", "above_low"])
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if moved.filter("has_moved").isEmpty():
             return parents.table.toDF("node", "root")
-        edges = materialize(_pointing_down(moved).distinct())
+        edges = materialize(_pointing_down(moved))
 
 
 def group_documents(fingerprinted: DataFrame, find_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
