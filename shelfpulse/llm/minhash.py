@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import binary_array, map_texts, offsets_of, owners_of, ranges
-from shelfpulse.llm.word_arrays import LOWER_CASE, hash_strings, mix, split_words
+from shelfpulse.llm.word_arrays import GOLDEN_RATIO, LOWER_CASE, hash_words, mix
 
 SLOT_BYTES = 4
-SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 # Sizes of the arrays in the inner loops, small enough for the processor's cache.
 SHINGLES_PER_STEP = 65_536
@@ -31,20 +30,21 @@ class MinHasher:
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of all shingles, and the offsets that bound each text's."""
-        words = split_words(texts, LOWER_CASE)
-        n_words = np.diff(words.offsets)
+        words, offsets = hash_words(texts, LOWER_CASE)
+        n_words = np.diff(offsets)
         starts = offsets_of(np.maximum(n_words, self.shingle_words))
         padded = np.zeros(starts[-1] + self.shingle_words, np.uint64)
-        padded[ranges(starts[:-1], n_words)] = hash_strings(words.vocabulary)[words.codes]
+        padded[ranges(starts[:-1], n_words)] = words
         rolled = np.zeros(starts[-1], np.uint64)
         for shift in range(self.shingle_words):
-            rolled = rolled * SHINGLE_BASE + padded[shift : shift + len(rolled)]
+            rolled *= GOLDEN_RATIO
+            rolled += padded[shift : shift + len(rolled)]
         n_shingles = np.diff(starts) - self.shingle_words + 1
         return mix(rolled[ranges(starts[:-1], n_shingles)]), offsets_of(n_shingles)
 
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per text and permutation, the least ``a * x + b`` modulo 2**32, for a random odd ``a`` and any ``b``."""
-        draws = mix(np.arange(1, 2 * self.n_permutations + 1, dtype=np.uint64) * SHINGLE_BASE + np.uint64(self.seed))
+        draws = mix(np.arange(1, 2 * self.n_permutations + 1, dtype=np.uint64) * GOLDEN_RATIO + np.uint64(self.seed))
         factors, shifts = np.split(draws.astype(np.uint32), 2)
         keys = shingles.astype(np.uint32)
         least = np.full((self.n_permutations, len(offsets) - 1), np.iinfo(np.uint32).max, np.uint32)

@@ -1,4 +1,4 @@
-"""The words of many texts as arrays, so that work on a word is done once per distinct word."""
+"""The words of many texts as arrays of codes or of hashes, made without a Python object per word."""
 
 from __future__ import annotations
 
@@ -9,9 +9,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from shelfpulse.llm.batches import binary_array, flat_bytes
+from shelfpulse.llm.batches import binary_array, flat_bytes, offsets_of, ranges
 
 SPACE = 0x20
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+CHUNK_BYTES = 8
+LOW_BYTES = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(CHUNK_BYTES + 1)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -32,19 +36,44 @@ AS_WRITTEN = spelling(rb"[\x09-\x0D]", lower_case=False)
 LOWER_CASE = spelling(rb"[\x09-\x0D]", lower_case=True)
 
 
-def split_words(texts: pa.Array, table: bytes) -> Words:
-    """Split at spaces after translating by a :func:`spelling`."""
+def _word_spans(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The translated bytes, the start and length of each word in them, and the offsets that bound each text's words."""
     data, offsets = flat_bytes(texts)
     data = np.frombuffer(data.tobytes().translate(table), np.uint8)
     inside = data != SPACE
-    follows_gap = np.concatenate([[True], ~inside])
-    follows_gap[offsets] = True
-    opens = inside & follows_gap[:-1]
-    letters = data[inside]
-    coded = binary_array(letters, np.append(np.flatnonzero(opens[inside]), len(letters))).dictionary_encode()
-    return Words(
-        coded.dictionary.view(pa.string()), coded.indices.to_numpy(), np.searchsorted(np.flatnonzero(opens), offsets)
-    )
+    is_cut = np.ones(len(data) + 1, np.bool_)
+    is_cut[1:-1] = ~(inside[:-1] & inside[1:])
+    is_cut[offsets] = True
+    starts, lasts = np.flatnonzero(inside & is_cut[:-1]), np.flatnonzero(inside & is_cut[1:])
+    return data, starts, lasts + 1 - starts, np.searchsorted(starts, offsets)
+
+
+def split_words(texts: pa.Array, table: bytes) -> Words:
+    """Split at spaces after translating by a :func:`spelling`."""
+    data, _, lengths, offsets = _word_spans(texts, table)
+    coded = binary_array(data[data != SPACE], offsets_of(lengths)).dictionary_encode()
+    return Words(coded.dictionary.view(pa.string()), coded.indices.to_numpy(), offsets)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per span, the sum of its eight-byte chunks, each scrambled together with its distance from the span's end."""
+    chunk_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, CHUNK_BYTES)), strides=(1,))
+
+    def scrambled(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return mix((chunk_at[places] & LOW_BYTES.take(n_left, mode="clip")) + n_left.astype(np.uint64) * GOLDEN_RATIO)
+
+    hashes = scrambled(starts, lengths)
+    long = np.flatnonzero(lengths > CHUNK_BYTES)
+    n_further = (lengths[long] - 1) // CHUNK_BYTES
+    owners, skipped = np.repeat(long, n_further), CHUNK_BYTES * ranges(np.ones_like(long), n_further)
+    np.add.at(hashes, owners, scrambled(starts[owners] + skipped, lengths[owners] - skipped))
+    return hashes
+
+
+def hash_words(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word that :func:`split_words` finds, and the offsets that bound each text's."""
+    data, starts, lengths, offsets = _word_spans(texts, table)
+    return _hash_spans(data, starts, lengths), offsets
 
 
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
