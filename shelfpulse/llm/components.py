@@ -29,17 +29,18 @@ def _pointing_down(links: DataFrame) -> DataFrame:
     return oriented.filter("high != low")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Lookup:
     """From links (``one``, ``other``), the ``root`` of every ``node`` that is not the smallest of its component.
 
     In each pass a node takes its smallest neighbour as its parent. Its link to the parent moves to the
     grandparent, and every other link moves to the parents of its ends, until only stars are left. The
     number of links never grows, and a chain takes a logarithmic number of passes (Liu and Tarjan, 2019).
     """
-    edges = materialize(_pointing_down(links).distinct())
+    edges = materialize(_pointing_down(links))
     while True:
-        parents = Lookup(edges.groupBy("high").agg(F.min("low").alias("above_high")))
-        both = parents.join(parents.join(edges, ["high"], "inner"), ["low"], names=["low", "above_low"])
+        parents = Lookup(edges.groupBy("high").agg(F.min("low")).toDF("node", "root"))
+        both = parents.join(edges, ["high"], "inner", names=["high", "above_high"])
+        both = parents.join(both, ["low"], names=["low", "above_low"])
         to_parent = F.col("low") == F.col("above_high")
         moved = both.select(
             F.when(to_parent, F.col("high")).otherwise(F.col("above_high")).alias("one"),
@@ -47,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             (~to_parent | F.col("above_low").isNotNull()).alias("has_moved"),
         )
         if moved.filter("has_moved").isEmpty():
-            return parents.table.toDF("node", "root")
+            return parents
         edges = materialize(_pointing_down(moved))
 
 
@@ -60,7 +61,7 @@ def group_documents(fingerprinted: DataFrame, find_links: Callable[[DataFrame],
 
     def job() -> DataFrame:
         stored = materialize(fingerprinted)
-        rows = join_lookup(stored.select("row_key", "node"), connected_components(find_links(stored)), ["node"])
+        rows = connected_components(find_links(stored)).join(stored.select("row_key", "node"), ["node"])
         rows = rows.withColumn("root", F.coalesce("root", "node"))
         groups = rows.groupBy("root").agg(F.min("row_key").alias("first"), F.count("*").alias("n_rows"))
         first = F.coalesce("first", "row_key")

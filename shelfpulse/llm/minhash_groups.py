@@ -68,7 +68,8 @@ def _by_bucket(texts: DataFrame) -> DataFrame:
 
 def _candidates(banded: DataFrame) -> DataFrame:
     """The distinct texts that share a bucket: ``node``, ``n_shingles``, the shared ``buckets`` and a ``pivot``."""
-    members = _by_bucket(banded.select("node", "n_shingles", "buckets").distinct())
+    # Merged by node alone, the texts already lie where their buckets are gathered again.
+    members = _by_bucket(banded.select("node", "n_shingles", "buckets").dropDuplicates(["node"]))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n_members")).filter("n_members > 1")
     per_text, its_buckets = ["node", "n_shingles"], F.collect_list("bucket").alias("buckets")
     weighed = join_lookup(members, shared, ["bucket"], "inner").groupBy(per_text)
@@ -111,16 +112,17 @@ def _seats_in_open_buckets(labelled: DataFrame, banding: Banding) -> DataFrame:
     """Seat the texts of every bucket that has several labels and was not compared within one block."""
     members = _by_bucket(labelled)
     groups = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("n_texts"), F.min("block").alias("lowest"), F.max("block").alias("highest")
+        F.sum(_share_of_block(banding)).alias("share"), F.min("block").alias("lowest"), F.max("block").alias("highest")
     )
-    buckets = groups.groupBy("bucket").agg(
+    grids = groups.groupBy("bucket").agg(
         ((F.count("*") > 1) & (F.min("lowest") < F.max("highest"))).alias("is_open"),
-        F.max(F.struct("n_texts", "label"))["label"].alias("largest"),
+        F.max(F.struct("share", "label"))["label"].alias("largest"),
+        F.ceil(F.sum("share") - F.max("share")).alias("n_rows"),
+        F.ceil(F.sum("share")).alias("n_columns"),
     )
-    members = join_lookup(members, buckets.filter("is_open"), ["bucket"], "inner")
-    members = members.select("bucket", "node", "n_shingles", (F.col("label") != F.col("largest")).alias("is_seeker"))
-    seats = seat_in_tiles(members, _share_of_block(banding))
-    return seats.select("tile", "node", F.lit(False).alias("is_pivot")).distinct()
+    members = join_lookup(members, grids.filter("is_open"), ["bucket"], "inner")
+    seats = seat_in_tiles(members.withColumn("is_seeker", F.col("label") != F.col("largest")))
+    return seats.select("tile", "node", F.lit(False).alias("is_pivot"))
 
 
 def _links(docs: DataFrame, banded: DataFrame, banding: Banding) -> DataFrame:
@@ -129,10 +131,10 @@ def _links(docs: DataFrame, banded: DataFrame, banding: Banding) -> DataFrame:
     texts = materialize(join_lookup(texts, candidates.select("node"), ["node"], "left_semi").dropDuplicates(["node"]))
 
     blocks = _in_blocks(candidates, banding)
-    to_pivots = materialize(_verified_links(_seats_beside_pivots(blocks), texts, banding))
+    to_pivots = _verified_links(_seats_beside_pivots(blocks), texts, banding)
     labelled = materialize(blocks.join(to_pivots, "node", "left").withColumn("label", F.coalesce("label", "node")))
     remaining = _verified_links(_seats_in_open_buckets(labelled, banding), texts, banding)
-    return to_pivots.union(remaining).toDF("one", "other")
+    return labelled.select("node", "label").union(remaining).toDF("one", "other")
 
 
 def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:

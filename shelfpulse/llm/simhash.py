@@ -23,6 +23,7 @@ from shelfpulse.llm.batches import Batches, flat_items, map_batches, map_texts,
 from shelfpulse.llm.components import group_documents, keep_first_of_groups, local_roots
 from shelfpulse.llm.documents import row_key, whole_text
 from shelfpulse.llm.tiles import seat_in_tiles
+from shelfpulse.operators.joins import join_lookup
 
 HASH_SEED = 42
 HALF_BITS = 32
@@ -94,10 +95,17 @@ def _replicas(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _tiles(replicas: DataFrame, block_size: int) -> DataFrame:
     """Per anchor, every block of its ``residents`` beside every block of its ``visitors``, who include them."""
-    seats = seat_in_tiles(replicas.toDF("bucket", "node", "is_seeker"), F.lit(1 / block_size))
+    members = replicas.toDF("bucket", "node", "is_seeker")
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("n_members"),
+        F.ceil(F.count_if("is_seeker") / block_size).alias("n_rows"),
+        F.ceil(F.count("*") / block_size).alias("n_columns"),
+    )
+    grids = sizes.filter("n_members > 1 AND n_rows > 0").drop("n_members")
+    seats = seat_in_tiles(join_lookup(members, grids, ["bucket"], "inner"))
     return seats.groupBy("tile").agg(
         F.collect_list(F.when(F.col("seeks"), F.col("node"))).alias("residents"),
-        F.collect_list(F.when(~F.col("seeks"), F.col("node"))).alias("visitors"),
+        F.collect_list(F.when(F.col("is_sought"), F.col("node"))).alias("visitors"),
     )
 
 
@@ -127,7 +135,7 @@ def link_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSett
     distinct = prints.select("fingerprint").distinct().repartition(n_tasks, F.xxhash64("fingerprint"))
     tiles = _tiles(_replicas(distinct, settings.max_distance), settings.block_size)
     compare = functools.partial(_compare_tiles, settings.max_distance)
-    return map_batches(tiles.select("residents", "visitors"), compare, "one long, other long")
+    return map_batches(tiles.select("residents", "visitors"), compare, "one long, other long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:

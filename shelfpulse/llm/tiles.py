@@ -5,29 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.joins import join_lookup
 
-
-def seat_in_tiles(members: DataFrame, share_of_block: Column) -> DataFrame:
+def seat_in_tiles(members: DataFrame) -> DataFrame:
     """Seat ``members`` (``bucket``, ``node``, ``is_seeker``) so that every seeker meets every member of its bucket.
 
-    A bucket becomes a grid with one row per block of seekers and one column per block of members, seekers
-    included. Returns ``tile``, ``node`` and whether the node ``seeks`` there or is sought.
+    A bucket is a grid of ``n_rows`` blocks of seekers by ``n_columns`` blocks of members, seekers included; every
+    member carries those two sizes. Returns one row per ``tile`` and ``node``: if it ``seeks`` or ``is_sought`` there.
     """
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("n_members"),
-        F.ceil(F.sum(F.when(F.col("is_seeker"), share_of_block))).alias("n_rows"),
-        F.ceil(F.sum(share_of_block)).alias("n_columns"),
-    )
-    grids = sizes.filter("n_members > 1 AND n_rows > 0").drop("n_members")
     own_row, own_column = (F.pmod(F.xxhash64("node"), size) for size in ("n_rows", "n_columns"))
     rows, columns = (F.sequence(F.lit(0), F.col(size) - 1) for size in ("n_rows", "n_columns"))
 
-    def seat(row: Column, column: Column, seeks: bool) -> Column:
-        tile = F.struct("bucket", row.alias("row"), column.alias("column"))
-        return F.struct(tile.alias("tile"), "node", F.lit(seeks).alias("seeks"))
-
-    sought = F.transform(rows, lambda row: seat(row, own_column, False))
-    seeking = F.transform(columns, lambda column: seat(own_row, column, True))
-    seats = F.when(F.col("is_seeker"), F.concat(sought, seeking)).otherwise(sought)
-    return join_lookup(members, grids, ["bucket"], "inner").select(F.inline(seats))
+    def seat(row: Column, column: Column) -> Column:
+        return F.struct(
+            F.struct("bucket", row.alias("row"), column.alias("column")).alias("tile"),
+            "node",
+            (F.col("is_seeker") & (row == own_row)).alias("seeks"),
+            (column == own_column).alias("is_sought"),
+        )
+
+    down = F.transform(rows, lambda row: seat(row, own_column))
+    across = F.transform(F.array_remove(columns, own_column), lambda column: seat(own_row, column))
+    return members.select(F.inline(F.when(F.col("is_seeker"), F.concat(down, across)).otherwise(down)))

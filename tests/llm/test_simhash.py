@@ -80,5 +80,5 @@ def test_components_of_a_shuffled_chain_and_a_star_without_broadcasts(spark, mon
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 200)), (7, 7), (600, 600)]
-    roots = connected_components(spark.createDataFrame(links, "one long, other long"))
+    roots = connected_components(spark.createDataFrame(links, "one long, other long")).table
     assert dict(roots.collect()) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 200), 500], 100)
