@@ -64,6 +64,29 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(values, bounds), np.searchsorted(bounds, offsets)
 
 
+class _GrowingStrings:
+    """Byte strings, the first one empty, that grow in place: concatenating Arrow arrays would hold them twice."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array.array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, strings: pa.Array) -> None:
+        data, offsets = flat_bytes(strings)
+        self._offsets.frombytes((len(self._data) + offsets[1:]).astype(np.int32).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(entries)
+
+
 class PieceEncoder:
     """An :data:`Encoder` that remembers the ids of the pieces it has met, and starts afresh when its memory is full.
 
@@ -82,7 +105,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self._entry_by_slot = np.zeros(CACHE_SLOTS, np.int32)
-        self._pieces = self._id_bytes = pa.array([b""])
+        self._pieces, self._id_bytes = _GrowingStrings(), _GrowingStrings()
 
     def _encode(self, pieces: pa.Array) -> pa.Array:
         are_words = pc.match_substring_regex(pieces.view(pa.string()), ONE_WORD).to_numpy(False)
@@ -98,8 +121,8 @@ class PieceEncoder:
         is_new = pc.not_equal(self._pieces.take(entries), distinct).to_numpy(False)
         new_pieces = distinct.filter(is_new)
         entries[is_new] = self._entry_by_slot[slots[is_new]] = len(self._pieces) + np.arange(len(new_pieces))
-        self._pieces = pa.concat_arrays([self._pieces, new_pieces])
-        self._id_bytes = pa.concat_arrays([self._id_bytes, self._encode(new_pieces)])
+        self._pieces.extend(new_pieces)
+        self._id_bytes.extend(self._encode(new_pieces))
         return entries
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:

@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from shelfpulse.llm.batches import binary_array, flat_bytes, offsets_of, ranges
 
@@ -78,8 +77,8 @@ def hash_words(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each string."""
-    encoded = strings.view(pa.binary()).to_numpy(False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+    data, offsets = flat_bytes(strings)
+    return _hash_spans(data, offsets[:-1], np.diff(offsets))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
