@@ -31,7 +31,7 @@ WINDOW_WORDS = 5
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A line is boilerplate if over ``max_line_documents`` and over ``max_line_share`` of its host's documents have it.
+    """A line is boilerplate if over ``max_line_documents`` of its host's documents have it, however large the host.
 
     A document fails by itself with under ``min_words`` words, or over ``max_repeat_percent`` of them in repeated
     windows. It is depleted if, without its boilerplate, under ``min_words`` or ``min_share_left`` of its words remain.
@@ -39,7 +39,6 @@ class QualityRules:
 
     host_column: str = "source"
     max_line_documents: int = 3
-    max_line_share: float = 0.005
     min_words: int = 10
     max_repeat_percent: int = 20
     min_share_left: float = 0.3
@@ -112,12 +111,8 @@ def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
         )
     )
     n_documents = F.count_distinct("row_key.text_hash")
-    hosts = lines.groupBy("host").agg(n_documents.alias("n_on_host"))
     repeated = lines.groupBy("host", "line_hash").agg(n_documents.alias("n_with_line"))
-    repeated = repeated.filter(F.col("n_with_line") > rules.max_line_documents)
-    frequent = join_lookup(repeated, hosts, ["host"], "inner").filter(
-        F.col("n_with_line") > rules.max_line_share * F.col("n_on_host")
-    )
+    frequent = repeated.filter(F.col("n_with_line") > rules.max_line_documents)
     removed = join_lookup(lines, frequent.select("host", "line_hash"), ["host", "line_hash"], "left_semi")
     found = F.collect_set(F.struct("line_no", "n_words"))
     return removed.groupBy("row_key").agg(

@@ -5,17 +5,16 @@ import re
 from collections import Counter, defaultdict
 
 from shelfpulse.llm import queries
-from shelfpulse.llm.quality_rules import QualityRules, apply_quality_rules, quality_report
+from shelfpulse.llm.quality_rules import apply_quality_rules, quality_report
 from shelfpulse.operators import joins
 from tests.llm.corpus import ODD_DOCS, bag, documents, generated_docs, prose, runs_no_python, words, write_documents
 
 
 def plain_rows(docs):
     docs = [(doc_id, text or "", source) for doc_id, text, source, *_ in ((*doc, "site") for doc in docs)]
-    on_host, with_line = defaultdict(set), defaultdict(set)
+    with_line = defaultdict(set)
     for _, text, source in docs:
         for line in filter(words, text.split("\n")):
-            on_host[source].add(text)
             with_line[source, *words(line.lower())].add(text)
 
     for doc_id, text, source in docs:
@@ -24,8 +23,7 @@ def plain_rows(docs):
         counts = Counter(windows)
         repeats = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
         failed = len(tokens) < 10 or 100 * len(repeats) > 20 * len(tokens)
-        limit = max(3, 0.005 * len(on_host[source]))
-        left = [line for line in lines if len(with_line[source, *words(line.lower())]) <= limit]
+        left = [line for line in lines if len(with_line[source, *words(line.lower())]) <= 3]
         n_left = len(words(" ".join(left)))
         measures = len(tokens), len("".join(tokens)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
         kept = not failed and n_left >= max(10, 0.3 * len(tokens))
@@ -57,7 +55,18 @@ def test_boilerplate_goes_and_takes_depleted_documents_along(spark, monkeypatch)
     assert bag(apply_quality_rules(documents(spark, docs))) == bag(documents(spark, stripped + untouched))
 
 
-def test_a_line_must_pass_both_limits_on_the_one_host_of_a_table_without_sources(spark):
-    texts = [prose(number) + "\nin five" * (number < 5) + "\nin six" * (number < 6) for number in range(10)]
-    report = quality_report(documents(spark, enumerate(texts)).drop("source"), QualityRules(max_line_share=0.5))
-    assert [row.removed_lines for row in sorted(report.collect())] == [[2]] * 5 + [[1]] + [[]] * 4
+def test_a_line_must_pass_the_limit_on_the_one_host_of_a_table_without_sources(spark):
+    texts = [prose(number) + "\nin three" * (number < 3) + "\nin four" * (number < 4) for number in range(10)]
+    report = quality_report(documents(spark, enumerate(texts)).drop("source"))
+    assert [row.removed_lines for row in sorted(report.collect())] == [[2]] * 3 + [[1]] + [[]] * 6
+
+
+def test_the_limit_does_not_grow_with_the_host(spark):
+    footer = prose(20_000, 40)
+    depleted = [f"{prose(number, 11)}\n{footer}" for number in range(18)]
+    stripped = [f"{prose(number)}\n{footer}" for number in range(18, 36)]
+    untouched = [prose(number, 11) for number in range(36, 20_000)]
+    report = quality_report(documents(spark, enumerate(depleted + stripped + untouched))).collect()
+    affected = {row.doc_id: (row.kept, row.removed_lines) for row in report if row.removed_lines or not row.kept}
+    assert affected == {number: (number >= 18, [1]) for number in range(36)}
+    assert len(report) == 20_000 and not any(row.base_failed for row in report)
