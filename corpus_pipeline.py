@@ -23,7 +23,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates. Their first document keeps them, so a much-edited text survives once."""
+    """Drop recurring lines and templates. Their first document keeps them, so a much-edited text survives once."""
     return line_templates.drop_recurring_lines(docs, line_templates.TemplateTree(keep_first=True))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.documents import join_by_row, let, numbered_lines, row_key, unwrapped, without_lines, words, wrapped
-from shelfpulse.operators.joins import join_lookup
+from shelfpulse.operators.joins import Lookup, join_lookup
 from shelfpulse.runtime.scratch import keep_only_result, materialize
 
 WILDCARD = "<*>"
@@ -27,12 +27,16 @@ class TemplateTree:
 
     At least ``min_constant_percent`` of a line's plain tokens stay in its template. With ``keep_first``,
     the document of the smallest id that has a template keeps those lines, and so do its exact copies.
+
+    A line whose template is rarer recurs if ``min_equal_documents`` distinct texts have exactly that line. It is
+    more likely content than boilerplate, so its first document and that one's exact copies always keep it.
     """
 
     leading_tokens: int = 2
     min_constant_percent: int = 70
     min_documents: int = 5
     keep_first: bool = False
+    min_equal_documents: int = 2
 
 
 def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -76,24 +80,37 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 
     Equal texts count as one document, whatever their ids, so copies alone never make a line recur. Blank lines are
     left alone, and a line of variable fields only, such as a row of numbers, matches only lines with the same tokens.
+    A line that recurs only as an equal line has its own tokens as its template.
     """
     n_documents = F.count_distinct("row_key.text_hash").alias("n_documents")
+    first = F.min("row_key").alias("first")
     recurs = F.col("n_documents") >= tree.min_documents
+    repeats = F.col("n_documents") >= tree.min_equal_documents
+    is_later = F.col("row_key.text_hash") != F.col("first.text_hash")
+    line_key = ["leaf", "line_hash"]
 
     def job() -> DataFrame:
         lines = materialize(_parsed(numbered_lines(docs, row_key=row_key()), tree).drop("tokens"))
+        repeated = materialize(lines.groupBy(line_key).agg(n_documents, first).filter(repeats))
         # A template cannot recur unless its leaf does, so most lines are never split again, nor their text shuffled.
         busy_leaves = lines.groupBy("leaf").agg(n_documents).filter(recurs).select("leaf")
         wanted = join_lookup(lines.select("leaf", "line_hash"), busy_leaves, ["leaf"], "left_semi").select("line_hash")
+        wanted = wanted.union(repeated.select("line_hash"))
         texts = numbered_lines(docs).select("line", F.xxhash64("line").alias("line_hash"))
         variants = join_lookup(texts, wanted.distinct(), ["line_hash"], "left_semi").select("line").distinct()
-        templates = _templates(materialize(_parsed(variants, tree)), tree)
-        matched = join_lookup(lines, templates, ["leaf", "line_hash"], "inner")
-        recurring = matched.groupBy("template").agg(n_documents, F.min("row_key").alias("first")).filter(recurs)
-        found = join_lookup(matched, recurring, ["template"], "inner")
+        variants = materialize(_parsed(variants, tree))
+        templates = Lookup(_templates(variants, tree))
+        matched = templates.join(lines, line_key, "inner")
+        recurring = Lookup(matched.groupBy("template").agg(n_documents, first).filter(recurs))
+        found = recurring.join(matched, ["template"], "inner")
         if tree.keep_first:
-            found = found.filter("row_key.text_hash != first.text_hash")
-        return found.select("row_key", "line_no", "template", "n_documents")
+            found = found.filter(is_later)
+
+        covered = recurring.join(templates.table, ["template"], "left_semi").select(line_key)
+        wordings = variants.select(*line_key, F.array_join("tokens", " ").alias("template"))
+        wordings = join_lookup(wordings, repeated.join(covered, line_key, "left_anti"), line_key, "inner")
+        equal = join_lookup(lines, wordings, line_key, "inner").filter(is_later)
+        return found.unionByName(equal).select("row_key", "line_no", "template", "n_documents")
 
     return keep_only_result(docs.sparkSession, job)
 

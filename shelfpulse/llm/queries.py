@@ -91,7 +91,7 @@ def classified_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its text without the lines of recurring templates, and how many and which lines those were."""
+    """Per document: its text without recurring templates and repeated lines, and how many and which lines went."""
     return line_templates.line_dedup_report(read_documents(spark, data_dir)).select(
         "doc_id",
         "text",

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from shelfpulse.llm import queries
 from shelfpulse.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from shelfpulse.operators import joins
@@ -29,13 +31,18 @@ def plain_templates(lines):
 def plain_rows(docs):
     texts = {doc[1] or "" for doc in docs}
     template_of = dict(plain_templates({line for text in texts for line in text.split("\n") if words(line)}))
-    holders = defaultdict(set)
-    for text in texts:
-        for line in filter(words, text.split("\n")):
+    holders, first_holder = defaultdict(set), {}
+    for _, text, *_ in sorted(docs, key=lambda doc: (doc[0] is None, doc[0] or 0)):
+        for line in filter(words, (text or "").split("\n")):
             holders[template_of[line]].add(text)
+            first_holder.setdefault(line, text)
     for doc_id, text, *_ in docs:
         lines = (text or "").split("\n")
-        dropped = [number for number, line in enumerate(lines) if len(holders[template_of.get(line)]) >= 5]
+        dropped = [
+            number
+            for number, line in enumerate(lines)
+            if len(holders[template_of.get(line)]) >= 5 or first_holder.get(line, text) != text
+        ]
         left = text and "\n".join(line for number, line in enumerate(lines) if number not in dropped)
         yield doc_id, left, len(dropped), ",".join(map(str, dropped))
 
@@ -72,6 +79,7 @@ def test_variable_fields_are_generalized_and_prose_is_not(spark):
     assert bag(recurring_lines(documents(spark, enumerate(texts))).drop("row_key")) == {
         (0, "Posted by <*> in the forum on <*>", 6): 6,
         (1, "<*> session closed for <*>", 6): 6,
+        (5, "Only four documents have this line", 4): 3,
     }
 
 
@@ -82,3 +90,17 @@ def test_the_first_document_and_its_copies_may_keep_a_line(spark, monkeypatch):
     wanted = [docs[0], (4, prose(1)), (4, prose(2)), (6, prose(3)), (None, prose(4)), docs[5], (9, ""), (10, None)]
     left = drop_recurring_lines(documents(spark, docs), TemplateTree(keep_first=True))
     assert bag(left) == bag(documents(spark, wanted))
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_an_equal_line_stays_only_in_its_first_text(spark, keep_first):
+    passage = prose(50, 67)
+    shared = [passage] * 2 + ["Share"] * 4 + ["Page 1 of 9"] * 2 + [f"Page {number} of 9" for number in (2, 2, 3)]
+    shared += [f"Seen {number} times" for number in range(4)]
+    docs = [(number, f"{prose(number)}\n{line}") for number, line in enumerate(shared)]
+    keepers = {0, 2, 11, 12, 13, 14} | ({6} if keep_first else set())
+    wanted = [(number, text if number in keepers else prose(number)) for number, text in docs]
+    docs += [(20, docs[0][1]), (21, docs[1][1]), (None, f"{passage}\n{prose(22)}\n{passage}")]
+    wanted += [(20, docs[0][1]), (21, prose(1)), (None, prose(22))]
+    left = drop_recurring_lines(documents(spark, docs), TemplateTree(keep_first=keep_first))
+    assert bag(left) == bag(documents(spark, wanted))
