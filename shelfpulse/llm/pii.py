@@ -5,6 +5,7 @@ A regular expression proposes a span, a validator confirms it, and the words aro
 
 from __future__ import annotations
 
+import functools
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -166,8 +167,19 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), values, sweep)
 
 
-def _score(recognizer: Recognizer, match: Column, before: Column, after: Column) -> Column:
-    context = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
+def _between(code_points: Column, start: Column, end: Column) -> Column:
+    # Unlike UTF-8, UTF-32 is cut without a scan from its start. Its decoder takes off one byte order mark.
+    cut = F.substring(code_points, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(UTF32_MARK), cut), "UTF-32")
+
+
+def _context(code_points: Column, start: Column, end: Column) -> Column:
+    """The ``CONTEXT_CHARS`` characters on either side of a span, whatever other matches lie in them."""
+    before = _between(code_points, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+    return F.concat_ws(" ", before, _between(code_points, end, end + CONTEXT_CHARS))
+
+
+def _score(recognizer: Recognizer, match: Column, context: Column) -> Column:
     score = F.lit(recognizer.score)
     for cues, change in ((recognizer.cues, CUE_BONUS), (recognizer.counter_cues, -COUNTER_CUE_PENALTY)):
         if cues:
@@ -177,22 +189,24 @@ def _score(recognizer: Recognizer, match: Column, before: Column, after: Column)
     return F.when(confirmed, F.round(F.least(score, F.lit(1.0)), 6))
 
 
-def _proposals(text: Column, rank: int, recognizer: Recognizer) -> Column:
-    """One kind's matches, or null. The gaps between them give both their positions and their context."""
+def _proposals(text: Column, code_points: Column, rank: int, recognizer: Recognizer) -> Column:
+    """One kind's matches, or null. The gaps between them give their positions in ``code_points``, the UTF-32 text."""
 
     def describe(matches: Column, gaps: Column) -> Column:
         ends = _running(F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match)), operator.add)
-        return F.transform(
-            ends,
-            lambda end, at: F.struct(
-                (end - F.length(matches[at])).alias("start"),
+
+        def span(end: Column, at: Column) -> Column:
+            start = end - F.length(matches[at])
+            return F.struct(
+                start.alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
-                _score(recognizer, matches[at], gaps[at], gaps[at + 1]).alias("score"),
+                _score(recognizer, matches[at], _context(code_points, start, end)).alias("score"),
                 F.lit(recognizer in CORE_RECOGNIZERS).alias("is_core"),
-            ),
-        )
+            )
+
+        return F.transform(ends, span)
 
     def locate(matches: Column) -> Column:
         return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: describe(matches, gaps)))
@@ -215,8 +229,11 @@ def personal_spans(
     """
 
     def confirmed(whole: Column) -> Column:
-        by_kind = F.array(*(_proposals(whole, rank, recognizer) for rank, recognizer in enumerate(recognizers)))
-        proposals = F.when(whole.rlike(SPAN_MARK), F.flatten(F.array_compact(by_kind))).otherwise(F.array())
+        def proposed(code_points: Column) -> Column:
+            by_kind = (_proposals(whole, code_points, rank, recognizer) for rank, recognizer in enumerate(recognizers))
+            return F.flatten(F.array_compact(F.array(*by_kind)))
+
+        proposals = F.when(whole.rlike(SPAN_MARK), let(F.encode(whole, "UTF-32"), proposed)).otherwise(F.array())
         return F.sort_array(F.filter(proposals, lambda span: span["score"] >= min_score))
 
     def telling(spans: Column) -> Column:
@@ -233,10 +250,7 @@ def personal_spans(
 
 def _with_placeholders(text: Column, spans: Column) -> Column:
     def assemble(code_points: Column, covered: Column) -> Column:
-        # Unlike UTF-8, UTF-32 is cut without a scan from its start. Its decoder takes off one byte order mark.
-        def between(start: Column, end: Column) -> Column:
-            cut = F.substring(code_points, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(UTF32_MARK), cut), "UTF-32")
+        between = functools.partial(_between, code_points)
 
         def up_to(span: Column, at: Column) -> Column:
             placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))

@@ -57,6 +57,22 @@ def test_context_moves_the_score(spark):
     assert [row.spans[0].score for row in sorted(found.collect())] == [0.75, 1.0, 0.55, 0.75, 0.75]
 
 
+def test_context_reaches_past_neighbouring_candidates(spark):
+    # The numbers and the key are made up for the test.
+    cases = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: [SSN], [SSN]",
+        "123-45-6789, 234-56-7890 (SSN)": "[SSN], [SSN] (SSN)",
+        "SSN: 666-45-6789, 234-56-7890": "SSN: 666-45-6789, [SSN]",
+        "aws_secret_access_key = 0123456789abcdef0123456789abcdef": "aws_secret_access_key = [SECRET]",
+        f"é SSN 666-45-6789{'😍' * 25}234-56-7890": f"é SSN 666-45-6789{'😍' * 25}[SSN]",
+        f"é SSN 666-45-6789{'😍' * 26}234-56-7890": f"é SSN 666-45-6789{'😍' * 26}234-56-7890",
+        f"234-56-7890{'😍' * 25}666-45-6789 SSN é": f"[SSN]{'😍' * 25}666-45-6789 SSN é",
+        f"234-56-7890{'😍' * 26}666-45-6789 SSN é": f"234-56-7890{'😍' * 26}666-45-6789 SSN é",
+    }
+    redacted = pii.redact_personal_data(documents(spark, enumerate(cases)))
+    assert bag(redacted.select("doc_id", "text")) == bag(enumerate(cases.values()))
+
+
 def test_redaction(spark):
     cases = {
         "😍 Write to ann@example.com.": "😍 Write to [EMAIL].",
