@@ -9,25 +9,20 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.models import rating_inputs
-from shelfpulse.models.training import TooLittleData, repeatable_training_input
+from shelfpulse.models.ensembles import Ensemble, fit_ensemble
+from shelfpulse.models.training import TooLittleData
 from shelfpulse.operators import sampling
 from shelfpulse.operators.health import with_rating_gap
 from shelfpulse.runtime import filesystem
 from shelfpulse.runtime.scratch import new_folder
 from shelfpulse.sources.sinks import write_model
 
-TREES_PER_CHECKPOINT = 5
-MIN_TASK_PRODUCTS = 2_000
-
-# MLlib's trees keep one bin number per product and vector slot, so wider vectors mean fewer products per task.
-MAX_TASK_CELLS = 50_000_000
-
+# A working column of models that earlier versions saved.
 ENSEMBLE_OUTPUT = "ensemble_output"
 
 
@@ -54,7 +49,6 @@ class BoostedTrees:
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.input_share)),
-            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 
@@ -83,7 +77,6 @@ class RandomForest:
 
 
 Learner = BoostedTrees | RandomForest
-Ensemble = GBTRegressionModel | RandomForestRegressionModel
 
 
 def tree_nodes(spark: SparkSession, trees: Ensemble) -> DataFrame:
@@ -94,19 +87,6 @@ def tree_nodes(spark: SparkSession, trees: Ensemble) -> DataFrame:
     return spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
 
 
-def _without_empty_trees(spark: SparkSession, trees: Ensemble) -> SQLTransformer:
-    """The last stage of a model. MLlib draws each product on its own, so a tree may get none, and then predicts 0.
-
-    In boosting that is a step of no length. A forest must leave such trees out of its mean.
-    """
-    n_trees = n_grown = len(trees.treeWeights)
-    if isinstance(trees, RandomForestRegressionModel):
-        n_grown = tree_nodes(spark, trees).filter("id = 0 AND impurityStats[0] > 0").count()
-    if n_grown == 0:
-        raise TooLittleData("No tree of the forest drew a product; it needs more trees or more products")
-    return SQLTransformer(statement=f"SELECT *, {ENSEMBLE_OUTPUT} * {n_trees / n_grown!r}D AS prediction FROM __THIS__")
-
-
 @dataclass(frozen=True)
 class RatingModel:
     """Fitted trees together with the preparation of their inputs."""
@@ -159,15 +139,16 @@ def fit_rating(features: DataFrame, learner: Learner = BoostedTrees(), concurren
 
     Fits that run side by side keep the cores busy between them, so each starts fewer small tasks.
     """
-    preparation, n_products = rating_inputs.fit_preparation(features), features.count()
-    examples = preparation.transform(features).select("product_id", rating_inputs.VECTOR, "rating")
-    examples = examples.withMetadata(rating_inputs.VECTOR, rating_inputs.vector_metadata(preparation))
-    min_task_products = MIN_TASK_PRODUCTS * concurrent_fits
-    max_task_products = MAX_TASK_CELLS // len(rating_inputs.vector_slots(preparation))
-    examples = repeatable_training_input(examples, "product_id", n_products, min_task_products, max_task_products)
-    estimator = learner.estimator().setFeaturesCol(rating_inputs.VECTOR).setLabelCol("rating")
-    trees = estimator.setPredictionCol(ENSEMBLE_OUTPUT).fit(examples)
-    return RatingModel(PipelineModel([*preparation.stages, trees, _without_empty_trees(features.sparkSession, trees)]))
+    preparation = rating_inputs.fit_preparation(features)
+    examples = preparation.transform(features).select("product_id", rating_inputs.compact_inputs(), "rating")
+    trees = fit_ensemble(
+        learner.estimator().setFeaturesCol(rating_inputs.VECTOR).setLabelCol("rating"),
+        examples.toDF("key", "inputs", "target"),
+        len(rating_inputs.NUMERIC_INPUTS),
+        rating_inputs.category_sizes(preparation),
+        concurrent_fits,
+    )
+    return RatingModel(PipelineModel([*preparation.stages, trees]))
 
 
 def train_rating(features: DataFrame, learner: Learner = BoostedTrees()) -> RatingFit:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
@@ -116,20 +115,13 @@ def compact_inputs() -> Column:
     return F.array(*_NUMBERS, *_CODES)
 
 
-def vector_slots(pipeline: PipelineModel) -> list[tuple[int, int]]:
-    """For each slot of a fitted pipeline's vector, its input's index in ``INPUTS`` and an indicator's code."""
+def category_sizes(pipeline: PipelineModel) -> list[int]:
+    """How many values of each categorical input a fitted pipeline knows."""
     indexer = next(stage for stage in pipeline.stages if isinstance(stage, StringIndexerModel))
-    widths = [1] * len(NUMERIC_INPUTS) + [len(values) for values in indexer.labelsArray]
-    return [(index, code) for index, width in enumerate(widths) for code in range(width)]
-
+    return [len(values) for values in indexer.labelsArray]
 
-def vector_metadata(pipeline: PipelineModel) -> dict:
-    """The MLlib attributes that mark every indicator as a category, unless it is the same for all products.
 
-    Split points of numbers come from a sample, in which a rare brand may be missing; a category needs none.
-    """
-    slots = vector_slots(pipeline)
-    widths, attributes = Counter(index for index, _ in slots), {}
-    for slot, (index, _) in enumerate(slots):
-        attributes.setdefault("binary" if widths[index] > 1 else "numeric", []).append({"idx": slot})
-    return {"ml_attr": {"num_attrs": len(slots), "attrs": attributes}}
+def vector_slots(pipeline: PipelineModel) -> list[tuple[int, int]]:
+    """For each slot of a fitted pipeline's vector, its input's index in ``INPUTS`` and an indicator's code."""
+    widths = [1] * len(NUMERIC_INPUTS) + category_sizes(pipeline)
+    return [(index, code) for index, width in enumerate(widths) for code in range(width)]

@@ -23,12 +23,3 @@ def training_input(examples: DataFrame, n_rows: int, min_task_rows: int) -> Data
     n_tasks = math.ceil(n_rows / min_task_rows)
     is_small = n_tasks < examples.sparkSession.sparkContext.defaultParallelism
     return checkpointed(examples.repartition(n_tasks) if is_small else examples)
-
-
-def repeatable_training_input(
-    examples: DataFrame, key: str, n_rows: int, min_task_rows: int, max_task_rows: int
-) -> DataFrame:
-    """Place rows by a unique ``key``, so that a fit which samples by position ignores how they were stored."""
-    busy_cores = min(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / min_task_rows))
-    n_tasks = max(busy_cores, math.ceil(n_rows / max_task_rows))
-    return checkpointed(examples.repartition(n_tasks, key).sortWithinPartitions(key))
