@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,15 +10,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.term_arrays import known_term_counts
 from shelfpulse.models.training import TooLittleData
+from shelfpulse.runtime.shipping import ship_library
 
+COUNTS = "term_counts"
 VECTOR = "tfidf"
 
 
+def with_term_counts(
+    reviews: DataFrame, terms: Sequence[str], word_pairs: bool, text: Column | str = "review_text"
+) -> DataFrame:
+    """Add ``COUNTS``: the vector that ``CountVectorizerModel`` makes of a text's tokens and, if asked, bigrams.
+
+    Counting whole batches spares a string for every occurrence of a term.
+    """
+    vocabulary = pa.array(terms, pa.string())
+
+    def count(texts: pa.Array) -> pa.Array:
+        found = known_term_counts(texts, vocabulary, word_pairs)
+        offsets = np.searchsorted(found.texts, np.arange(len(texts) + 1)).astype(np.int32)
+        sparse_vectors = {
+            "type": np.zeros(len(texts), np.int8),
+            "size": np.full(len(texts), len(vocabulary), np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, found.terms.astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, found.counts.astype(float)),
+        }
+        return pa.StructArray.from_arrays(list(sparse_vectors.values()), list(sparse_vectors))
+
+    ship_library(reviews.sparkSession)
+    return reviews.withColumn(COUNTS, F.arrow_udf(count, VectorUDT())(F.coalesce(text, F.lit(""))))
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """The terms of a text model in index order. Its size is a model setting and does not follow the data."""
@@ -33,8 +61,8 @@ class Vocabulary:
         return cls(ordered["term"].to_pylist(), ordered["n_reviews"].to_numpy(), ordered["idf"].to_numpy())
 
     @cached_property
-    def vectorizer(self) -> PipelineModel:
-        """The MLlib stages that turn a ``terms`` column into a unit-length TF-IDF vector.
+    def weighting(self) -> PipelineModel:
+        """The MLlib stages that turn ``COUNTS`` into a unit-length TF-IDF vector.
 
         MLlib's own ``IDF`` gives a term that is in every review the weight 0 rather than 1, so
         the vocabulary's weights are applied as a plain product.
@@ -42,12 +70,21 @@ class Vocabulary:
         if not self.terms:
             raise TooLittleData("The vocabulary is empty: no term occurs in enough reviews")
         stages = [
-            CountVectorizerModel.from_vocabulary(self.terms, inputCol="terms", outputCol="term_counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="term_counts", outputCol="term_weights"),
+            ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol=COUNTS, outputCol="term_weights"),
             Normalizer(p=2.0, inputCol="term_weights", outputCol=VECTOR),
         ]
         return PipelineModel(stages)
 
+    @cached_property
+    def vectorizer(self) -> PipelineModel:
+        """The MLlib stages from a ``terms`` column to that vector, as which a model saves its vocabulary."""
+        weighting = self.weighting.stages
+        return PipelineModel([CountVectorizerModel.from_vocabulary(self.terms, "terms", COUNTS), *weighting])
+
+    def vectorize(self, reviews: DataFrame, word_pairs: bool, text: Column | str = "review_text") -> DataFrame:
+        """Add the TF-IDF vector of a normalized text. Works row by row, on a table or a stream."""
+        return self.weighting.transform(with_term_counts(reviews, self.terms, word_pairs, text))
+
 
 def sparse_parts() -> tuple[Column, Column]:
     """The term indices and the weights of the TF-IDF vector, as two plain arrays."""
@@ -55,14 +92,14 @@ def sparse_parts() -> tuple[Column, Column]:
     return parts["indices"].alias("indices"), parts["values"].alias("values")
 
 
-def tfidf_entries(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The TF-IDF matrix of reviews with a ``terms`` column, as one row per non-zero entry."""
+def tfidf_entries(documents: DataFrame, vocabulary: Vocabulary, word_pairs: bool) -> DataFrame:
+    """The TF-IDF matrix of reviews, as one row per non-zero entry."""
     spark = documents.sparkSession
     if not vocabulary.terms:
         return spark.createDataFrame([], "ingest_order bigint, term string, weight double")
     names = pa.table({"indices": np.arange(len(vocabulary.terms), dtype=np.int32), "term": vocabulary.terms})
     return (
-        vocabulary.vectorizer.transform(documents)
+        vocabulary.vectorize(documents, word_pairs)
         .select("ingest_order", *sparse_parts())
         .select("ingest_order", F.inline(F.arrays_zip("indices", "values")))
         .join(F.broadcast(spark.createDataFrame(names)), "indices")

@@ -89,7 +89,7 @@ class TopicModel:
             numbers = weigh(blocks.SparseBlock(indices, values), topics)
             return pa.FixedSizeListArray.from_arrays(numbers.T.ravel(), len(topics)).cast(pa.list_(pa.float64()))
 
-        vectors = self.vocabulary.vectorizer.transform(terms.with_terms(reviews, word_pairs=False, text=text))
+        vectors = self.vocabulary.vectorize(reviews, word_pairs=False, text=text)
         numbers = F.arrow_udf(per_topic, "array<double>")(*tfidf.sparse_parts())
         return vectors.select(*reviews.columns, numbers.alias(name))
 
@@ -151,7 +151,7 @@ def _complaint_matrix(complaints: DataFrame, vocabulary: tfidf.Vocabulary) -> It
     n_reviews = complaints.count()
     if n_reviews == 0:
         raise TooLittleData("There is no negative review to find complaint topics in")
-    vectors = vocabulary.vectorizer.transform(terms.with_terms(complaints, word_pairs=False))
+    vectors = vocabulary.vectorize(complaints, word_pairs=False)
     rows = training_input(vectors.select(*tfidf.sparse_parts()), n_reviews, MIN_TASK_REVIEWS)
     # A row has unit length unless it is empty.
     squared_sum = rows.filter(F.size("values") > 0).count()

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.term_arrays import term_totals
 from shelfpulse.functions.text import bigrams, tokens
 from shelfpulse.operators.joins import join_lookup
 from shelfpulse.operators.ranking import top_per_group
+from shelfpulse.runtime.shipping import ship_library
 
 # The sizes of the two vocabularies, and the number of reviews a term must occur in to be chosen.
 SENTIMENT_TERMS = 15_000
@@ -23,12 +28,6 @@ MAX_NOMINATING_TASKS = 1_024
 _EVERY_REVIEW = ""
 
 
-def with_terms(reviews: DataFrame, word_pairs: bool, text: Column | str = "review_text") -> DataFrame:
-    """Add ``terms``: the tokens of the normalized text, followed by their bigrams if ``word_pairs`` is set."""
-    words = reviews.withColumn("terms", tokens(F.coalesce(text, F.lit(""))))
-    return words.withColumn("terms", F.concat("terms", bigrams(F.col("terms")))) if word_pairs else words
-
-
 def stop_terms(stop_words: DataFrame) -> DataFrame:
     """The stop word table with its ``word`` column named ``term``, ready to be joined."""
     return stop_words.select(F.col("word").alias("term"))
@@ -56,16 +55,21 @@ def review_terms(reviews: DataFrame, stop_words: DataFrame, max_inline: int = MA
     return joined.withColumn("content_tokens", F.coalesce("content_tokens", F.array()))
 
 
-def _term_counts(documents: DataFrame) -> DataFrame:
-    """Per term, its occurrences and the reviews that hold it, both summed before the only shuffle."""
-    listed = documents.select("terms", F.array_union("terms", F.array(F.lit(_EVERY_REVIEW))).alias("distinct_terms"))
-    exploded = listed.select(
-        F.size("distinct_terms").alias("n_distinct"), F.concat("distinct_terms", "terms").alias("entries")
-    ).select("n_distinct", F.posexplode_outer("entries").alias("position", "term"))
-    in_distinct_part = F.col("position") < F.col("n_distinct")
-    return exploded.groupBy("term").agg(
-        F.count_if(~in_distinct_part).alias("n_occurrences"), F.count_if(in_distinct_part).alias("n_reviews")
-    )
+def _term_counts(reviews: DataFrame, word_pairs: bool) -> DataFrame:
+    """Per term, its occurrences and the reviews that hold it, summed per batch and per task before the only shuffle."""
+    names = ["term", "n_occurrences", "n_reviews"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["review_text"]
+            terms, *totals = term_totals(texts, word_pairs)
+            yield pa.record_batch([terms.cast(texts.type), *totals], names)
+            yield pa.record_batch([pa.array([_EVERY_REVIEW], texts.type), [0], [len(texts)]], names)
+
+    ship_library(reviews.sparkSession)
+    texts = reviews.select(F.col("review_text").cast("string"))
+    counts = texts.mapInArrow(count, "term string, n_occurrences long, n_reviews long")
+    return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in names[1:]))
 
 
 def _choose_terms(counts: DataFrame, max_terms: int, min_reviews: int) -> DataFrame:
@@ -94,7 +98,7 @@ def sentiment_vocabulary(
     reviews: DataFrame, max_terms: int = SENTIMENT_TERMS, min_reviews: int = MIN_REVIEWS_PER_TERM
 ) -> DataFrame:
     """At most ``max_terms`` words and word pairs. Stop words stay: "not" carries sentiment."""
-    return _choose_terms(_term_counts(with_terms(reviews, word_pairs=True)), max_terms, min_reviews)
+    return _choose_terms(_term_counts(reviews, word_pairs=True), max_terms, min_reviews)
 
 
 def complaint_vocabulary(
@@ -105,7 +109,7 @@ def complaint_vocabulary(
 ) -> DataFrame:
     """At most ``max_terms`` single words of the given negative reviews, without stop words."""
     unwanted = stop_terms(stop_words).filter(F.col("term") != _EVERY_REVIEW)
-    counts = _term_counts(with_terms(complaints, word_pairs=False)).join(unwanted, "term", "left_anti")
+    counts = _term_counts(complaints, word_pairs=False).join(unwanted, "term", "left_anti")
     return _choose_terms(counts, max_terms, min_reviews)
 
 

@@ -56,7 +56,7 @@ def sentiment_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of the TF-IDF matrix of all reviews over words and word pairs."""
     texts = Shop(spark, data_dir).stored_reviews("ingest_order", "review_text")
     vocabulary = tfidf.Vocabulary.from_table(terms.sentiment_vocabulary(texts).toArrow())
-    return tfidf.tfidf_entries(terms.with_terms(texts, word_pairs=True), vocabulary)
+    return tfidf.tfidf_entries(texts, vocabulary, word_pairs=True)
 
 
 def complaint_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def complaint_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     texts = shop.stored_complaints("ingest_order", "review_text")
     vocabulary = tfidf.Vocabulary.from_table(terms.complaint_vocabulary(texts, shop.table("stop_words")).toArrow())
-    return tfidf.tfidf_entries(terms.with_terms(texts, word_pairs=False), vocabulary)
+    return tfidf.tfidf_entries(texts, vocabulary, word_pairs=False)
 
 
 def rating_input_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
