@@ -1,10 +1,12 @@
 """The sentiment model against the exact optimum of its objective, and its reports against plain counting."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
@@ -215,3 +217,28 @@ def test_forward_test_covers_the_later_shards(spark, data_dir):
     log = expected("merge_review_shards", data_dir).sort_by("shard").to_pylist()
     assert [(row.shard, row.n_reviews) for row in rows] == [(entry["shard"], entry["n_added"]) for entry in log[1:]]
     assert all(row.f1_negative > f1_of_flagging_all(row.n_reviews, row.n_negative) for row in rows)
+
+
+def test_large_fits_take_turns_in_bounded_tasks_and_leave_nothing_stored(spark, monkeypatch):
+    monkeypatch.setattr(sentiment, "MIN_TASK_REVIEWS", 1)
+    monkeypatch.setattr(sentiment, "MAX_TASK_REVIEWS", 20)
+    # Review texts made up for the test.
+    text = "if(id % 2 = 1, 'awful sticky mess', 'lovely gentle cream') AS review_text"
+    numbers = spark.range(48 * spark.sparkContext.defaultParallelism, numPartitions=1)
+    labelled = numbers.selectExpr("id AS ingest_order", text, "int(id % 2) AS negative")
+    fit, events, task_sizes = LogisticRegression.fit, [], []
+
+    def watched_fit(classifier, examples):
+        events.append("start")
+        task_sizes.extend(row["count"] for row in examples.groupBy(F.spark_partition_id()).count().collect())
+        model = fit(classifier, examples)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched_fit)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    stored_before = set(shared.rglob("part-*"))
+    trials = sentiment_evaluation.cross_validate(labelled, penalties=(1, 10), n_folds=2).collect()
+    assert [row.min_f1 for row in trials] == [1, 1]
+    assert events == ["start", "end"] * 4 and max(task_sizes) == 20
+    assert set(shared.rglob("part-*")) <= stored_before
