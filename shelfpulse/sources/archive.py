@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
@@ -13,15 +15,30 @@ REQUIRED_COLUMNS = {"products": schemas.PRODUCT_CELLS, "reviews": schemas.REVIEW
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+"
 
+FILES_PER_BUNDLE = 2_000
+
+# On a local disk, Hadoop would give every file a checksum twin, which costs as much to create as the file itself.
+_UNPACKING_OPTIONS = {
+    "maxRecordsPerFile": 1,
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def unpack_files(archive: DataFrame, kind: str, folder: str) -> ExportFolder:
-    """Have the executors write each archived file of a kind below a new ``folder``, and move it into place as well."""
-    spark = archive.sparkSession
-    files = archive.filter(F.col("kind") == kind).select("file_id", "content")
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    writer = files.repartition(n_tasks, "file_id").write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-    writer.partitionBy("file_id").text(folder, compression="none")
-    return ExportFolder(folder)
+    """Have the executors write each archived file of a kind below a new ``folder``, and move it into place as well.
+
+    Files share subfolders, in which they are numbered in the order of their ids.
+    """
+    files = archive.filter(F.col("kind") == kind)
+    n_bundles = max(archive.sparkSession.sparkContext.defaultParallelism, math.ceil(files.count() / FILES_PER_BUNDLE))
+    files = files.withColumn("bundle", F.pmod(F.hash("file_id"), F.lit(n_bundles)))
+    ordered = files.repartition(n_bundles, "file_id").sortWithinPartitions("bundle", "file_id")
+    writer = ordered.select("content", "bundle").write.options(**_UNPACKING_OPTIONS)
+    writer.partitionBy("bundle").text(folder, compression="none")
+    file_no = F.row_number().over(Window.partitionBy("bundle").orderBy("file_id")) - 1
+    return ExportFolder(folder, files.select("bundle", file_no.alias("file_no"), F.col("file_id").cast("long")))
 
 
 def check_columns(archive: DataFrame) -> DataFrame:

@@ -27,9 +27,14 @@ from shelfpulse.sources.csv_blocks import QUOTED_TEXT, record_texts
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """A folder with one subfolder ``file_id=<number>`` per export file, for more files than one would list."""
+    """A folder with one subfolder ``file_id=<number>`` per export file, for more files than one would list.
+
+    With ``file_ids``, the files are instead those that Spark numbered within subfolders ``bundle=<number>``, and that
+    table gives the ``file_id`` of each ``bundle`` and ``file_no``.
+    """
 
     path: str
+    file_ids: DataFrame | None = None
 
 
 # Files in reading order, or keyed by ids that give that order.
@@ -75,7 +80,13 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _with_file_ids(found: DataFrame, files: FileList) -> DataFrame:
-    if isinstance(files, ExportFolder):
+    if isinstance(files, ExportFolder) and files.file_ids is not None:
+        place = {
+            name: F.regexp_extract("file_path", r"/bundle=(\d+)/[^/]+\.c(\d+)\.txt$", group).try_cast("int")
+            for group, name in enumerate(("bundle", "file_no"), 1)
+        }
+        found = found.withColumns(place).join(files.file_ids, list(place), "left")
+    elif isinstance(files, ExportFolder):
         in_folder_name = F.regexp_extract("file_path", r"/file_id=(-?\d+)/[^/]+$", 1)
         found = found.withColumn("file_id", in_folder_name.try_cast("long"))
     else:

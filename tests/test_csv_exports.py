@@ -12,7 +12,7 @@ import pytest
 from shelfpulse.functions.cells import MISSING_MARKERS
 from shelfpulse.queries import files
 from shelfpulse.sources import csv_blocks
-from shelfpulse.sources.archive import REQUIRED_COLUMNS
+from shelfpulse.sources.archive import REQUIRED_COLUMNS, unpack_files
 from shelfpulse.sources.csv_exports import CsvExports
 from tests.builders import settings, write_shop
 from tests.comparison import assert_same_rows, expected
@@ -154,3 +154,15 @@ def test_column_check(spark, data_dir, tmp_path):
         (header, records), required = parse(file["content"]), set(REQUIRED_COLUMNS[file["kind"]])
         missing, extra = sorted(required - set(header)), sorted(set(header) - required)
         assert tuple(row)[3:] == (len(records), missing, extra, not missing)
+
+
+def test_unpacked_files_share_folders_and_keep_their_ids(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    ids = random.Random(0).sample(range(-(10**12), 10**12), 12 * n_cores)
+    rows = [(number, "products", f"a\n{number}") for number in ids] + [(0, "products", "")]
+    archive = spark.createDataFrame(rows, "file_id long, kind string, content string")
+    folder = unpack_files(archive, "products", str(tmp_path / "files"))
+    written = list((tmp_path / "files").glob("*/*"))
+    assert len(written) == len(rows) and len({path.parent for path in written}) <= n_cores
+    records = CsvExports(spark, folder).read(["a"]).orderBy("ingest_order").collect()
+    assert [(row.file_id, row.a) for row in records] == [(number, str(number)) for number in sorted(ids)]
