@@ -69,7 +69,8 @@ def _binned_slices(
 ) -> tuple[RDD, list[np.ndarray], float]:
     """The checkpointed slices, the bin edges of each number, and the largest absolute target."""
     layout = np.dtype([("hash", np.int64), ("target", float), ("inputs", float, (n_numeric + len(category_sizes),))])
-    bin_type, n_quantiles = np.min_scalar_type(max([n_bins, *category_sizes])), QUANTILES_PER_SLICE
+    bin_types = [np.min_scalar_type(width) for width in [*[n_bins] * n_numeric, *category_sizes]]
+    n_quantiles = QUANTILES_PER_SLICE
 
     def gather(rows: Iterator[Row]) -> list[np.ndarray]:
         block = np.fromiter(map(tuple, rows), layout)
@@ -87,7 +88,8 @@ def _binned_slices(
 
     def in_bins(block: np.ndarray) -> Slice:
         inputs = block["inputs"].T
-        bins = np.array([*map(np.searchsorted, edges, inputs), *inputs[n_numeric:]], bin_type)
+        numbers = [*map(np.searchsorted, edges, inputs), *inputs[n_numeric:]]
+        bins = [of_input.astype(bin_type) for of_input, bin_type in zip(numbers, bin_types)]
         return Slice(block["hash"].astype(np.uint64), block["target"].copy(), bins)
 
     rows = examples.select(F.xxhash64("key").alias("hash"), F.col("target").cast("double"), "inputs")

@@ -7,6 +7,7 @@ others, exactly as a split on that value's indicator does. So the work per examp
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,9 @@ DRAW_BITS = 16
 # Counting in place beats sorting until there are this many more cells than examples.
 MAX_CELLS_PER_EXAMPLE = 8
 
+# Near the root, one pass over all examples per split beats a lookup per example. These nodes' numbers fit in a byte.
+SCANNED_LEVELS = 6
+
 # Bins from ``low`` to ``high`` of the input ``asked`` go to the node ``left``, and all others to the node after it.
 _NODE = np.dtype(
     [(name, np.int64) for name in ("asked", "low", "high", "left")]
@@ -55,7 +59,7 @@ class Slice(NamedTuple):
 
     hashes: np.ndarray
     targets: np.ndarray
-    bins: np.ndarray
+    bins: Sequence[np.ndarray]
 
 
 class Histogram(NamedTuple):
@@ -86,14 +90,24 @@ class Tree(NamedTuple):
         """A tree that has yet to see its examples."""
         return cls(int(np.random.default_rng([seed % 2**64 for seed in seeds]).integers(2**63)), _leaves(0, 1))
 
-    def descend(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The node at which each of some rows of a slice ends."""
-        starts, left = self.nodes["asked"] * bins.shape[1], self.nodes["left"].copy()
-        low, high = (self.nodes[name].astype(bins.dtype) for name in ("low", "high"))
-        node = np.zeros(len(rows), np.int64)
-        for _ in range(self.depth):
-            answer = bins.take(starts.take(node) + rows)
-            node = left.take(node) + ((answer < low.take(node)) | (answer > high.take(node)))
+    def descend(self, bins: Sequence[np.ndarray]) -> np.ndarray:
+        """The node at which each example of a slice ends."""
+        node, level = np.zeros(len(bins[0]), np.uint8), [0]
+        for _ in range(min(self.depth, SCANNED_LEVELS)):
+            parents, level = level, []
+            for parent, (asked, low, high, left, *_) in zip(parents, self.nodes[parents].tolist()):
+                if left != parent:
+                    goes_right = bins[asked] != high if low else bins[asked] > high
+                    node += (node == parent).view(np.uint8) * (goes_right.view(np.uint8) + (left - parent))
+                    level += [left, left + 1]
+        node = node.astype(np.int64)
+        if self.depth > SCANNED_LEVELS:
+            table, rows = np.asarray(bins), np.arange(len(node))
+            starts, left = self.nodes["asked"] * len(node), self.nodes["left"].copy()
+            low, high = (self.nodes[name].astype(table.dtype) for name in ("low", "high"))
+            for _ in range(SCANNED_LEVELS, self.depth):
+                answer = table.take(starts.take(node) + rows)
+                node = left.take(node) + ((answer < low.take(node)) | (answer > high.take(node)))
         return node
 
 
@@ -112,7 +126,7 @@ def sum_slice(growth: Growth, tree: Tree, examples: Slice) -> Histogram:
     """The histogram of those examples of a slice that the tree has drawn and that reach an open node."""
     copies = _drawn_copies(growth, tree, examples.hashes)
     rows = np.flatnonzero(copies > 0)
-    node = tree.descend(examples.bins, rows) - (len(tree.nodes) - tree.n_open)
+    node = tree.descend(examples.bins).take(rows) - (len(tree.nodes) - tree.n_open)
     rows, node = rows[node >= 0], node[node >= 0]
     weights = copies.take(rows).astype(float)
     targets = np.rint(examples.targets.take(rows) / growth.grain) * growth.grain * weights
@@ -181,5 +195,5 @@ def deepen(growth: Growth, tree: Tree, histogram: Histogram) -> Tree:
 def subtract_tree(tree: Tree, share: float, examples: Slice) -> Slice:
     """The slice with what remains of its targets after a share of the tree's prediction."""
     values = share * tree.nodes["total"] / tree.nodes["size"]
-    reached = tree.descend(examples.bins, np.arange(len(examples.targets)))
+    reached = tree.descend(examples.bins)
     return examples._replace(targets=examples.targets - values.take(reached))

@@ -64,3 +64,15 @@ def test_a_histogram_follows_the_examples_and_not_the_number_of_category_values(
     assert (list(summed.sizes), list(summed.totals)) == ([2, 1, 1], [9, 4.5, 1])
     tree = histograms.deepen(growth, root, summed)
     assert list(histograms.subtract_tree(tree, 1.0, part).targets) == [-0.5, 0.5, 0, 0]
+
+
+def test_a_category_with_many_values_does_not_widen_the_other_inputs(examples, monkeypatch):
+    grow, seen = ensembles._grow, []
+
+    def watched_grow(slices, *rules):
+        seen.extend(slices.collect())
+        return grow(slices, *rules)
+
+    monkeypatch.setattr(ensembles, "_grow", watched_grow)
+    ensembles.fit_ensemble(GBTRegressor(maxIter=1, featureSubsetStrategy="all"), examples, 2, (70_000, 3))
+    assert [[of_input.itemsize for of_input in part.bins] for part in seen] == [[1, 1, 4, 1]]
