@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -117,29 +118,41 @@ def _grow(slices: RDD, growth: Growth, roots: Sequence[Tree]) -> list[Tree]:
     def sum_for(group: Mapping[int, Tree], examples: Slice) -> Iterator[tuple[int, Histogram]]:
         return ((number, histograms.sum_slice(growth, tree, examples)) for number, tree in group.items())
 
-    def deepen(group: Mapping[int, Tree], summed: tuple[int, Histogram]) -> tuple[int, Tree]:
-        return summed[0], histograms.deepen(growth, group[summed[0]], summed[1])
-
-    def finish(group: Mapping[int, Tree], examples: Slice) -> Iterator[tuple[int, Tree]]:
-        for number, tree in group.items():
-            while tree.n_open:
-                tree = histograms.deepen(growth, tree, histograms.sum_slice(growth, tree, examples))
-            yield number, tree
-
-    trees = dict(enumerate(roots))
-    while growing := {number: tree for number, tree in trees.items() if tree.n_open}:
-        n_groups = math.ceil(len(growing) / MAX_TASK_TREES)
-        groups = [dict(list(growing.items())[first::n_groups]) for first in range(n_groups)]
-        if n_slices == 1:
-            trees.update(context.union([slices.flatMap(partial(finish, group)) for group in groups]).collect())
-        elif len(growing) == 1 and n_slices <= MAX_UNMERGED_SLICES:
-            [(number, tree)] = growing.items()
-            parts = slices.map(partial(histograms.sum_slice, growth, tree)).collect()
-            trees[number] = histograms.deepen(growth, tree, histograms.add_up(*parts))
-        else:
-            sums = context.union([slices.flatMap(partial(sum_for, group)) for group in groups])
-            merged = sums.reduceByKey(histograms.add_up, min(len(growing), n_groups * n_slices))
-            trees.update(merged.map(partial(deepen, growing)).collect())
+    def advance(group: Mapping[int, Tree], summed: tuple[int, Histogram]) -> tuple[int, tuple[Tree, list[Histogram]]]:
+        return summed[0], histograms.advance(growth, group[summed[0]], summed[1])
+
+    def finish(tree: Tree, sum_slices: Callable[[Tree], list[Histogram]]) -> Tree:
+        handed_down = []
+        while tree.n_open:
+            tree, handed_down = histograms.advance(growth, tree, histograms.add_up(*sum_slices(tree), *handed_down))
+        return tree
+
+    def finish_alone(group: Mapping[int, Tree], examples: Slice) -> Iterator[tuple[int, Tree]]:
+        for number, root in group.items():
+            yield number, finish(root, lambda tree: [histograms.sum_slice(growth, tree, examples)])
+
+    if len(roots) == 1 and 1 < n_slices <= MAX_UNMERGED_SLICES:
+        return [finish(roots[0], lambda tree: slices.map(partial(histograms.sum_slice, growth, tree)).collect())]
+
+    trees, levels = dict(enumerate(roots)), []
+    try:
+        while growing := {number: tree for number, tree in trees.items() if tree.n_open}:
+            n_groups = math.ceil(len(growing) / MAX_TASK_TREES)
+            groups = [dict(list(growing.items())[first::n_groups]) for first in range(n_groups)]
+            if n_slices == 1:
+                finished = [slices.flatMap(partial(finish_alone, group)) for group in groups]
+                trees.update(context.union(finished).collect())
+                break
+            sums = [slices.flatMap(partial(sum_for, group)) for group in groups]
+            sums += [level.flatMapValues(itemgetter(1)) for level in levels]
+            merged = context.union(sums).reduceByKey(histograms.add_up, min(len(growing), n_groups * n_slices))
+            levels.append(merged.map(partial(advance, growing)).persist(StorageLevel.MEMORY_AND_DISK))
+            trees.update(levels[-1].mapValues(itemgetter(0)).collect())
+            if len(levels) > 1:
+                levels.pop(0).unpersist()
+    finally:
+        for level in levels:
+            level.unpersist()
     return list(trees.values())
 
 

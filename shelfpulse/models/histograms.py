@@ -90,6 +90,14 @@ class Tree(NamedTuple):
         """A tree that has yet to see its examples."""
         return cls(int(np.random.default_rng([seed % 2**64 for seed in seeds]).integers(2**63)), _leaves(0, 1))
 
+    @property
+    def is_summed(self) -> np.ndarray:
+        """Per open node, whether its examples are visited: those of the root and of the smaller of two siblings."""
+        if not self.depth:
+            return np.ones(1, bool)
+        sizes = self.nodes["size"][len(self.nodes) - self.n_open :].reshape(-1, 2)
+        return (sizes.argmin(axis=1)[:, None] == [0, 1]).ravel()
+
     def descend(self, bins: Sequence[np.ndarray]) -> np.ndarray:
         """The node at which each example of a slice ends."""
         node, level = np.zeros(len(bins[0]), np.uint8), [0]
@@ -123,12 +131,13 @@ def _drawn_copies(growth: Growth, tree: Tree, hashes: np.ndarray) -> np.ndarray:
 
 
 def sum_slice(growth: Growth, tree: Tree, examples: Slice) -> Histogram:
-    """The histogram of those examples of a slice that the tree has drawn and that reach an open node."""
-    copies = _drawn_copies(growth, tree, examples.hashes)
-    rows = np.flatnonzero(copies > 0)
-    node = tree.descend(examples.bins).take(rows) - (len(tree.nodes) - tree.n_open)
-    rows, node = rows[node >= 0], node[node >= 0]
-    weights = copies.take(rows).astype(float)
+    """The histogram of those examples of a slice that the tree has drawn and that reach a summed node."""
+    n_closed, reached = len(tree.nodes) - tree.n_open, tree.descend(examples.bins)
+    rows = np.flatnonzero(np.concatenate([np.zeros(n_closed, bool), tree.is_summed]).take(reached))
+    copies = _drawn_copies(growth, tree, examples.hashes.take(rows))
+    drawn = np.flatnonzero(copies > 0)
+    rows, weights = rows.take(drawn), copies.take(drawn).astype(float)
+    node = reached.take(rows) - n_closed
     targets = np.rint(examples.targets.take(rows) / growth.grain) * growth.grain * weights
 
     def of_input(index: int, width: int) -> tuple[np.ndarray, ...]:
@@ -192,6 +201,38 @@ def deepen(growth: Growth, tree: Tree, histogram: Histogram) -> Tree:
     return Tree(tree.seed, nodes, 2 * len(best) if tree.depth + 1 < growth.max_depth else 0, tree.depth + 1)
 
 
+def _without_siblings(growth: Growth, tree: Tree, histogram: Histogram) -> Histogram:
+    """Take the examples of each summed node out of its sibling's cells, which so far hold those of their parent."""
+    cells, sizes, totals = histogram.cells.astype(np.int64), histogram.sizes.copy(), histogram.totals.copy()
+    stride = max(growth.widths)
+    node = cells // stride % tree.n_open
+    summed = np.flatnonzero(tree.is_summed.take(node))
+    siblings = cells.searchsorted(cells[summed] + np.where(node[summed] & 1, -stride, stride))
+    sizes[siblings] -= sizes[summed]
+    totals[siblings] -= totals[summed]
+    filled = np.flatnonzero(sizes > 0)
+    return Histogram(cells[filled], sizes[filled], totals[filled])
+
+
+def advance(growth: Growth, tree: Tree, summed: Histogram) -> tuple[Tree, list[Histogram]]:
+    """Grow one level from the sum of all slices' histograms and of what the level before handed down.
+
+    Also returns what this level hands down, if anything: each parent's cells, as those of its larger child. That child
+    is its parent less its sibling, and sums are exact, so below the root at most half of the examples are visited.
+    """
+    histogram = _without_siblings(growth, tree, summed) if tree.depth else summed
+    deeper = deepen(growth, tree, histogram)
+    if not (deeper.depth and deeper.n_open):
+        return deeper, []
+    stride, heirs = max(growth.widths), np.full(tree.n_open, -1)
+    is_split = deeper.nodes["gain"][len(tree.nodes) - tree.n_open : len(tree.nodes)] > 0
+    heirs[is_split] = np.flatnonzero(~deeper.is_summed)
+    runs, bins = np.divmod(histogram.cells.astype(np.int64), stride)
+    asked, node = np.divmod(runs, tree.n_open)
+    cells, kept = (asked * deeper.n_open + heirs[node]) * stride + bins, np.flatnonzero(is_split[node])
+    return deeper, [Histogram(_narrow(cells[kept]), histogram.sizes[kept], histogram.totals[kept])]
+
+
 def subtract_tree(tree: Tree, share: float, examples: Slice) -> Slice:
     """The slice with what remains of its targets after a share of the tree's prediction."""
     values = share * tree.nodes["total"] / tree.nodes["size"]

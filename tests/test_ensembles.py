@@ -76,3 +76,20 @@ def test_a_category_with_many_values_does_not_widen_the_other_inputs(examples, m
     monkeypatch.setattr(ensembles, "_grow", watched_grow)
     ensembles.fit_ensemble(GBTRegressor(maxIter=1, featureSubsetStrategy="all"), examples, 2, (70_000, 3))
     assert [[of_input.itemsize for of_input in part.bins] for part in seen] == [[1, 1, 4, 1]]
+
+
+def test_below_the_root_at_most_half_of_the_examples_are_visited_and_every_leaf_is_exact():
+    random, widths, n = np.random.default_rng(1), (20, 20, 300), 4_000
+    growth = histograms.Growth(widths, 2, 9, 1, 1.0, np.array([0, 2**histograms.DRAW_BITS]), 1.0)
+    bins = np.array([random.integers(0, width, n) for width in widths], np.uint16)
+    targets = 1.0 * bins[0] * bins[1] + 90 * (bins[2] % 50 == 0) + random.integers(0, 9, n)
+    part = histograms.Slice(np.arange(n, dtype=np.uint64), targets, bins)
+    tree, handed_down = histograms.Tree.root(0), []
+    while tree.n_open:
+        summed = histograms.sum_slice(growth, tree, part)
+        assert summed.sizes.sum() / len(widths) <= (n / 2 if tree.depth else n)
+        tree, handed_down = histograms.advance(growth, tree, histograms.add_up(summed, *handed_down))
+    reached, is_leaf = tree.descend(bins), tree.nodes["gain"] == 0
+    assert tree.depth == 9
+    np.testing.assert_array_equal(np.bincount(reached), tree.nodes["size"] * is_leaf)
+    np.testing.assert_array_equal(np.bincount(reached, targets), tree.nodes["total"] * is_leaf)
