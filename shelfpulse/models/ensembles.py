@@ -29,6 +29,9 @@ from shelfpulse.runtime.shipping import ship_library
 Estimator = GBTRegressor | RandomForestRegressor
 Ensemble = GBTRegressionModel | RandomForestRegressionModel
 
+# A tree travels with its histograms, so that no task has to be sent the whole forest.
+TreeSums = tuple[Tree, list[Histogram]]
+
 MIN_SLICE_EXAMPLES = 50_000
 MAX_SLICE_EXAMPLES = 500_000
 MAX_TASK_TREES = 8
@@ -115,11 +118,14 @@ def _grow(slices: RDD, growth: Growth, roots: Sequence[Tree]) -> list[Tree]:
     """
     context, n_slices = slices.context, slices.getNumPartitions()
 
-    def sum_for(group: Mapping[int, Tree], examples: Slice) -> Iterator[tuple[int, Histogram]]:
-        return ((number, histograms.sum_slice(growth, tree, examples)) for number, tree in group.items())
+    def sum_for(group: Mapping[int, Tree], examples: Slice) -> Iterator[tuple[int, TreeSums]]:
+        return ((number, (tree, [histograms.sum_slice(growth, tree, examples)])) for number, tree in group.items())
+
+    def merge(some: TreeSums, more: TreeSums) -> TreeSums:
+        return some[0], [histograms.add_up(*some[1], *more[1])]
 
-    def advance(group: Mapping[int, Tree], summed: tuple[int, Histogram]) -> tuple[int, tuple[Tree, list[Histogram]]]:
-        return summed[0], histograms.advance(growth, group[summed[0]], summed[1])
+    def advance(merged: TreeSums) -> TreeSums:
+        return histograms.advance(growth, merged[0], *merged[1])
 
     def finish(tree: Tree, sum_slices: Callable[[Tree], list[Histogram]]) -> Tree:
         handed_down = []
@@ -144,9 +150,9 @@ def _grow(slices: RDD, growth: Growth, roots: Sequence[Tree]) -> list[Tree]:
                 trees.update(context.union(finished).collect())
                 break
             sums = [slices.flatMap(partial(sum_for, group)) for group in groups]
-            sums += [level.flatMapValues(itemgetter(1)) for level in levels]
-            merged = context.union(sums).reduceByKey(histograms.add_up, min(len(growing), n_groups * n_slices))
-            levels.append(merged.map(partial(advance, growing)).persist(StorageLevel.MEMORY_AND_DISK))
+            sums += [level.filter(lambda entry: entry[1][0].n_open) for level in levels]
+            merged = context.union(sums).reduceByKey(merge, min(len(growing), n_groups * n_slices))
+            levels.append(merged.mapValues(advance).persist(StorageLevel.MEMORY_AND_DISK))
             trees.update(levels[-1].mapValues(itemgetter(0)).collect())
             if len(levels) > 1:
                 levels.pop(0).unpersist()

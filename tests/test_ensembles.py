@@ -1,8 +1,11 @@
 """Ensembles grown from histograms, against MLlib's own fit and across layouts of the examples."""
 
+import io
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD, cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
@@ -93,3 +96,22 @@ def test_below_the_root_at_most_half_of_the_examples_are_visited_and_every_leaf_
     assert tree.depth == 9
     np.testing.assert_array_equal(np.bincount(reached), tree.nodes["size"] * is_leaf)
     np.testing.assert_array_equal(np.bincount(reached, targets), tree.nodes["total"] * is_leaf)
+
+
+def test_no_task_is_sent_the_whole_forest(examples, monkeypatch):
+    map_partitions, n_trees_sent = RDD.mapPartitionsWithIndex, []
+
+    class TreeCounter(cloudpickle.Pickler):
+        def persistent_id(self, value):
+            n_trees_sent[-1] += isinstance(value, histograms.Tree)
+
+    def watched_map(rows, function, *args, **kwargs):
+        n_trees_sent.append(0)
+        TreeCounter(io.BytesIO()).dump(function)
+        return map_partitions(rows, function, *args, **kwargs)
+
+    monkeypatch.setattr(RDD, "mapPartitionsWithIndex", watched_map)
+    monkeypatch.setattr(ensembles, "MAX_SLICE_EXAMPLES", 800)
+    monkeypatch.setattr(ensembles, "MAX_TASK_TREES", 2)
+    grown(RandomForestRegressor(numTrees=4, maxDepth=2, featureSubsetStrategy="all"), examples)
+    assert max(n_trees_sent) == 2
