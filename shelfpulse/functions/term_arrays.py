@@ -59,3 +59,9 @@ def known_term_counts(texts: pa.Array, vocabulary: pa.Array, word_pairs: bool) -
     indices = pc.index_in(names, vocabulary.cast(names.type)).fill_null(-1).to_numpy()[codes]
     is_known = indices >= 0
     return _tally(owners[is_known], indices[is_known], len(texts), len(vocabulary))
+
+
+def unit_weights(found: TermCounts, idf: np.ndarray) -> np.ndarray:
+    """The TF-IDF weight of each entry, such that the squared weights of a text add up to 1."""
+    weights = found.counts * idf.take(found.terms)
+    return weights / np.sqrt(np.bincount(found.texts, weights * weights)).take(found.texts)

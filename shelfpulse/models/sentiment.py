@@ -22,6 +22,7 @@ from shelfpulse.models.training import TooLittleData
 from shelfpulse.operators import sampling, terms
 from shelfpulse.runtime.scratch import materialize_in_parts, scratch_scope
 from shelfpulse.runtime.session import run_concurrently
+from shelfpulse.runtime.shipping import ship_library
 from shelfpulse.sources.sinks import write_model
 
 DECISION_THRESHOLD = 0.5
@@ -44,6 +45,11 @@ class SentimentSettings:
     seed: int = sampling.SEED
 
 
+def _with_verdict(reviews: DataFrame, probability: Column) -> DataFrame:
+    scored = reviews.withColumn("negative_probability", probability)
+    return scored.withColumn("pred_negative", (F.col("negative_probability") >= DECISION_THRESHOLD).cast("int"))
+
+
 @dataclass(frozen=True)
 class SentimentModel:
     """A fitted classifier together with its vocabulary."""
@@ -57,21 +63,22 @@ class SentimentModel:
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add ``negative_probability`` and ``pred_negative``. Works row by row, on a table or a stream."""
-        return self.score_counts(self.count_terms(reviews))
+        ship_library(reviews.sparkSession)
+        counter, scaler = self.pipeline.stages[:2]
+        idf, coefficients = scaler.getScalingVec().toArray(), self.classifier.coefficients.toArray()
+        margin = tfidf.dot_product(counter.vocabulary, idf, coefficients, word_pairs=True) + self.classifier.intercept
+        return _with_verdict(reviews, 1 - 1 / (1 + F.exp(margin)))
 
     def count_terms(self, reviews: DataFrame) -> DataFrame:
-        """The costly half of :meth:`score`, which models with the same vocabulary can share."""
+        """Add the term counts, which models with the same vocabulary can share."""
         return tfidf.with_term_counts(reviews, self.pipeline.stages[0].vocabulary, word_pairs=True)
 
     def score_counts(self, counts: DataFrame) -> DataFrame:
-        """The cheap half of :meth:`score`."""
+        """Like :meth:`score`, for the result of :meth:`count_terms`."""
         vectors = PipelineModel(self.pipeline.stages[1:-1]).transform(counts).select(*counts.columns, tfidf.VECTOR)
-        return (
-            self.classifier.transform(vectors.drop(tfidf.COUNTS))
-            .withColumn("negative_probability", vector_to_array(F.col("probability"))[1])
-            .withColumn("pred_negative", (F.col("negative_probability") >= DECISION_THRESHOLD).cast("int"))
-            .drop(tfidf.VECTOR, "rawPrediction", "probability", "prediction")
-        )
+        classified = self.classifier.transform(vectors.drop(tfidf.COUNTS))
+        scored = _with_verdict(classified, vector_to_array(F.col("probability"))[1])
+        return scored.drop(tfidf.VECTOR, "rawPrediction", "probability", "prediction")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model, replacing an earlier one."""

@@ -14,7 +14,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.term_arrays import known_term_counts
+from shelfpulse.functions.term_arrays import known_term_counts, unit_weights
 from shelfpulse.models.training import TooLittleData
 from shelfpulse.runtime.shipping import ship_library
 
@@ -46,6 +46,18 @@ def with_term_counts(
     return reviews.withColumn(COUNTS, F.arrow_udf(count, VectorUDT())(F.coalesce(text, F.lit(""))))
 
 
+def dot_product(terms: Sequence[str], idf: np.ndarray, coefficients: np.ndarray, word_pairs: bool) -> Column:
+    """The TF-IDF vector of ``review_text`` times ``coefficients``. Only this one number leaves a batch, no vector."""
+    vocabulary = pa.array(terms, pa.string())
+
+    def multiply(texts: pa.Array) -> pa.Array:
+        found = known_term_counts(texts, vocabulary, word_pairs)
+        products = unit_weights(found, idf) * coefficients.take(found.terms)
+        return pa.array(np.bincount(found.texts, products, len(texts)), pa.float64())
+
+    return F.arrow_udf(multiply, "double")(F.coalesce("review_text", F.lit("")))
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """The terms of a text model in index order. Its size is a model setting and does not follow the data."""

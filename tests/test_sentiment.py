@@ -242,3 +242,14 @@ def test_large_fits_take_turns_in_bounded_tasks_and_leave_nothing_stored(spark,
     assert [row.min_f1 for row in trials] == [1, 1]
     assert events == ["start", "end"] * 4 and max(task_sizes) == 20
     assert set(shared.rglob("part-*")) <= stored_before
+
+
+def test_scoring_builds_no_vectors_and_agrees_with_the_mllib_stages(spark, fit, reviews, capsys):
+    # Review texts made up for the test.
+    odd = spark.createDataFrame(pa.table({"review_text": [None, "", "zzzz qqqq"]}))
+    texts = reviews.select("review_text").union(odd).repartition(2)
+    scored = fit.model.score(texts)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+    assert_same_rows(scored, fit.model.score_counts(fit.model.count_terms(texts)))
