@@ -66,20 +66,23 @@ def _read_nodes(spark: SparkSession, model: RatingModel) -> _Nodes:
 def _contributions(nodes: _Nodes, compact_inputs: Column) -> Column:
     """An array with the contribution of each input. A whole batch of products descends each tree together."""
     roots, value, asked, low, high, if_yes, if_no = nodes
-    n_inputs = len(INPUTS)
+    n_inputs, is_split = len(INPUTS), asked >= 0
+    # A leaf sends a product back to itself and credits nothing, so the batch never has to be thinned out.
+    children = np.where(is_split, [if_no, if_yes], np.arange(len(asked))).T
+    moves, children, columns = (value[children] - value[:, None]).ravel(), children.ravel(), np.maximum(asked, 0)
 
     def descend(products: pa.Array) -> pa.Array:
-        inputs = products.flatten().to_numpy().reshape(-1, n_inputs)
-        credit = np.zeros_like(inputs)
-        for root in roots[asked[roots] >= 0]:
-            rows, node = np.arange(len(inputs)), np.full(len(inputs), root)
-            while len(rows):
-                answer = inputs[rows, asked[node]]
-                child = np.where((low[node] < answer) & (answer <= high[node]), if_yes[node], if_no[node])
-                credit[rows, asked[node]] += value[child] - value[node]
-                goes_on = asked[child] >= 0
-                rows, node = rows[goes_on], child[goes_on]
-        return pa.FixedSizeListArray.from_arrays(credit.ravel(), n_inputs).cast(pa.list_(pa.float64()))
+        inputs = products.flatten().to_numpy()
+        credit, starts = np.zeros_like(inputs), np.arange(0, len(inputs), n_inputs)
+        for root in roots:
+            node = np.full(len(starts), root)
+            while is_split.take(node).any():
+                cells = starts + columns.take(node)
+                answer = inputs.take(cells)
+                branch = 2 * node + ((low.take(node) < answer) & (answer <= high.take(node)))
+                np.add.at(credit, cells, moves.take(branch))
+                node = children.take(branch)
+        return pa.FixedSizeListArray.from_arrays(credit, n_inputs).cast(pa.list_(pa.float64()))
 
     return F.arrow_udf(descend, "array<double>")(compact_inputs)
 
