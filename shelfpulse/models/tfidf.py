@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -106,14 +106,18 @@ def sparse_parts() -> tuple[Column, Column]:
 
 def tfidf_entries(documents: DataFrame, vocabulary: Vocabulary, word_pairs: bool) -> DataFrame:
     """The TF-IDF matrix of reviews, as one row per non-zero entry."""
-    spark = documents.sparkSession
+    spark, schema = documents.sparkSession, "ingest_order bigint, term string, weight double"
     if not vocabulary.terms:
-        return spark.createDataFrame([], "ingest_order bigint, term string, weight double")
-    names = pa.table({"indices": np.arange(len(vocabulary.terms), dtype=np.int32), "term": vocabulary.terms})
-    return (
-        vocabulary.vectorize(documents, word_pairs)
-        .select("ingest_order", *sparse_parts())
-        .select("ingest_order", F.inline(F.arrays_zip("indices", "values")))
-        .join(F.broadcast(spark.createDataFrame(names)), "indices")
-        .select("ingest_order", "term", F.col("values").alias("weight"))
-    )
+        return spark.createDataFrame([], schema)
+    terms, idf = pa.array(vocabulary.terms, pa.string()), vocabulary.idf
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            orders, texts = batch.columns
+            found = known_term_counts(texts, terms, word_pairs)
+            entries = [orders.take(found.texts), terms.cast(texts.type).take(found.terms), unit_weights(found, idf)]
+            yield pa.record_batch(entries, ["ingest_order", "term", "weight"])
+
+    ship_library(spark)
+    texts = documents.select(F.col("ingest_order").cast("bigint"), F.col("review_text").cast("string"))
+    return texts.mapInArrow(list_entries, schema)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.feature import CountVectorizerModel
@@ -37,3 +38,19 @@ def test_a_batch_reports_each_term_once_with_its_totals(spark, word_pairs):
     wanted = [(term, n, sum(term in terms for terms in lists)) for term, n in occurrences.items()]
     names, *totals = term_arrays.term_totals(pa.array(TEXTS), word_pairs)
     assert sorted(zip(names.to_pylist(), *totals)) == sorted(wanted)
+
+
+@pytest.mark.parametrize("word_pairs", [False, True])
+def test_entries_equal_those_of_the_vectors_and_need_no_join(spark, capsys, word_pairs):
+    vocabulary = tfidf.Vocabulary(["cream", "good", "not good"], np.ones(3), np.array([1.5, 1.1, 2.3]))
+    reviews = spark.createDataFrame(pa.table({"ingest_order": np.arange(len(TEXTS)), "review_text": TEXTS}))
+    wanted = [
+        (row.ingest_order, vocabulary.terms[index], weight)
+        for row in vocabulary.vectorize(reviews, word_pairs).collect()
+        for index, weight in zip(row[tfidf.VECTOR].indices, row[tfidf.VECTOR].values)
+    ]
+    for n_tasks in (1, len(TEXTS)):
+        entries = tfidf.tfidf_entries(reviews.repartition(n_tasks), vocabulary, word_pairs)
+        entries.explain()
+        assert "Join" not in capsys.readouterr().out
+        assert sorted(map(tuple, entries.collect())) == sorted(wanted)
