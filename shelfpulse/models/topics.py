@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.term_arrays import known_term_counts, unit_weights
 from shelfpulse.models import blocks, factorization, tfidf
 from shelfpulse.models.training import TooLittleData, training_input
 from shelfpulse.operators import sampling, terms
 from shelfpulse.operators.reviews import negative_reviews
 from shelfpulse.runtime.session import run_concurrently
+from shelfpulse.runtime.shipping import ship_library
 from shelfpulse.sources.sinks import write_parquet
 
 NOT_A_COMPLAINT = "non_negative_review"
@@ -83,15 +85,18 @@ class TopicModel:
 
     def _with_topic_array(self, reviews: DataFrame, text: Column, name: str, weigh: blocks.Weigher) -> DataFrame:
         """Add an array with one number per topic, derived from the TF-IDF row of ``text``."""
-        topics = self.topics
+        topics, known, idf = self.topics, pa.array(self.vocabulary.terms, pa.string()), self.vocabulary.idf
 
-        def per_topic(indices: pa.Array, values: pa.Array) -> pa.Array:
-            numbers = weigh(blocks.SparseBlock(indices, values), topics)
+        def per_topic(texts: pa.Array) -> pa.Array:
+            found = known_term_counts(texts, known, word_pairs=False)
+            offsets = np.searchsorted(found.texts, np.arange(len(texts) + 1))
+            rows = (pa.LargeListArray.from_arrays(offsets, part) for part in (found.terms, unit_weights(found, idf)))
+            numbers = weigh(blocks.SparseBlock(*rows), topics)
             return pa.FixedSizeListArray.from_arrays(numbers.T.ravel(), len(topics)).cast(pa.list_(pa.float64()))
 
-        vectors = self.vocabulary.vectorize(reviews, word_pairs=False, text=text)
-        numbers = F.arrow_udf(per_topic, "array<double>")(*tfidf.sparse_parts())
-        return vectors.select(*reviews.columns, numbers.alias(name))
+        ship_library(reviews.sparkSession)
+        numbers = F.arrow_udf(per_topic, "array<double>")(F.coalesce(text, F.lit("")))
+        return reviews.select(*reviews.columns, numbers.alias(name))
 
     def with_similarities(self, reviews: DataFrame) -> DataFrame:
         """Add ``similarities``: the cosine between the review and each topic."""

@@ -9,7 +9,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import term_arrays, text
-from shelfpulse.models import tfidf
+from shelfpulse.models import tfidf, topics
 
 # Review texts made up for the test.
 TEXTS = ["not a good cream not good", None, "", "a b", "good", "cream  é cream cream ", "so good " * 300]
@@ -54,3 +54,11 @@ def test_entries_equal_those_of_the_vectors_and_need_no_join(spark, capsys, word
         entries.explain()
         assert "Join" not in capsys.readouterr().out
         assert sorted(map(tuple, entries.collect())) == sorted(wanted)
+
+
+def test_topics_are_assigned_in_one_pass_through_python(spark, capsys):
+    model = topics.TopicModel(tfidf.Vocabulary(["cream", "good"], np.ones(2), np.array([3.0, 2.0])), np.eye(2))
+    assigned = model.assign(spark.createDataFrame(pa.table({"review_text": TEXTS[:3], "negative": [1, 1, 0]})))
+    assigned.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [row.topic_weights for row in assigned.collect()] == [[0.6, 0.8], [0, 0], None]
