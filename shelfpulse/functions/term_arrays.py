@@ -20,13 +20,18 @@ class TermCounts(NamedTuple):
     counts: np.ndarray
 
 
-def _occurrences(texts: pa.Array, word_pairs: bool) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms, and for each occurrence the index of its text and of its term."""
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words in text order, the places of the tokens among them, and the index of each token's text."""
     pieces = pc.split_pattern(texts.cast(pa.large_string()), " ")
     words = pieces.flatten()
-    is_token = pc.greater(pc.binary_length(words), 1)
-    tokens = words.filter(is_token).dictionary_encode()
-    owners = pc.list_parent_indices(pieces).filter(is_token).to_numpy()
+    places = np.flatnonzero(pc.binary_length(words).to_numpy() > 1)
+    return words, places, pc.list_parent_indices(pieces).to_numpy().take(places)
+
+
+def _occurrences(texts: pa.Array, word_pairs: bool) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, and for each occurrence the index of its text and of its term."""
+    words, places, owners = _tokens(texts)
+    tokens = words.take(places).dictionary_encode()
     names, codes = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
     if not word_pairs or not len(names):
         return names, owners, codes
@@ -53,12 +58,29 @@ def term_totals(texts: pa.Array, word_pairs: bool) -> tuple[pa.Array, np.ndarray
     return names, np.bincount(codes), np.bincount(_tally(owners, codes, len(texts), len(names)).terms)
 
 
+def _find(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
+    """The index of each value in ``known``, or the length of ``known`` if it is not there."""
+    return pc.index_in(values, known).fill_null(len(known)).to_numpy().astype(np.int64)
+
+
 def known_term_counts(texts: pa.Array, vocabulary: pa.Array, word_pairs: bool) -> TermCounts:
-    """How often each text holds each term of a vocabulary."""
-    names, owners, codes = _occurrences(texts, word_pairs)
-    indices = pc.index_in(names, vocabulary.cast(names.type)).fill_null(-1).to_numpy()[codes]
-    is_known = indices >= 0
-    return _tally(owners[is_known], indices[is_known], len(texts), len(vocabulary))
+    """How often each text holds each term of a vocabulary. Pairs are looked up by number and never spelled."""
+    words, places, owners = _tokens(texts)
+    terms = vocabulary.cast(words.type)
+    parts = pc.split_pattern(terms, " ")
+    pairs = np.flatnonzero((parts.value_lengths().to_numpy() == 2) & word_pairs)
+    halves = parts.take(pairs).flatten()
+    # A word is numbered as the term that it is, or after all terms if only a pair has it.
+    known = pa.concat_arrays([terms, halves.unique()])
+    indices = _find(words, known).take(places)
+    if len(pairs):
+        base, has_next = len(known) + 1, np.flatnonzero(owners[:-1] == owners[1:])
+        known_pairs = pa.array(_find(halves, known).reshape(-1, 2) @ [base, 1])
+        found = _find(indices.take(has_next) * base + indices.take(has_next + 1), known_pairs)
+        indices = np.concatenate([indices, np.append(pairs, len(terms)).take(found)])
+        owners = np.concatenate([owners, owners.take(has_next)])
+    kept = np.flatnonzero(indices < len(terms))
+    return _tally(owners.take(kept), indices.take(kept), len(texts), len(terms))
 
 
 def unit_weights(found: TermCounts, idf: np.ndarray) -> np.ndarray:

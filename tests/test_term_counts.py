@@ -62,3 +62,11 @@ def test_topics_are_assigned_in_one_pass_through_python(spark, capsys):
     assigned.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert [row.topic_weights for row in assigned.collect()] == [[0.6, 0.8], [0, 0], None]
+
+
+def test_known_pairs_are_found_without_spelling_the_pairs_of_a_batch(monkeypatch):
+    monkeypatch.delattr(term_arrays.pc, "binary_join_element_wise")
+    known = pa.array(["cream not", "good", "good cream not", "good not", "good so", "not a", "not good"])
+    found = term_arrays.known_term_counts(pa.array(TEXTS[:1] + TEXTS), known, word_pairs=True)
+    of_first_two = [(text, *entry) for text in (0, 1) for entry in [(0, 1), (1, 2), (6, 2)]]
+    assert list(zip(*found)) == [*of_first_two, (5, 1, 1), (7, 1, 300), (7, 4, 299)]
