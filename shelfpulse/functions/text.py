@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ LINK_PATTERN = r"(?:https?://|www\.)[^\t-\r\x1c-\x1f\x85\p{Z}]+"
 # and put back, so that a line full of '<' is scanned once rather than once per bracket.
 TAG_PATTERN = r"<(?:[^>\n]*+>|([^>\n]*+))"
 
+# Java looks listed characters up in a table, but tries ranges one after the other.
+_NOT_IN_WORD = f"[^{ascii_lowercase}{digits}]"
+
 # A run of anything but a-z and 0-9, except a lone space, which needs no rewriting.
-SEPARATOR_PATTERN = r"[^a-z0-9](?:[^a-z0-9]++|(?<! ))"
+SEPARATOR_PATTERN = f"{_NOT_IN_WORD}(?:{_NOT_IN_WORD}++|(?<! ))"
 
 
 def normalize_text(text: Column) -> Column:
