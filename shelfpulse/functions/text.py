@@ -32,7 +32,8 @@ def normalize_text(text: Column) -> Column:
 
 def word_count(normalized: Column) -> Column:
     """The number of words in a normalized text, one-letter words included."""
-    return F.when(normalized == "", 0).otherwise(F.size(F.split(normalized, " ")))
+    n_spaces = F.octet_length(normalized) - F.octet_length(F.replace(normalized, F.lit(" ")))
+    return F.when(normalized == "", 0).otherwise(n_spaces + 1)
 
 
 def tokens(normalized: Column) -> Column:

@@ -56,3 +56,7 @@ def test_a_vocabulary_takes_one_scan_and_no_full_sort(plan_of, cleaned):
     plan = plan_of(terms.sentiment_vocabulary(cleaned))
     assert plan.count("ReadSchema") == 1
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_words_are_counted_without_cutting_the_text_into_them(plan_of, cleaned):
+    assert "split(" not in plan_of(features.review_stats(cleaned))
