@@ -164,12 +164,13 @@ def _grow(slices: RDD, growth: Growth, roots: Sequence[Tree]) -> list[Tree]:
 
 def _boost(slices: RDD, growth: Growth, estimator: GBTRegressor, shares: Sequence[float]) -> list[Tree]:
     """Grow each tree on what the shares of the earlier ones leave of the targets."""
-    trees, cached = [], [slices.persist(StorageLevel.MEMORY_AND_DISK)]
+    # A serialized cache would be compressed for every tree and unpacked again for every level.
+    trees, cached = [], [slices.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     try:
         for number in range(len(shares)):
             if trees:
                 slices = slices.map(partial(histograms.subtract_tree, trees[-1], shares[number - 1]))
-                cached.append(slices.persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(slices.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 if number % TREES_PER_CHECKPOINT == 0:
                     slices.checkpoint()
             trees += _grow(slices, growth, [Tree.root(estimator.getSeed(), number)])

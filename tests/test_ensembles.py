@@ -115,3 +115,15 @@ def test_no_task_is_sent_the_whole_forest(examples, monkeypatch):
     monkeypatch.setattr(ensembles, "MAX_TASK_TREES", 2)
     grown(RandomForestRegressor(numTrees=4, maxDepth=2, featureSubsetStrategy="all"), examples)
     assert max(n_trees_sent) == 2
+
+
+def test_boosting_reads_its_residuals_without_unpacking_them(examples, monkeypatch):
+    grow, levels = ensembles._grow, []
+
+    def watched_grow(slices, *rules):
+        levels.append(slices.getStorageLevel())
+        return grow(slices, *rules)
+
+    monkeypatch.setattr(ensembles, "_grow", watched_grow)
+    ensembles.fit_ensemble(GBTRegressor(maxIter=2, featureSubsetStrategy="all"), examples, 2, CATEGORY_SIZES)
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
