@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfpulse.runtime.memory import reuse_freed_memory
+from shelfpulse.runtime.memory import prepare_for_short_tasks
 
 DRAW_BITS = 16
 
@@ -134,7 +134,7 @@ def _drawn_copies(growth: Growth, tree: Tree, hashes: np.ndarray) -> np.ndarray:
 
 def sum_slice(growth: Growth, tree: Tree, examples: Slice) -> Histogram:
     """The histogram of those examples of a slice that the tree has drawn and that reach a summed node."""
-    reuse_freed_memory()
+    prepare_for_short_tasks()
     n_closed, reached = len(tree.nodes) - tree.n_open, tree.descend(examples.bins)
     rows = np.flatnonzero(np.concatenate([np.zeros(n_closed, bool), tree.is_summed]).take(reached))
     copies = _drawn_copies(growth, tree, examples.hashes.take(rows))

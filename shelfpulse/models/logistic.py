@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.term_arrays import known_term_counts
 from shelfpulse.models.tfidf import Vocabulary
 from shelfpulse.runtime import filesystem
-from shelfpulse.runtime.memory import reuse_freed_memory
+from shelfpulse.runtime.memory import prepare_for_short_tasks
 from shelfpulse.runtime.scratch import new_folder
 from shelfpulse.runtime.shipping import ship_library
 
@@ -106,7 +106,7 @@ def _blocks(reviews: DataFrame, vocabulary: Vocabulary, n_reviews: int) -> RDD:
 
 def _gradient_and_loss(point: Point, block: Block) -> np.ndarray:
     """The gradient of a block's weighted log loss, followed by that loss."""
-    reuse_freed_memory()
+    prepare_for_short_tasks()
     block = block._replace(terms=block.terms.astype(np.intp))
     margins, weights = point.margins(block), point.class_weights.take(block.labels)
     softplus = np.logaddexp(0, margins)

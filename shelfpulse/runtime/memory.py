@@ -1,7 +1,8 @@
-"""Keeping the NumPy arithmetic of a task from asking the system for fresh memory with every batch."""
+"""Keeping the memory management of a Python worker cheap beside the NumPy arithmetic of its tasks."""
 
 from __future__ import annotations
 
+import gc
 from functools import cache
 
 import numpy as np
@@ -18,3 +19,15 @@ def reuse_freed_memory() -> None:
     mapped again. Freeing one large array, which is never touched, lifts that bound. Elsewhere it has no effect.
     """
     np.empty(REUSED_BYTES, np.uint8)
+
+
+@cache
+def prepare_for_short_tasks() -> None:
+    """Reuse freed memory, and exempt what this process has loaded so far from garbage collection.
+
+    A worker collects garbage after every task, and walking through all imported modules takes longer than one step of
+    a fit. This acts once, so the garbage of later tasks is collected as before.
+    """
+    reuse_freed_memory()
+    gc.collect()
+    gc.freeze()
