@@ -77,13 +77,13 @@ class Shop:
 
     def features(self) -> DataFrame:
         """The product features, with label-based rates."""
-        return features.product_features(*self._products_beside(features.review_stats))
+        return features.product_features(*self.products_beside(features.review_stats))
 
     def baseline_report(self) -> DataFrame:
         """The health report that needs no fitted model."""
-        return health.baseline_report(*self._products_beside(health.totals_by_title))
+        return health.baseline_report(*self.products_beside(health.totals_by_title))
 
-    def _products_beside(self, summarize: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    def products_beside(self, summarize: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
         """The clean products and a stored summary of the clean reviews, computed side by side."""
         return run_concurrently(self.spark, [self.products, lambda: materialize(summarize(self.reviews()))])
 

@@ -81,11 +81,16 @@ def score_updated_products(
 ) -> DataFrame:
     """The updated catalogue, new products and brands included, scored by the model of the original one."""
     shop = Shop(spark, data_dir)
-    stats = materialize(features.review_stats(shop.reviews()))
-    original = materialize(features.product_features(shop.products(), stats))
-    model = _saved_copy(spark, train_rating(original, learner).model, output)
-    updated = shop.updated_products()
-    return rating_evaluation.rescore_updated(model, original, features.product_features(updated, stats))
+    products, stats = shop.products_beside(features.review_stats)
+    original = materialize(features.product_features(products, stats))
+    model, updated = run_concurrently(
+        spark,
+        [
+            lambda: _saved_copy(spark, train_rating(original, learner).model, output),
+            lambda: features.product_features(shop.updated_products(), stats),
+        ],
+    )
+    return rating_evaluation.rescore_updated(model, original, updated)
 
 
 def rating_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
