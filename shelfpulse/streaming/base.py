@@ -15,12 +15,13 @@ from shelfpulse.runtime.session import session_defaults
 from shelfpulse.sources.stored import BatchFolders
 from shelfpulse.streaming.cleaning import read_arriving_reviews, read_new_reviews
 
-# The state grows with every review, so it belongs on disk, and a batch uploads only what it changed.
+# The state grows with every review, so it belongs on disk, and a batch uploads only the files that it added.
+# Every arrival opens the state anew; from a log of changes, all earlier keys would be inserted again each time.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
 }
 
 

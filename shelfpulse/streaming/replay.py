@@ -17,9 +17,12 @@ from shelfpulse.streaming.base import ReviewStreamJob
 MIN_DELIVERIES = 3
 MAX_FILE_RECORDS = 50_000
 
-# The most records that a task gets in one batch, and the most keys that its state holds in the end.
+# The most records that a task gets in one batch.
 MAX_TASK_RECORDS = 500_000
-MAX_TASK_KEYS = 50_000_000
+
+# Every delivery opens the state of all earlier ones, so a larger table gets more tasks rather than more deliveries.
+# Scanning a table this many times also costs less than storing a copy of it.
+FEW_DELIVERIES = 4
 
 _N_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -56,13 +59,22 @@ def _stretch_number(starts: Sequence[int], first: int = 0) -> Column:
     return F.when(F.col("ingest_order") < starts[middle], earlier).otherwise(later)
 
 
+def _stretch(raw_reviews: DataFrame, starts: Sequence[int], number: int) -> DataFrame:
+    """The records with that :func:`_stretch_number`, by comparisons with which a scan can skip the others."""
+    order = F.col("ingest_order")
+    reached = raw_reviews.filter((order >= starts[number]) | order.isNull()) if number else raw_reviews
+    return reached.filter(order < starts[number + 1]) if number + 1 < len(starts) else reached
+
+
 def in_stretches(raw_reviews: DataFrame, n: int) -> list[DataFrame]:
     """The table cut into at most ``n`` ascending stretches of ``ingest_order``, of about equal size.
 
-    One pass stores them all, each in files of its own.
+    A few are read straight from the table. More are stored in one pass, each in files of its own.
     """
     shares = [number / n for number in range(n)]
     starts = sorted(set(raw_reviews.agg(F.percentile_approx("ingest_order", shares, 100 * n)).first()[0] or [0]))
+    if len(starts) <= FEW_DELIVERIES:
+        return [_stretch(raw_reviews, starts, number) for number in range(len(starts))]
     stored = materialize(raw_reviews.withColumn("stretch_no", _stretch_number(starts)), partition_by=["stretch_no"])
     return [stored.filter(F.col("stretch_no") == number).drop("stretch_no") for number in range(len(starts))]
 
@@ -76,8 +88,8 @@ def replay(raw_reviews: DataFrame, job: ReviewStreamJob, min_deliveries: int = M
     """
     spark, inbox = job.spark, Inbox(job.spark, job.inbox)
     records = inbox.undelivered(raw_reviews)
-    n_records = records.count()
-    fitting_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_records / MAX_TASK_KEYS))
+    n_records, n_cores = records.count(), spark.sparkContext.defaultParallelism
+    fitting_tasks = n_cores * max(1, math.ceil(n_records / (n_cores * FEW_DELIVERIES * MAX_TASK_RECORDS)))
     with session_defaults(spark, {_N_TASKS_SETTING: str(fitting_tasks)}), scratch_scope(spark):
         batch_records = int(spark.conf.get(_N_TASKS_SETTING)) * MAX_TASK_RECORDS
         for delivery in in_stretches(records, max(min_deliveries, math.ceil(n_records / batch_records))):
