@@ -11,6 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from operator import add
 from typing import NamedTuple
 
@@ -32,6 +33,9 @@ from shelfpulse.runtime.shipping import ship_library
 
 MAX_TASK_REVIEWS = 500_000
 
+# The temporary arrays of about this many entries stay in the processor's cache.
+BLOCK_ENTRIES = 100_000
+
 # The gradients of up to this many tasks are fetched as they are; more are first added up in a shuffle.
 MAX_UNMERGED_TASKS = 128
 
@@ -62,6 +66,15 @@ class Block(NamedTuple):
     terms: np.ndarray
     counts: np.ndarray
 
+    def in_pieces(self, n_entries: int) -> Iterator[Block]:
+        """The same reviews in blocks of about ``n_entries`` entries. No review is cut."""
+        starts = np.append(0, np.cumsum(self.lengths))
+        firsts = np.unique(starts[:-1] // n_entries, return_index=True)[1]
+        for first, end in pairwise([*firsts, len(self.labels)]):
+            reviews, entries = slice(first, end), slice(starts[first], starts[end])
+            per_review = (values[reviews] for values in (self.labels, self.lengths, self.scales))
+            yield Block(*per_review, self.terms[entries], self.counts[entries])
+
 
 class Point(NamedTuple):
     """Where the loss is measured. The last of the ``coefficients`` is the intercept."""
@@ -95,7 +108,8 @@ def _blocks(reviews: DataFrame, vocabulary: Vocabulary, n_reviews: int) -> RDD:
                 found.terms.astype(np.min_scalar_type(len(terms))),
                 found.counts.astype(np.min_scalar_type(found.counts.max(initial=0))),
             )
-            yield pa.record_batch([pa.array([pickle.dumps(block)])], ["block"])
+            pieces = map(pickle.dumps, block.in_pieces(BLOCK_ENTRIES))
+            yield pa.record_batch([pa.array(pieces, pa.binary())], ["block"])
 
     ship_library(reviews.sparkSession)
     n_cores = reviews.sparkSession.sparkContext.defaultParallelism

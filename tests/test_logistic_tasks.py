@@ -19,3 +19,15 @@ def test_a_task_holds_no_more_as_the_reviews_grow(spark, monkeypatch, tasks_per_
     tasks = logistic._blocks(reviews, vocabulary, n_tasks * TASK_REVIEWS).glom().collect()
     assert [sum(len(block.labels) for block in task) for task in tasks] == [TASK_REVIEWS] * n_tasks
     assert {sum(block.terms.nbytes + block.counts.nbytes for block in task) for task in tasks} == {TASK_REVIEWS * 2 * 2}
+
+
+@pytest.mark.parametrize("n_entries", [1, 4, 100])
+def test_the_pieces_of_a_block_are_small_and_add_up_to_its_gradient(n_entries):
+    random, lengths = np.random.default_rng(0), np.array([0, 3, 1, 0, 9, 2, 1, 0], np.int32)
+    entries = random.integers(0, 10, lengths.sum()), random.integers(1, 4, lengths.sum())
+    block = logistic.Block(np.arange(8) % 2, lengths, random.random(8), *entries)
+    point = logistic.Point(random.normal(size=11), 1 + random.random(10), np.array([0.7, 2.0]))
+    pieces = list(block.in_pieces(n_entries))
+    assert all(piece.lengths[:-1].sum() < n_entries for piece in pieces)
+    summed = sum(logistic._gradient_and_loss(point, piece) for piece in pieces)
+    np.testing.assert_allclose(summed, logistic._gradient_and_loss(point, block), rtol=1e-12)
