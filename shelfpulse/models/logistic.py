@@ -32,6 +32,7 @@ from shelfpulse.runtime.scratch import new_folder
 from shelfpulse.runtime.shipping import ship_library
 
 MAX_TASK_REVIEWS = 500_000
+MAX_TASK_ENTRIES = 30_000_000
 
 # The temporary arrays of about this many entries stay in the processor's cache.
 BLOCK_ENTRIES = 100_000
@@ -113,7 +114,7 @@ def _blocks(reviews: DataFrame, vocabulary: Vocabulary, n_reviews: int) -> RDD:
 
     ship_library(reviews.sparkSession)
     n_cores = reviews.sparkSession.sparkContext.defaultParallelism
-    n_tasks = n_cores * math.ceil(n_reviews / (n_cores * MAX_TASK_REVIEWS))
+    n_tasks = n_cores * math.ceil(max(n_reviews / MAX_TASK_REVIEWS, vocabulary.n_entries / MAX_TASK_ENTRIES) / n_cores)
     labelled = reviews.select(F.col("review_text").cast("string"), F.col("negative").cast("byte"))
     return labelled.mapInArrow(pack, "block binary").repartition(n_tasks).rdd.map(lambda row: pickle.loads(row.block))
 

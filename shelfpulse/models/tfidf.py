@@ -72,6 +72,11 @@ class Vocabulary:
         ordered = table.sort_by("term")
         return cls(ordered["term"].to_pylist(), ordered["n_reviews"].to_numpy(), ordered["idf"].to_numpy())
 
+    @property
+    def n_entries(self) -> int:
+        """The number of non-zero entries in the vectors of the reviews from which the terms were chosen."""
+        return int(self.n_reviews.sum())
+
     @cached_property
     def weighting(self) -> PipelineModel:
         """The MLlib stages that turn ``COUNTS`` into a unit-length TF-IDF vector.

@@ -31,3 +31,15 @@ def test_the_pieces_of_a_block_are_small_and_add_up_to_its_gradient(n_entries):
     assert all(piece.lengths[:-1].sum() < n_entries for piece in pieces)
     summed = sum(logistic._gradient_and_loss(point, piece) for piece in pieces)
     np.testing.assert_allclose(summed, logistic._gradient_and_loss(point, block), rtol=1e-12)
+
+
+def test_a_task_holds_no_more_as_the_reviews_get_longer(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_TASK_ENTRIES", logistic.BLOCK_ENTRIES)
+    # Review text made up for the test.
+    words, n_tasks = [f"w{number}" for number in range(100)], 3 * spark.sparkContext.defaultParallelism
+    n_reviews = n_tasks * logistic.BLOCK_ENTRIES // len(words)
+    numbers = spark.range(n_reviews, numPartitions=1)
+    reviews = numbers.selectExpr(f"'{' '.join(words)}' AS review_text", "id % 2 AS negative")
+    vocabulary = tfidf.Vocabulary(words, np.full(len(words), n_reviews), np.ones(len(words)))
+    tasks = logistic._blocks(reviews, vocabulary, n_reviews).glom().collect()
+    assert [sum(len(block.terms) for block in task) for task in tasks] == [logistic.BLOCK_ENTRIES] * n_tasks
