@@ -31,6 +31,7 @@ TRAINING_COLUMNS = ("ingest_order", "review_text", "negative")
 
 MIN_TASK_REVIEWS = 25_000
 MAX_TASK_REVIEWS = 200_000
+MAX_TASK_ENTRIES = 12_000_000
 
 # MLlib's cache takes nearly a gigabyte for this many reviews. More are fitted from compact term counts.
 MAX_MLLIB_REVIEWS = 1_000_000
@@ -145,10 +146,11 @@ def fits_at_once(spark: SparkSession, n_reviews: int) -> int:
 def _examples(reviews: DataFrame, vocabulary: tfidf.Vocabulary, weight: Column, n_reviews: int) -> DataFrame:
     """Weighted vectors in tasks of bounded size. What is stored is the term counts, which compress far better."""
     weighting, counts = vocabulary.weighting, tfidf.with_term_counts(reviews, vocabulary.terms, word_pairs=True)
-    counts = materialize_in_parts(counts.select(tfidf.COUNTS, "negative"), MAX_TASK_REVIEWS)
+    task_reviews = min(MAX_TASK_REVIEWS, math.ceil(MAX_TASK_ENTRIES * n_reviews / vocabulary.n_entries))
+    counts = materialize_in_parts(counts.select(tfidf.COUNTS, "negative"), task_reviews)
     examples = weighting.transform(counts).select(tfidf.VECTOR, "negative", weight.alias("weight"))
     examples = examples.unionByName(_variance_floor(counts.sparkSession, len(vocabulary.terms)))
-    n_tasks = math.ceil(n_reviews / MIN_TASK_REVIEWS)
+    n_tasks = math.ceil(n_reviews / min(MIN_TASK_REVIEWS, task_reviews))
     return examples.repartition(n_tasks) if n_tasks < counts.sparkSession.sparkContext.defaultParallelism else examples
 
 
